@@ -85,9 +85,10 @@ def device_gains(device_hours: DataFrame, shrinkage: float = 0.1, max_task_links
     values = materialize(
         device_hours.where(F.col("avg_pm2_5") > 0).select(*DEVICE_HOUR, F.ln("avg_pm2_5").alias("logarithm")), "hours"
     )
+    # The unknown of a location-hour is minus its level, which gives the equations the solver's form.
     levels = (
         values.groupBy(*LOCATION_HOUR)
-        .agg(F.count("*").alias("diagonal"), F.sum("logarithm").alias("constant"))
+        .agg(F.count("*").alias("diagonal"), (-F.sum("logarithm")).alias("constant"))
         .where(F.col("diagonal") >= 2)
     )
     shared = values.join(levels, list(LOCATION_HOUR), "left_semi")

@@ -71,17 +71,18 @@ def _daily() -> WindowSpec:
 
 
 def _days_with_outcome(summaries: DataFrame) -> DataFrame:
-    today = summaries.withColumn("warning_today", F.col("avg_final_aqi") > WARNING_THRESHOLD)
+    level = F.ln(clipped(F.col("avg_pm25_index"), 5.0, 200.0))
+    # One row per date.
+    network = F.broadcast(summaries.groupBy("date").agg(F.avg(level).alias("network_level")))
+    today = summaries.join(network, "date").withColumns(
+        {"warning_today": F.col("avg_final_aqi") > WARNING_THRESHOLD, "excess": level - F.col("network_level")}
+    )
     return today.withColumn("warning_tomorrow", F.max("warning_today").over(_daily().rangeBetween(1, 1)))
 
 
 def _daily_features() -> Features:
-    features = {}
-    for index in ("avg_final_aqi", "avg_pm25_index"):
-        margin = F.ln(clipped(F.col(index), 5.0, 200.0) / WARNING_THRESHOLD)
-        features[f"{index}_today"] = margin
-        features[f"{index}_fortnight"] = F.avg(margin).over(_daily().rangeBetween(-13, 0))
-    return features
+    """How a location compares with the network lasts. The weather and gas outages that move all alike do not."""
+    return {"excess_today": F.col("excess"), "usual_excess": F.avg("excess").over(_daily().rangeBetween(-13, 0))}
 
 
 def train_warning_forecast(summaries: DataFrame, until: date, path: str) -> None:

@@ -33,7 +33,7 @@ def daily_profiles(location_hours: DataFrame) -> DataFrame:
 def train_profile_clusters(profiles: DataFrame, path: str, clusters: int = 4, starts: int = 3) -> None:
     """Run k-means to full convergence from several starts and save the centres of the best run."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    runs = [KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000).fit(points) for seed in range(starts)]
+    runs = [KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000, solver="row").fit(points) for seed in range(starts)]
     best = max(runs, key=lambda run: (np.count_nonzero(run.summary.clusterSizes), -run.summary.trainingCost))
     best.save(path)
 
@@ -104,15 +104,15 @@ def _moments(units: np.ndarray, signatures: np.ndarray, batches: Iterator[pa.Rec
         yield pa.record_batch({"cell": np.arange(len(moments)), "moment": moments})
 
 
-def train_source_signatures(mixtures: DataFrame, path: str, sources: int = 3, tolerance: float = 0.01) -> None:
+def train_source_signatures(mixtures: DataFrame, path: str, sources: int = 3, tolerance: float = 2e-4) -> None:
     """Factorise the mixtures into non-negative sources by alternating least squares, and save the signatures.
 
-    A pass over the data returns a fixed number of sums. Passes go on while the error falls by `tolerance`.
+    A pass over the data returns a fixed number of sums. They go on while the explained share grows by `tolerance`.
     """
     units = np.array([mean or 1.0 for mean in mixtures.agg(*map(F.avg, SPECIES)).first()])
     # Each source starts out rich in its own share of the species.
     signatures = 0.1 + (np.arange(len(SPECIES)) * sources // len(SPECIES) == np.arange(sources)[:, None])
-    size, error = sources + len(SPECIES), np.inf
+    size, explained = sources + len(SPECIES), 0.0
     while True:
         sums = mixtures.select(*SPECIES).mapInArrow(partial(_moments, units, signatures), "cell long, moment double")
         moments = np.zeros((size, size))
@@ -120,9 +120,9 @@ def train_source_signatures(mixtures: DataFrame, path: str, sources: int = 3, to
             moments.flat[cell] = moment
         gram, products = moments[:sources, :sources], moments[sources:, :sources]
         signatures = _nonnegative_least_squares(gram, products).T
-        earlier_error, error = error, np.trace(moments[sources:, sources:]) - np.sum(signatures.T * products)
+        earlier, explained = explained, np.sum(signatures.T * products) / max(np.trace(moments[sources:, sources:]), 1)
         signatures /= np.maximum(signatures.sum(axis=1, keepdims=True), 1e-12)
-        if error >= (1 - tolerance) * earlier_error - 1e-9:
+        if explained - earlier < tolerance:
             break
     model = {"source": range(sources), "signature": signatures.tolist(), "units": [units.tolist()] * sources}
     mixtures.sparkSession.createDataFrame(pa.table(model)).write.parquet(path)

@@ -15,8 +15,6 @@ from hazeline.scratch import materialize
 NEIGHBOUR_RADIUS_KM = 2.0
 
 _AXES = ("x", "y", "z")
-# The most points that one join key may hold on average before a cell is split over several keys.
-_CELL_CHUNK_POINTS = 512
 # Edges of the nested cubes in the nearest-site search. Eight cubes of the first size hold the Earth.
 _CUBE_SIZES_KM = (8192, 512, 32, 2, 0.125)
 # Sites within a metre of the nearest can still tie with it.
@@ -49,7 +47,9 @@ def _cell(size_km: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
     return F.expr(f"struct({', '.join(indices)})")
 
 
-def neighbours_within(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
+def neighbours_within(
+    positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, chunk_points: int = 512
+) -> DataFrame:
     """Pair each location with every other at most `radius_km` away, in both directions.
 
     Cells are twice the radius wide, so the corners of the cube around a location name all cells
@@ -58,7 +58,7 @@ def neighbours_within(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_
     reach = radius_km * 1.001
     size = 2 * reach * 1.001
     points = _in_space(positions).withColumn("cell", _cell(size))
-    chunks = points.groupBy("cell").agg(F.ceil(F.count("*") / _CELL_CHUNK_POINTS).alias("chunks"))
+    chunks = points.groupBy("cell").agg(F.ceil(F.count("*") / chunk_points).alias("chunks"))
     residents = points.join(chunks, "cell").select(
         "cell",
         F.pmod(F.xxhash64("location_name"), "chunks").alias("chunk"),

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.rendering import as_text
+from hazeline.scratch import store
 from hazeline.sources.catalog import quoted
-from hazeline.sources.exports import CSV_DIALECT, read_csv_text
+from hazeline.sources.exports import CSV_DIALECT
 
 # What lets a query run code of its own, as it appears in a plan.
 _FOREIGN_CODE = re.compile(r"ScriptTransformation|\b(?:try_reflect|reflect|java_method)\(")
@@ -30,7 +31,7 @@ class RefusedRequest(ValueError):
 
 @dataclass(frozen=True)
 class Answer:
-    """A saved result. `rows` reads it back from `path`, with every value as text."""
+    """The result of a request, with every value as text, and the `path` of its CSV files."""
 
     columns: list[str]
     row_count: int
@@ -95,8 +96,9 @@ def serve_request(
 ) -> Answer:
     """Run a request once and save its result as CSV, in a new folder below `results_path`."""
     result = stringify_result(run_sql(spark, database, table, query, day))
-    header = _distinct_names(result.columns)
+    stored = store(result.toDF(*_distinct_names(result.columns)), "answer")
     path = f"{results_path}/{uuid.uuid4().hex}"
-    written = Observation()
-    result.toDF(*header).observe(written, F.count("*").alias("rows")).write.options(**CSV_DIALECT).csv(path)
-    return Answer(result.columns, written.get["rows"], path, read_csv_text(spark, [path], header))
+    # A lone null would be an empty line, which CSV readers skip.
+    exported = stored.rows.fillna("") if len(result.columns) == 1 else stored.rows
+    exported.write.options(**CSV_DIALECT).csv(path)
+    return Answer(result.columns, stored.count, path, stored.rows)

@@ -16,8 +16,11 @@ _LISTING = "path string, modificationTime timestamp, length long, content binary
 def file_counts(table: Table) -> DataFrame:
     """The `files` and `bytes` of each partition, from the listing alone."""
     column = table.partition_column
-    schema = f"{_LISTING}, {column} {table.schema[column].dataType.simpleString()}"
-    listing = table.spark.read.format("binaryFile").schema(schema).load([table.path] if table.partitions() else [])
+    if table.partitions():
+        schema = f"{_LISTING}, {column} {table.schema[column].dataType.simpleString()}"
+        listing = table.spark.read.format("binaryFile").schema(schema).load(table.path)
+    else:
+        listing = table.read().withColumn("length", F.lit(0))
     return listing.groupBy(column).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -47,6 +47,13 @@ def _publish(reports: DataFrame, path: str) -> DataFrame:
     return read_report_json(reports.sparkSession, path, reports.schema)
 
 
+def _publish_keeping_others(reports: DataFrame, path: str) -> DataFrame:
+    """As `_publish`, but a location without a new report keeps the one it has."""
+    earlier = read_report_json(reports.sparkSession, path, reports.schema)
+    kept = earlier.join(reports.select("location_name"), "location_name", "left_anti")
+    return _publish(reports.unionByName(kept), path)
+
+
 def publish_daily_reports(
     gold: DataFrame, tips: DataFrame, summary_path: str, report_path: str, as_of: datetime | None = None
 ) -> DataFrame:
@@ -62,7 +69,7 @@ def narrate(summary: DataFrame, model: TextModel, report_path: str) -> DataFrame
     payloads = report.summary_payloads(report.summary_as_text(summary))
     replies = materialize(ask_model(payloads, model).withColumn("text", report.reply_text(F.col("body"))), "replies")
     unusable = F.when(F.col("text").isNull(), F.coalesce("error", F.lit("The reply has no text.")))
-    _publish(replies.where(F.col("text").isNotNull()).select("location_name", "text"), report_path)
+    _publish_keeping_others(replies.where(F.col("text").isNotNull()).select("location_name", "text"), report_path)
     return replies.select("location_name", "text", unusable.alias("error"))
 
 
@@ -73,5 +80,5 @@ def publish_replies(replies: DataFrame, report_path: str) -> DataFrame:
     now published for it, if any, and the number of its replies that were `rejected`.
     """
     latest = materialize(report.latest_usable_replies(replies), "replies")
-    published = _publish(latest.where(F.col("text").isNotNull()).drop("rejected"), report_path)
+    published = _publish_keeping_others(latest.where(F.col("text").isNotNull()).drop("rejected"), report_path)
     return latest.select("location_name", "rejected").join(published, "location_name", "left").select(*latest.columns)

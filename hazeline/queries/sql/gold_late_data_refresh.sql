@@ -2,10 +2,14 @@
 -- uses: gold_aqi_build, readings, typed_snapshots, scored_observations, standard_bands
 WITH earlier_means AS (
     SELECT location_name, name, date_trunc('hour', reading_time) AS hour_timestamp,
-        round(sum(round(pm2_5 * 1e6)) / (count(pm2_5) * 1e4)) / 100 AS fine,
-        round(sum(round(pm10_0 * 1e6)) / (count(pm10_0) * 1e4)) / 100 AS coarse
-    FROM readings
-    WHERE landed_at < '2025-02-01'
+        round(sum(pm2_5) / (count(pm2_5) * 1e4)) / 100 AS fine,
+        round(sum(pm10_0) / (count(pm10_0) * 1e4)) / 100 AS coarse
+    FROM (
+        SELECT location_name, name, reading_time,
+            (try_cast(COLUMNS('^pm\d+_\d$')::VARCHAR AS DECIMAL(18, 6))::DECIMAL(30, 6) * 1000000)::BIGINT
+        FROM readings
+        WHERE landed_at < '2025-02-01'
+    )
     GROUP BY ALL
 ), earlier_gas AS (
     SELECT hour_timestamp, arg_min(greatest(no2_index, so2_index, ozone_index, co_index), precedence) AS gas_aqi

@@ -8,6 +8,7 @@ _REQUIRED = {
     "spark.sql.caseSensitive": "false",
     # Splits hot join keys and hot output partitions, and broadcasts only sides it has measured.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated JSON key is legal; the last value counts.

@@ -50,6 +50,10 @@ class Catalog:
     database: str
     location: str
 
+    def exists(self) -> bool:
+        """Whether anything has been registered. Without a metastore, every session starts with nothing."""
+        return self.spark.catalog.databaseExists(quoted(self.database))
+
     def table(self, name: str) -> DataFrame:
         """A registered table."""
         return self.spark.table(quoted(self.database, name))

@@ -24,32 +24,25 @@ CSV_DIALECT = {
 }
 
 
-def _edition_writer(rows: DataFrame, edition: str | None) -> DataFrameWriter:
-    labelled = rows if edition is None else rows.withColumn("edition", F.lit(edition))
-    return replacing_partitions(labelled.write.partitionBy("edition"))
+def _edition_writer(rows: DataFrame, edition: str) -> DataFrameWriter:
+    return replacing_partitions(rows.withColumn("edition", F.lit(edition)).write.partitionBy("edition"))
 
 
-def _edition_folders(spark: SparkSession, path: str, edition: str | None) -> list[str]:
-    root = StoragePath(spark, path)
-    held = [name for name in root.names() if name.startswith("edition=")]
-    return [str(root / name) for name in held if edition is None or name == f"edition={edition}"]
+def _edition_folders(spark: SparkSession, path: str, edition: str) -> list[str]:
+    """The edition's folder, or none if no row has been written to it."""
+    folder = StoragePath(spark, path) / f"edition={edition}"
+    return [str(folder)] if folder.exists() else []
 
 
-def write_result_csv(rows: DataFrame, path: str, edition: str | None = CURRENT) -> None:
-    """Save rows as CSV with a header. With `edition=None`, their `edition` column says where each goes."""
+def write_result_csv(rows: DataFrame, path: str, edition: str = CURRENT) -> None:
+    """Save rows as CSV with a header."""
     _edition_writer(rows, edition).options(**CSV_DIALECT).csv(path)
 
 
-def read_result_csv(spark: SparkSession, path: str, columns: list[str], edition: str | None = CURRENT) -> DataFrame:
-    """Read one edition back, or all with `edition=None`. Every value is text."""
-    return read_csv_text(spark, _edition_folders(spark, path, edition), columns)
-
-
-def read_csv_text(spark: SparkSession, folders: list[str], columns: list[str]) -> DataFrame:
-    """Read CSV of the library's own dialect, keeping null and empty text apart."""
-    # Unless some other text is declared to mean null, Spark reads a quoted empty field as null too.
-    reader = spark.read.options(**CSV_DIALECT, nullValue="\N{REPLACEMENT CHARACTER}\N{NULL}")
-    return reader.schema(schema_of(**dict.fromkeys(columns, STRING))).csv(folders)
+def read_result_csv(spark: SparkSession, path: str, columns: list[str], edition: str = CURRENT) -> DataFrame:
+    """Read saved rows back with every value as text. What was null is empty."""
+    reader = spark.read.options(**CSV_DIALECT).schema(schema_of(**dict.fromkeys(columns, STRING)))
+    return reader.csv(_edition_folders(spark, path, edition)).fillna("")
 
 
 def write_report_json(reports: DataFrame, path: str) -> None:

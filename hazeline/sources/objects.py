@@ -4,9 +4,9 @@ Spark's own file sources skip empty and hidden files and cannot write a file und
 So listing, reading and copying run in tasks, through Arrow's file systems.
 """
 
+import hashlib
 import posixpath
 import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -14,6 +14,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ class TableStore:
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         contents = self.objects.select("object_key", F.col("body").cast("binary").alias("content"))
-        return contents.join(wanted, "object_key")
+        return _spread(contents.join(wanted, "object_key"), "object_key")
 
 
 def _connect(root: str) -> tuple[fs.FileSystem, str]:
@@ -103,7 +104,7 @@ class FolderStore:
                     yield from found.to_batches(_BATCH_KEYS)
 
         children = self.spark.range(1, numPartitions=1).mapInArrow(list_children, "path string")
-        return self._spread(children, "path").mapInArrow(list_below, "object_key string")
+        return _spread(children, "path").mapInArrow(list_below, "object_key string")
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         root = self.root
@@ -121,7 +122,7 @@ class FolderStore:
                         yield rows.append_column("content", pa.array(contents, pa.binary()))
                         contents, size = [], 0
 
-        return self._spread(wanted, "object_key").mapInArrow(read, f"{wanted.schema.toDDL()}, content binary")
+        return _spread(wanted, "object_key").mapInArrow(read, f"{wanted.schema.toDDL()}, content binary")
 
     def put_new(self, objects: DataFrame) -> int:
         """Store rows of `object_key` and `content`, and return their number.
@@ -134,29 +135,32 @@ class FolderStore:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = _connect(root)
             files.create_dir(f"{base}/{_INCOMING}")
-            # One draft per task attempt, reused for each of its objects.
-            draft = f"{base}/{_INCOMING}/{uuid.uuid4().hex}"
-            try:
-                for batch in batches:
-                    for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
-                        _store(files, draft, f"{base}/{path_of_key(key)}", content.as_buffer())
-                    yield pa.record_batch({"objects": [len(batch)]})
-            finally:
-                if files.get_file_info(draft).is_file:
-                    files.delete_file(draft)
-
-        tallies = self._spread(objects.select("object_key", "content"), "object_key").mapInArrow(write, "objects long")
+            for batch in batches:
+                for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
+                    _store(files, base, key, content.as_buffer())
+                yield pa.record_batch({"objects": [len(batch)]})
+
+        tallies = objects.select("object_key", "content").mapInArrow(write, "objects long")
         return tallies.agg(F.sum("objects")).first()[0] or 0
 
-    def _spread(self, rows: DataFrame, column: str) -> DataFrame:
-        """Use every core: a row here costs a round trip to storage, however few bytes it has."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, column)
+
+def _spread(rows: DataFrame, column: str) -> DataFrame:
+    """Use every core: a row here costs a round trip to storage, however few bytes it has."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
 
 
-def _store(files: fs.FileSystem, draft: str, target: str, content: pa.Buffer) -> None:
+def _store(files: fs.FileSystem, base: str, key: str, content: pa.Buffer) -> None:
+    target = f"{base}/{path_of_key(key)}"
     if files.get_file_info(target).is_file:
         return
-    with files.open_output_stream(draft, compression=None) as file:
-        file.write(content)
-    files.create_dir(posixpath.dirname(target))
-    files.move(draft, target)
+    # Rival attempts of a task use different drafts. A run after a stop takes over the one left behind.
+    draft = f"{base}/{_INCOMING}/{hashlib.sha256(key.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
+    try:
+        with files.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        files.create_dir(posixpath.dirname(target))
+        files.move(draft, target)
+    except OSError:
+        if files.get_file_info(draft).is_file:
+            files.delete_file(draft)
+        raise

@@ -1,11 +1,13 @@
 """Comparing a Spark result with a DuckDB result over the same archive."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hazeline.queries.definitions import definition
 from hazeline.sources.archive import ARCHIVE_SCHEMAS
 
 
@@ -52,3 +54,21 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | list[tuple], tolera
         if found_row != wanted_row:
             differing = [name for name in found_row if not _same(found_row[name], wanted_row[name], tolerance)]
             assert not differing, f"{differing} differ: {found_row} != {wanted_row}"
+
+
+def defined_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an SQL definition, as input for a brute-force check."""
+    return plain(duckdb_result(data_dir, definition(name))).to_pylist()
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    """A result's rows, with naive UTC timestamps."""
+    return plain(result.toArrow()).to_pylist()
+
+
+def data_files(folder: str) -> dict[str, tuple[int, int]]:
+    """The visible files below a local folder, with their size and time of writing."""
+    root = Path(folder.removeprefix("file:"))
+    files = {path.relative_to(root): path.stat() for path in root.rglob("*") if path.is_file()}
+    visible = (path for path in files if not any(part.startswith(("_", ".")) for part in path.parts))
+    return {str(path): (files[path].st_size, files[path].st_mtime_ns) for path in visible}
