@@ -1,15 +1,16 @@
 """Views of the gold table: boards, rollups, rankings, episodes, audits and restatements."""
 
 import math
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import aqi
-from hazeline.functions.aqi import CATEGORY_BOUNDS, GAS_SCALES, PM_SCALES, SCALES, Band
+from hazeline.functions.aqi import CATEGORY_BOUNDS, GAS_SCALES, PM_SCALES, SCALES, Band, Scale
 from hazeline.functions.parsing import finite
-from hazeline.functions.times import by_clock_hour, hour_number, instant
+from hazeline.functions.times import by_clock_hour, instant, with_hour_number
 from hazeline.operators.gold import with_aqi
 from hazeline.schemas import DEVICE_HOUR, LOCATION_HOUR
 from hazeline.scratch import materialize
@@ -23,6 +24,7 @@ def _worst_per_hour(gold: DataFrame) -> DataFrame:
         gold.groupBy(*LOCATION_HOUR)
         .agg(F.count("*").alias("devices"), F.min(worst).alias("worst"))
         .select(*LOCATION_HOUR, "devices", *(f"worst.{name}" for name in described))
+        .transform(with_hour_number)
     )
 
 
@@ -39,7 +41,7 @@ def board(gold: DataFrame, as_of: datetime, stale_after: timedelta = timedelta(h
             }
         )
         .where("is_latest")
-        .drop("is_latest")
+        .drop("hour", "is_latest")
     )
 
 
@@ -76,9 +78,11 @@ def worst_locations(summaries: DataFrame, places: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("avg_final_aqi"), "location_name"))
     finalists = daily.withColumn("place", place).where(F.col("place") <= places)
     day_before = daily.select(F.date_add("date", 1).alias("date"), "location_name", standing.alias("standing"))
+    # Both broadcast sides have at most `places` rows per date.
+    earlier_standings = day_before.join(F.broadcast(finalists), ["date", "location_name"])
     previous = (
-        finalists.join(day_before, ["date", "location_name"])
-        .join(day_before.select("date", F.col("standing").alias("rival")), "date")
+        day_before.select("date", F.col("standing").alias("rival"))
+        .join(F.broadcast(earlier_standings), "date")
         .groupBy("date", "place")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("previous_place"))
     )
@@ -90,7 +94,7 @@ def episodes(gold: DataFrame, above: float = CATEGORY_BOUNDS["Moderate"], min_ho
 
     Pass gold built with `missing="skip"`, or gaps in the data will count as pollution.
     """
-    spell = hour_number() - F.row_number().over(by_clock_hour("location_name"))
+    spell = F.col("hour") - F.row_number().over(by_clock_hour("location_name"))
     peak = F.min(F.struct(-F.col("final_aqi"), "hour_timestamp", "dominant_pollutant"))
     return (
         _worst_per_hour(gold)
@@ -117,7 +121,7 @@ def cap_audit(measured: DataFrame) -> DataFrame:
     """
     renamed = {"final_aqi": "measured_aqi", "aqi_health_category": "measured_category"}
 
-    def lacking(scales: tuple[aqi.Scale, ...]) -> str:
+    def lacking(scales: tuple[Scale, ...]) -> str:
         return " OR ".join(f"{scale.concentration} IS NULL" for scale in scales)
 
     return (
@@ -133,43 +137,70 @@ def cap_audit(measured: DataFrame) -> DataFrame:
     )
 
 
-def _band_ranges(bands: DataFrame) -> DataFrame:
-    """The usable bands as ranges `above` < c <= `up_to` that cover every concentration exactly once."""
+def _usable(bands: DataFrame) -> DataFrame:
     usable = F.col("pollutant").isin([scale.label for scale in SCALES]) & (F.col("c_hi") > F.col("c_lo"))
     for edge in Band._fields:
         usable &= finite(edge).isNotNull()
-    scale = Window.partitionBy("scheme", "pollutant")
-    rising = scale.orderBy("c_hi", "band_id")
-    return bands.where(usable).select(
+    return bands.withColumn("usable", usable)
+
+
+def _indices_by_formula(gold: DataFrame, bands: list[Row]) -> DataFrame:
+    """Write a few bands into the plan as constants, exactly as the standard ones are."""
+
+    def index(scheme: str, scale: Scale) -> Column:
+        rows = [row for row in bands if row.usable and (row.scheme, row.pollutant) == (scheme, scale.label)]
+        rows.sort(key=lambda row: (row.c_hi, row.band_id))
+        if not rows:
+            return F.lit(None).cast("double")
+        own = tuple(Band(row.c_lo, row.c_hi, row.i_lo, row.i_hi) for row in rows)
+        restated = replace(scale, bands=own, cap=max(band.i_hi for band in own), factor=1, divisor=1)
+        return aqi.sub_index(restated, scale.concentration)
+
+    schemes = (
+        F.struct(F.lit(scheme).alias("scheme"), *(index(scheme, scale).alias(scale.index) for scale in SCALES))
+        for scheme in sorted({row.scheme for row in bands})
+    )
+    return gold.select(*DEVICE_HOUR, "final_aqi", F.inline(F.array(*schemes)))
+
+
+def _indices_by_join(gold: DataFrame, bands: DataFrame) -> DataFrame:
+    """Join any number of bands, as ranges `above` < level <= `up_to` that cover every level exactly once."""
+    per_scale = Window.partitionBy("scheme", "pollutant")
+    rising = per_scale.orderBy("c_hi", "band_id")
+    ranges = bands.where("usable").select(
         "scheme",
         "pollutant",
         F.lag("c_hi", default=-math.inf).over(rising).alias("above"),
         F.when(F.lead("c_hi").over(rising).isNull(), math.inf).otherwise(F.col("c_hi")).alias("up_to"),
         F.struct(*Band._fields).alias("band"),
-        F.max("i_hi").over(scale).alias("ceiling"),
+        F.max("i_hi").over(per_scale).alias("ceiling"),
+    )
+    # A nameless pollutant that matches once per scheme keeps the rows which no band applies to.
+    anchors = bands.selectExpr("scheme", "'' AS pollutant", "double('-inf') AS above", "double('inf') AS up_to")
+    levels = ", ".join(["'', 0D", *(f"'{scale.label}', {scale.concentration}" for scale in SCALES)])
+    index = F.when(F.expr("level > band.c_hi"), F.col("ceiling")).otherwise(aqi.interpolate("level", "band"))
+    return (
+        gold.selectExpr(*DEVICE_HOUR, "final_aqi", f"stack({len(SCALES) + 1}, {levels}) AS (pollutant, level)")
+        .join(ranges.unionByName(anchors.distinct(), allowMissingColumns=True), "pollutant")
+        .where("level > above AND level <= up_to")
+        .withColumn("index", index)
+        .groupBy("scheme", *DEVICE_HOUR, "final_aqi")
+        .agg(*(F.expr(f"max(index) FILTER (WHERE pollutant = '{scale.label}') AS {scale.index}") for scale in SCALES))
     )
 
 
-def restate(gold: DataFrame, bands: DataFrame) -> DataFrame:
+def restate(gold: DataFrame, bands: DataFrame, max_formula_bands: int = 200) -> DataFrame:
     """Score every gold row under each scheme of a band table, beside its standard AQI.
 
     Bands are in µg/m³. Above all bands the index is their highest, and a missing value has none.
     """
-    # A nameless pollutant that matches once per scheme keeps rows which no band applies to.
-    anchors = bands.select(
-        "scheme", F.lit("").alias("pollutant"), F.lit(-math.inf).alias("above"), F.lit(math.inf).alias("up_to")
-    )
-    ranges = _band_ranges(bands).unionByName(anchors.distinct(), allowMissingColumns=True)
-    measured = ", ".join(f"'{scale.label}', {scale.concentration}" for scale in SCALES)
-    level = F.col("level")
-    return (
-        gold.selectExpr(*DEVICE_HOUR, "final_aqi", f"stack({len(SCALES) + 1}, '', 0D, {measured}) AS (pollutant, level)")
-        .join(ranges, "pollutant")
-        .where((level > F.col("above")) & (level <= F.col("up_to")))
-        .withColumn("index", F.when(level > F.col("band.c_hi"), F.col("ceiling")).otherwise(aqi.interpolate("level", "band")))
-        .groupBy("scheme", *DEVICE_HOUR, "final_aqi")
-        .agg(*(F.expr(f"max(index) FILTER (WHERE pollutant = '{scale.label}') AS {scale.index}") for scale in SCALES))
-        .withColumn("restated_aqi", aqi.final_aqi())
-        .withColumn("restated_pollutant", aqi.dominant_pollutant("restated_aqi"))
-        .drop(*(scale.index for scale in SCALES))
+    bands = _usable(bands)
+    few = bands.take(max_formula_bands + 1)
+    indexed = _indices_by_formula(gold, few) if 0 < len(few) <= max_formula_bands else _indices_by_join(gold, bands)
+    return indexed.withColumn("restated_aqi", aqi.final_aqi()).select(
+        "scheme",
+        *DEVICE_HOUR,
+        "final_aqi",
+        "restated_aqi",
+        aqi.dominant_pollutant("restated_aqi").alias("restated_pollutant"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.exact import exact_mean
-from hazeline.functions.times import by_clock_hour, from_hour_number, hour_number
+from hazeline.functions.times import by_clock_hour, from_hour_number, hour_number, with_hour_number
 from hazeline.operators.gold import join_gas, one_gas_row_per_hour
 from hazeline.schemas import GASES
 
@@ -21,21 +21,21 @@ def point_hours(observations: DataFrame) -> DataFrame:
 def fill_gaps(observations: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Each point's hourly series of each gas, with short gaps `filled` along a straight line."""
     series = by_clock_hour(*_POINT, "gas")
-    hours_to_next, step = F.col("hours_to_next"), F.col("step")
+    hour, hours_to_next, step = F.col("hour"), F.col("hours_to_next"), F.col("step")
     last_step = F.when(hours_to_next <= max_gap_hours + 1, hours_to_next - 1).otherwise(0)
     on_line = F.col("value") + (F.col("next_value") - F.col("value")) * step / hours_to_next
     return (
-        point_hours(observations)
-        .unpivot([*_POINT, "hour_timestamp"], list(GASES), "gas", "value")
+        with_hour_number(point_hours(observations))
+        .unpivot([*_POINT, "hour"], list(GASES), "gas", "value")
         .where(F.col("value").isNotNull())
         .withColumns(
-            {"hours_to_next": F.lead(hour_number()).over(series) - hour_number(), "next_value": F.lead("value").over(series)}
+            {"hours_to_next": F.lead(hour).over(series) - hour, "next_value": F.lead("value").over(series)}
         )
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
             *_POINT,
             "gas",
-            from_hour_number(hour_number() + step).alias("hour_timestamp"),
+            from_hour_number(hour + step).alias("hour_timestamp"),
             F.when(step > 0, on_line).otherwise(F.col("value")).alias("value"),
             (step > 0).alias("filled"),
         )

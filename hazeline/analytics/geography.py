@@ -39,7 +39,7 @@ def aqi_from_nearest_site(device_hours: DataFrame, observations: DataFrame, assi
     indexed = (
         with_indices(device_hours, PM_SCALES)
         .join(assignments, "location_name", "left")
-        .join(site_hours, [*_SITE, "hour_timestamp"], "left")
+        .join(materialize(site_hours, "site-hours"), [*_SITE, "hour_timestamp"], "left")
     )
     return with_aqi(indexed).select(
         *DEVICE_HOUR, *_SITE, *GASES, "final_aqi", "aqi_health_category", "dominant_pollutant"
@@ -73,7 +73,7 @@ def with_latest_gas(
     ]
     return (
         merged.join(assignments, "location_name", "left")
-        .join(periods, current, "left")
+        .join(materialize(periods, "periods"), current, "left")
         .select("name", "time_nano", "location_name", "pm2_5", "gas_time", *(f"chosen.{gas}" for gas in GASES))
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.analytics.particulates import PM25_LIMIT, valid_days
-from hazeline.functions.times import by_clock_hour, hour_number
+from hazeline.functions.times import by_clock_hour, hour_number, with_hour_number
 from hazeline.operators.graph import connected_components, nearest_origins
 from hazeline.operators.linear import MAX_TASK_LINKS, solve
 from hazeline.schemas import DEVICE_HOUR, LOCATION_HOUR
@@ -27,9 +27,9 @@ def regional_events(location_hours: DataFrame, neighbours: DataFrame, limit: flo
 
     Consecutive hours of one location are first merged into spells, which leaves a much smaller graph.
     """
-    spell = hour_number() - F.row_number().over(by_clock_hour("location_name"))
+    spell = F.col("hour") - F.row_number().over(by_clock_hour("location_name"))
     polluted = materialize(
-        location_hours.where(F.col("pm2_5") > limit).select(
+        with_hour_number(location_hours.where(F.col("pm2_5") > limit)).select(
             *LOCATION_HOUR, "pm2_5", _label(spell, "location_name").alias("node")
         ),
         "polluted",
@@ -86,10 +86,11 @@ def device_gains(device_hours: DataFrame, shrinkage: float = 0.1, max_task_links
         device_hours.where(F.col("avg_pm2_5") > 0).select(*DEVICE_HOUR, F.ln("avg_pm2_5").alias("logarithm")), "hours"
     )
     # The unknown of a location-hour is minus its level, which gives the equations the solver's form.
-    levels = (
+    levels = materialize(
         values.groupBy(*LOCATION_HOUR)
         .agg(F.count("*").alias("diagonal"), (-F.sum("logarithm")).alias("constant"))
-        .where(F.col("diagonal") >= 2)
+        .where(F.col("diagonal") >= 2),
+        "levels",
     )
     shared = values.join(levels, list(LOCATION_HOUR), "left_semi")
     level, device = _label(hour_number(), "location_name"), _label(F.lit("device"), "name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.analytics.devices import MIN_HOURS_PER_DAY
 from hazeline.functions.aqi import PM10, PM25, sub_index
 from hazeline.functions.exact import exact_mean, hundredths
-from hazeline.functions.times import by_clock_hour, hour_number
+from hazeline.functions.times import by_clock_hour, with_hour_number
 from hazeline.schemas import DEVICE_HOUR, HUMIDITY, LOCATION_HOUR, PM2_5, TEMPERATURE
 
 # The concentrations above which the index passes 100.
@@ -23,18 +23,16 @@ PM10_LIMIT = PM10.bands[1].c_hi
 
 def rolling_day(device_hours: DataFrame) -> DataFrame:
     """Trailing 24-hour means and their indices per device-hour; null where too few hours have data."""
-    day = (
-        "PARTITION BY location_name, name ORDER BY hour_timestamp"
-        " RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW"
-    )
-    sizes = {"pm25": PM25, "pm10": PM10}
-    counts = {f"{size}_hours": F.expr(f"int(count({scale.concentration}) OVER ({day}))") for size, scale in sizes.items()}
-    means = {
-        f"{size}_24h": F.when(counts[f"{size}_hours"] >= MIN_HOURS_PER_DAY, exact_mean(scale.concentration, over=day))
-        for size, scale in sizes.items()
-    }
-    indices = {f"{size}_index_24h": sub_index(scale, f"{size}_24h") for size, scale in sizes.items()}
-    return device_hours.withColumns(counts | means).withColumns(indices).select(*DEVICE_HOUR, *counts, *means, *indices)
+    day = by_clock_hour("location_name", "name").rangeBetween(-23, 0)
+    counts, means, indices = {}, {}, {}
+    for size, scale in {"pm25": PM25, "pm10": PM10}.items():
+        hours = F.count(scale.concentration).over(day)
+        mean = F.round(F.try_divide(F.sum(hundredths(scale.concentration)).over(day), hours)) / 100
+        counts[f"{size}_hours"] = hours.cast("int")
+        means[f"{size}_24h"] = F.when(hours >= MIN_HOURS_PER_DAY, mean)
+        indices[f"{size}_index_24h"] = sub_index(scale, f"{size}_24h")
+    rolled = with_hour_number(device_hours).withColumns(counts | means).withColumns(indices)
+    return rolled.select(*DEVICE_HOUR, *counts, *means, *indices)
 
 
 def nowcast(location_hours: DataFrame) -> DataFrame:
@@ -49,7 +47,8 @@ def nowcast(location_hours: DataFrame) -> DataFrame:
         return f"aggregate(history, 0D, (total, past) -> total + {term} * pow(weight, hour - past.hour))"
 
     return (
-        location_hours.withColumns({"hour": hour_number(), "usable": F.when(F.col("pm2_5") >= 0, F.col("pm2_5"))})
+        with_hour_number(location_hours)
+        .withColumn("usable", F.when(F.col("pm2_5") >= 0, F.col("pm2_5")))
         .withColumns(
             {
                 "history": F.collect_list(entry).over(half_day),

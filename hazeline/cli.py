@@ -26,7 +26,7 @@ def _preview(rows: DataFrame) -> None:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.lake, args.database)
+    return Lake(spark, args.lake, args.database, args.uniform_headers)
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -38,7 +38,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Every eight hours: load new bronze files into silver and bring gold up to date."""
-    print("Rebuilt dates:", ", ".join(refresh_lake(_lake(spark, args), args.uniform_headers)) or "none")
+    print("Rebuilt dates:", ", ".join(refresh_lake(_lake(spark, args))) or "none")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         if on_lake:
             options.add_argument("--lake", required=True, help="the lake's root folder")
             options.add_argument("--database", default=Lake.database, help="the database that names its tables")
+            options.add_argument("--uniform-headers", action="store_true", help="all sensor files have one header")
         return options.add_argument
 
     option = command("fetch", _fetch)
@@ -100,8 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--sites", required=True, help="a Parquet table of site_id, site_latitude and site_longitude")
     option("--gas-url", required=True, help="the endpoint of the gas service")
 
-    option = command("refresh", _refresh)
-    option("--uniform-headers", action="store_true", help="all sensor files have the standard header")
+    command("refresh", _refresh)
 
     option = command("report", _report)
     option("--tips", required=True, help="a Parquet table of tip_id, aqi_health_category and tip")

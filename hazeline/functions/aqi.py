@@ -118,7 +118,7 @@ def sub_index(scale: Scale, micrograms: str) -> Column:
         f"WHEN {concentration} <= {band.c_hi}D THEN {_on_line(concentration, *(f'{edge}D' for edge in band))}"
         for band in scale.bands
     )
-    return F.expr(f"round(CASE {branches} WHEN ({micrograms}) IS NOT NULL THEN {scale.cap}D END)")
+    return F.expr(f"coalesce(round(CASE {branches} END), nvl2({micrograms}, {scale.cap}D, NULL))")
 
 
 def final_aqi() -> Column:

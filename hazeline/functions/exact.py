@@ -17,18 +17,17 @@ def _millionths(value: str) -> str:
     )
 
 
-def exact_mean(value: str, over: str = "") -> Column:
+def exact_mean(value: str) -> Column:
     """Aggregate: the mean of the non-null values, to two places, halves away from zero.
 
     Values are first rounded to six places, and magnitudes from 1e12 are ignored.
-    An SQL window specification in `over` makes it a window function.
     """
-    amount, window = _millionths(value), f" OVER ({over})" if over else ""
+    amount = _millionths(value)
     # Units and fractions are summed apart. Neither sum overflows, and both are primitive types,
     # which aggregate much faster than a wide decimal.
-    units = f"sum(double({amount} div 1000000)){window}"
-    fractions = f"sum({amount} % 1000000){window}"
-    count = f"count({amount}){window}"
+    units = f"sum(double({amount} div 1000000))"
+    fractions = f"sum({amount} % 1000000)"
+    count = f"count({amount})"
     mean = (
         f"CASE WHEN abs({units}) < 1e12 THEN (bigint({units}) * 1000000 + {fractions}) div {count}"
         f" ELSE (CAST({units} AS DECIMAL(28, 0)) * 1000000 + {fractions}) div {count} END"

@@ -14,7 +14,9 @@ def parse_document(text: Column) -> Column:
     # checksum in second place proves that nothing followed it.
     checksum = F.md5(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == checksum, value_at(pair, "$[0]"))
+    complete = F.try_variant_get(pair, "$[1]", "string") == checksum
+    # Inside a conditional branch, `pair` would be parsed a second time.
+    return F.get(F.array(value_at(pair, "$[0]")), F.when(complete, 0))
 
 
 def value_at(document: Column, path: str) -> Column:
@@ -24,7 +26,7 @@ def value_at(document: Column, path: str) -> Column:
 
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object; false for null."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    return value.try_cast("map<string, variant>").isNotNull()
 
 
 def string_at(document: Column, path: str) -> Column:

@@ -27,10 +27,9 @@ def _strict_cast(text: str, sql_type: str, pattern: str) -> str:
     printable character, ends in a digit and has no `x` is none of these. Nearly all text is like
     that and skips the pattern, which would otherwise double the cost of a scan.
     """
-    ordinary = (
-        f"{text} >= '+' AND substr({text}, -1) BETWEEN '0' AND '9'"
-        f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-    )
+    ordinary = f"{text} >= '+' AND contains('0123456789', substr({text}, -1))"
+    if sql_type == "DOUBLE":
+        ordinary += f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
     return f"CASE WHEN ({ordinary}) OR {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
 
 

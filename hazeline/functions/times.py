@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
@@ -49,9 +49,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", micros - F.pmod(micros, 10**6), F.lit(10**6))
 
 
-def by_clock_hour(*keys: Column | str) -> WindowSpec:
-    """A window over an hourly series in which `rangeBetween` counts clock hours, not rows.
+def with_hour_number(series: DataFrame) -> DataFrame:
+    """Add `hour`, the `hour_number` of each row. Windows that sort by one column share one sort."""
+    return series.withColumn("hour", hour_number())
+
+
+def by_clock_hour(*keys: str) -> WindowSpec:
+    """A window over a series `with_hour_number`, in which `rangeBetween` counts clock hours, not rows.
 
     With one row per key and hour, a partition is bounded by the calendar, however busy the key is.
     """
-    return Window.partitionBy(*keys).orderBy(hour_number())
+    return Window.partitionBy(*keys).orderBy("hour")

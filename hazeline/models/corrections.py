@@ -38,10 +38,11 @@ def calibration_hours(readings: DataFrame, monitor_hours: DataFrame) -> DataFram
         .agg(F.expr("avg(DISTINCT pm2_5)").alias("reference"))
     )
     local = hours.groupBy(*LOCATION_HOUR).agg(F.avg("own_humidity").alias("local_humidity"))
-    overall = hours.groupBy("hour_timestamp").agg(F.avg("own_humidity").alias("network_humidity"))
+    # One row per hour.
+    overall = F.broadcast(hours.groupBy("hour_timestamp").agg(F.avg("own_humidity").alias("network_humidity")))
     surroundings = local.join(references, list(LOCATION_HOUR), "left").join(overall, "hour_timestamp")
     humidity = F.coalesce("own_humidity", "local_humidity", "network_humidity")
-    return hours.join(surroundings, list(LOCATION_HOUR)).select(
+    return hours.join(materialize(surroundings, "surroundings"), list(LOCATION_HOUR)).select(
         *DEVICE_HOUR, "avg_pm2_5", "reference", humidity.alias("humidity")
     )
 

@@ -76,13 +76,14 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
         {f"{name}_shift": shift(F.col(name) - F.col(f"network_{name}")) for name in shared}
         | {f"{name}_shift": shift(F.col(name)) for name in ("fine_ratio", "coarse_ratio", "volume")}
     )
+    shifted = materialize(shifted, "shifts")
     peers = shifted.groupBy("place", "date").agg(
         F.sum("level_shift").alias("place_total"), F.count("level_shift").alias("place_devices")
     )
     own = F.col("level_shift")
     others = F.try_divide(F.col("place_total") - own, F.col("place_devices") - 1)
-    compared = shifted.join(peers, ["place", "date"]).withColumn("shift_from_peers", own - F.zeroifnull(others))
-    return materialize(compared.select("name", "date", *SYMPTOMS), "symptoms")
+    compared = shifted.join(materialize(peers, "peers"), ["place", "date"])
+    return compared.withColumn("shift_from_peers", own - F.zeroifnull(others)).select("name", "date", *SYMPTOMS)
 
 
 def with_verdicts(symptoms: DataFrame, checks: DataFrame) -> DataFrame:

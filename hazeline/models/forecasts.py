@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import WARNING_THRESHOLD
-from hazeline.functions.times import by_clock_hour
+from hazeline.functions.times import by_clock_hour, with_hour_number
 from hazeline.models.fitting import Features, clipped, fit_and_save, predict, ridge_regression
 from hazeline.schemas import LOCATION_HOUR
 
@@ -23,8 +23,9 @@ _WEEK_HOURS = 7 * 24
 def _hours_with_outcome(location_hours: DataFrame) -> DataFrame:
     ahead = by_clock_hour("location_name").rangeBetween(HORIZON_HOURS, HORIZON_HOURS)
     return (
-        location_hours.where(F.col("pm2_5") >= 0)
-        .select(*LOCATION_HOUR, "pm2_5", F.max("pm2_5").over(ahead).alias("actual"), F.log1p("pm2_5").alias("level"))
+        with_hour_number(location_hours.where(F.col("pm2_5") >= 0).select(*LOCATION_HOUR, "pm2_5"))
+        .withColumns({"hour_of_day": F.hour("hour_timestamp"), "level": F.log1p("pm2_5")})
+        .withColumn("actual", F.max("pm2_5").over(ahead))
         .withColumn("change", clipped(F.log1p("actual") - F.col("level"), -2.0, 2.0))
     )
 
@@ -32,11 +33,11 @@ def _hours_with_outcome(location_hours: DataFrame) -> DataFrame:
 def _hourly_features() -> Features:
     level = F.col("level")
     hourly = by_clock_hour("location_name")
-    same_hour = by_clock_hour("location_name", F.hour("hour_timestamp")).rangeBetween(-2 * _WEEK_HOURS, -24)
+    same_hour = by_clock_hour("location_name", "hour_of_day").rangeBetween(-2 * _WEEK_HOURS, -24)
     # A daily pattern that rests on few days is trusted less.
     trust = F.count("change").over(same_hour) / (F.count("change").over(same_hour) + 1)
     week = F.avg(level).over(hourly.rangeBetween(1 - _WEEK_HOURS, 0))
-    angle = F.hour("hour_timestamp") * (math.tau / 24)
+    angle = F.col("hour_of_day") * (math.tau / 24)
     return {
         "to_3h_mean": F.avg(level).over(hourly.rangeBetween(-2, 0)) - level,
         "to_day_mean": F.avg(level).over(hourly.rangeBetween(-23, 0)) - level,

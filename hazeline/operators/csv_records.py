@@ -3,31 +3,54 @@
 Spark's CSV reader applies one header to all files by position, which silently swaps values when a
 device reorders its columns. Here every file's columns are picked by the names in its own header.
 A file is one row, with its content in `body`. No field spans lines.
+
+The steps are SQL text, so that a catalog view can read files in exactly the same way as the jobs.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.schemas import SENSOR_COLUMNS, SENSOR_HEADER
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quoted or a bare field, and the comma after it.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def _lines(body: Column) -> Column:
-    content = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+def _fields(line: str) -> str:
+    """A line's fields, unquoted. Most lines have no quotes and need only a split."""
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    matches = f"regexp_extract_all({line} || ',', r'{_FIELD}')"
+    unquoted = f"""transform({matches}, field -> IF(field LIKE '"%"', {inner}, field))"""
+    return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
-def _fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+# The body without its byte-order mark.
+_CONTENT = r"IF(startswith(body, '\uFEFF'), substr(body, 2), body)"
+_LINES = rf"array_remove(split(replace({_CONTENT}, '\r\n', '\n'), '\n'), '')"
+# An absent name gets position -1, at which `get` finds nothing.
+_POSITIONS = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SENSOR_HEADER)
 
+_SPLIT_STEPS = (
+    [f"{_LINES} AS lines"],
+    [f"{_fields('get(lines, 0)')} AS header", "slice(lines, 2, size(lines)) AS records"],
+)
+_RECORD_STEPS = (
+    *_SPLIT_STEPS,
+    [f"array({_POSITIONS}) AS positions", "records"],
+    # With a plain explode, Spark would split every body a second time to filter out empty files first.
+    ["positions", "posexplode_outer(records) AS (place, line)"],
+    ["positions", "place", f"{_fields('line')} AS fields"],
+    ["place + 1 AS record_no", *(f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(SENSOR_COLUMNS))],
+)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+
+def _apply(files: DataFrame, steps: Sequence[list[str]]) -> DataFrame:
+    carried = [name for name in files.columns if name != "body"]
+    for step in steps:
+        files = files.selectExpr(*carried, *step)
+    return files
 
 
 def csv_files(objects: DataFrame) -> DataFrame:
@@ -40,16 +63,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
     The header of a file without any line is null.
     """
-    return (
-        files.withColumn("lines", _lines(F.col("body")))
-        .withColumns(
-            {
-                "header": F.transform(_fields(F.get("lines", 0)), _unquoted),
-                "records": F.slice("lines", 2, F.size("lines")),
-            }
-        )
-        .drop("body", "lines")
-    )
+    return _apply(files, _SPLIT_STEPS)
 
 
 def records_by_header(files: DataFrame) -> DataFrame:
@@ -58,18 +72,11 @@ def records_by_header(files: DataFrame) -> DataFrame:
     Header names are case-sensitive, and the first of a repeated name counts. Absent columns and
     missing trailing fields are null.
     """
-    carried = [name for name in files.columns if name != "body"]
-    # An absent name gets position -1, at which `get` finds nothing.
-    positions = F.array(*((F.array_position("header", name) - 1).cast("int") for name in SENSOR_HEADER))
-    picked = (
-        _unquoted(F.get("fields", F.col("positions")[place])).alias(name) for place, name in enumerate(SENSOR_COLUMNS)
-    )
-    return (
-        split_files(files)
-        .select(*carried, positions.alias("positions"), "records")
-        # With a plain explode, Spark would split every body again to filter out empty files first.
-        .select(*carried, "positions", F.posexplode_outer("records").alias("offset", "line"))
-        .where(F.col("line").isNotNull())
-        .withColumn("fields", _fields(F.col("line")))
-        .select(*carried, (F.col("offset") + 1).alias("record_no"), *picked)
-    )
+    return _apply(files, _RECORD_STEPS).where("record_no IS NOT NULL")
+
+
+def records_query(files: str) -> str:
+    """The sensor columns of `records_by_header` as an SQL query on a table of files."""
+    for step in _RECORD_STEPS:
+        files = f"(SELECT {', '.join(step)} FROM {files})"
+    return f"SELECT {', '.join(SENSOR_COLUMNS)} FROM {files} WHERE record_no IS NOT NULL"

@@ -11,7 +11,7 @@ task's budget is solved inside a task. Larger ones are solved together, with one
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hazeline.scratch import materialize, store
@@ -20,25 +20,42 @@ MAX_TASK_LINKS = 1_000_000
 
 # A solution is final when its residual has shrunk by this factor.
 _TOLERANCE = 1e-10
+# Small systems travel to the Python workers in parcels of about this many rows.
+_PARCEL_ROWS = 100_000
 _KEY = ["system", "unknown"]
 
 
 def _solve_in_task(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    index = pd.Index(unknowns["unknown"])
-    one, other = index.get_indexer(links["unknown"]), index.get_indexer(links["other"])
+    """Solve a parcel of systems side by side, each with step sizes of its own."""
+    index = pd.MultiIndex.from_frame(unknowns[_KEY])
+    one, other = (index.get_indexer(pd.MultiIndex.from_frame(links[["system", end]])) for end in ("unknown", "other"))
     rows, columns = np.concatenate([one, other]), np.concatenate([other, one])
+    system = index.codes[0]
+
+    def per_system(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(system, terms)[system]
+
     diagonal, residual = unknowns["diagonal"].to_numpy(), unknowns["constant"].to_numpy()
     value, direction = np.zeros(len(index)), residual / diagonal
-    error = initial_error = residual @ direction
-    while error > initial_error * _TOLERANCE**2:
+    error = per_system(residual * direction)
+    goal = error * _TOLERANCE**2
+    while (unsolved := error > goal).any():
         image = diagonal * direction - np.bincount(rows, direction[columns], len(index))
-        step = error / (direction @ image)
+        step = error / np.where(unsolved, per_system(direction * image), np.inf)
         value, residual = value + step * direction, residual - step * image
-        earlier_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / earlier_error * direction
+        earlier_error, error = error, per_system(residual * residual / diagonal)
+        direction = residual / diagonal + error / np.where(unsolved, earlier_error, np.inf) * direction
     return unknowns[_KEY].assign(value=value)
 
 
+def _solve_in_tasks(unknowns: DataFrame, links: DataFrame, parcels: int) -> DataFrame:
+    def packed(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("parcel", F.pmod(F.xxhash64("system"), parcels)).groupBy("parcel")
+
+    both = packed(unknowns).cogroup(packed(links))
+    return both.applyInPandas(_solve_in_task, "system string, unknown string, value double")
+
+
 def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
     both_ways = materialize(links.union(links.select("system", "other", "unknown")), "links")
     diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
@@ -77,19 +94,13 @@ def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
 
 def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """The `value` of every unknown, by `system` and `unknown`. Both of these are text."""
-    unknowns = unknowns.select(*_KEY, F.col("diagonal").cast("double"), F.col("constant").cast("double"))
-    stored = store(links.select(*_KEY, "other"), "links")
-    links = stored.rows
-
-    def in_tasks(some_unknowns: DataFrame, their_links: DataFrame) -> DataFrame:
-        systems = some_unknowns.groupBy("system").cogroup(their_links.groupBy("system"))
-        return systems.applyInPandas(_solve_in_task, "system string, unknown string, value double")
-
-    if stored.count <= max_task_links:
-        return in_tasks(unknowns, links)
-    large = store(links.groupBy("system").count().where(F.col("count") > max_task_links).select("system"), "systems")
-    if not large.count:
-        return in_tasks(unknowns, links)
-    small_part = (rows.join(large.rows, "system", "left_anti") for rows in (unknowns, links))
-    large_part = (rows.join(large.rows, "system", "left_semi") for rows in (unknowns, links))
-    return in_tasks(*small_part).unionByName(_solve_across_tasks(*large_part))
+    equations = store(unknowns.selectExpr(*_KEY, "double(diagonal) AS diagonal", "double(constant) AS constant"), "terms")
+    couplings = store(links.select(*_KEY, "other"), "links")
+    parts = (equations.rows, couplings.rows)
+    parcels = max(unknowns.sparkSession.sparkContext.defaultParallelism, (equations.count + couplings.count) // _PARCEL_ROWS)
+    if couplings.count > max_task_links:
+        large = store(couplings.rows.groupBy("system").count().where(F.col("count") > max_task_links), "systems")
+        if large.count:
+            in_tasks = _solve_in_tasks(*(rows.join(large.rows, "system", "left_anti") for rows in parts), parcels)
+            return in_tasks.union(_solve_across_tasks(*(rows.join(large.rows, "system", "left_semi") for rows in parts)))
+    return _solve_in_tasks(*parts, parcels)

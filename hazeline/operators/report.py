@@ -109,15 +109,15 @@ def reply_text(body: Column) -> Column:
 
 def latest_usable_replies(replies: DataFrame) -> DataFrame:
     """Per location: the newest reply that has a text, and the number of replies that have none."""
-    decoded = (
-        replies.where(F.col("location_name").isNotNull())
-        .select("reply_id", "location_name", "received_at", reply_text(F.col("body")).alias("text"))
-        .distinct()
-    )
-    usable = F.when(F.col("text").isNotNull(), F.struct("received_at", "reply_id", "text"))
+    rejected = F.col("text").isNull()
+    # Rejects are grouped by reply, to count copies once. Usable texts compete before they are shuffled.
     return (
-        decoded.groupBy("location_name")
-        .agg(F.max(usable).alias("latest"), F.count_if(F.col("text").isNull()).alias("rejected"))
+        replies.where(F.col("location_name").isNotNull())
+        .withColumn("text", reply_text(F.col("body")))
+        .groupBy("location_name", F.when(rejected, F.col("reply_id")).alias("rejected_id"))
+        .agg(F.max(F.when(~rejected, F.struct("received_at", "reply_id", "text"))).alias("latest"))
+        .groupBy("location_name")
+        .agg(F.max("latest").alias("latest"), F.count("rejected_id").alias("rejected"))
         .select("location_name", "latest.reply_id", "latest.text", "rejected")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.scratch import materialize, store
 
-MAX_SLICE_ROWS = 1_000_000
+MAX_SLICE_ROWS = 500_000
 
 # An aggregate that can be applied again to its own results (`F.sum`, `F.min`, `F.max`), and its input.
 Fold = tuple[Callable[[Column], Column], Column]
@@ -27,16 +27,20 @@ class Sequences:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, max_rows: int = MAX_SLICE_ROWS):
         self._keys, self._order = list(keys), order
         stored = store(rows, "sequences")
-        self._rows = stored.rows
-        self._sliced = stored.count > max_rows and not (
-            stored.rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
-        )
+        self._rows, self._sliced = stored.rows, False
+        if stored.count > max_rows:
+            hot = store(stored.rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys), "hot-keys")
+            self._sliced = hot.count > 0
         if self._sliced:
             # Row numbers rise along a global sort. Storing them fixes the sampled range bounds.
-            ranged = stored.rows.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-            numbered = ranged.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {max_rows}"))
-            self._rows = materialize(numbered, "slices")
-            stored.release()
+            sliced = (
+                stored.rows.join(hot.rows, self._keys, "left_semi")
+                .repartitionByRange(*keys, order)
+                .sortWithinPartitions(*keys, order)
+                .withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {max_rows}"))
+            )
+            whole = stored.rows.join(hot.rows, self._keys, "left_anti").withColumn(_SLICE, F.lit(0))
+            self._rows = materialize(sliced, "slices").unionByName(whole)
         self._slice_keys = [*keys, _SLICE] if self._sliced else self._keys
 
     def with_adjacent(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:

@@ -1,7 +1,5 @@
 """The maintenance job that merges the small files which frequent appends leave behind."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def compact(table: Table, file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
     fragmented = file_counts(table).where(F.col("files") > needed).select(table.partition_name(), needed)
     files = dict(fragmented.collect())
     if files:
-        table.replace_once(f"compaction-{uuid.uuid4().hex}", lambda: table.read(files), files)
+        table.rewrite(files)
     return sorted(files)
 
 

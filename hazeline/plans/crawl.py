@@ -5,11 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.csv_records import records_query
 from hazeline.parallel import side_by_side
 from hazeline.plans.lake import Lake
 from hazeline.plans.refresh import GOLD_TABLE
-from hazeline.schemas import STRING
-from hazeline.sources.catalog import Layout, discover_layout, quoted
+from hazeline.schemas import STRING, schema_of
+from hazeline.sources.bronze import UNIFORM_CSV, WHOLE_CSV_FILES
+from hazeline.sources.catalog import Layout, discover_csv, discover_parquet, quoted
+from hazeline.sources.paths import StoragePath
+
+BRONZE_TABLE = "bronze_sensor"
 
 _DESCRIPTION = (
     "table_name string, column_name string, position int, data_type string, is_partition boolean,"
@@ -17,22 +22,37 @@ _DESCRIPTION = (
 )
 
 
-def crawl(lake: Lake) -> dict[str, Layout]:
-    """Register each lake folder that holds files, with any new columns and partitions, and return them."""
-    folders = {
-        "bronze_sensor": lake.bronze_sensor,
-        "silver_sensor": lake.silver_sensor.path,
-        "silver_gas": lake.silver_gas.path,
-        GOLD_TABLE: lake.gold.path,
-    }
-    layouts = side_by_side(lake.spark, *(partial(discover_layout, lake.spark, path) for path in folders.values()))
+def crawl(lake: Lake) -> dict[str, str | None]:
+    """Register each lake folder that holds files, with any new columns and partitions.
+
+    Returns the tables with their partition columns. Unless the lake has uniform headers,
+    `bronze_sensor` is a view that picks each file's columns by name.
+    """
+    spark = lake.spark
+    tables = {"silver_sensor": lake.silver_sensor, "silver_gas": lake.silver_gas, GOLD_TABLE: lake.gold}
+    folders = {BRONZE_TABLE: lake.bronze_sensor} | {name: table.path for name, table in tables.items()}
+
+    def discover(name: str, path: str) -> Layout | None:
+        if not StoragePath(spark, path).names():
+            return None
+        if name != BRONZE_TABLE:
+            return discover_parquet(spark, path)
+        if lake.uniform_headers:
+            return discover_csv(spark, path, UNIFORM_CSV)
+        return Layout(path, "text", schema_of(body=STRING), options=WHOLE_CSV_FILES)
+
+    layouts = side_by_side(spark, *(partial(discover, name, path) for name, path in folders.items()))
     found = {name: layout for name, layout in zip(folders, layouts, strict=True) if layout}
     for name, layout in found.items():
-        lake.catalog.register_folder(name, folders[name], layout)
-    return found
+        if layout.format == "text":
+            lake.catalog.register_folder(f"{name}_files", layout)
+            lake.catalog.register_view(name, records_query(lake.catalog.name_of(f"{name}_files")))
+        else:
+            lake.catalog.register_folder(name, layout)
+    return {name: layout.partition_column for name, layout in found.items()}
 
 
-def _describe(table: DataFrame, name: str, layout: Layout) -> DataFrame:
+def _describe(table: DataFrame, name: str, partition_column: str | None) -> DataFrame:
     columns = []
     for position, field in enumerate(table.schema, start=1):
         value = F.col(quoted(field.name))
@@ -41,18 +61,18 @@ def _describe(table: DataFrame, name: str, layout: Layout) -> DataFrame:
                 F.lit(field.name.lower()).alias("column_name"),
                 F.lit(position).alias("position"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(field.name == layout.partition_column).alias("is_partition"),
+                F.lit(field.name == partition_column).alias("is_partition"),
                 F.count("*").alias("table_rows"),
                 (F.count_if(value != "") if field.dataType == STRING else F.count(value)).alias("filled_rows"),
             )
         )
     # Inside a struct, a null date is a value like any other.
-    partitions = F.count_distinct(F.struct(layout.partition_column)) if layout.partition_column else F.lit(0)
+    partitions = F.count_distinct(F.struct(partition_column)) if partition_column else F.lit(0)
     totals = table.agg(F.array(*columns).alias("columns"), partitions.cast("long").alias("partitions"))
     return totals.select(F.lit(name).alias("table_name"), F.inline("columns"), "partitions")
 
 
-def describe_tables(lake: Lake, found: dict[str, Layout]) -> DataFrame:
+def describe_tables(lake: Lake, found: dict[str, str | None]) -> DataFrame:
     """One row per column of the crawled tables, with its type and how often it is filled. One scan each."""
-    described = [_describe(lake.catalog.table(name), name, layout) for name, layout in found.items()]
+    described = [_describe(lake.catalog.table(name), name, column) for name, column in found.items()]
     return reduce(DataFrame.unionByName, described) if described else lake.spark.createDataFrame([], _DESCRIPTION)

@@ -13,7 +13,7 @@ from hazeline.plans.lake import Lake
 from hazeline.scratch import store
 from hazeline.sources.bronze import LANDED_GAS, read_landed_gas, write_bronze_json
 from hazeline.sources.gas_service import GasService
-from hazeline.sources.objects import FolderStore, ObjectSource
+from hazeline.sources.objects import ObjectSource
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def eligible_objects(objects: DataFrame, source_prefix: str, dest_prefix: str) -
 
 def import_sensor_files(lake: Lake, source: ObjectSource, source_prefix: str, day: date | None = None) -> SensorImport:
     """Copy the source objects that bronze lacks, of one day or of all. Keys alone decide."""
-    bronze = FolderStore(lake.spark, lake.root)
+    bronze = lake.objects
     offered = source.keys(normalize_prefix(source_prefix) + day_folder(day))
     held = bronze.keys(normalize_prefix(lake.bronze_sensor_prefix) + day_folder(day))
     # The decision is stored before any copy changes the listing that it was based on.
@@ -64,7 +64,7 @@ def import_sensor_files(lake: Lake, source: ObjectSource, source_prefix: str, da
 
 def bronze_inventory(lake: Lake, run: SensorImport, prefix: str) -> DataFrame:
     """Size and MD5 of every object that the lake holds under `prefix`, and whether `run` copied it."""
-    bronze = FolderStore(lake.spark, lake.root)
+    bronze = lake.objects
     stored = bronze.with_content(bronze.keys(normalize_prefix(prefix))).selectExpr(
         "object_key AS dest_key", "bigint(length(content)) AS size_bytes", "md5(content) AS md5"
     )

@@ -11,6 +11,7 @@ from hazeline.schemas import DATE, GOLD_AQI, INT, LONG, SILVER_GAS, SILVER_SENSO
 from hazeline.scratch import scratch_folder
 from hazeline.session import configure
 from hazeline.sources.catalog import Catalog
+from hazeline.sources.objects import FolderStore
 from hazeline.sources.paths import StoragePath
 from hazeline.sources.tables import Table
 
@@ -21,11 +22,16 @@ FAILED_POLLS = schema_of(
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder, the prefix of each layer below it, and the database that names its tables."""
+    """A root folder, the prefix of each layer below it, and the database that names its tables.
+
+    `uniform_headers` promises that every sensor file has the standard header. Spark's own CSV reader
+    can then be used, which takes files of any size and fails if the promise is broken.
+    """
 
     spark: SparkSession
     root: str
     database: str = "air_lake"
+    uniform_headers: bool = False
     bronze_sensor_prefix: str = "bronze/sensor"
     bronze_gas_prefix: str = "bronze/gas"
     silver_sensor_prefix: str = "silver/sensor"
@@ -38,10 +44,12 @@ class Lake:
         object.__setattr__(self, "root", StoragePath(self.spark, self.root).qualified())
 
     @classmethod
-    def temporary(cls, spark: SparkSession, database: str | None = None) -> Lake:
-        """An empty lake on shared scratch storage, by default with a database of its own."""
+    def temporary(cls, spark: SparkSession, database: str | None = None, uniform_headers: bool = False) -> Lake:
+        """An empty lake on shared scratch storage. It gets a new database, called `database` if that is free."""
         root = scratch_folder(spark, "lake")
-        return cls(spark, root, database or f"air_lake_{root[-12:]}")
+        if database is None or spark.catalog.databaseExists(database):
+            database = f"scratch_lake_{root[-12:]}"
+        return cls(spark, root, database, uniform_headers)
 
     def folder(self, prefix: str) -> str:
         """The folder of a prefix."""
@@ -55,6 +63,11 @@ class Lake:
     def bronze_gas(self) -> str:
         return self.folder(self.bronze_gas_prefix)
 
+    @property
+    def objects(self) -> FolderStore:
+        """The lake as a store of objects, whose keys start with the prefixes of its layers."""
+        return FolderStore(self.spark, self.root, escaped=True)
+
     @property
     def failed_polls(self) -> Table:
         return Table(self.spark, self.folder("logs/failed_polls"), FAILED_POLLS)

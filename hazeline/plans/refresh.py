@@ -20,9 +20,9 @@ from hazeline.streaming.batches import run_batches
 GOLD_TABLE = "gold_aqi"
 
 
-def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str) -> None:
+def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str, clustered: bool = False) -> None:
     """Type and validate raw sensor rows and add them to silver, once per batch name."""
-    lake.silver_sensor.append_once(batch, lambda: sensor_silver(raw))
+    lake.silver_sensor.append_once(batch, lambda: sensor_silver(raw), clustered)
 
 
 def append_gas_rows(lake: Lake, snapshots: DataFrame, batch: str) -> None:
@@ -31,16 +31,18 @@ def append_gas_rows(lake: Lake, snapshots: DataFrame, batch: str) -> None:
 
 
 def append_feeds(lake: Lake, raw: DataFrame, snapshots: DataFrame, batch: str) -> None:
-    """Add rows of both feeds to silver that do not come from bronze files, as in a backfill."""
+    """Add rows of both feeds to silver from an archive or a stream, which hold them in order of arrival."""
     side_by_side(
-        lake.spark, lambda: append_sensor_rows(lake, raw, batch), lambda: append_gas_rows(lake, snapshots, batch)
+        lake.spark,
+        lambda: append_sensor_rows(lake, raw, batch, clustered=True),
+        lambda: append_gas_rows(lake, snapshots, batch),
     )
 
 
-def load_sensor_silver(lake: Lake, uniform_headers: bool = False) -> None:
+def load_sensor_silver(lake: Lake) -> None:
     """Load each bronze sensor file that has not been loaded yet. Without one, nothing is written."""
     StoragePath(lake.spark, lake.bronze_sensor).make_folder()
-    unread = read_sensor_csv(lake.spark.readStream, lake.bronze_sensor, uniform_headers)
+    unread = read_sensor_csv(lake.spark.readStream, lake.bronze_sensor, lake.uniform_headers)
     run_batches(unread, partial(append_sensor_rows, lake), lake.silver_sensor, "bronze")
 
 
@@ -51,9 +53,9 @@ def load_gas_silver(lake: Lake) -> None:
     run_batches(unread, partial(append_gas_rows, lake), lake.silver_gas, "bronze")
 
 
-def load_silver(lake: Lake, uniform_headers: bool = False) -> None:
+def load_silver(lake: Lake) -> None:
     """Load both silver tables. If one load fails, the other still finishes."""
-    side_by_side(lake.spark, lambda: load_sensor_silver(lake, uniform_headers), lambda: load_gas_silver(lake))
+    side_by_side(lake.spark, lambda: load_sensor_silver(lake), lambda: load_gas_silver(lake))
 
 
 def publish_gold(lake: Lake, rows: DataFrame) -> None:
@@ -67,6 +69,8 @@ def build_gold(lake: Lake, dates: Collection[str] | None = None) -> None:
 
     A gold row depends on its own date alone, so a date can be rebuilt without the others.
     """
+    for silver in (lake.silver_sensor, lake.silver_gas):
+        silver.recover()
     publish_gold(lake, hourly_aqi(lake.silver_sensor.read(dates), lake.silver_gas.read(dates)))
 
 
@@ -80,7 +84,7 @@ def refresh_gold(lake: Lake) -> list[str]:
     for feed, silver in (("sensor", lake.silver_sensor), ("gas", lake.silver_gas)):
         applied = lake.gold.journal / "applied" / feed
         for batch in set(silver.batches()).difference(applied.names()):
-            dates.update(silver.partitions_of(batch))
+            dates.update(silver.changed_by(batch))
             ticks.append(applied / batch)
     if dates:
         build_gold(lake, dates)
@@ -91,9 +95,9 @@ def refresh_gold(lake: Lake) -> list[str]:
     return sorted(dates)
 
 
-def refresh_lake(lake: Lake, uniform_headers: bool = False) -> list[str]:
+def refresh_lake(lake: Lake) -> list[str]:
     """From bronze to gold. Gold starts only after both loads have succeeded. Returns the dates rebuilt."""
-    load_silver(lake, uniform_headers)
+    load_silver(lake)
     return refresh_gold(lake)
 
 

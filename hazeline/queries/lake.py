@@ -112,6 +112,6 @@ def adhoc_sql_query(
     day: date = LATE_FROM.date(),
 ) -> DataFrame:
     """The answer, as text, to a read-only SQL request on gold. By default, the rows of one date."""
-    lake = Lake.temporary(spark, database="air_lake")
+    lake = Lake.temporary(spark, Lake.database)
     publish_gold(lake, Archive(spark, data_dir).gold())
     return serve_request(spark, lake.database, GOLD_TABLE, query, lake.folder("results"), day).rows

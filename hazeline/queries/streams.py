@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.silver import sensor_silver
 from hazeline.plans.curation import quarantine_table
 from hazeline.plans.lake import Lake
 from hazeline.schemas import PM2_5, SILVER_GAS, SILVER_SENSOR, STRING, extended
@@ -18,7 +19,10 @@ def _replay(spark: SparkSession, data_dir: str, table: str, arrival: str = "land
 
 
 def _replay_readings(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay(Archive(spark, data_dir).readings("landed_at").select("landed_at", *columns), "landed_at")
+    def narrow(raw: DataFrame) -> DataFrame:
+        return sensor_silver(raw, keep=["landed_at"]).select("landed_at", *columns)
+
+    return Replay(Archive(spark, data_dir).table("sensor_readings"), "landed_at", prepare=narrow)
 
 
 def stream_sensor_silver(spark: SparkSession, data_dir: str) -> DataFrame:

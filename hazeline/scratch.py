@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 A written table outlives the executors that produced it and cuts the lineage behind it. It also
-has a known size, so Spark broadcasts it in a join only if it really is small.
+has a known size, which matters in a join: Spark broadcasts it if it really is small, and otherwise
+can split the other side's hot keys, which it cannot do against an aggregate that is still being computed.
 """
 
 import tempfile
@@ -59,5 +60,5 @@ def store(rows: DataFrame, purpose: str, **figures: Column) -> Stored:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, for results that are used several times or that have side effects."""
+    """Compute `rows` once: for lookups, results that are used several times, and calls with side effects."""
     return store(rows, purpose).rows

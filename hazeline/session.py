@@ -20,10 +20,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Tuning that the deployment has already chosen is left alone."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
-    # Bronze consists of very many small files: pack more of them into each reading and listing task.
     tuning = {
+        # Bronze consists of very many small files: pack more of them into each reading and listing task.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        # The JVM never compiles a longer method, and typing all sensor columns in one stage makes one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     for key, value in tuning.items():
         if spark.conf.get(key, None) is None:

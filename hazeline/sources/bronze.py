@@ -17,8 +17,13 @@ Reader = DataFrameReader | DataStreamReader
 
 LANDED_GAS = extended(BRONZE_GAS, object_key=STRING, poll_id=LONG)
 
+# Reader options for the sensor folder: parsed by Spark under one common header, or as one row per file.
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+UNIFORM_CSV = {**_CSV_FILES, **CSV_DIALECT, "enforceSchema": "false"}
+WHOLE_CSV_FILES = {**_CSV_FILES, "wholetext": "true"}
+
 # By default a stream ignores files that are a week older than the newest. Late files must count.
-_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_ANY_AGE = {"maxFileAge": "36500d"}
 # No single snapshot is this large, so a larger file holds one per line and can be split.
 _WHOLE_FILE_BYTES = 1 << 20
 # A line break between two objects. Within valid JSON, this cannot occur.
@@ -32,16 +37,15 @@ def read_sensor_csv(reader: Reader, path: str, uniform_headers: bool = False) ->
     `uniform_headers` selects Spark's CSV reader instead, which allows line breaks in quoted
     fields and files of any size, and fails on a header that differs.
     """
-    reader = reader.options(**_ALL_FILES, pathGlobFilter="*.csv")
     if uniform_headers:
-        return reader.options(**CSV_DIALECT, enforceSchema="false").schema(BRONZE_SENSOR).csv(path)
-    files = reader.text(path, wholetext=True).withColumnRenamed("value", "body")
-    return records_by_header(files).drop("record_no")
+        return reader.options(**UNIFORM_CSV, **_ANY_AGE).schema(BRONZE_SENSOR).csv(path)
+    files = reader.options(**WHOLE_CSV_FILES, **_ANY_AGE).format("text").load(path)
+    return records_by_header(files.toDF("body")).drop("record_no")
 
 
 def read_gas_json(reader: Reader, path: str, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
     """The gas snapshots of all `.json` files below `path`: one indented object, or one per line."""
-    reader = reader.options(**_ALL_FILES, pathGlobFilter="*.json")
+    reader = reader.options(**_ANY_AGE, recursiveFileLookup="true", pathGlobFilter="*.json")
     small = F.col("_metadata.file_size") <= whole_file_bytes
     documents = (
         reader.text(path, wholetext=True)

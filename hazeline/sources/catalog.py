@@ -1,15 +1,14 @@
 """Making lake folders queryable by name. Tables are external: the catalog never owns their files."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazeline.sources.exports import CSV_DIALECT
 from hazeline.sources.paths import StoragePath
-from hazeline.sources.tables import Table
-
-_CSV_OPTIONS = {**CSV_DIALECT, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "enforceSchema": "false"}
+from hazeline.sources.tables import NULL_PARTITION, Table
 
 
 def quoted(*names: str) -> str:
@@ -23,23 +22,34 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """What a folder holds."""
+    """What a folder holds and how it is read."""
 
+    path: str
     format: str
     schema: StructType
     partition_column: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def as_sql(self) -> str:
+        """The clauses that follow a table's name in `CREATE TABLE`."""
+        clauses = [f"({self.schema.toDDL()}) USING {self.format} LOCATION {_literal(self.path)}"]
+        if self.options:
+            settings = (f"{quoted(key)} {_literal(value)}" for key, value in self.options.items())
+            clauses.append(f"OPTIONS ({', '.join(settings)})")
+        if self.partition_column:
+            clauses.append(f"PARTITIONED BY ({quoted(self.partition_column)})")
+        return " ".join(clauses)
+
+
+def discover_parquet(spark: SparkSession, path: str) -> Layout:
+    """Find the columns and the partitioning of a folder of Parquet files from all their footers."""
+    column, partitioned, _ = StoragePath(spark, path).names()[0].partition("=")
+    return Layout(path, "parquet", spark.read.parquet(path, mergeSchema=True).schema, column if partitioned else None)
 
 
-def discover_layout(spark: SparkSession, path: str) -> Layout | None:
-    """Find a folder's format, columns and partitioning from its files; `None` if it holds no table."""
-    folder = StoragePath(spark, path)
-    names = folder.names()
-    if not names:
-        return None
-    column, is_partitioned, _ = names[0].partition("=")
-    if any(name.endswith(".parquet") for name in (folder / names[0]).names()):
-        return Layout("parquet", spark.read.parquet(path, mergeSchema=True).schema, column if is_partitioned else None)
-    return Layout("csv", spark.read.options(**_CSV_OPTIONS).csv(path).schema)
+def discover_csv(spark: SparkSession, path: str, options: Mapping[str, str]) -> Layout:
+    """Find the columns of a folder of CSV files from their common header. All are text."""
+    return Layout(path, "csv", spark.read.options(**options).csv(path).schema, options=options)
 
 
 @dataclass(frozen=True)
@@ -54,44 +64,53 @@ class Catalog:
         """Whether anything has been registered. Without a metastore, every session starts with nothing."""
         return self.spark.catalog.databaseExists(quoted(self.database))
 
+    def name_of(self, name: str) -> str:
+        """A table's full name, for use in SQL."""
+        return quoted(self.database, name)
+
     def table(self, name: str) -> DataFrame:
-        """A registered table."""
-        return self.spark.table(quoted(self.database, name))
+        """A registered table or view."""
+        return self.spark.table(self.name_of(name))
 
     def register_table(self, name: str, table: Table) -> None:
         """Declare a lake table by its known schema."""
-        self.register_folder(name, table.path, Layout("parquet", table.schema, table.partition_column))
+        self.register_folder(name, Layout(table.path, "parquet", table.schema, table.partition_column))
 
-    def register_folder(self, name: str, path: str, layout: Layout) -> None:
-        """Declare a table on `path` and make all its partitions visible.
+    def register_folder(self, name: str, layout: Layout) -> None:
+        """Declare a table and make all its partitions visible.
 
         A declaration that is still right is kept, so readers never find the table missing.
         """
-        table = quoted(self.database, name)
-        definition = _definition(path, layout)
+        table, definition = self.name_of(name), layout.as_sql()
         if self._declared_as(table) != definition:
-            StoragePath(self.spark, path).make_folder()
+            StoragePath(self.spark, layout.path).make_folder()
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.location)}")
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"CREATE TABLE {table} {definition} COMMENT {_literal(definition)}")
         if layout.partition_column:
-            self.spark.catalog.recoverPartitions(table)
+            self._add_new_partitions(table, layout)
         self.spark.catalog.refreshTable(table)
 
+    def register_view(self, name: str, query: str) -> None:
+        """Declare a view on registered tables."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
+
     def _declared_as(self, table: str) -> str | None:
         if not self.spark.catalog.tableExists(table):
             return None
         declared = self.spark.catalog.getTable(table)
         if declared.tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table: replacing it would delete its files.")
+            raise ValueError(f"{table} is not an external table, so replacing it could delete data.")
         return declared.description
 
-
-def _definition(path: str, layout: Layout) -> str:
-    clauses = [f"({layout.schema.toDDL()}) USING {layout.format} LOCATION {_literal(path)}"]
-    if layout.format == "csv":
-        options = ", ".join(f"{quoted(key)} {_literal(value)}" for key, value in _CSV_OPTIONS.items())
-        clauses.append(f"OPTIONS ({options})")
-    if layout.partition_column:
-        clauses.append(f"PARTITIONED BY ({quoted(layout.partition_column)})")
-    return " ".join(clauses)
+    def _add_new_partitions(self, table: str, layout: Layout) -> None:
+        """Unlike a table repair, this lists only the top folder and not the files of the whole history."""
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        clauses = []
+        for folder in StoragePath(self.spark, layout.path).names():
+            column, _, value = folder.partition("=")
+            if column == layout.partition_column and folder not in known:
+                value = "NULL" if value == NULL_PARTITION else _literal(unquote(value))
+                clauses.append(f"PARTITION ({quoted(column)} = {value})")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")

@@ -7,8 +7,10 @@ So listing, reading and copying run in tasks, through Arrow's file systems.
 import hashlib
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -18,26 +20,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Objects are written here first. Like every name with a leading underscore, readers ignore it.
-_INCOMING = "_incoming"
-_BATCH_BYTES = 32 << 20
-_BATCH_KEYS = 10_000
+Batches = Iterator[pa.RecordBatch]
+
+# Every object costs a round trip to storage, so a task keeps several under way.
+_TRANSFERS_PER_TASK = 4
+_OBJECTS_PER_BATCH = 64
+_KEYS_PER_BATCH = 10_000
 
 # What a file name cannot hold as it is: characters that hide a file from Spark or that Hadoop
-# reads as a pattern, and anything that already looks like an escape.
-_UNSAFE = re.compile(r"^[_.]|[\x00-\x1f:*?\[\]{}\\]|%(?=[0-9A-Fa-f]{2})|^%$")
-_EMPTY_NAME = "%"
+# reads as a pattern, and a percent sign that would look like an escape.
+_UNSAFE = re.compile(r"^[_.]|[\x00-\x1f:*?\[\]{}\\]|%(?=[-=]|[0-9A-Fa-f]{2})")
+_EMPTY_NAME = "%-"
+_NAME_CONTINUES = "%=/="
+_MAX_NAME_BYTES = 240
+
+
+def _safe_name(name: str) -> str:
+    head, rest = "", _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+    while len(rest.encode()) > _MAX_NAME_BYTES:
+        head, rest = head + rest[:40] + _NAME_CONTINUES, rest[40:]
+    return head + rest
 
 
 def path_of_key(key: str) -> str:
-    """The relative path of an object. It is the key itself unless that is unsafe, as with `..` or `//`."""
-    names = (_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME for name in key.split("/"))
-    return "/".join(names)
+    """A relative path for any key. It is the key itself unless that is unsafe, as with `..` or `//`."""
+    return "/".join(map(_safe_name, key.split("/")))
 
 
 def key_of_path(path: str) -> str:
     """The inverse of `path_of_key`."""
-    return "/".join("" if name == _EMPTY_NAME else unquote(name) for name in path.split("/"))
+    return unquote(path.replace(_NAME_CONTINUES, "").replace(_EMPTY_NAME, ""))
 
 
 class ObjectSource(Protocol):
@@ -50,6 +62,11 @@ class ObjectSource(Protocol):
         """Add each object's bytes as `content` to rows that name it in `object_key`."""
 
 
+def _spread(rows: DataFrame, column: str) -> DataFrame:
+    """Use every core. Spark would go by the rows' size, which says little about the work they cause."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Objects held in a table, with their keys in `object_key` and their text in `body`."""
@@ -65,64 +82,26 @@ class TableStore:
         return _spread(contents.join(wanted, "object_key"), "object_key")
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and base path of a folder that is named the way Spark names it."""
-    if root.startswith("file:") or "://" not in root:
-        return fs.LocalFileSystem(), posixpath.abspath(re.sub(r"^file:(//)?", "", root))
-    files, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-    return files, base.rstrip("/")
-
-
-def _keys_of(entries: list[fs.FileInfo], base: str) -> list[str]:
-    paths = (entry.path[len(base) + 1 :] for entry in entries if entry.is_file)
-    return [key_of_path(path) for path in paths if not re.search(r"(^|/)[_.]", path)]
-
-
 @dataclass(frozen=True)
 class FolderStore:
-    """Objects held as files below `root`, which every executor can reach."""
+    """Objects held as files below `root`, which every executor can reach.
+
+    A file's relative path is its key. In an `escaped` store, such as bronze, it is `path_of_key`,
+    so that no key can leave the folder or hide from Spark.
+    """
 
     spark: SparkSession
     root: str
+    escaped: bool = False
 
     def keys(self, prefix: str) -> DataFrame:
-        """List the folders directly below the prefix, then share them out to be listed in depth."""
-        root = self.root
-
-        def list_children(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, base = _connect(root)
-            top = f"{base}/{path_of_key(prefix.removesuffix('/'))}" if prefix else base
-            children = files.get_file_info(fs.FileSelector(top, allow_not_found=True))
-            yield pa.record_batch({"path": pa.array([child.path for child in children], pa.string())})
-
-        def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, base = _connect(root)
-            for batch in batches:
-                for child in files.get_file_info(batch["path"].to_pylist()):
-                    below = [child] if child.is_file else files.get_file_info(fs.FileSelector(child.path, recursive=True))
-                    found = pa.table({"object_key": pa.array(_keys_of(below, base), pa.string())})
-                    yield from found.to_batches(_BATCH_KEYS)
-
-        children = self.spark.range(1, numPartitions=1).mapInArrow(list_children, "path string")
-        return _spread(children, "path").mapInArrow(list_below, "object_key string")
+        start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
+        children = start.mapInArrow(self._in_task(_Folder.list_children), "path string")
+        return _spread(children, "path").mapInArrow(self._in_task(_Folder.list_below), "object_key string")
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
-        root = self.root
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, base = _connect(root)
-            for batch in batches:
-                contents, size = [], 0
-                for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-                    with files.open_input_file(f"{base}/{path_of_key(key)}") as file:
-                        contents.append(file.read())
-                    size += len(contents[-1])
-                    if size >= _BATCH_BYTES or done == len(batch):
-                        rows = batch.slice(done - len(contents), len(contents))
-                        yield rows.append_column("content", pa.array(contents, pa.binary()))
-                        contents, size = [], 0
-
-        return _spread(wanted, "object_key").mapInArrow(read, f"{wanted.schema.toDDL()}, content binary")
+        schema = f"{wanted.schema.toDDL()}, content binary"
+        return _spread(wanted, "object_key").mapInArrow(self._in_task(_Folder.read), schema)
 
     def put_new(self, objects: DataFrame) -> int:
         """Store rows of `object_key` and `content`, and return their number.
@@ -130,37 +109,77 @@ class FolderStore:
         An existing object is never overwritten, and an object appears only when it is complete. A
         task that is run again therefore skips what it had stored. Any I/O error fails the job.
         """
-        root = self.root
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, base = _connect(root)
-            files.create_dir(f"{base}/{_INCOMING}")
-            for batch in batches:
-                for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
-                    _store(files, base, key, content.as_buffer())
-                yield pa.record_batch({"objects": [len(batch)]})
-
-        tallies = objects.select("object_key", "content").mapInArrow(write, "objects long")
+        tallies = objects.select("object_key", "content").mapInArrow(self._in_task(_Folder.write), "objects long")
         return tallies.agg(F.sum("objects")).first()[0] or 0
 
-
-def _spread(rows: DataFrame, column: str) -> DataFrame:
-    """Use every core: a row here costs a round trip to storage, however few bytes it has."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-
-
-def _store(files: fs.FileSystem, base: str, key: str, content: pa.Buffer) -> None:
-    target = f"{base}/{path_of_key(key)}"
-    if files.get_file_info(target).is_file:
-        return
-    # Rival attempts of a task use different drafts. A run after a stop takes over the one left behind.
-    draft = f"{base}/{_INCOMING}/{hashlib.sha256(key.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
-    try:
-        with files.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        files.create_dir(posixpath.dirname(target))
-        files.move(draft, target)
-    except OSError:
-        if files.get_file_info(draft).is_file:
-            files.delete_file(draft)
-        raise
+    def _in_task(self, step: Callable[["_Folder", Batches], Batches]) -> Callable[[Batches], Batches]:
+        root, escaped = self.root, self.escaped
+        return lambda batches: step(_Folder(root, escaped), batches)
+
+
+class _Folder:
+    """A task's connection to the folder of a `FolderStore`."""
+
+    def __init__(self, root: str, escaped: bool):
+        if root.startswith("file:") or "://" not in root:
+            self.files, base = fs.LocalFileSystem(), posixpath.abspath(re.sub(r"^file:(//)?", "", root))
+        else:
+            self.files, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
+        self.base, self.escaped = base.rstrip("/"), escaped
+        # Like every name with a leading underscore, this one is ignored by readers.
+        self.drafts = f"{self.base}/_incoming"
+
+    def list_children(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for prefix in batch["prefix"].to_pylist():
+                folder = self._path(prefix.removesuffix("/")) if prefix else self.base
+                children = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+                yield pa.record_batch({"path": pa.array([child.path for child in children], pa.string())})
+
+    def list_below(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for top in self.files.get_file_info(batch["path"].to_pylist()):
+                entries = [top] if top.is_file else self.files.get_file_info(fs.FileSelector(top.path, recursive=True))
+                keys = [entry.path[len(self.base) + 1 :] for entry in entries if entry.is_file]
+                if self.escaped:
+                    keys = [key_of_path(path) for path in keys if not re.search(r"(^|/)[_.]", path)]
+                yield from pa.table({"object_key": pa.array(keys, pa.string())}).to_batches(_KEYS_PER_BATCH)
+
+    def read(self, batches: Batches) -> Batches:
+        with ThreadPoolExecutor(_TRANSFERS_PER_TASK) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _OBJECTS_PER_BATCH):
+                    rows = batch.slice(start, _OBJECTS_PER_BATCH)
+                    contents = pool.map(self._read_one, rows["object_key"].to_pylist())
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+
+    def write(self, batches: Batches) -> Batches:
+        self.files.create_dir(self.drafts)
+        write_one = partial(self._write_one, TaskContext.get().attemptNumber())
+        with ThreadPoolExecutor(_TRANSFERS_PER_TASK) as pool:
+            for batch in batches:
+                written = list(pool.map(write_one, batch["object_key"].to_pylist(), batch["content"]))
+                yield pa.record_batch({"objects": [len(written)]})
+
+    def _path(self, key: str) -> str:
+        return f"{self.base}/{path_of_key(key) if self.escaped else key}"
+
+    def _read_one(self, key: str) -> bytes:
+        with self.files.open_input_file(self._path(key)) as file:
+            return file.read()
+
+    def _write_one(self, attempt: int, key: str, content: pa.BinaryScalar) -> None:
+        target = self._path(key)
+        if self.files.get_file_info(target).is_file:
+            return
+        # Rival attempts of a task use different drafts. A run after a stop takes over the one left behind.
+        draft = f"{self.drafts}/{hashlib.sha256(key.encode()).hexdigest()}-{attempt}"
+        try:
+            with self.files.open_output_stream(draft, compression=None) as file:
+                file.write(content.as_buffer())
+            self.files.create_dir(posixpath.dirname(target))
+            self.files.move(draft, target)
+        except OSError:
+            if self.files.get_file_info(draft).is_file:
+                self.files.delete_file(draft)
+            raise

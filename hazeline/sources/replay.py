@@ -15,9 +15,16 @@ class Replay:
     """A recorded feed, delivered to a stream in batches of about equal size, in order of `arrival`.
 
     Rows that arrived at the same instant stay together. A batch is a folder of any number of files.
+    `prepare` can narrow the rows before they are laid out; it must keep the arrival column.
     """
 
-    def __init__(self, feed: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES):
+    def __init__(
+        self,
+        feed: DataFrame,
+        arrival: str,
+        batches: int = DEFAULT_BATCHES,
+        prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed,
+    ):
         spark = feed.sparkSession
         root = StoragePath(spark, scratch_folder(spark, "replay"))
         self._waiting, self._inbox = root / "waiting", root / "inbox"
@@ -25,9 +32,10 @@ class Replay:
         shares = [place / batches for place in range(1, batches + 1)]
         ends = feed.agg(F.percentile_approx(moment, shares, 100)).first()[0] or []
         batch = sum(((moment > end).cast("int") for end in ends), F.lit(0))
-        feed.withColumn("batch", F.format_string("%06d", batch)).write.parquet(str(self._waiting), partitionBy="batch")
+        rows = prepare(feed)
+        rows.withColumn("batch", F.format_string("%06d", batch)).write.parquet(str(self._waiting), partitionBy="batch")
         self._inbox.make_folder()
-        self.stream = spark.readStream.schema(feed.schema).parquet(str(self._inbox), recursiveFileLookup=True)
+        self.stream = spark.readStream.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
 
     def deliver(self) -> bool:
         """Make the next batch visible to the stream. Returns whether there was one."""

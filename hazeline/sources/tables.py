@@ -69,34 +69,39 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Calling it again adds them again."""
-        self.recover()
-        self._writer(rows).mode("append").parquet(self.path)
+        self.append_once(f"append-{uuid.uuid4().hex}", lambda: rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to and leave all other files alone."""
         self.recover()
         replacing_partitions(self._writer(rows)).parquet(self.path)
 
-    def append_once(self, batch: str, rows: Rows) -> None:
-        """Add `rows()`, unless a batch of this name has been written before."""
-        self._write_once(batch, rows, replace=False)
+    def append_once(self, batch: str, rows: Rows, clustered: bool = False) -> None:
+        """Add `rows()`, unless a batch of this name has been written before.
+
+        Rows that are `clustered` by partition already, like large files in order of time, are not shuffled.
+        """
+        self._write_once(batch, rows, replace=False, clustered=clustered)
 
-    def replace_once(self, batch: str, rows: Rows, files: dict[str, int] | None = None) -> None:
+    def replace_once(self, batch: str, rows: Rows) -> None:
         """Replace the partitions of `rows()`, unless a batch of this name has been written before.
 
         `rows` may read the table: it is called only after earlier writes have been completed.
-        `files` can set the most files that each replaced partition may have.
         """
-        self._write_once(batch, rows, replace=True, files=files)
+        self._write_once(batch, rows, replace=True, clustered=False)
+
+    def rewrite(self, files: dict[str, int]) -> None:
+        """Write the rows of some partitions again, each into at most the given number of files."""
+        self._write_once(f"rewrite-{uuid.uuid4().hex}", lambda: self.read(files), True, clustered=True, files=files)
 
     def batches(self) -> list[str]:
         """The names of the finished batches."""
         return (self.journal / "done").names()
 
-    def partitions_of(self, batch: str) -> list[str]:
-        """The partitions that a finished batch wrote to."""
+    def changed_by(self, batch: str) -> list[str]:
+        """The partitions whose rows a finished batch changed."""
         entry = json.loads((self.journal / "done" / batch).read_text())
-        return entry["added"] + entry["replaced"]
+        return [] if entry["files"] else entry["added"] + entry["replaced"]
 
     def recover(self) -> None:
         """Publish any batch that was fully staged but not finished."""
@@ -120,8 +125,10 @@ class Table:
         rows = reader.option("basePath", str(root)).parquet(*folders) if folders else reader.parquet()
         return rows.select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(rows.select(*self.schema.names), self.partition_column)
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        declared = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
+        column = self.partition_column
+        return declared.write.partitionBy(column) if clustered else partitioned_writer(declared, column)
 
     def _writer_into_files(self, stored: DataFrame, files: dict[str, int]) -> DataFrameWriter:
         """Deal each partition's rows out evenly over its number of files."""
@@ -131,15 +138,17 @@ class Table:
             F.broadcast(quotas), self.partition_name() == F.col("_partition")
         )
         spread = dealt.repartition(sum(files.values()), "_partition", F.pmod("_row", "_files"))
-        return spread.select(*self.schema.names).write.partitionBy(self.partition_column)
+        return self._writer(spread, clustered=True)
 
-    def _write_once(self, batch: str, rows: Rows, replace: bool, files: dict[str, int] | None = None) -> None:
+    def _write_once(
+        self, batch: str, rows: Rows, replace: bool, clustered: bool, files: dict[str, int] | None = None
+    ) -> None:
         self.recover()
         if (self.journal / "done" / batch).exists():
             return
         attempt = f"{batch}-{uuid.uuid4().hex}"
         staging = self.journal / "staging" / attempt
-        self._writer(rows()).parquet(str(staging))
+        self._writer(rows(), clustered).parquet(str(staging))
         staged = set(self._partitions_under(staging))
         replaced = staged.intersection(self.partitions()) if replace else set()
         entry = {"staging": attempt, "added": sorted(staged - replaced), "replaced": sorted(replaced), "files": files}

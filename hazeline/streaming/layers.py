@@ -24,7 +24,7 @@ def stream_readings(raw: DataFrame, silver: Table, dead_letters: Table, every: s
     def route(rows: DataFrame, batch: str) -> None:
         side_by_side(
             rows.sparkSession,
-            lambda: silver.append_once(batch, lambda: sensor_silver(rows, lineage)),
+            lambda: silver.append_once(batch, lambda: sensor_silver(rows, lineage), clustered=True),
             lambda: quarantine_rejects(dead_letters, rows, batch),
         )
 

@@ -37,11 +37,13 @@ def test_an_overlong_prefix_is_refused():
         normalize_prefix("a" * 901)
 
 
-@pytest.mark.parametrize("key", ["../../etc", "/a//b/", "_x/.y", "a:b*[c]", "%", "%41", "%%41", "%:1", "a\nb", "%2"])
+@pytest.mark.parametrize(
+    "key", ["../../etc", "/a//b/", "_x/.y", "a:b*[c]", "%", "%41", "%%41", "%:1", "a\nb", "%-", "%=/=", "😷_.:" * 200]
+)
 def test_any_key_has_a_visible_path_inside_the_store(key):
     path = path_of_key(key)
     assert key_of_path(path) == key
-    assert all(name and name[0] not in "._" for name in path.split("/"))
+    assert all(name and name[0] not in "._" and len(name.encode()) < 256 for name in path.split("/"))
 
 
 def test_ordinary_keys_are_their_own_paths():
@@ -50,7 +52,7 @@ def test_ordinary_keys_are_their_own_paths():
 
 
 def test_importing_from_a_folder_copies_each_missing_file_once(spark, lake, tmp_path):
-    files = {"29-01-2025/a b.csv": "new", "29-01-2025/deep/é.txt": "", "30-01-2025/held.csv": "changed"}
+    files = {"29-01-2025/_a:%41.csv": "new", "29-01-2025/deep/é.txt": "", "30-01-2025/held.csv": "changed"}
     for name, body in (files | {"31-02-2025/no-such-day.csv": "x", "loose.csv": "x"}).items():
         put_file(tmp_path / "in", name, body)
     put_file(tmp_path, "in too/29-01-2025/other.csv", "x")

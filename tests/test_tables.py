@@ -41,7 +41,7 @@ def test_a_batch_is_appended_once(table):
         table.append_once(batch, rows(table, (1, MONDAY)))
     assert_same_rows(table.spark.read.parquet(table.path), [(1, MONDAY)] * 2)
     assert table.batches() == ["first", "second"]
-    assert table.partitions_of("second") == [str(MONDAY)]
+    assert table.changed_by("second") == [str(MONDAY)]
 
 
 @pytest.mark.parametrize(
