@@ -8,6 +8,7 @@ from hazeline.functions.times import HOUR_SECONDS, seconds_between
 from hazeline.operators.csv_records import split_files
 from hazeline.operators.quantiles import percentile, ranked_values
 from hazeline.schemas import PARTICULATES, SENSOR_COLUMNS, SENSOR_HEADER, STRING, TYPED_SENSOR, WEATHER
+from hazeline.scratch import materialize
 
 
 def reconcile(offered: DataFrame, landed: DataFrame) -> DataFrame:
@@ -124,3 +125,35 @@ def frequent_values(raw: DataFrame, one_in: int = 200) -> DataFrame:
         .where(F.col("estimated_count") * one_in >= F.col("total"))
         .select("column_name", "value", "total", "estimated_count")
     )
+
+
+def repeated_files(raw: DataFrame) -> DataFrame:
+    """The files whose lines, in any order, are those of a file that landed earlier under another key.
+
+    Silver never deduplicates, so these readings count twice in the hourly means. A file's fingerprint
+    is a sum of line hashes, which needs neither a sort nor the file's lines in one place.
+    """
+    line = F.to_json(F.struct(*SENSOR_COLUMNS))
+    hashed = raw.select("object_key", "landed_at", F.xxhash64(line).alias("hash"), F.crc32(line).alias("check"))
+    files = materialize(
+        hashed.groupBy("object_key").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("lines"),
+            *(F.sum(F.col(name).cast("decimal(20, 0)")).alias(name) for name in ("hash", "check")),
+        ),
+        "files",
+    )
+    fingerprint = ["lines", "hash", "check"]
+    originals = (
+        files.groupBy(*fingerprint)
+        .agg(
+            F.min(F.struct("landed_at", "object_key"))["object_key"].alias("original_key"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return (
+        files.join(materialize(originals, "originals"), fingerprint)
+        .where(F.col("object_key") != F.col("original_key"))
+        .select("object_key", "landed_at", "lines", "original_key")
+    )

@@ -1,12 +1,13 @@
 """The gas series of each polled point, and how the gases relate to particulates."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.exact import exact_mean
-from hazeline.functions.times import by_clock_hour, from_hour_number, hour_number, with_hour_number
+from hazeline.functions.times import by_clock_hour, from_hour_number, hour_number, hour_of, instant, with_hour_number
 from hazeline.operators.gold import join_gas, one_gas_row_per_hour
 from hazeline.schemas import GASES
 
@@ -60,7 +61,9 @@ def ozone_daily_max(observations: DataFrame, window_hours: int = 8, min_hours: i
     )
 
 
-def pm_correlations(location_hours: DataFrame, observations: DataFrame, lags: Sequence[int] = (0, 1, 3, 6)) -> DataFrame:
+def pm_correlations(
+    location_hours: DataFrame, observations: DataFrame, lags: Sequence[int] = (0, 1, 3, 6), min_pairs: int = 12
+) -> DataFrame:
     """Pearson correlation of each location's PM2.5 with each gas, `lag_hours` earlier by the clock."""
     earlier = F.array(
         *(F.struct(F.lit(gas).alias("gas"), "lag_hours", F.col(gas).alias("concentration")) for gas in GASES)
@@ -82,5 +85,30 @@ def pm_correlations(location_hours: DataFrame, observations: DataFrame, lags: Se
         .where(F.col("concentration").isNotNull())
         .groupBy("location_name", "gas", "lag_hours")
         .agg(F.count("*").alias("pairs"), F.when(varies, coefficient).alias("correlation"))
-        .where(F.col("pairs") >= 12)
+        .where(F.col("pairs") >= min_pairs)
     )
+
+
+def feed_gaps(observations: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The stretches from `start` to `end` in which gold has no value of a gas, so that it scores as its cap."""
+    hours = F.sequence(hour_of(instant(start)), instant(end - timedelta(microseconds=1)), F.expr("INTERVAL 1 HOUR"))
+    calendar = observations.sparkSession.range(1).select(F.explode(hours).alias("hour_timestamp"))
+    return (
+        with_hour_number(join_gas(calendar, one_gas_row_per_hour(observations)))
+        .unpivot(["hour", "hour_timestamp"], list(GASES), "gas", "value")
+        .where(F.col("value").isNull())
+        .withColumn("gap", F.col("hour") - F.row_number().over(by_clock_hour("gas")))
+        .groupBy("gas", "gap")
+        .agg(
+            F.min("hour_timestamp").alias("start_hour"),
+            F.max("hour_timestamp").alias("end_hour"),
+            F.count("*").alias("hours"),
+        )
+        .drop("gap")
+    )
+
+
+def filled_point_hours(observations: DataFrame) -> DataFrame:
+    """`fill_gaps` in the shape of observations: one row per point and hour, with a column for each gas."""
+    filled = fill_gaps(observations).groupBy(*_POINT, F.col("hour_timestamp").alias("timestamp"))
+    return filled.agg(*(F.max(F.when(F.col("gas") == gas, F.col("value"))).alias(gas) for gas in GASES))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.analytics.particulates import PM25_LIMIT
-from hazeline.functions.aqi import GAS_SCALES, PM_SCALES
+from hazeline.functions.aqi import GAS_SCALES, PM_SCALES, Missing
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, on_earth
 from hazeline.functions.times import hour_of
 from hazeline.operators.gold import gas_precedence, one_gas_row_per_hour, with_aqi, with_indices
@@ -33,7 +33,9 @@ def local_gases(observations: DataFrame, assignments: DataFrame) -> DataFrame:
     return assignments.join(one_gas_row_per_hour(_by_site(observations), by=_SITE), _SITE).drop(*_SITE)
 
 
-def aqi_from_nearest_site(device_hours: DataFrame, observations: DataFrame, assignments: DataFrame) -> DataFrame:
+def aqi_from_nearest_site(
+    device_hours: DataFrame, observations: DataFrame, assignments: DataFrame, missing: Missing = "cap"
+) -> DataFrame:
     """Hourly AQI with each location's gases taken from its own site. No other site stands in for it."""
     site_hours = with_indices(one_gas_row_per_hour(_by_site(observations), by=_SITE), GAS_SCALES)
     indexed = (
@@ -41,7 +43,7 @@ def aqi_from_nearest_site(device_hours: DataFrame, observations: DataFrame, assi
         .join(assignments, "location_name", "left")
         .join(materialize(site_hours, "site-hours"), [*_SITE, "hour_timestamp"], "left")
     )
-    return with_aqi(indexed).select(
+    return with_aqi(indexed, missing).select(
         *DEVICE_HOUR, *_SITE, *GASES, "final_aqi", "aqi_health_category", "dominant_pollutant"
     )
 
@@ -54,7 +56,8 @@ def with_latest_gas(
     An observation is current until the next one or until it is too old. These periods do not
     overlap, so the as-of join is an equi-join on site and hour in which a reading matches at most once.
     """
-    until_next = F.lead("gas_time").over(Window.partitionBy(*_SITE).orderBy("gas_time")) - F.expr("INTERVAL 1 MICROSECOND")
+    next_time = F.lead("gas_time").over(Window.partitionBy(*_SITE).orderBy("gas_time"))
+    until_next = next_time - F.expr("INTERVAL 1 MICROSECOND")
     hours_covered = F.sequence(hour_of("gas_time"), hour_of("current_until"), F.expr("INTERVAL 1 HOUR"))
     periods = (
         _by_site(observations)
@@ -62,9 +65,8 @@ def with_latest_gas(
         .groupBy(*_SITE, F.col("timestamp").alias("gas_time"))
         .agg(F.max(gas_precedence()).alias("chosen"))
         .withColumn("current_until", F.least(until_next, F.expr(f"gas_time + INTERVAL {max_age_hours} HOURS")))
-        .select(
-            F.struct(*_SITE).alias("site"), F.explode(hours_covered).alias("hour"), "gas_time", "current_until", "chosen"
-        )
+        .withColumn("hour", F.explode(hours_covered))
+        .select(F.struct(*_SITE).alias("site"), "hour", "gas_time", "current_until", "chosen")
     )
     current = [
         *(F.col(name) == F.col(f"site.{name}") for name in _SITE),

@@ -44,7 +44,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """At midnight: summarise the last 24 hours and publish a report for each location."""
     lake, tips = _lake(spark, args), spark.read.parquet(args.tips)
-    _preview(publish_daily_reports(lake.gold.read(), tips, lake.folder("summaries"), lake.folder("reports"), args.as_of))
+    summaries, reports = lake.folder("summaries"), lake.folder("reports")
+    _preview(publish_daily_reports(lake.gold.read(), tips, summaries, reports, args.as_of))
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:

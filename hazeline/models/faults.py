@@ -11,7 +11,11 @@ from hazeline.schemas import HUMIDITY, PM1_0, PM2_5, PM10_0, PRESSURE, TEMPERATU
 from hazeline.scratch import materialize
 
 # What each weather channel can plausibly show.
-_WEATHER_RANGES = {"temperature": (TEMPERATURE, -50, 60), "pressure": (PRESSURE, 800, 1100), "humidity": (HUMIDITY, 0, 100)}
+_WEATHER_RANGES = {
+    "temperature": (TEMPERATURE, -50, 60),
+    "pressure": (PRESSURE, 800, 1100),
+    "humidity": (HUMIDITY, 0, 100),
+}
 
 # The symptoms of a device-day, each with the smallest deviation that is worth noticing.
 SYMPTOMS = {

@@ -26,7 +26,8 @@ def ridge_regression() -> LinearRegression:
 
 def _with_vector(rows: DataFrame, features: Features) -> DataFrame:
     """Features are defined so that zero is neutral, and that is what a missing one becomes."""
-    return rows.withColumn("features", array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features.values()))))
+    values = F.array(*(F.zeroifnull(value.cast("double")) for value in features.values()))
+    return rows.withColumn("features", array_to_vector(values))
 
 
 def fit_and_save(estimator: Estimator, rows: DataFrame, features: Features, label: Column, path: str) -> None:
@@ -36,7 +37,8 @@ def fit_and_save(estimator: Estimator, rows: DataFrame, features: Features, labe
     """
     examples = _with_vector(rows, features).select("features", label.cast("double").alias("label")).dropna()
     stored = store(examples, "examples")
-    neutral = _with_vector(rows.sparkSession.range(1), dict.fromkeys(features, F.lit(0))).withColumn("label", F.lit(0.0))
+    zeros = array_to_vector(F.lit([0.0] * len(features)))
+    neutral = rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
     estimator.fit(stored.rows if stored.count else neutral).save(path)
     stored.release()
 

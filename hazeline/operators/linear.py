@@ -94,13 +94,16 @@ def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
 
 def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """The `value` of every unknown, by `system` and `unknown`. Both of these are text."""
-    equations = store(unknowns.selectExpr(*_KEY, "double(diagonal) AS diagonal", "double(constant) AS constant"), "terms")
+    terms = (F.col(name).cast("double") for name in ("diagonal", "constant"))
+    equations = store(unknowns.select(*_KEY, *terms), "equations")
     couplings = store(links.select(*_KEY, "other"), "links")
     parts = (equations.rows, couplings.rows)
-    parcels = max(unknowns.sparkSession.sparkContext.defaultParallelism, (equations.count + couplings.count) // _PARCEL_ROWS)
+    cores = unknowns.sparkSession.sparkContext.defaultParallelism
+    parcels = max(cores, (equations.count + couplings.count) // _PARCEL_ROWS)
     if couplings.count > max_task_links:
         large = store(couplings.rows.groupBy("system").count().where(F.col("count") > max_task_links), "systems")
         if large.count:
             in_tasks = _solve_in_tasks(*(rows.join(large.rows, "system", "left_anti") for rows in parts), parcels)
-            return in_tasks.union(_solve_across_tasks(*(rows.join(large.rows, "system", "left_semi") for rows in parts)))
+            across_tasks = _solve_across_tasks(*(rows.join(large.rows, "system", "left_semi") for rows in parts))
+            return in_tasks.unionByName(across_tasks)
     return _solve_in_tasks(*parts, parcels)

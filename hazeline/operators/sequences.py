@@ -15,8 +15,8 @@ from hazeline.scratch import materialize, store
 
 MAX_SLICE_ROWS = 500_000
 
-# An aggregate that can be applied again to its own results (`F.sum`, `F.min`, `F.max`), and its input.
-Fold = tuple[Callable[[Column], Column], Column]
+# Output columns, each with an aggregate that can be taken in parts (`F.sum`, `F.min`, `F.max`) and its input.
+Folds = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 _SLICE = "_slice"
 
@@ -58,7 +58,7 @@ class Sequences:
         edges = marked.where("_context").withColumns(columns(across)).where("_redo")
         return inner.unionByName(edges).drop(_SLICE, "_redo", "_context")
 
-    def with_running(self, before: Mapping[str, Fold] | None = None, after: Mapping[str, Fold] | None = None) -> DataFrame:
+    def with_running(self, before: Folds | None = None, after: Folds | None = None) -> DataFrame:
         """Add aggregates over all rows strictly `before` and strictly `after` each row; null over none."""
         folds = {**(before or {}), **(after or {})}
 
@@ -76,7 +76,10 @@ class Sequences:
             self._rows.groupBy(*self._slice_keys)
             .agg(*(fold(value).alias(carry[name]) for name, (fold, value) in folds.items()))
             .withColumns(
-                {carry[name]: fold(carry[name]).over(others(name, self._keys, _SLICE)) for name, (fold, _) in folds.items()}
+                {
+                    carry[name]: fold(carry[name]).over(others(name, self._keys, _SLICE))
+                    for name, (fold, _) in folds.items()
+                }
             )
         )
         return (
@@ -96,7 +99,8 @@ class Sequences:
         if not self._sliced:
             return pieces
         within = Window.partitionBy(*self._slice_keys).orderBy("first")
-        marked = pieces.withColumn("_edge", F.lag("first").over(within).isNull() | F.lead("first").over(within).isNull())
+        at_edge = F.lag("first").over(within).isNull() | F.lead("first").over(within).isNull()
+        marked = pieces.withColumn("_edge", at_edge)
         joined = _join_pieces(marked.where("_edge"), self._keys, value, max_gap, across_slices=True)
         return marked.where(~F.col("_edge")).drop(_SLICE, "_edge").unionByName(joined)
 

@@ -123,7 +123,8 @@ def nearest_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
     metres = F.round(distance_km(*map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude"))) * 1000)
     return (
         candidates.join(leaves, "cell")
+        .withColumn("site_metres", metres.cast("long"))
         .groupBy("location_name")
-        .agg(F.min(F.struct(metres.cast("long").alias("site_metres"), "site_latitude", "site_longitude")).alias("nearest"))
+        .agg(F.min(F.struct("site_metres", "site_latitude", "site_longitude")).alias("nearest"))
         .select("location_name", "nearest.site_latitude", "nearest.site_longitude", "nearest.site_metres")
     )

@@ -31,12 +31,20 @@ def sensor_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_schema(records_by_header(files), TYPED_SENSOR, keep=["object_key", "record_no"])
 
 
+def _lake_after_recorded_polls(spark: SparkSession, data_dir: str) -> Lake:
+    responses, lake = Archive(spark, data_dir).table("gas_responses"), Lake.temporary(spark)
+    land_gas_snapshots(lake, responses.select(*POLL_COLUMNS), recorded_service(responses))
+    return lake
+
+
 def gas_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas snapshots in bronze after every recorded poll has been landed."""
-    responses = Archive(spark, data_dir).table("gas_responses")
-    lake = Lake.temporary(spark)
-    land_gas_snapshots(lake, responses.select(*POLL_COLUMNS), recorded_service(responses))
-    return landed_snapshots(lake)
+    return landed_snapshots(_lake_after_recorded_polls(spark, data_dir))
+
+
+def gas_poll_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the recorded polls that landed nothing, with the reason for each."""
+    return _lake_after_recorded_polls(spark, data_dir).failed_polls.read()
 
 
 def sensor_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

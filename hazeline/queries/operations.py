@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.analytics import devices, feeds, network, sketches
+from hazeline.analytics import devices, feeds, gases, network, sketches
 from hazeline.operators.corrections import merged_readings
 from hazeline.operators.csv_records import csv_files
 from hazeline.plans.fetch import eligible_objects
@@ -36,6 +36,18 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.frequent_values(Archive(spark, data_dir).table("sensor_readings"))
 
 
+def resent_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor files that repeat an earlier file under another key."""
+    return feeds.repeated_files(Archive(spark, data_dir).table("sensor_readings"))
+
+
+def gas_feed_gaps(
+    spark: SparkSession, data_dir: str, start: datetime = SERVICE_START, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The stretches in which a missing gas raised the AQI of the whole network to its cap."""
+    return gases.feed_gaps(Archive(spark, data_dir).observations(), start, as_of)
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings reach the lake at each location."""
     return feeds.lateness(Archive(spark, data_dir).readings("landed_at"))
@@ -68,6 +80,11 @@ def device_daily_completeness(
     return devices.daily_completeness(Archive(spark, data_dir).readings(), start.date(), last_day)
 
 
+def device_clock_errors(spark: SparkSession, data_dir: str, start: datetime = SERVICE_START) -> DataFrame:
+    """The devices whose clocks were unset or ran ahead."""
+    return devices.clock_errors(Archive(spark, data_dir).readings("landed_at"), start)
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a device kept reporting the very same PM2.5."""
     return devices.stuck_runs(merged_readings(Archive(spark, data_dir).readings("landed_at")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.analytics import geography, network
+from hazeline.analytics import gases, geography, network
 from hazeline.operators.corrections import merged_readings
 from hazeline.operators.spatial import location_positions, neighbours_within
 from hazeline.sources.archive import Archive
@@ -25,6 +25,13 @@ def gold_aqi_nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.aqi_from_nearest_site(archive.device_hours(), archive.observations(), sites)
 
 
+def gold_aqi_best_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly AQI free of outage artefacts: local gases, short gaps filled, and what is still missing left out."""
+    archive, sites = Archive(spark, data_dir), location_gas_sites(spark, data_dir)
+    filled = gases.filled_point_hours(archive.observations())
+    return geography.aqi_from_nearest_site(archive.device_hours(), filled, sites, missing="skip")
+
+
 def reading_gas_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the latest gas observation of its nearest polled point."""
     archive, sites = Archive(spark, data_dir), location_gas_sites(spark, data_dir)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import report
 from hazeline.operators.sql_requests import screen_requests
-from hazeline.operators.summary import pollutant_shares, summarize, summarize_by_frequency, trailing_hours
+from hazeline.operators.summary import (
+    occurrence_counts,
+    pollutant_shares,
+    summarize,
+    summarize_by_frequency,
+    trailing_hours,
+)
 from hazeline.plans import reporting
 from hazeline.scratch import scratch_folder
 from hazeline.sources.archive import AS_OF, Archive
@@ -28,6 +34,11 @@ def aqi_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.backfill_summaries(Archive(spark, data_dir).gold(), scratch_folder(spark, "summaries"))
 
 
+def aqi_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups behind every summary: how many devices of a location showed the same indices in an hour."""
+    return occurrence_counts(Archive(spark, data_dir).gold())
+
+
 def pollutant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pollutant was dominant at each location."""
     return pollutant_shares(Archive(spark, data_dir).gold())

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT *, cents > if(pollutant = 'PM2.5', 3540, 15400) AS exceeds FROM valid_days
 ), streaks AS (
-    SELECT *, date - (row_number() OVER (PARTITION BY location_name, pollutant, exceeds ORDER BY date))::INTEGER AS streak
+    SELECT *,
+        date - (row_number() OVER (PARTITION BY location_name, pollutant, exceeds ORDER BY date))::INTEGER AS streak
     FROM judged
 )
 SELECT location_name, pollutant, count(*) AS valid_days, count(*) FILTER (exceeds) AS exceedance_days,

@@ -55,7 +55,8 @@ def at(hours: float) -> datetime:
 def sensor_row(hours: float, pm2_5: float | str | None = 10, **columns) -> dict:
     """A raw row of a healthy device, with any of its columns replaced."""
     payload = (nanos(at(hours)), 45, 19, "Park", "s1", 5, pm2_5, 27, 4, 1000, 60)
-    row = dict(zip(SENSOR_COLUMNS, payload, strict=True)) | {"object_key": "a.csv", "landed_at": at(hours + 1)} | columns
+    lineage = {"object_key": "a.csv", "landed_at": at(hours + 1)}
+    row = lineage | dict(zip(SENSOR_COLUMNS, payload, strict=True)) | columns
     return row | {name: str(row[name]) for name in SENSOR_COLUMNS if row[name] is not None}
 
 
@@ -114,7 +115,8 @@ def _sensor_readings(chance: random.Random) -> list[dict]:
                 continue
             place = 'Hall "East"' if device == 9 and 40 < hours < 80 else home
             stuck = device % 4 == 0 and 50 < hours < 56
-            level = 17.0 if stuck else round(max(0.0, 30 + 28 * math.sin(hours / 5 + device / 3) + chance.gauss(0, 3)), 2)
+            wave = 30 + 28 * math.sin(hours / 5 + device / 3)
+            level = 17.0 if stuck else round(max(0.0, wave + chance.gauss(0, 3)), 2)
             level *= 3 if device == 2 and hours % 24 > 20 else 1
             row = sensor_row(
                 hours,
@@ -141,7 +143,8 @@ def _sensor_readings(chance: random.Random) -> list[dict]:
             if chance.random() < 0.05:
                 resent = {"landed_at": row["landed_at"] + timedelta(hours=chance.choice((0, 30)))}
                 rows.append(row | resent | chance.choice(({}, {PARTICULATES[1]: "44"}, {PARTICULATES[1]: None})))
-    return rows
+    again = [row | {"object_key": "again.csv", "landed_at": at(99)} for row in rows if "/1/4." in row["object_key"]]
+    return rows + again[::-1]
 
 
 def _gas_snapshots(chance: random.Random) -> list[dict]:
@@ -180,12 +183,16 @@ def _objects(chance: random.Random, readings: list[dict]) -> tuple[list[dict], l
         "\N{ZERO WIDTH NO-BREAK SPACE}" + csv_text(some(), lineterminator="\r\n", quoting=csv.QUOTE_ALL),
         "\n" + csv_text(some()) + "\n1738108800000000000,45,19,Short,s9\n,\n" + csv_text(some()).rstrip() + ",extra",
     ]
-    names = ("a b+100%.csv", "50%25.csv", "_hidden.csv", ".dot.csv", "x:y*[1].csv", "čvor/a//b.csv", "../up.csv", "A.CSV")
+    names = ("a b+100%.csv", "50%25.csv", "_hidden.csv", ".dot.csv", "x:y*[1].csv", "č/a//b.csv", "../up.csv", "A.CSV")
     keys = [f"{OPERATOR_PREFIX}{day}-01-2025/{name}" for day in (29, 30, 31) for name in (*names, "note.txt.gz")]
     keys += [OPERATOR_PREFIX + rest for rest in ("", "29-01-2025/", "31-02-2025/a.csv", "1-2-2025/a.csv", "a.csv")]
     keys += ["sensor/Town Air Net Trial/29-01-2025/a.csv", "sensor/town air net/29-01-2025/a.csv"]
     sources = [
-        {"object_key": key, "modified_at": at(chance.choice((1, 24, 47, 72))), "body": bodies[place * 4 // 3 % len(bodies)]}
+        {
+            "object_key": key,
+            "modified_at": at(chance.choice((1, 24, 47, 72))),
+            "body": bodies[(place + place // 9 * 3) % len(bodies)],
+        }
         for place, key in enumerate(keys)
     ]
     landed = [
@@ -196,7 +203,8 @@ def _objects(chance: random.Random, readings: list[dict]) -> tuple[list[dict], l
         }
         for source in sources[:27:4]
     ]
-    return sources, [*landed, {"object_key": "bronze/sensor/28-01-2025/gone.csv", "landed_at": at(0), "body": bodies[3]}]
+    withdrawn = {"object_key": "bronze/sensor/28-01-2025/gone.csv", "landed_at": at(0), "body": bodies[3]}
+    return sources, [*landed, withdrawn]
 
 
 def _gas_responses(chance: random.Random) -> list[dict]:
@@ -208,14 +216,16 @@ def _gas_responses(chance: random.Random) -> list[dict]:
         good = {"latitude": 45.25, "longitude": 19, "current": current}
         odd = (None, "", "<html>", "[]", "7", json.dumps(good)[:-1], json.dumps(good) + "}", {"Current": current})
         body = chance.choice((*odd, {"current": None}, {"current": []})) if chance.random() < 0.3 else good
-        rows.append(poll_row(poll_id, hours, body, chance.choice((200, 200, 200, 299, 300, None)), chance.choice((7, -8))))
+        status = chance.choice((200, 200, 200, 299, 300, None))
+        rows.append(poll_row(poll_id, hours, body, status, site_id=chance.choice((7, -8))))
     return rows
 
 
 def _sql_requests(chance: random.Random) -> list[dict]:
     queries = (
         *(None, " \t\n", "please show the air", "SELECT 'open", "SELECT 1 /* open", "selected", "SELECT 1; SELECT 2"),
-        *("SELECT 1;;", "WITH a AS (SELECT 1) insert INTO {table} FROM a", "SELECT 'a\\'; DROP TABLE t --'", "/*/ SELECT"),
+        *("SELECT 1;;", "WITH a AS (SELECT 1) insert INTO {table} FROM a", "SELECT 'a\\'; DROP TABLE t --'"),
+        "/*/ SELECT",
         *("(select * from {table}, {table});\n-- done", "/* drop */SELECT `create`, \"a;b\", last_update FROM {table}"),
         "SELECT " + "1, " * 5000 + "éupdate",
     )
@@ -227,7 +237,8 @@ def _sql_requests(chance: random.Random) -> list[dict]:
         if request_id % 2:
             row |= dict(zip(("db_name", "table_name", "query_text"), values, strict=True))
         else:
-            params = [*zip(("database", "table", "query"), values, strict=True), ("Query", "x"), ("table", "u"), (None, "y")]
+            strays = [("Query", "x"), ("table", "u"), (None, "y")]
+            params = [*zip(("database", "table", "query"), values, strict=True), *strays]
             params = [{"name": name, "value": value} for name, value in chance.sample(params, len(params))]
             row |= {"action_group": "", "db_name": "unused", "params": params if request_id % 20 else None}
         rows += [row] * chance.choice((1, 1, 2))
@@ -240,7 +251,8 @@ def _model_replies(chance: random.Random) -> list[dict]:
         place = chance.choice((None, *PLACES))
         prose = chance.choice((f"Calm at {place}.", "[INSERT date]", "```json", "", "Yyyy-mm-DD \N{LINE SEPARATOR}"))
         text = "\n\n\n".join(f"{heading}\n\n{prose}" for heading in chance.choice((HEADINGS, HEADINGS, HEADINGS[::-1])))
-        unusable = (None, reply_body(), reply_body({}, {"text": text}), reply_body({"text": ""}), reply_body({"text": 5}))
+        textless = ((), ({}, {"text": text}), ({"text": ""},), ({"text": 5},))
+        unusable = (None, *(reply_body(*blocks) for blocks in textless))
         usable = (reply_body({"text": text}, {"text": "second"}), reply_body({"text": text}), reply_body({"text": " "}))
         body = chance.choice((*unusable, usable[1][:-1]) if place == "Nowhere" or reply_id % 3 == 0 else usable)
         row = {"reply_id": reply_id, "location_name": place, "received_at": at(chance.choice((0, 24))), "body": body}
@@ -279,7 +291,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "sql_requests": _sql_requests(chance),
         "model_replies": _model_replies(chance),
         "monitor_hours": [
-            {"location_name": place, "hour_timestamp": at(hour // 3), "pm2_5": chance.choice((20, 25, -999, None, math.nan))}
+            {
+                "location_name": place,
+                "hour_timestamp": at(hour // 3),
+                "pm2_5": chance.choice((20, 25, -999, None, math.nan)),
+            }
             for place in ("Depot, Gate B", "depot, gate b ", "Nowhere", "Unknown")
             for hour in range(3 * HOURS)
         ],

@@ -42,11 +42,12 @@ def _same(found, wanted, tolerance: float) -> bool:
     return found == wanted
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | list[tuple], tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | list[tuple], tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, in any order."""
-    found = plain(actual.toArrow())
+    found = plain(actual if isinstance(actual, pa.Table) else actual.toArrow())
     if isinstance(expected, list):
-        expected = pa.Table.from_pylist([dict(zip(found.column_names, row, strict=True)) for row in expected], found.schema)
+        records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, found.schema)
     wanted = plain(expected)
     assert found.schema == wanted.schema, f"{found.schema}\n!=\n{wanted.schema}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

@@ -1,22 +1,48 @@
-"""Every query that SQL can state returns what its definition does, on ordinary data and on very odd data."""
+"""Every query that SQL can state returns what its definition does, on ordinary, very odd and no data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from hazeline.analytics.air_quality import restate
 from hazeline.queries.definitions import defined_names, definition
 from hazeline.queries.registry import all_queries
+from hazeline.sources.archive import Archive
 from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
+ARCHIVES = ["small_archive", "odd_archive", "empty_archive"]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result for each selected case. These queries are too small to fill the cores one at a time."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["archive"]) for item in selected]
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    pool = ThreadPoolExecutor(4)
+    yield {(name, archive): pool.submit(run, name, request.getfixturevalue(archive)) for name, archive in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("archive", ["small_archive", "odd_archive"])
+
+@pytest.mark.parametrize("archive", ARCHIVES)
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    assert_same_rows(QUERIES[name](spark, data_dir), duckdb_result(data_dir, definition(name)))
+def test_query_matches_its_definition(results, request, name, archive):
+    expected = duckdb_result(request.getfixturevalue(archive), definition(name))
+    assert_same_rows(results[name, archive].result(), expected)
+
+
+@pytest.mark.parametrize("archive", ["empty_archive"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_an_empty_archive_gives_no_rows(results, name, archive):
+    assert len(results[name, archive].result()) == 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_an_empty_archive_gives_no_rows(spark, empty_archive, name):
-    assert QUERIES[name](spark, empty_archive).collect() == []
+def test_a_band_table_of_any_size_gives_the_same_restatement(spark, odd_archive):
+    archive = Archive(spark, odd_archive)
+    joined = restate(archive.gold(), archive.table("index_bands"), max_formula_bands=1)
+    assert_same_rows(joined, duckdb_result(odd_archive, definition("index_restatement")))

@@ -10,7 +10,13 @@ from pyspark.errors import PythonException
 
 from hazeline.functions.keys import normalize_prefix
 from hazeline.operators.polls import flatten_answers
-from hazeline.plans.fetch import bronze_inventory, fetch_feeds, import_sensor_files, land_gas_snapshots, landed_snapshots
+from hazeline.plans.fetch import (
+    bronze_inventory,
+    fetch_feeds,
+    import_sensor_files,
+    land_gas_snapshots,
+    landed_snapshots,
+)
 from hazeline.sources.gas_service import POLL_COLUMNS, live_service, polls_at, recorded_service
 from hazeline.sources.objects import FolderStore, TableStore, key_of_path, path_of_key
 from tests.archives import at, frame, poll_row, put_file
@@ -88,7 +94,8 @@ def test_a_failed_copy_fails_the_run_but_not_the_gas_feed(spark, lake):
 
 
 def test_a_repeated_run_leaves_bronze_as_it_is(spark, lake):
-    polls = recorded(spark, poll_row(1, 0, {}), poll_row(2, 0, {}), poll_row(3, 1, None, None), poll_row(4, 2, "{}", 503))
+    failing = (poll_row(3, 1, None, status=None), poll_row(4, 2, {}, status=503))
+    polls = recorded(spark, poll_row(1, 0, {}), poll_row(2, 0, {}), *failing)
     sources = (operator_store(spark, a="1", b=""), "in", *polls)
     day = at(0).date()
     assert_same_rows(fetch_feeds(lake, *sources), [("sensor", day, 2, 0, 2), ("gas", day, 4, 2, 1)])

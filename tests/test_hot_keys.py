@@ -20,10 +20,8 @@ from tests.compare import assert_same_rows, duckdb_result
 def series():
     chance = random.Random(5)
     sizes = {"hot": 300, "short": 4, "single": 1}
-    return {
-        key: [(time, 0 if 100 < time < 300 else chance.choice((0, 0, 1))) for time in sorted(chance.sample(range(500), size))]
-        for key, size in sizes.items()
-    }
+    times = {key: sorted(chance.sample(range(500), size)) for key, size in sizes.items()}
+    return {key: [(time, 0 if 100 < time < 300 else chance.choice((0, 0, 1))) for time in times[key]] for key in times}
 
 
 @pytest.fixture(scope="module", params=[1, 7, 1000])

@@ -39,7 +39,8 @@ def test_sub_indices_at_band_edges(spark, scale):
 
 
 def test_health_categories_include_their_upper_bound(spark):
-    cases = {-5: "Good", 50: "Good", 50.01: "Moderate", 150: "Unhealthy for Sensitive Groups", 151: "Unhealthy", None: None}
+    cases = {None: None, -5: "Good", 50: "Good", 50.01: "Moderate", 100: "Moderate"}
+    cases |= {150: "Unhealthy for Sensitive Groups", 151: "Unhealthy"}
     check_cases(spark, "double", aqi.health_category("value"), cases)
 
 
@@ -56,7 +57,8 @@ def test_only_digits_within_64_bits_are_longs(spark):
 
 
 def test_gas_times_must_have_exactly_the_minute_form(spark):
-    malformed = ("2025-01-31T23:00:00", "2025-01-31 23:00", "2025-02-30T10:00", "2025-01-31T24:00", "2025-01-31T23:00\n")
+    malformed = ("2025-01-31T23:00:00", "2025-01-31 23:00", "2025-01-31T23:00\n")
+    malformed += ("2025-02-30T10:00", "2025-01-31T24:00")
     cases = dict.fromkeys(malformed) | {"2024-02-29T23:59": "2024-02-29 23:59:00"}
     check_cases(spark, "string", parse_minute_time("value").cast("string"), cases)
 
@@ -64,14 +66,16 @@ def test_gas_times_must_have_exactly_the_minute_form(spark):
 def test_exact_means_agree_with_decimal_arithmetic(spark):
     chance = random.Random(3)
     groups = [[1.005], [-1.005], [0.01, 0.02], [1.0, -0.99], [0.0049995], [999999999999.995] * 12 + [0.01], [1e12, 3]]
-    groups += [[round(chance.uniform(-9, 9), chance.choice((2, 3, 9))) for _ in range(chance.randint(1, 4))] for _ in range(500)]
+    for size in (1, 2, 3, 4) * 125:
+        groups.append([round(chance.uniform(-9, 9), chance.choice((2, 3, 9))) for _ in range(size)])
 
     def mean(values):
         kept = [Decimal(repr(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP) for value in values if value < 1e12]
         return float((sum(kept) / len(kept)).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    rows = frame(spark, "key int, value double", [(key, value) for key, values in enumerate(groups) for value in values])
-    assert dict(rows.repartition(5).groupBy("key").agg(exact_mean("value")).collect()) == dict(enumerate(map(mean, groups)))
+    rows = [(key, value) for key, values in enumerate(groups) for value in values]
+    means = frame(spark, "key int, value double", rows).repartition(5).groupBy("key").agg(exact_mean("value"))
+    assert dict(means.collect()) == dict(enumerate(map(mean, groups)))
 
 
 def test_conforming_fills_absent_columns_and_drops_others(spark):
@@ -98,9 +102,8 @@ def test_from_raw_rows_to_gold(spark, missing, hour_without_gas):
         sensor_row(11.1, 1, time_nano="bad"),
     ]
     snapshots = [gas_row(10), gas_row(10, ingested_at="later"), gas_row(14)]
-    gold = hourly_aqi(
-        sensor_silver(frame(spark, "sensor_readings", raw)), gas_silver(frame(spark, "gas_snapshots", snapshots)), missing
-    )
+    readings = sensor_silver(frame(spark, "sensor_readings", raw))
+    gold = hourly_aqi(readings, gas_silver(frame(spark, "gas_snapshots", snapshots)), missing)
     assert_same_rows(
         gold.select(F.hour("hour_timestamp"), *GOLD_AQI.names[3:6], *GOLD_AQI.names[10:19]),
         [(10, 6, 20, 27, 68, 25, 10, 3, 28, 3, 68, "Moderate", "PM2.5"), (11, None, 6, 27, 25, 25, *hour_without_gas)],
@@ -121,9 +124,8 @@ def gold_rows(spark, rows):
 
 
 def test_devices_that_agree_count_once_unless_summarised_by_frequency(spark):
-    gold = gold_rows(
-        spark, [(1, "a", 40, "PM10"), (1, "b", 40, "PM10"), *((hour, "a", 40 + 10 * hour, "PM2.5") for hour in (2, 3, 4))]
-    )
+    agreeing = [(1, "a", 40, "PM10"), (1, "b", 40, "PM10")]
+    gold = gold_rows(spark, [*agreeing, (2, "a", 60, "PM2.5"), (3, "a", 70, "PM2.5"), (4, "a", 80, "PM2.5")])
     assert_same_rows(summarize(gold).select("avg_final_aqi", "dominant_pollutant"), [(62.5, "PM10")])
     assert_same_rows(summarize_by_frequency(gold).select("avg_final_aqi", "dominant_pollutant"), [(58, "PM2.5")])
 

@@ -106,7 +106,7 @@ def other_future(tmp_path_factory):
         (learning.device_fault_classifier, "labels", "probability", "name == name"),
     ],
 )
-def test_predictions_ignore_what_they_must_not_see(spark, odd_archive, other_future, query, changed, output, unaffected):
+def test_predictions_ignore_held_back_data(spark, odd_archive, other_future, query, changed, output, unaffected):
     one, other = (run(query, spark, data_dir) for data_dir in (odd_archive, other_future[changed]))
     assert_plausible(one[output], most=1 if output == "probability" else np.inf)
     keys = [name for name in ("location_name", "name", "hour_timestamp", "date") if name in one]
@@ -129,7 +129,9 @@ def test_clusters_are_tight_and_settled(spark, request, archive):
 
 
 def test_identical_profiles_give_fewer_clusters(spark, tmp_path):
-    readings = [sensor_row(hour, 10 + hour * (place % 2), location_name=str(place)) for place in range(6) for hour in range(24)]
+    readings = [
+        sensor_row(hour, 10 + hour * (place % 2), location_name=str(place)) for place in range(6) for hour in range(24)
+    ]
     rows = run(learning.location_profile_clusters, spark, write_archive(tmp_path, sensor_readings=readings))
     assert sorted(rows["cluster"].value_counts()) == [3, 3]
     assert rows["distance"].max() < 1e-9

@@ -48,7 +48,8 @@ def archive(request):
 
 
 def neighbours_in(archive):
-    return adjacency((row["location_name"], row["neighbour_name"]) for row in defined_rows(archive, "location_neighbours"))
+    pairs = defined_rows(archive, "location_neighbours")
+    return adjacency((row["location_name"], row["neighbour_name"]) for row in pairs)
 
 
 @pytest.mark.parametrize("block_edges", [4, 10_000])
@@ -57,7 +58,8 @@ def test_components_of_chains_and_stars(spark, block_edges):
     pairs = [(f"c{one}", f"c{other}") for one, other in zip(chain, chain[1:], strict=False)]
     pairs += [("hub", f"s{spoke}") for spoke in range(100)] + [("a", "b"), ("b", "a"), ("loop", "loop")]
     members = defaultdict(set)
-    for node, component in connected_components(frame(spark, "source string, target string", pairs), block_edges).collect():
+    edges = frame(spark, "source string, target string", pairs)
+    for node, component in connected_components(edges, block_edges).collect():
         members[component].add(node)
     linked = adjacency(pairs)
     assert members == {component: set(steps_from(component, linked.__getitem__)) for component in members}
@@ -97,11 +99,13 @@ def test_linear_systems_within_and_across_tasks(spark, max_task_links):
 def test_smog_events(spark, archive):
     linked = neighbours_in(archive)
     hours = defined_rows(archive, "location_hourly_pm")
-    polluted = {(row["hour_timestamp"], row["location_name"]): row["pm2_5"] for row in hours if (row["pm2_5"] or 0) > 35.4}
+    values = {(row["hour_timestamp"], row["location_name"]): row["pm2_5"] or 0 for row in hours}
+    polluted = {member: value for member, value in values.items() if value > 35.4}
 
     def touching(member):
         hour, place = member
-        around = [(hour + timedelta(hours=step), place) for step in (-1, 1)] + [(hour, other) for other in linked[place]]
+        around = [(hour + timedelta(hours=step), place) for step in (-1, 1)]
+        around += [(hour, other) for other in linked[place]]
         return [other for other in around if other in polluted]
 
     expected, unseen = [], set(polluted)
@@ -109,7 +113,8 @@ def test_smog_events(spark, archive):
         event = set(steps_from(min(unseen), touching))
         unseen -= event
         (start, origin), (end, _) = min(event), max(event)
-        expected.append((origin, start, end, len({place for _, place in event}), len(event), max(map(polluted.get, event))))
+        places = {place for _, place in event}
+        expected.append((origin, start, end, len(places), len(event), max(map(polluted.get, event))))
     assert_same_rows(smog_events(spark, archive), expected)
 
 
@@ -117,7 +122,8 @@ def test_monitor_hop_distance(spark, archive):
     places = {row["location_name"] for row in defined_rows(archive, "positions")}
     monitors = places & {row.location_name for row in spark.read.parquet(f"{archive}/monitor_hours.parquet").collect()}
     best = nearest(monitors, neighbours_in(archive))
-    assert_same_rows(monitor_hop_distance(spark, archive), [(place, *best.get(place, (None, None))) for place in places])
+    expected = [(place, *best.get(place, (None, None))) for place in places]
+    assert_same_rows(monitor_hop_distance(spark, archive), expected)
 
 
 def test_network_bias_fit(spark, archive):
@@ -136,7 +142,8 @@ def test_network_bias_fit(spark, archive):
         matrix[np.ix_(places, places)] += centring
         constants[places] += centring @ [logarithm for _, logarithm in group]
     gains = np.exp(np.linalg.solve(matrix, constants))
-    assert_same_rows(network_bias_fit(spark, archive), list(zip(names, hours.values(), gains, strict=True)), tolerance=1e-7)
+    expected = list(zip(names, hours.values(), gains, strict=True))
+    assert_same_rows(network_bias_fit(spark, archive), expected, tolerance=1e-7)
 
 
 def test_silent_location_infill(spark, archive):
@@ -147,7 +154,7 @@ def test_silent_location_infill(spark, archive):
     expected = []
     for day, known in measured.items():
         silent = [place for place in nearest(known, linked) if place not in known]
-        matrix = [[len(linked[place]) * (place == other) - (other in linked[place]) for other in silent] for place in silent]
+        matrix = [[len(linked[one]) * (one == other) - (other in linked[one]) for other in silent] for one in silent]
         constants = [sum(known.get(other, 0) for other in linked[place]) for place in silent]
         for place, value in zip(silent, np.linalg.solve(matrix, constants) if silent else [], strict=True):
             expected.append((place, day, len(linked[place] & set(known)), value))

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators.gold import hourly_aqi
+from hazeline.operators.silver import sensor_silver
 from hazeline.plans import refresh
 from hazeline.plans.crawl import crawl, describe_tables
 from hazeline.plans.refresh import GOLD_TABLE, fetch_and_refresh, lake_totals, load_gas_silver, refresh_lake
-from hazeline.schemas import PM2_5, SENSOR_HEADER
+from hazeline.schemas import GASES, PM2_5, SENSOR_HEADER
 from hazeline.sources.bronze import read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import POLL_COLUMNS, recorded_service
 from hazeline.sources.objects import TableStore
@@ -39,7 +40,8 @@ def test_columns_are_picked_by_each_files_header(spark, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [400, 1 << 20])
 def test_gas_files_may_be_indented_or_hold_one_snapshot_per_line(spark, tmp_path, whole_file_bytes):
     put_file(tmp_path, "7/29-01-2025/indented.json", snapshot_json(0, indent=4, ozone=1))
-    put_file(tmp_path, "lines.json", "\r\n".join(snapshot_json(0, ozone=ozone, time="}\n{") for ozone in (2, 3, 4)) + "\n")
+    lines = (snapshot_json(0, ozone=ozone, time="}\n{") for ozone in (2, 3, 4))
+    put_file(tmp_path, "lines.json", "\r\n".join(lines) + "\n")
     snapshots = read_gas_json(spark.read, str(tmp_path), whole_file_bytes)
     assert_same_rows(snapshots.select("ozone"), [(1,), (2,), (3,), (4,)])
 
@@ -83,8 +85,9 @@ def test_late_files_rebuild_only_their_dates(lake):
     ids=["in one load", "after a silver write", "before gold"],
 )
 def test_a_stopped_run_is_resumed_with_nothing_lost_or_doubled(spark, lake, stop):
-    operator = TableStore(frame(spark, "source_objects", [("29-01-2025/a.csv", at(0), csv_text([sensor_row(10, 20)] * 2))]))
-    current = {"time": "2025-01-29T10:00", "carbon_monoxide": 1, "nitrogen_dioxide": 1, "sulphur_dioxide": 1, "ozone": 1}
+    upload = ("29-01-2025/a.csv", at(0), csv_text([sensor_row(10, 20)] * 2))
+    operator = TableStore(frame(spark, "source_objects", [upload]))
+    current = {"time": "2025-01-29T10:00", **dict.fromkeys(GASES, 1)}
     responses = frame(spark, "gas_responses", [poll_row(1, 10, {"current": current})])
     sources = (operator, "", responses.select(*POLL_COLUMNS), recorded_service(responses))
     with stopped_at(*stop):
@@ -94,6 +97,15 @@ def test_a_stopped_run_is_resumed_with_nothing_lost_or_doubled(spark, lake, stop
     assert_same_rows(lake_totals(lake), [(FIRST_DAY, 2, 1, 1, 68)])
 
 
+def test_silver_written_elsewhere_may_spell_its_columns_as_the_devices_do(spark, lake):
+    readings = sensor_silver(frame(spark, "sensor_readings", [sensor_row(10, 20)]))
+    respelled = readings.withColumnsRenamed({name.lower(): name for name in SENSOR_HEADER})
+    respelled.write.partitionBy("date").parquet(lake.silver_sensor.path)
+    for _ in range(2):
+        refresh.build_gold(lake)
+        assert_same_rows(lake.catalog.table(GOLD_TABLE).select("avg_pm1_0", "avg_pm2_5", "avg_pm10_0"), [(5, 20, 27)])
+
+
 def test_a_later_crawl_finds_new_tables_and_partitions(spark, lake):
     put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(1, None)]))
     assert list(crawl(lake)) == ["bronze_sensor"]
@@ -101,7 +113,7 @@ def test_a_later_crawl_finds_new_tables_and_partitions(spark, lake):
     assert list(crawl(lake)) == ["bronze_sensor", "silver_sensor", GOLD_TABLE]
     assert lake.catalog.table("silver_sensor").count() == 1
 
-    put_file(lake.bronze_sensor, "30-01-2025/b.csv", csv_text([sensor_row(25)]))
+    put_file(lake.bronze_sensor, "30-01-2025/b.csv", csv_text([sensor_row(25)], SENSOR_HEADER[::-1]))
     refresh_lake(lake)
     described = describe_tables(lake, crawl(lake))
     assert_same_rows(

@@ -44,7 +44,8 @@ def test_every_report_states_its_own_summary(spark, odd_archive):
         assert report["warned"] == ",".join(warned)
         assert f"{summary['start_date']:%Y-%m-%d %H-%M-%S} to {summary['end_date']:%Y-%m-%d %H-%M-%S}" in period
         assert warning == f"**Warning for {summary['location_name']}: elevated {', '.join(warned)}.**"
-        facts = (summary["location_name"], summary["dominant_pollutant"], *(f"{summary[c]:.2f}" for c in MEANS.values()))
+        means = (f"{label}: {summary[column]:.2f}" for label, column in MEANS.items())
+        facts = (summary["location_name"], summary["dominant_pollutant"], *means)
         assert all(fact in overview for fact in facts)
         own_tips = [f"- {tip['tip']}" for tip in tips if tip["aqi_health_category"] == report["aqi_health_category"]]
         assert [line for line in advice.splitlines() if line.startswith("- ")] == own_tips
@@ -95,10 +96,9 @@ def test_the_model_is_called_once_per_location_and_may_fail(spark, tmp_path):
     narrate(summaries(spark, "Mill"), offline_model, str(folder))
     earlier = published(folder)
     outcome = narrate(summaries(spark, "Park", "Mill", "Quay"), model, str(folder))
+    failures = [("Mill", None, "ConnectionError('down')"), ("Quay", None, "The reply has no text.")]
     for _ in range(2):
-        assert_same_rows(
-            outcome, [("Park", "first", None), ("Mill", None, "ConnectionError('down')"), ("Quay", None, "The reply has no text.")]
-        )
+        assert_same_rows(outcome, [("Park", "first", None), *failures])
     assert calls.read_text().splitlines() == ['{"maxTokens": 2000, "temperature": 0.2, "topP": 0.9}'] * 3
     assert published(folder) == earlier | {"Park": "first"}
 

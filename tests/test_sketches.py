@@ -26,7 +26,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, archive):
         values = sorted(groups.pop((row["location_name"], row["pollutant"])))
         assert row["value_count"] == len(values)
         for name, share in {"p50": 0.5, "p90": 0.9, "p98": 0.98}.items():
-            first, last, slack = bisect_left(values, row[name]) + 1, bisect_right(values, row[name]), 0.005 * len(values) + 1
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            slack = 0.005 * len(values) + 1
             assert first <= last
             assert first - slack <= share * len(values) <= last + slack
     assert not groups
@@ -47,5 +48,6 @@ def test_frequent_values_are_those_with_half_a_percent(spark, archive):
     raw, expected = duckdb_result(archive, "FROM sensor_readings"), []
     for column in PARTICULATES + WEATHER:
         counts = Counter(raw[column].drop_null().to_pylist())
-        expected += [(column, value, counts.total(), count) for value, count in counts.items() if 200 * count >= counts.total()]
+        total = counts.total()
+        expected += [(column, value, total, count) for value, count in counts.items() if 200 * count >= total]
     assert_same_rows(approx_frequent_values(spark, archive), expected)

@@ -26,7 +26,8 @@ def scattered(seed, count):
         east = (longitude + chance.uniform(-width, width) + 180) % 360 - 180
         return min(90.0, latitude + chance.uniform(-0.04, 0.04)), east
 
-    return [near(*spot) for spot in ((46.5, 22, 0.05), (89.98, 0, 180), (-17, 180, 0.04), (0, 0, 0.04)) for _ in range(count)]
+    spots = ((46.5, 22, 0.05), (89.98, 0, 180), (-17, 180, 0.04), (0, 0, 0.04))
+    return [near(*spot) for spot in spots for _ in range(count)]
 
 
 def located(spark, points):

@@ -36,7 +36,8 @@ def run_with_a_stop(job, feed, at_marker="/done/"):
 
 
 def alerts_one_reading_at_a_time(archive):
-    usable = (r for r in defined_rows(archive, "readings") if r["pm2_5"] is not None and r["reading_time"] <= r["landed_at"])
+    readings = defined_rows(archive, "readings")
+    usable = (row for row in readings if row["pm2_5"] is not None and row["reading_time"] <= row["landed_at"])
     newest, still_open, found = {}, {}, []
     for row in sorted(usable, key=lambda r: (r["landed_at"], r["time_nano"], -r["pm2_5"], r["location_name"])):
         name, time, value = row["name"], row["time_nano"], row["pm2_5"]
@@ -50,7 +51,7 @@ def alerts_one_reading_at_a_time(archive):
             still_open.pop(name)["closed"] = time
         elif name in still_open:
             still_open[name]["values"].append(value)
-    return [(*alert["key"], alert["closed"], alert["place"], len(alert["values"]), max(alert["values"])) for alert in found]
+    return [(*each["key"], each["closed"], each["place"], len(each["values"]), max(each["values"])) for each in found]
 
 
 def test_a_replay_delivers_everything_in_order_without_splitting_an_instant(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_alerts_on_sliced_devices(spark, odd_archive, tmp_path):
 
 def test_an_open_alert_outlasts_a_stop_and_each_event_is_written_once(spark, tmp_path):
     store = alerts.AlertStore(spark, str(tmp_path))
-    readings = readings_of(spark, *(sensor_row(hour, value) for hour, value in enumerate((55.4, 60, 90, 35.5, 35.4, 70))))
+    values = (55.4, 60, 90, 35.5, 35.4, 70)
+    readings = readings_of(spark, *(sensor_row(hour, value) for hour, value in enumerate(values)))
     run_with_a_stop(partial(alerts.stream_alerts, store=store), Replay(readings, "landed_at"), "state/_journal/ready")
     first, closing, second = (int(sensor_row(hour)["time_nano"]) for hour in (1, 4, 5))
     assert_same_rows(store.alerts(), [("s1", first, closing, "Park", 3, 90), ("s1", second, None, "Park", 1, 70)])
@@ -112,7 +114,8 @@ def test_observations_stay_distinct_across_a_stop(spark, odd_archive, tmp_path):
 
 
 def test_every_raw_row_reaches_exactly_one_table_across_a_stop(spark, tmp_path):
-    silver, dead_letters = Table(spark, f"{tmp_path}/silver", SILVER_SENSOR), quarantine_table(spark, f"{tmp_path}/dead")
+    silver = Table(spark, f"{tmp_path}/silver", SILVER_SENSOR)
+    dead_letters = quarantine_table(spark, f"{tmp_path}/dead")
     raw = frame(spark, "sensor_readings", [sensor_row(hour, name=name) for hour in range(6) for name in ("s1", "")])
     job = partial(layers.stream_readings, silver=silver, dead_letters=dead_letters)
     run_with_a_stop(job, Replay(raw, "landed_at"), "dead/_journal/ready")
