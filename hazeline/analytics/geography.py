@@ -24,7 +24,7 @@ def _by_site(observations: DataFrame) -> DataFrame:
 
 def assign_sites(positions: DataFrame, observations: DataFrame) -> DataFrame:
     """The polled point that is nearest to each location."""
-    sites = observations.where(F.col("timestamp").isNotNull() & on_earth(F.col("latitude"), F.col("longitude")))
+    sites = observations.where(F.col("timestamp").isNotNull() & on_earth("latitude", "longitude"))
     return materialize(nearest_sites(positions, sites), "assignments")
 
 
@@ -129,14 +129,14 @@ def _nodes_near(positions: DataFrame, per_degree: int, radius_km: float, max_lat
         low, high = (f"({centre} {sign} {half_width}) * {per_degree}" for sign in "-+")
         return f"explode(sequence(int(floor({low})), int(ceil({high}))))"
 
-    node = (F.col("node_y") / per_degree, F.col("node_x") / per_degree)
+    node = (f"node_y / {per_degree}", f"node_x / {per_degree}")
     return (
         positions.where(F.abs("latitude") <= max_latitude + reach)
         .withColumn("node_y", F.expr(indices("latitude", f"{reach}D")))
         .where(F.abs("node_y") <= max_latitude * per_degree)
         .withColumn("node_x", F.expr(indices("longitude", f"{reach}D / cos(radians(abs(latitude) + {reach}D))")))
         .withColumn("node_x", F.pmod(F.col("node_x") + half_turn, 2 * half_turn) - half_turn)
-        .withColumn("distance", distance_km(F.col("latitude"), F.col("longitude"), *node))
+        .withColumn("distance", distance_km("latitude", "longitude", *node))
         .where(F.col("distance") <= radius_km)
     )
 

@@ -25,30 +25,38 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def regional_events(location_hours: DataFrame, neighbours: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
     """Group polluted location-hours that touch in time or in space into events.
 
-    Consecutive hours of one location are first merged into spells, which leaves a much smaller graph.
+    The nodes of the graph are a location's spells of consecutive hours. Two neighbours' spells are
+    compared a day at a time, as bit masks of their hours, so there is no row per pair and hour.
     """
     spell = F.col("hour") - F.row_number().over(by_clock_hour("location_name"))
-    polluted = materialize(
-        with_hour_number(location_hours.where(F.col("pm2_5") > limit)).select(
-            *LOCATION_HOUR, "pm2_5", _label(spell, "location_name").alias("node")
+    spell_days = materialize(
+        with_hour_number(location_hours.where(F.col("pm2_5") > limit))
+        .withColumn("node", _label(spell, "location_name"))
+        .groupBy("location_name", "node", F.to_date("hour_timestamp").alias("date"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, hour(hour_timestamp)))").alias("mask"),
+            F.min("hour_timestamp").alias("first"),
+            F.max("hour_timestamp").alias("last"),
+            F.max("pm2_5").alias("peak"),
         ),
-        "polluted",
+        "spells",
     )
-    nearby = polluted.selectExpr("location_name AS neighbour_name", "hour_timestamp", "node AS target")
+    nearby = spell_days.selectExpr("location_name AS neighbour_name", "date", "node AS target", "mask AS target_mask")
     edges = (
-        polluted.join(neighbours.where(F.col("location_name") < F.col("neighbour_name")), "location_name")
-        .join(nearby, ["neighbour_name", "hour_timestamp"])
+        neighbours.where("location_name < neighbour_name")
+        .join(spell_days, "location_name")
+        .join(nearby, ["neighbour_name", "date"])
+        .where("mask & target_mask != 0")
         .selectExpr("node AS source", "target")
-        .distinct()
     )
     return (
-        _with_component(polluted, edges)
+        _with_component(spell_days, edges)
         .groupBy("component", "location_name")
         .agg(
-            F.min("hour_timestamp").alias("first"),
-            F.max("hour_timestamp").alias("last"),
-            F.count("*").alias("hours"),
-            F.max("pm2_5").alias("peak"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum(F.bit_count("mask")).alias("hours"),
+            F.max("peak").alias("peak"),
         )
         .groupBy("component")
         .agg(

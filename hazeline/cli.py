@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.operators.summary import newest_aqi, newest_gas
 from hazeline.plans.adhoc import RefusedRequest, serve_request
 from hazeline.plans.compaction import compact
 from hazeline.plans.crawl import crawl
@@ -17,6 +18,7 @@ from hazeline.queries.registry import all_queries
 from hazeline.session import start_session
 from hazeline.sources.gas_service import live_service, polls_at
 from hazeline.sources.objects import FolderStore
+from hazeline.sources.tables import NULL_PARTITION
 
 PREVIEW_ROWS = 20
 
@@ -48,6 +50,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(publish_daily_reports(lake.gold.read(), tips, summaries, reports, args.as_of))
 
 
+def _latest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the newest AQI and the newest gas concentrations."""
+    lake = _lake(spark, args)
+    for table, newest in ((lake.gold, newest_aqi), (lake.silver_gas, newest_gas)):
+        dates = [partition for partition in table.partitions() if partition != NULL_PARTITION]
+        _preview(newest(table.read(dates[-1:] or None)))
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Nightly: discover the lake's tables and register them for SQL."""
     print("Registered tables:", ", ".join(crawl(_lake(spark, args))) or "none")
@@ -108,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--tips", required=True, help="a Parquet table of tip_id, aqi_health_category and tip")
     option("--as-of", type=datetime.fromisoformat, help="the end of the 24 hours, in UTC; now by default")
 
+    command("latest", _latest)
     command("crawl", _crawl)
     command("compact", _compact)
 

@@ -1,4 +1,4 @@
-"""Positions and distances on a spherical Earth."""
+"""Positions and distances on a spherical Earth. Coordinates are in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def on_earth(latitude: Column, longitude: Column) -> Column:
+def on_earth(latitude: str, longitude: str) -> Column:
     """Whether both coordinates are within their ranges."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180)
+    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180")
 
 
-def distance_km(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+def distance_km(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> Column:
     """The great-circle distance, by the haversine formula."""
-    north = F.pow(F.sin(F.radians(to_latitude - latitude) / 2), 2)
-    east = F.pow(F.sin(F.radians(to_longitude - longitude) / 2), 2)
-    haversine = north + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    north = f"pow(sin(radians(({to_latitude}) - ({latitude})) / 2), 2)"
+    east = f"pow(sin(radians(({to_longitude}) - ({longitude})) / 2), 2)"
+    haversine = f"{north} + cos(radians({latitude})) * cos(radians({to_latitude})) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1)))")
 
 
-def cartesian_km(latitude: Column, longitude: Column) -> dict[str, Column]:
+def cartesian_km(latitude: str, longitude: str) -> dict[str, Column]:
     """`x`, `y` and `z` from the Earth's centre. A grid over these has no poles and no date line."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    from_axis = EARTH_RADIUS_KM * F.cos(north)
-    return {"x": from_axis * F.cos(east), "y": from_axis * F.sin(east), "z": EARTH_RADIUS_KM * F.sin(north)}
+    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({latitude}))"
+    return {
+        "x": F.expr(f"{from_axis} * cos(radians({longitude}))"),
+        "y": F.expr(f"{from_axis} * sin(radians({longitude}))"),
+        "z": F.expr(f"{EARTH_RADIUS_KM}D * sin(radians({latitude}))"),
+    }

@@ -33,7 +33,9 @@ def daily_profiles(location_hours: DataFrame) -> DataFrame:
 def train_profile_clusters(profiles: DataFrame, path: str, clusters: int = 4, starts: int = 3) -> None:
     """Run k-means to full convergence from several starts and save the centres of the best run."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    runs = [KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000, solver="row").fit(points) for seed in range(starts)]
+    # With a seeding step per cluster, even nearly equal profiles can each get a centre.
+    means = KMeans(k=clusters, initSteps=clusters, tol=1e-12, maxIter=1000, solver="row")
+    runs = [means.setSeed(seed).fit(points) for seed in range(starts)]
     best = max(runs, key=lambda run: (np.count_nonzero(run.summary.clusterSizes), -run.summary.trainingCost))
     best.save(path)
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hazeline.parallel import task_count
 from hazeline.scratch import materialize, store
 
 MAX_TASK_LINKS = 1_000_000
@@ -98,8 +99,7 @@ def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_
     equations = store(unknowns.select(*_KEY, *terms), "equations")
     couplings = store(links.select(*_KEY, "other"), "links")
     parts = (equations.rows, couplings.rows)
-    cores = unknowns.sparkSession.sparkContext.defaultParallelism
-    parcels = max(cores, (equations.count + couplings.count) // _PARCEL_ROWS)
+    parcels = max(task_count(unknowns.sparkSession), (equations.count + couplings.count) // _PARCEL_ROWS)
     if couplings.count > max_task_links:
         large = store(couplings.rows.groupBy("system").count().where(F.col("count") > max_task_links), "systems")
         if large.count:

@@ -11,9 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazeline.parallel import task_count
 from hazeline.scratch import materialize, store
 
-MAX_SLICE_ROWS = 500_000
+MAX_SLICE_ROWS = 1_000_000
+# Sorting this many rows in one task is quicker than slicing them, whatever their share.
+_NEVER_HOT_ROWS = 50_000
 
 # Output columns, each with an aggregate that can be taken in parts (`F.sum`, `F.min`, `F.max`) and its input.
 Folds = Mapping[str, tuple[Callable[[Column], Column], Column]]
@@ -22,14 +25,19 @@ _SLICE = "_slice"
 
 
 class Sequences:
-    """Rows grouped by `keys` and sorted by `order`. Together these must be unique and not null."""
+    """Rows grouped by `keys` and sorted by `order`. Together these must be unique and not null.
+
+    The rows are computed and stored at once, to find the hot keys: those with more than
+    `max_rows`, or with more than one task's fair share.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, max_rows: int = MAX_SLICE_ROWS):
         self._keys, self._order = list(keys), order
         stored = store(rows, "sequences")
         self._rows, self._sliced = stored.rows, False
-        if stored.count > max_rows:
-            hot = store(stored.rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys), "hot-keys")
+        limit = min(max_rows, max(_NEVER_HOT_ROWS, stored.count // task_count(rows.sparkSession)))
+        if stored.count > limit:
+            hot = store(stored.rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys), "hot-keys")
             self._sliced = hot.count > 0
         if self._sliced:
             # Row numbers rise along a global sort. Storing them fixes the sampled range bounds.

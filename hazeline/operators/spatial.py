@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.geo import cartesian_km, distance_km, on_earth
 from hazeline.operators.quantiles import lower_medians
+from hazeline.parallel import spread
 from hazeline.scratch import materialize
 
 NEIGHBOUR_RADIUS_KM = 2.0
@@ -26,9 +27,11 @@ def location_positions(readings: DataFrame) -> DataFrame:
 
     The result is stored, since spatial joins read their points several times.
     """
-    latitude, longitude = F.col("location_latitude"), F.col("location_longitude")
-    coordinates = readings.where(on_earth(latitude, longitude) & ((latitude != 0) | (longitude != 0))).select(
-        "location_name", F.posexplode(F.array(latitude, longitude)).alias("axis", "degrees")
+    latitude, longitude = "location_latitude", "location_longitude"
+    plausible = on_earth(latitude, longitude) & F.expr(f"{latitude} != 0 OR {longitude} != 0")
+    # As a filter, this test would be pushed below the parsing of the coordinates and repeat it.
+    coordinates = readings.select(
+        "location_name", F.posexplode_outer(F.when(plausible, F.array(latitude, longitude))).alias("axis", "degrees")
     )
     medians = lower_medians(coordinates, ["location_name", "axis"], "degrees")
     per_axis = (
@@ -39,7 +42,7 @@ def location_positions(readings: DataFrame) -> DataFrame:
 
 
 def _in_space(points: DataFrame) -> DataFrame:
-    return points.withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
+    return points.withColumns(cartesian_km("latitude", "longitude"))
 
 
 def _cell(size_km: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
@@ -73,20 +76,15 @@ def neighbours_within(
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select("cell", "chunk", "location_name", "latitude", "longitude")
     )
-    distance = distance_km(*map(F.col, ("latitude", "longitude", "to_latitude", "to_longitude")))
+    distance = distance_km("latitude", "longitude", "to_latitude", "to_longitude")
     return (
-        probes.repartition(_shuffle_partitions(positions), "cell", "chunk")
+        spread(probes, "cell", "chunk")
         .join(residents, ["cell", "chunk"])
         .select("location_name", "neighbour_name", "latitude", "longitude", distance.alias("distance_km"))
         .where((F.col("location_name") != F.col("neighbour_name")) & (F.col("distance_km") <= radius_km))
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Naming the number keeps Spark from merging partitions that are small now but about to multiply."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _box_distance(per_axis: str) -> Column:
     terms = (f"pow({per_axis.format(axis)}, 2)" for axis in _AXES)
     return F.expr(f"sqrt({' + '.join(terms)})")
@@ -120,7 +118,7 @@ def nearest_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("latitude").alias("site_latitude"),
         F.col("longitude").alias("site_longitude"),
     )
-    metres = F.round(distance_km(*map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude"))) * 1000)
+    metres = F.round(distance_km("latitude", "longitude", "site_latitude", "site_longitude") * 1000)
     return (
         candidates.join(leaves, "cell")
         .withColumn("site_metres", metres.cast("long"))

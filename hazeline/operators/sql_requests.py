@@ -9,8 +9,9 @@ from hazeline.functions.parsing import non_empty
 _ARGUMENTS = {"database": "db_name", "table": "table_name", "query": "query_text"}
 
 _WRITING_WORDS = ("INSERT", "UPDATE", "DELETE", "MERGE", "DROP", "ALTER", "CREATE", "TRUNCATE")
-_COMMENT_OR_QUOTED = r"""(?s)--[^\n]*+|/\*.*?\*/|'[^']*+'|"[^"]*+"|`[^`]*+`"""
 _LEFT_OPEN = r"""/\*|['"`]"""
+# The last branch takes all that follows an opening which is never closed, and captures that opening.
+_COMMENT_OR_QUOTED = rf"""(?s)--[^\n]*+|/\*.*?\*/|'[^']*+'|"[^"]*+"|`[^`]*+`|({_LEFT_OPEN}).*"""
 
 
 def _argument(name: str) -> Column:
@@ -23,8 +24,8 @@ def _argument(name: str) -> Column:
 
 def reads_only(statement: Column) -> Column:
     """Whether a statement is a single query that names no writing command outside comments and quotes."""
-    code = F.regexp_replace(statement, _COMMENT_OR_QUOTED, " ")
-    objection = rf"(?i){_LEFT_OPEN}|;\s*+\S|(?<!\w)(?:{'|'.join(_WRITING_WORDS)})(?!\w)"
+    code = F.regexp_replace(statement, _COMMENT_OR_QUOTED, " $1")
+    objection = rf"{_LEFT_OPEN}|;\s*+\S|(?<!\w)(?:{'|'.join(_WRITING_WORDS)})(?!\w)"
     return code.rlike(rf"(?is)^(?=\W*+(?:SELECT|WITH)(?!\w))(?!.*?(?:{objection}))")
 
 

@@ -1,11 +1,21 @@
-"""Submitting independent steps of a job at the same time."""
+"""Keeping the cluster busy where Spark cannot see that it should."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a stage to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are small but cause much work. Going by their size, Spark would use few tasks."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -24,8 +24,9 @@ FAILED_POLLS = schema_of(
 class Lake:
     """A root folder, the prefix of each layer below it, and the database that names its tables.
 
-    `uniform_headers` promises that every sensor file has the standard header. Spark's own CSV reader
-    can then be used, which takes files of any size and fails if the promise is broken.
+    By default, sensor files are taken to be many small uploads with headers of their own.
+    `uniform_headers` promises that all have the standard header. Spark's own CSV reader is then used,
+    which takes files of any size and fails if the promise is broken. A lake cannot change this later.
     """
 
     spark: SparkSession
@@ -47,9 +48,9 @@ class Lake:
     def temporary(cls, spark: SparkSession, database: str | None = None, uniform_headers: bool = False) -> Lake:
         """An empty lake on shared scratch storage. It gets a new database, called `database` if that is free."""
         root = scratch_folder(spark, "lake")
-        if database is None or spark.catalog.databaseExists(database):
-            database = f"scratch_lake_{root[-12:]}"
-        return cls(spark, root, database, uniform_headers)
+        if database and (lake := cls(spark, root, database, uniform_headers)).catalog.create():
+            return lake
+        return cls(spark, root, f"scratch_lake_{root[-12:]}", uniform_headers)
 
     def folder(self, prefix: str) -> str:
         """The folder of a prefix."""

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.keys import normalize_prefix
+from hazeline.operators.csv_records import csv_files, records_by_header
 from hazeline.operators.gold import hourly_aqi
 from hazeline.operators.silver import gas_silver, sensor_silver
 from hazeline.parallel import side_by_side
@@ -13,12 +15,18 @@ from hazeline.plans.fetch import fetch_feeds
 from hazeline.plans.lake import Lake
 from hazeline.sources.bronze import read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import GasService
+from hazeline.sources.ledger import Ledger
 from hazeline.sources.objects import ObjectSource
 from hazeline.sources.paths import StoragePath
+from hazeline.sources.tables import NULL_PARTITION
 from hazeline.streaming.batches import run_batches
 
 GOLD_TABLE = "gold_aqi"
 
+# The two ways of remembering which files have been read. A batch's name starts with the one that made it.
+_FILE_STREAM = "file-stream"
+_LEDGER = "ledger"
+
 
 def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str, clustered: bool = False) -> None:
     """Type and validate raw sensor rows and add them to silver, once per batch name."""
@@ -39,18 +47,36 @@ def append_feeds(lake: Lake, raw: DataFrame, snapshots: DataFrame, batch: str) -
     )
 
 
+def _load_uniform_files(lake: Lake) -> None:
+    StoragePath(lake.spark, lake.bronze_sensor).make_folder()
+    unread = read_sensor_csv(lake.spark.readStream, lake.bronze_sensor, uniform_headers=True)
+    run_batches(unread, partial(append_sensor_rows, lake), lake.silver_sensor, _FILE_STREAM)
+
+
+def _load_files_by_header(lake: Lake) -> None:
+    ledger = Ledger(lake.silver_sensor)
+    ledger.admit(csv_files(lake.objects.keys(normalize_prefix(lake.bronze_sensor_prefix))))
+    finished = set(lake.silver_sensor.batches())
+    for load in ledger.loads():
+        if (batch := f"{_LEDGER}-{load}") not in finished:
+            files = lake.objects.with_content(ledger.keys_of(load)).selectExpr("string(content) AS body")
+            append_sensor_rows(lake, records_by_header(files), batch)
+
+
 def load_sensor_silver(lake: Lake) -> None:
     """Load each bronze sensor file that has not been loaded yet. Without one, nothing is written."""
-    StoragePath(lake.spark, lake.bronze_sensor).make_folder()
-    unread = read_sensor_csv(lake.spark.readStream, lake.bronze_sensor, lake.uniform_headers)
-    run_batches(unread, partial(append_sensor_rows, lake), lake.silver_sensor, "bronze")
+    load, other_way = (_load_uniform_files, _LEDGER) if lake.uniform_headers else (_load_files_by_header, _FILE_STREAM)
+    lake.silver_sensor.recover()
+    if any(batch.startswith(other_way) for batch in lake.silver_sensor.batches()):
+        raise ValueError("This lake was loaded with the other setting of uniform_headers; files would be read twice.")
+    load(lake)
 
 
 def load_gas_silver(lake: Lake) -> None:
     """Load each bronze gas file that has not been loaded yet. Repeated polls collapse within one run."""
     StoragePath(lake.spark, lake.bronze_gas).make_folder()
     unread = read_gas_json(lake.spark.readStream, lake.bronze_gas)
-    run_batches(unread, partial(append_gas_rows, lake), lake.silver_gas, "bronze")
+    run_batches(unread, partial(append_gas_rows, lake), lake.silver_gas, _FILE_STREAM)
 
 
 def load_silver(lake: Lake) -> None:
@@ -74,18 +100,21 @@ def build_gold(lake: Lake, dates: Collection[str] | None = None) -> None:
     publish_gold(lake, hourly_aqi(lake.silver_sensor.read(dates), lake.silver_gas.read(dates)))
 
 
-def refresh_gold(lake: Lake) -> list[str]:
+def refresh_gold(lake: Lake, only_batch: str | None = None) -> list[str]:
     """Rebuild the dates that silver has received rows for since the last refresh, and return them.
 
     The silver journals record the dates of each batch. A batch is ticked off only after gold has
-    been rebuilt, so its dates survive a stop at any point in between.
+    been rebuilt, so its dates survive a stop at any point in between. A caller that has just
+    written `only_batch` to both tables can name it, to spare the search through the journals.
     """
     dates, ticks = set(), []
     for feed, silver in (("sensor", lake.silver_sensor), ("gas", lake.silver_gas)):
         applied = lake.gold.journal / "applied" / feed
-        for batch in set(silver.batches()).difference(applied.names()):
+        for batch in [only_batch] if only_batch else set(silver.batches()).difference(applied.names()):
             dates.update(silver.changed_by(batch))
             ticks.append(applied / batch)
+    # Gas rows without a time never reach gold.
+    dates.discard(NULL_PARTITION)
     if dates:
         build_gold(lake, dates)
     else:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# Results depend on these, so they are always applied.
+# The jobs rely on these, so they are always applied.
 _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "false",
@@ -16,20 +16,27 @@ _REQUIRED = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session. Tuning that the deployment has already chosen is left alone."""
-    for key, value in _REQUIRED.items():
-        spark.conf.set(key, value)
-    tuning = {
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing when the session starts.
+    tasks = cores if spark.sparkContext.master.startswith("local") else max(200, 2 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Hourly series compress so well that a megabyte of them is already worth several tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Bronze consists of very many small files: pack more of them into each reading and listing task.
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
         # The JVM never compiles a longer method, and typing all sensor columns in one stage makes one.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
-    for key, value in tuning.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Prepare an existing session. Tuning that the deployment has already chosen is left alone."""
+    unset = {key: value for key, value in _tuning(spark).items() if spark.conf.get(key, None) is None}
+    for key, value in (_REQUIRED | unset).items():
+        spark.conf.set(key, value)
     return spark
 
 

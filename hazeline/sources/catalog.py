@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,18 @@ class Catalog:
         """Whether anything has been registered. Without a metastore, every session starts with nothing."""
         return self.spark.catalog.databaseExists(quoted(self.database))
 
+    def create(self) -> bool:
+        """Create the database unless it exists. Of several callers, at most one gets `True`."""
+        if self.exists():
+            return False
+        try:
+            self.spark.sql(f"CREATE DATABASE {quoted(self.database)} LOCATION {_literal(self.location)}")
+        except AnalysisException as error:
+            if error.getCondition() != "SCHEMA_ALREADY_EXISTS":
+                raise
+            return False
+        return True
+
     def name_of(self, name: str) -> str:
         """A table's full name, for use in SQL."""
         return quoted(self.database, name)
@@ -84,7 +97,7 @@ class Catalog:
         table, definition = self.name_of(name), layout.as_sql()
         if self._declared_as(table) != definition:
             StoragePath(self.spark, layout.path).make_folder()
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.location)}")
+            self.create()
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"CREATE TABLE {table} {definition} COMMENT {_literal(definition)}")
         if layout.partition_column:

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.parallel import spread
+
 Batches = Iterator[pa.RecordBatch]
 
 # Every object costs a round trip to storage, so a task keeps several under way.
@@ -62,11 +64,6 @@ class ObjectSource(Protocol):
         """Add each object's bytes as `content` to rows that name it in `object_key`."""
 
 
-def _spread(rows: DataFrame, column: str) -> DataFrame:
-    """Use every core. Spark would go by the rows' size, which says little about the work they cause."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-
-
 @dataclass(frozen=True)
 class TableStore:
     """Objects held in a table, with their keys in `object_key` and their text in `body`."""
@@ -79,7 +76,7 @@ class TableStore:
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         contents = self.objects.select("object_key", F.col("body").cast("binary").alias("content"))
-        return _spread(contents.join(wanted, "object_key"), "object_key")
+        return spread(contents.join(wanted, "object_key"), "object_key")
 
 
 @dataclass(frozen=True)
@@ -97,11 +94,11 @@ class FolderStore:
     def keys(self, prefix: str) -> DataFrame:
         start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
         children = start.mapInArrow(self._in_task(_Folder.list_children), "path string")
-        return _spread(children, "path").mapInArrow(self._in_task(_Folder.list_below), "object_key string")
+        return spread(children, "path").mapInArrow(self._in_task(_Folder.list_below), "object_key string")
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         schema = f"{wanted.schema.toDDL()}, content binary"
-        return _spread(wanted, "object_key").mapInArrow(self._in_task(_Folder.read), schema)
+        return spread(wanted, "object_key").mapInArrow(self._in_task(_Folder.read), schema)
 
     def put_new(self, objects: DataFrame) -> int:
         """Store rows of `object_key` and `content`, and return their number.

@@ -92,7 +92,8 @@ class Table:
 
     def rewrite(self, files: dict[str, int]) -> None:
         """Write the rows of some partitions again, each into at most the given number of files."""
-        self._write_once(f"rewrite-{uuid.uuid4().hex}", lambda: self.read(files), True, clustered=True, files=files)
+        batch = f"rewrite-{uuid.uuid4().hex}"
+        self._write_once(batch, lambda: self.read(files), replace=True, clustered=True, files=files)
 
     def batches(self) -> list[str]:
         """The names of the finished batches."""

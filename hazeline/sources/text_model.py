@@ -10,7 +10,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import WARNING_THRESHOLD
 from hazeline.operators.report import HEADING_BREAK, HEADINGS, MEANS, SECTION_BREAK
@@ -58,8 +57,8 @@ def offline_model(request: Message) -> Message:
     return {"output": {"message": {"role": "assistant", "content": [{"text": text}]}}}
 
 
-def ask_model(payloads: DataFrame, model: TextModel, tasks: int | None = None) -> DataFrame:
-    """Send each location's `payload` to the model, from `tasks` tasks, and return its reply as `body`.
+def ask_model(payloads: DataFrame, model: TextModel, tasks: int = 8) -> DataFrame:
+    """Send each location's `payload` to the model, `tasks` at a time, and return its reply as `body`.
 
     A call that raises gives a null `body` and an `error`, so that one location cannot make Spark
     repeat the calls for the others. Every action on the result calls the model again: store it first.
@@ -78,6 +77,5 @@ def ask_model(payloads: DataFrame, model: TextModel, tasks: int | None = None) -
             errors = pa.array([error for _, error in replies], pa.string())
             yield pa.record_batch({"location_name": batch["location_name"], "body": bodies, "error": errors})
 
-    tasks = tasks or payloads.sparkSession.sparkContext.defaultParallelism
-    requests = payloads.select("location_name", "payload").repartition(tasks, F.col("location_name"))
+    requests = payloads.select("location_name", "payload").repartition(tasks, "location_name")
     return requests.mapInArrow(call, "location_name string, body string, error string")

@@ -8,7 +8,7 @@ from hazeline.parallel import side_by_side
 from hazeline.plans.curation import quarantine_rejects
 from hazeline.plans.lake import Lake
 from hazeline.plans.refresh import append_feeds, refresh_gold
-from hazeline.schemas import BRONZE_GAS, SENSOR_COLUMNS
+from hazeline.schemas import BRONZE_GAS, PARTICULATES, REQUIRED_SENSOR_COLUMNS, SENSOR_COLUMNS
 from hazeline.scratch import store
 from hazeline.sources.tables import Table
 from hazeline.streaming.batches import run_batches
@@ -48,13 +48,12 @@ def stream_gold(lake: Lake, raw: DataFrame, snapshots: DataFrame, every: str | N
 
     Both feeds run as one stream, so that gold has a single writer.
     """
-    both = (
-        raw.select(*SENSOR_COLUMNS, F.lit(True).alias("from_sensor"))
-        .unionByName(snapshots.select(*BRONZE_GAS.names, F.lit(False).alias("from_sensor")), allowMissingColumns=True)
-    )
+    sensor_rows = raw.select(*REQUIRED_SENSOR_COLUMNS, *PARTICULATES, F.lit(True).alias("from_sensor"))
+    gas_rows = snapshots.select(*BRONZE_GAS.names, F.lit(False).alias("from_sensor"))
+    both = sensor_rows.unionByName(gas_rows, allowMissingColumns=True)
 
     def upsert(rows: DataFrame, batch: str) -> None:
         append_feeds(lake, rows.where("from_sensor"), rows.where("NOT from_sensor"), batch)
-        refresh_gold(lake)
+        refresh_gold(lake, only_batch=batch)
 
     run_batches(both, upsert, lake.gold, "feeds", every)

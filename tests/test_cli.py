@@ -18,6 +18,7 @@ def test_a_day_of_scheduled_jobs(spark, odd_archive, tmp_path, capsys):
         assert "Rebuilt dates: 2025-01-29" in run("refresh")
     assert "silver/sensor: 2025-01-29" in run("compact")
     assert "Rebuilt dates: none" in run("refresh")
+    assert "Moderate" in run("latest")
     assert "bronze_sensor, silver_sensor, silver_gas, gold_aqi" in run("crawl")
     assert "2 rows of name" in run("sql", "SELECT name FROM {table} WHERE date = '{date}'", "--day", "2025-01-29")
     with pytest.raises(SystemExit, match="Refused"):

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from hazeline.functions.keys import normalize_prefix
@@ -93,6 +94,17 @@ def test_a_failed_copy_fails_the_run_but_not_the_gas_feed(spark, lake):
     assert_same_rows(fetch_feeds(lake, *sources), [("sensor", at(0).date(), 1, 0, 1), ("gas", at(0).date(), 1, 0, 0)])
 
 
+def test_a_task_that_is_lost_midway_does_not_spoil_the_copy(spark, lake):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    objects = spark.range(50, numPartitions=2).selectExpr("string(id) AS object_key", "binary('whole') AS content")
+    assert lake.objects.put_new(objects.mapInArrow(lost_once, objects.schema)) == 50
+    assert [size for size, _ in data_files(lake.root).values()] == [len("whole")] * 50
+
+
 def test_a_repeated_run_leaves_bronze_as_it_is(spark, lake):
     failing = (poll_row(3, 1, None, status=None), poll_row(4, 2, {}, status=503))
     polls = recorded(spark, poll_row(1, 0, {}), poll_row(2, 0, {}), *failing)

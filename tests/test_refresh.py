@@ -1,6 +1,7 @@
 """From bronze files to the registered gold table."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from hazeline.operators.gold import hourly_aqi
 from hazeline.operators.silver import sensor_silver
 from hazeline.plans import refresh
 from hazeline.plans.crawl import crawl, describe_tables
+from hazeline.plans.lake import Lake
 from hazeline.plans.refresh import GOLD_TABLE, fetch_and_refresh, lake_totals, load_gas_silver, refresh_lake
 from hazeline.schemas import GASES, PM2_5, SENSOR_HEADER
 from hazeline.sources.bronze import read_gas_json, read_sensor_csv
@@ -56,7 +58,16 @@ def test_repeated_polls_collapse_within_a_run_only(lake):
     assert len(data_files(lake.silver_gas.path)) == 3
 
 
-def test_late_files_rebuild_only_their_dates(lake):
+def test_a_lake_cannot_change_how_it_remembers_files(lake):
+    put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(10)]))
+    refresh.load_sensor_silver(lake)
+    with pytest.raises(ValueError, match="read twice"):
+        refresh.load_sensor_silver(replace(lake, uniform_headers=True))
+
+
+@pytest.mark.parametrize("uniform_headers", [False, True])
+def test_late_files_rebuild_only_their_dates(spark, uniform_headers):
+    lake = Lake.temporary(spark, uniform_headers=uniform_headers)
     assert refresh_lake(lake) == []
     put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(10, 20), sensor_row(34, 20)]))
     put_file(lake.bronze_gas, "a.json", snapshot_json(34))
@@ -79,10 +90,11 @@ def test_late_files_rebuild_only_their_dates(lake):
     "stop",
     [
         (refresh, "append_gas_rows"),
+        (refresh, "append_sensor_rows"),
         (StoragePath, "move_to", lambda _, target: "sensor/_journal/done" in str(target)),
         (refresh, "build_gold"),
     ],
-    ids=["in one load", "after a silver write", "before gold"],
+    ids=["in the gas load", "in the sensor load", "after a silver write", "before gold"],
 )
 def test_a_stopped_run_is_resumed_with_nothing_lost_or_doubled(spark, lake, stop):
     upload = ("29-01-2025/a.csv", at(0), csv_text([sensor_row(10, 20)] * 2))
