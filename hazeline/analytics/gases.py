@@ -46,11 +46,13 @@ def fill_gaps(observations: DataFrame, max_gap_hours: int = 6) -> DataFrame:
 def ozone_daily_max(observations: DataFrame, window_hours: int = 8, min_hours: int = 6) -> DataFrame:
     """Each point's highest eight-hour ozone mean per date. A window belongs to the date of its first hour."""
     window = F.window("hour_timestamp", f"{window_hours} hours", "1 hour")
+    # Values too large for an exact mean still count.
+    mean = F.when(F.max(F.abs("ozone")) < 1e12, exact_mean("ozone")).otherwise(F.round(F.avg("ozone"), 2))
     return (
         point_hours(observations)
         .where(F.col("ozone").isNotNull())
         .groupBy(*_POINT, window["start"].alias("window_start"))
-        .agg(F.count("*").alias("hours"), exact_mean("ozone").alias("mean"))
+        .agg(F.count("*").alias("hours"), mean.alias("mean"))
         .where(F.col("hours") >= min_hours)
         .groupBy(*_POINT, F.to_date("window_start").alias("date"))
         .agg(

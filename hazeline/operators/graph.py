@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from hazeline.scratch import store
 
-BLOCK_EDGES = 1_000_000
+BLOCK_EDGES = 500_000
+
+
+def _tasks_for(edges: int) -> int:
+    """Large blocks save passes, so every task gets one that is about half full."""
+    return 2 * edges // BLOCK_EDGES + 1
 
 
 def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -69,7 +74,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     labels = None
     while labels is None or remaining.count:
         leaders = store(
-            remaining.rows.repartitionByRange("source", "target")
+            remaining.rows.repartitionByRange(_tasks_for(remaining.count), "source", "target")
             .mapInPandas(elect, "node string, priority long, leader string")
             .groupBy("node")
             .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader")),
@@ -118,7 +123,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLO
     while True:
         offers = (
             links.rows.join(labels.rows.select(F.col("node").alias("source"), "hops", "origin"), "source", "left")
-            .repartitionByRange("area", "source", "target")
+            .repartitionByRange(_tasks_for(links.count), "area", "source", "target")
             .sortWithinPartitions("area", "source")
             .mapInPandas(spread, "node string, hops int, origin string")
         )

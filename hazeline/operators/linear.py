@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hazeline.parallel import task_count
-from hazeline.scratch import materialize, store
+from hazeline.scratch import Stored, materialize, store
 
 MAX_TASK_LINKS = 1_000_000
 
@@ -57,40 +57,43 @@ def _solve_in_tasks(unknowns: DataFrame, links: DataFrame, parcels: int) -> Data
     return both.applyInPandas(_solve_in_task, "system string, unknown string, value double")
 
 
-def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
-    both_ways = materialize(links.union(links.select("system", "other", "unknown")), "links")
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
-    state = unknowns.withColumnRenamed("constant", "residual").withColumns(
-        {"value": F.lit(0.0), "direction": residual / diagonal}
+def _numbered(unknowns: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unknowns with an `id`, and links from `id` to `linked` in both directions. Numbers join much faster."""
+    numbered = materialize(unknowns.withColumn("id", F.monotonically_increasing_id()), "unknowns")
+    ids = numbered.select(*_KEY, "id")
+    pairs = links.join(ids, _KEY).join(ids.toDF("system", "other", "linked"), ["system", "other"])
+    return numbered, materialize(pairs.selectExpr("stack(2, id, linked, linked, id) AS (id, linked)"), "links")
+
+
+def _multiplied(state: DataFrame, links: DataFrame) -> Stored:
+    """Add `image`, the matrix times `direction`. The sums taken on the way give both step sizes."""
+    directions = state.selectExpr("id AS linked", "direction")
+    pulled = links.join(directions, "linked").groupBy("id").agg(F.sum("direction").alias("pulled"))
+    image = F.expr("diagonal * direction - zeroifnull(pulled)")
+    return store(
+        state.join(pulled, "id", "left").withColumn("image", image).drop("pulled"),
+        "gradients",
+        error=F.expr("sum(residual * residual / diagonal)"),
+        curvature=F.expr("sum(direction * image)"),
+        mixed=F.expr("sum(residual * image / diagonal)"),
+        squared=F.expr("sum(image * image / diagonal)"),
     )
-    stored, goal = None, None
-    while True:
-        pulled = (
-            both_ways.join(state.select("system", F.col("unknown").alias("other"), direction), ["system", "other"])
-            .groupBy(*_KEY)
-            .agg(F.sum(direction).alias("pulled"))
-        )
-        stepped = state.join(pulled, _KEY, "left").withColumn("image", diagonal * direction - F.zeroifnull("pulled"))
-        # These four sums give both step sizes, so that an iteration is a single Spark job.
-        earlier, stored = stored, store(
-            stepped.drop("pulled"),
-            "gradients",
-            error=F.sum(residual * residual / diagonal),
-            curvature=F.sum(direction * image),
-            mixed=F.sum(residual * image / diagonal),
-            squared=F.sum(image * image / diagonal),
-        )
-        if earlier:
-            earlier.release()
-        error, curvature, mixed, squared = (stored.figures[name] for name in ("error", "curvature", "mixed", "squared"))
-        goal = error * _TOLERANCE**2 if goal is None else goal
-        if error <= goal:
-            return stored.rows.select(*_KEY, "value")
-        step = error / curvature
-        turn = max(error - 2 * step * mixed + step * step * squared, 0.0) / error
-        state = stored.rows.withColumns(
-            {"value": F.col("value") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual / diagonal + turn * direction)
+
+
+def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
+    unknowns, links = _numbered(unknowns, links)
+    start = ("id", "diagonal", "0D AS value", "constant AS residual", "constant / diagonal AS direction")
+    state = _multiplied(unknowns.selectExpr(*start), links)
+    goal = state.figures["error"] * _TOLERANCE**2
+    diagonal, value, residual, direction, image = map(F.col, ("diagonal", "value", "residual", "direction", "image"))
+    while (error := state.figures["error"]) > goal:
+        step = error / state.figures["curvature"]
+        next_error = max(error - 2 * step * state.figures["mixed"] + step**2 * state.figures["squared"], 0.0)
+        moved = state.rows.withColumns({"value": value + step * direction, "residual": residual - step * image})
+        turned = moved.withColumn("direction", residual / diagonal + next_error / error * direction)
+        earlier, state = state, _multiplied(turned, links)
+        earlier.release()
+    return unknowns.join(state.rows.select("id", "value"), "id").select(*_KEY, "value")
 
 
 def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
