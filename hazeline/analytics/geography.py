@@ -10,8 +10,8 @@ from hazeline.functions.aqi import GAS_SCALES, PM_SCALES, Missing
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, on_earth
 from hazeline.functions.times import hour_of
 from hazeline.operators.gold import gas_precedence, one_gas_row_per_hour, with_aqi, with_indices
-from hazeline.operators.quantiles import lower_medians
-from hazeline.operators.spatial import NEIGHBOUR_RADIUS_KM, nearest_sites
+from hazeline.operators.quantiles import percentile, ranked_values
+from hazeline.operators.spatial import NEIGHBOUR_RADIUS_KM, nearby_spots, nearest_sites, with_spot
 from hazeline.schemas import DEVICE_HOUR, GASES, LOCATION_HOUR
 from hazeline.scratch import materialize
 
@@ -80,18 +80,33 @@ def with_latest_gas(
     )
 
 
-def local_sources(location_hours: DataFrame, neighbours: DataFrame, min_neighbours: int = 2) -> DataFrame:
-    """Hours in which a location was above the PM2.5 limit and twice the median of its neighbours."""
-    values = materialize(location_hours.where(F.col("pm2_5").isNotNull()).select(*LOCATION_HOUR, "pm2_5"), "hours")
-    nearby = (
-        values.where(F.col("pm2_5") > PM25_LIMIT)
-        .join(neighbours, "location_name")
-        .join(values.toDF("neighbour_name", "hour_timestamp", "nearby_pm2_5"), ["neighbour_name", "hour_timestamp"])
+def local_sources(location_hours: DataFrame, positions: DataFrame, min_neighbours: int = 2) -> DataFrame:
+    """Hours in which a location was above the PM2.5 limit and twice the lower median of its neighbours.
+
+    An outlier lies above that median, so leaving it out shifts none of the ranks up to there. One
+    ranking of all values around a spot therefore serves every location on it.
+    """
+    spot_hour = ["spot", "hour_timestamp"]
+    placed = location_hours.where(F.col("pm2_5").isNotNull()).join(with_spot(positions), "location_name")
+    values = materialize(placed.select("location_name", *spot_hour, "pm2_5"), "hours")
+    elevated = values.where(F.col("pm2_5") > PM25_LIMIT)
+    around = (
+        elevated.select(*spot_hour)
+        .distinct()
+        .join(nearby_spots(positions), "spot")
+        .join(values.selectExpr("spot AS nearby", "hour_timestamp", "pm2_5"), ["nearby", "hour_timestamp"])
+    )
+    medians = (
+        ranked_values(around, spot_hour, "pm2_5")
+        .withColumn("total", F.col("total") - 1)
+        .groupBy(*spot_hour)
+        .agg(F.max("total").alias("neighbours"), percentile("pm2_5", 50).alias("neighbour_median"))
+        .where(F.col("neighbours") >= min_neighbours)
     )
     return (
-        lower_medians(nearby, [*LOCATION_HOUR, "pm2_5"], "nearby_pm2_5")
-        .where((F.col("total") >= min_neighbours) & (F.col("pm2_5") > 2 * F.col("median")))
-        .selectExpr(*LOCATION_HOUR, "pm2_5", "total AS neighbours", "median AS neighbour_median")
+        elevated.join(materialize(medians, "medians"), spot_hour)
+        .where(F.col("pm2_5") > 2 * F.col("neighbour_median"))
+        .select(*LOCATION_HOUR, "pm2_5", "neighbours", "neighbour_median")
     )
 
 

@@ -7,6 +7,7 @@ from hazeline.analytics.particulates import PM25_LIMIT, valid_days
 from hazeline.functions.times import by_clock_hour, hour_number, with_hour_number
 from hazeline.operators.graph import connected_components, nearest_origins
 from hazeline.operators.linear import MAX_TASK_LINKS, solve
+from hazeline.operators.spatial import nearby_spots, neighbours_within, with_spot
 from hazeline.schemas import DEVICE_HOUR, LOCATION_HOUR
 from hazeline.scratch import materialize
 
@@ -22,41 +23,48 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def regional_events(location_hours: DataFrame, neighbours: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
-    """Group polluted location-hours that touch in time or in space into events.
+def _spells_of_spots(polluted: DataFrame) -> DataFrame:
+    """The `node` of each polluted spot and hour. A spell goes on while one of its locations stays polluted."""
+    spell = F.count_if(~F.col("continues")).over(by_clock_hour("spot"))
+    spot_hours = polluted.groupBy("spot", "hour").agg(F.bool_or("continues").alias("continues"))
+    return materialize(spot_hours.select("spot", "hour", _label(spell, "spot").alias("node")), "spells")
 
-    The nodes of the graph are a location's spells of consecutive hours. Two neighbours' spells are
-    compared a day at a time, as bit masks of their hours, so there is no row per pair and hour.
-    """
-    spell = F.col("hour") - F.row_number().over(by_clock_hour("location_name"))
-    spell_days = materialize(
-        with_hour_number(location_hours.where(F.col("pm2_5") > limit))
-        .withColumn("node", _label(spell, "location_name"))
-        .groupBy("location_name", "node", F.to_date("hour_timestamp").alias("date"))
-        .agg(
-            F.expr("bit_or(shiftleft(1, hour(hour_timestamp)))").alias("mask"),
-            F.min("hour_timestamp").alias("first"),
-            F.max("hour_timestamp").alias("last"),
-            F.max("pm2_5").alias("peak"),
-        ),
-        "spells",
+
+def _touching_spells(spells: DataFrame, positions: DataFrame) -> DataFrame:
+    """Edges between nearby spells that share an hour. They are compared a day at a time, as bit masks."""
+    days = spells.groupBy("spot", "node", F.floor(F.col("hour") / 24).alias("day")).agg(
+        F.expr("bit_or(shiftleft(1, int(pmod(hour, 24))))").alias("mask")
     )
-    nearby = spell_days.selectExpr("location_name AS neighbour_name", "date", "node AS target", "mask AS target_mask")
-    edges = (
-        neighbours.where("location_name < neighbour_name")
-        .join(spell_days, "location_name")
-        .join(nearby, ["neighbour_name", "date"])
+    return (
+        nearby_spots(positions)
+        .where("spot < nearby")
+        .join(days, "spot")
+        .join(days.toDF("nearby", "target", "day", "target_mask"), ["nearby", "day"])
         .where("mask & target_mask != 0")
         .selectExpr("node AS source", "target")
     )
+
+
+def regional_events(location_hours: DataFrame, positions: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
+    """Group polluted location-hours into events: those of a location an hour apart, and of neighbours at once."""
+    continues = F.lag("hour").over(by_clock_hour("location_name")).eqNullSafe(F.col("hour") - 1)
+    # A location without a position is a spot of its own, with nothing nearby.
+    spot = F.coalesce("spot", _label(F.lit("unplaced"), "location_name"))
+    polluted = materialize(
+        with_hour_number(location_hours.where(F.col("pm2_5") > limit))
+        .join(with_spot(positions), "location_name", "left")
+        .select(*LOCATION_HOUR, "hour", "pm2_5", spot.alias("spot"), continues.alias("continues")),
+        "polluted",
+    )
+    spells = _spells_of_spots(polluted)
     return (
-        _with_component(spell_days, edges)
+        _with_component(polluted.join(spells, ["spot", "hour"]), _touching_spells(spells, positions))
         .groupBy("component", "location_name")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum(F.bit_count("mask")).alias("hours"),
-            F.max("peak").alias("peak"),
+            F.min("hour_timestamp").alias("first"),
+            F.max("hour_timestamp").alias("last"),
+            F.count("*").alias("hours"),
+            F.max("pm2_5").alias("peak"),
         )
         .groupBy("component")
         .agg(
@@ -71,15 +79,21 @@ def regional_events(location_hours: DataFrame, neighbours: DataFrame, limit: flo
     )
 
 
-def hops_to_monitors(positions: DataFrame, neighbours: DataFrame, monitor_hours: DataFrame) -> DataFrame:
-    """For each location, the reference monitor that the fewest neighbour steps lead to; null if none does."""
-    monitors = positions.join(monitor_hours.select("location_name").distinct(), "location_name")
-    edges = neighbours.selectExpr(
+def hops_to_monitors(positions: DataFrame, monitor_hours: DataFrame) -> DataFrame:
+    """For each location, the reference monitor that the fewest neighbour steps lead to; null if none does.
+
+    In the search, the lowest name stands for all monitors of a spot, and another for all its other locations.
+    """
+    monitors = monitor_hours.select("location_name", F.lit(True).alias("is_monitor")).distinct()
+    places = with_spot(positions).join(monitors, "location_name", "left").fillna({"is_monitor": False})
+    kinds = places.groupBy("spot", "is_monitor", "latitude", "longitude")
+    stand_ins = materialize(kinds.agg(F.min("location_name").alias("node")), "spots")
+    edges = neighbours_within(stand_ins.withColumnRenamed("node", "location_name")).selectExpr(
         "floor(latitude) * 1000 + floor(longitude) AS area", "location_name AS source", "neighbour_name AS target"
     )
-    reached = nearest_origins(edges, monitors.selectExpr("location_name AS node"))
-    return positions.select("location_name").join(
-        reached.selectExpr("node AS location_name", "hops", "origin AS monitor_name"), "location_name", "left"
+    reached = stand_ins.join(nearest_origins(edges, stand_ins.where("is_monitor")), "node")
+    return places.join(reached, ["spot", "is_monitor"], "left").selectExpr(
+        "location_name", "IF(is_monitor, 0, hops) AS hops", "IF(is_monitor, location_name, origin) AS monitor_name"
     )
 
 
@@ -93,10 +107,9 @@ def device_gains(device_hours: DataFrame, shrinkage: float = 0.1, max_task_links
     values = materialize(
         device_hours.where(F.col("avg_pm2_5") > 0).select(*DEVICE_HOUR, F.ln("avg_pm2_5").alias("logarithm")), "hours"
     )
-    # The unknown of a location-hour is minus its level, which gives the equations the solver's form.
     levels = materialize(
         values.groupBy(*LOCATION_HOUR)
-        .agg(F.count("*").alias("diagonal"), (-F.sum("logarithm")).alias("constant"))
+        .agg(F.count("*").alias("diagonal"), F.sum("logarithm").alias("constant"))
         .where(F.col("diagonal") >= 2),
         "levels",
     )
@@ -114,33 +127,55 @@ def device_gains(device_hours: DataFrame, shrinkage: float = 0.1, max_task_links
     unknowns = in_system(levels.withColumn("unknown", level), location).unionByName(
         in_system(devices, device), allowMissingColumns=True
     )
-    links = in_system(shared, location).select("system", level.alias("unknown"), device.alias("other"))
+    links = in_system(shared, location).withColumns({"unknown": level, "other": device, "weight": F.lit(1)})
     biases = solve(unknowns, links, max_task_links)
     return devices.join(biases, "unknown").select("name", "hours", F.exp("value").alias("gain"))
 
 
-def infill(location_hours: DataFrame, neighbours: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+def _spot_days(places: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How many locations of each spot are `measured` and `silent`, on every date on which a connected one is measured.
+
+    Each such date of a connected group of spots is one `system`.
+    """
+    groups = connected_components(pairs.toDF("source", "target")).withColumnRenamed("node", "spot")
+    known = measured.groupBy("spot", "date").agg(F.count("*").alias("measured"), F.sum("pm2_5").alias("total"))
+    informed_dates = known.join(groups, "spot").select("component", "date").distinct()
+    return (
+        places.groupBy("spot")
+        .agg(F.count("*").alias("locations"))
+        .join(groups, "spot")
+        .join(informed_dates, "component")
+        .join(known, ["spot", "date"], "left")
+        .fillna({"measured": 0, "total": 0.0})
+        .withColumns({"silent": F.col("locations") - F.col("measured"), "system": _label(F.col("date"), "component")})
+    )
+
+
+def infill(location_hours: DataFrame, positions: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Daily PM2.5 for locations without a valid day, such that each is the mean of its neighbours.
 
-    Every date on which a connected group of locations has a measurement is one linear system.
+    The silent locations of a spot all get the same value, so their equations are added up into one.
     """
-    measured = materialize(valid_days(location_hours), "days")
-    pairs = materialize(neighbours.select("location_name", "neighbour_name"), "neighbours")
-    groups = connected_components(pairs.toDF("source", "target")).withColumnRenamed("node", "location_name")
-    informed_dates = measured.join(groups, "location_name").select("component", "date").distinct()
-    silent = groups.join(informed_dates, "component").join(measured, ["location_name", "date"], "left_anti")
-    surroundings = materialize(
-        silent.withColumn("system", _label(F.col("date"), "component"))
-        .join(pairs, "location_name")
-        .join(measured.withColumnRenamed("location_name", "neighbour_name"), ["neighbour_name", "date"], "left")
-        .selectExpr("system", "date", "location_name AS unknown", "neighbour_name AS other", "pm2_5"),
-        "surroundings",
+    places = with_spot(positions).select("location_name", "spot")
+    measured = materialize(valid_days(location_hours).join(places, "location_name"), "days")
+    pairs = materialize(nearby_spots(positions), "pairs")
+    days = materialize(_spot_days(places, measured, pairs), "spot-days")
+    around = (
+        days.where("silent > 0")
+        .selectExpr("system", "date", "spot", "silent AS equations")
+        .join(pairs, "spot")
+        .join(days.selectExpr("spot AS nearby", "date", "locations", "measured", "silent", "total"), ["nearby", "date"])
+        .withColumnsRenamed({"spot": "unknown", "nearby": "other"})
+    )
+    unknowns = around.groupBy("system", "date", "unknown", "equations").agg(
+        F.expr("equations * (sum(locations) - equations)").alias("diagonal"),
+        F.expr("equations * sum(total)").alias("constant"),
+        F.sum("measured").alias("measured_neighbours"),
     )
-    unknowns = surroundings.groupBy("system", "date", "unknown").agg(
-        F.count("*").alias("diagonal"),
-        F.zeroifnull(F.sum("pm2_5")).alias("constant"),
-        F.count("pm2_5").alias("measured_neighbours"),
+    links = around.where("silent > 0 AND unknown < other").withColumn("weight", F.expr("-equations * silent"))
+    return (
+        unknowns.join(solve(unknowns, links, max_task_links), ["system", "unknown"])
+        .join(places.withColumnRenamed("spot", "unknown"), "unknown")
+        .join(measured, ["location_name", "date"], "left_anti")
+        .selectExpr("location_name", "date", "measured_neighbours", "value AS pm2_5")
     )
-    links = surroundings.where(F.col("pm2_5").isNull() & (F.col("unknown") < F.col("other")))
-    estimates = unknowns.join(solve(unknowns, links, max_task_links), ["system", "unknown"])
-    return estimates.selectExpr("unknown AS location_name", "date", "measured_neighbours", "value AS pm2_5")

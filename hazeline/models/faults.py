@@ -104,7 +104,8 @@ def _features() -> Features:
 def train_fault_classifier(labelled: DataFrame, until: date, path: str) -> None:
     """Learn from the verdicts before `until`. Trees suit faults, each of which shows in a different symptom."""
     forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=1)
-    fit_and_save(forest, labelled.where(F.col("date") < until), _features(), F.col("faulty"), path)
+    past = labelled.where(F.col("date") < until)
+    fit_and_save(forest, past, _features(), F.col("faulty"), path, key=["name", "date"])
 
 
 def classify_faults(labelled: DataFrame, since: date, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitting, saving and applying Spark ML models on features that are given as named columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.parallel import spread
 from hazeline.scratch import store
 
 Features = Mapping[str, Column]
@@ -30,16 +31,27 @@ def _with_vector(rows: DataFrame, features: Features) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
-def fit_and_save(estimator: Estimator, rows: DataFrame, features: Features, label: Column, path: str) -> None:
+def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Lay rows out by their key, so that a seeded method draws the same ones in every run."""
+    return spread(rows, *key).sortWithinPartitions(*key)
+
+
+def fit_and_save(
+    estimator: Estimator, rows: DataFrame, features: Features, label: Column, path: str, key: Sequence[str] = ()
+) -> None:
     """Fit on the rows whose `label` is not null and save the model at `path`, which must be new.
 
-    Without any such row, the model predicts a label of zero.
+    Without any such row, the model predicts a label of zero. An estimator that draws rows at random
+    needs their `key` to be repeatable.
     """
-    examples = _with_vector(rows, features).select("features", label.cast("double").alias("label")).dropna()
-    stored = store(examples, "examples")
-    zeros = array_to_vector(F.lit([0.0] * len(features)))
-    neutral = rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
-    estimator.fit(stored.rows if stored.count else neutral).save(path)
+    labelled = _with_vector(rows, features).select(*key, "features", label.cast("double").alias("label"))
+    stored = store(labelled.where(F.col("label").isNotNull()), "examples")
+    if stored.count:
+        examples = in_fixed_order(stored.rows, *key) if key else stored.rows
+    else:
+        zeros = array_to_vector(F.lit([0.0] * len(features)))
+        examples = rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
+    estimator.fit(examples).save(path)
     stored.release()
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.models.fitting import in_fixed_order
 from hazeline.schemas import GASES, LOCATION_HOUR
 from hazeline.scratch import materialize, store
 
@@ -32,7 +33,7 @@ def daily_profiles(location_hours: DataFrame) -> DataFrame:
 
 def train_profile_clusters(profiles: DataFrame, path: str, clusters: int = 4, starts: int = 3) -> None:
     """Run k-means to full convergence from several starts and save the centres of the best run."""
-    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    points = in_fixed_order(profiles, "location_name").select(array_to_vector(F.col("profile")).alias("features"))
     # With a seeding step per cluster, even nearly equal profiles can each get a centre.
     means = KMeans(k=clusters, initSteps=clusters, tol=1e-12, maxIter=1000, solver="row")
     runs = [means.setSeed(seed).fit(points) for seed in range(starts)]

@@ -1,9 +1,9 @@
 """Many independent sparse linear systems, each symmetric and positive definite.
 
 An unknown is a row of `system`, `unknown`, `diagonal` and `constant`. A link is a row of `system`,
-`unknown` and `other`, given in one direction only. The equation of an unknown x is
+`unknown`, `other` and `weight`, given in one direction only. The equation of an unknown x is
 
-    diagonal * x - (the sum of the unknowns linked to it) = constant
+    diagonal * x + (the sum over its links of weight * the linked unknown) = constant
 
 All systems are solved by conjugate gradients with the diagonal as preconditioner. One that fits a
 task's budget is solved inside a task. Larger ones are solved together, with one join per step.
@@ -31,7 +31,7 @@ def _solve_in_task(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     index = pd.MultiIndex.from_frame(unknowns[_KEY])
     one, other = (index.get_indexer(pd.MultiIndex.from_frame(links[["system", end]])) for end in ("unknown", "other"))
     rows, columns = np.concatenate([one, other]), np.concatenate([other, one])
-    system = index.codes[0]
+    weights, system = np.tile(links["weight"].to_numpy(), 2), index.codes[0]
 
     def per_system(terms: np.ndarray) -> np.ndarray:
         return np.bincount(system, terms)[system]
@@ -41,7 +41,7 @@ def _solve_in_task(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     error = per_system(residual * direction)
     goal = error * _TOLERANCE**2
     while (unsolved := error > goal).any():
-        image = diagonal * direction - np.bincount(rows, direction[columns], len(index))
+        image = diagonal * direction + np.bincount(rows, weights * direction[columns], len(index))
         step = error / np.where(unsolved, per_system(direction * image), np.inf)
         value, residual = value + step * direction, residual - step * image
         earlier_error, error = error, per_system(residual * residual / diagonal)
@@ -62,14 +62,15 @@ def _numbered(unknowns: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFra
     numbered = materialize(unknowns.withColumn("id", F.monotonically_increasing_id()), "unknowns")
     ids = numbered.select(*_KEY, "id")
     pairs = links.join(ids, _KEY).join(ids.toDF("system", "other", "linked"), ["system", "other"])
-    return numbered, materialize(pairs.selectExpr("stack(2, id, linked, linked, id) AS (id, linked)"), "links")
+    both_ways = pairs.selectExpr("stack(2, id, linked, linked, id) AS (id, linked)", "weight")
+    return numbered, materialize(both_ways, "links")
 
 
 def _multiplied(state: DataFrame, links: DataFrame) -> Stored:
     """Add `image`, the matrix times `direction`. The sums taken on the way give both step sizes."""
     directions = state.selectExpr("id AS linked", "direction")
-    pulled = links.join(directions, "linked").groupBy("id").agg(F.sum("direction").alias("pulled"))
-    image = F.expr("diagonal * direction - zeroifnull(pulled)")
+    pulled = links.join(directions, "linked").groupBy("id").agg(F.expr("sum(weight * direction)").alias("pulled"))
+    image = F.expr("diagonal * direction + zeroifnull(pulled)")
     return store(
         state.join(pulled, "id", "left").withColumn("image", image).drop("pulled"),
         "gradients",
@@ -100,7 +101,7 @@ def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_
     """The `value` of every unknown, by `system` and `unknown`. Both of these are text."""
     terms = (F.col(name).cast("double") for name in ("diagonal", "constant"))
     equations = store(unknowns.select(*_KEY, *terms), "equations")
-    couplings = store(links.select(*_KEY, "other"), "links")
+    couplings = store(links.select(*_KEY, "other", F.col("weight").cast("double")), "links")
     parts = (equations.rows, couplings.rows)
     parcels = max(task_count(unknowns.sparkSession), (equations.count + couplings.count) // _PARCEL_ROWS)
     if couplings.count > max_task_links:

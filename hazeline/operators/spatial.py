@@ -16,6 +16,7 @@ from hazeline.scratch import materialize
 NEIGHBOUR_RADIUS_KM = 2.0
 
 _AXES = ("x", "y", "z")
+_CHUNK_POINTS = 512
 # Edges of the nested cubes in the nearest-site search. Eight cubes of the first size hold the Earth.
 _CUBE_SIZES_KM = (8192, 512, 32, 2, 0.125)
 # Sites within a metre of the nearest can still tie with it.
@@ -50,13 +51,11 @@ def _cell(size_km: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
     return F.expr(f"struct({', '.join(indices)})")
 
 
-def neighbours_within(
-    positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, chunk_points: int = 512
-) -> DataFrame:
-    """Pair each location with every other at most `radius_km` away, in both directions.
+def _pairs_within(positions: DataFrame, radius_km: float, chunk_points: int) -> DataFrame:
+    """Pair each point with those at most `radius_km` away, itself included.
 
-    Cells are twice the radius wide, so the corners of the cube around a location name all cells
-    that can hold a neighbour. A crowded cell is split into chunks that different tasks take.
+    Cells are twice the radius wide, so the corners of the cube around a point name all cells
+    that can hold a partner. A crowded cell is split into chunks that different tasks take.
     """
     reach = radius_km * 1.001
     size = 2 * reach * 1.001
@@ -81,10 +80,32 @@ def neighbours_within(
         spread(probes, "cell", "chunk")
         .join(residents, ["cell", "chunk"])
         .select("location_name", "neighbour_name", "latitude", "longitude", distance.alias("distance_km"))
-        .where((F.col("location_name") != F.col("neighbour_name")) & (F.col("distance_km") <= radius_km))
+        .where(F.col("distance_km") <= radius_km)
     )
 
 
+def neighbours_within(
+    positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, chunk_points: int = _CHUNK_POINTS
+) -> DataFrame:
+    """Pair each location with every other at most `radius_km` away, in both directions."""
+    return _pairs_within(positions, radius_km, chunk_points).where("location_name != neighbour_name")
+
+
+def with_spot(positions: DataFrame) -> DataFrame:
+    """Add `spot`, which names a position. Locations that share one have the same neighbours.
+
+    Analyses that work on spots never pair such locations with each other, however many there are.
+    """
+    return positions.withColumn("spot", F.concat_ws(",", "latitude", "longitude"))
+
+
+def nearby_spots(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
+    """Pair each `spot` with every `nearby` one, itself included."""
+    spots = with_spot(positions).selectExpr("spot AS location_name", "latitude", "longitude").distinct()
+    pairs = _pairs_within(materialize(spots, "spots"), radius_km, _CHUNK_POINTS)
+    return pairs.selectExpr("location_name AS spot", "neighbour_name AS nearby")
+
+
 def _box_distance(per_axis: str) -> Column:
     terms = (f"pow({per_axis.format(axis)}, 2)" for axis in _AXES)
     return F.expr(f"sqrt({' + '.join(terms)})")

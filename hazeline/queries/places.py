@@ -40,7 +40,8 @@ def reading_gas_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which one location was far more polluted than its neighbours."""
-    return geography.local_sources(Archive(spark, data_dir).location_hours(), location_neighbours(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    return geography.local_sources(archive.location_hours(), location_positions(archive.readings()))
 
 
 def aqi_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +58,17 @@ def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polluted location-hours that touch in space or time, grouped into regional events."""
-    return network.regional_events(Archive(spark, data_dir).location_hours(), location_neighbours(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    return network.regional_events(archive.location_hours(), location_positions(archive.readings()))
 
 
 def monitor_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference monitor that the fewest neighbour steps lead to from each location."""
     archive = Archive(spark, data_dir)
-    positions = location_positions(archive.readings())
-    return network.hops_to_monitors(positions, neighbours_within(positions), archive.table("monitor_hours"))
+    return network.hops_to_monitors(location_positions(archive.readings()), archive.table("monitor_hours"))
 
 
 def silent_location_infill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 at locations with too little data, spread from their measured neighbours."""
-    return network.infill(Archive(spark, data_dir).location_hours(), location_neighbours(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    return network.infill(archive.location_hours(), location_positions(archive.readings()))

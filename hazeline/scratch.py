@@ -7,12 +7,16 @@ can split the other side's hot keys, which it cannot do against an aggregate tha
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.session import is_local
 from hazeline.sources.paths import StoragePath
 
 
@@ -21,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hazeline-"))
     return context.getCheckpointDir()
@@ -48,6 +52,22 @@ class Stored:
         self._folder.remove()
 
 
+_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release everything that is stored within the block when it ends, so that a stream can run for ever."""
+    results: list[Stored] = []
+    token = _scope.set(results)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for result in results:
+            result.release()
+
+
 def store(rows: DataFrame, purpose: str, **figures: Column) -> Stored:
     """Compute `rows` once and store them. `figures` are aggregates taken in the same pass."""
     spark = rows.sparkSession
@@ -55,8 +75,12 @@ def store(rows: DataFrame, purpose: str, **figures: Column) -> Stored:
     seen = Observation()
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     rows.observe(seen, F.count("*").alias("count"), *aggregates).write.mode("append").parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    return Stored(stored, seen.get["count"], seen.get, StoragePath(spark, folder))
+    measured = seen.get
+    read_back = spark.read.schema(rows.schema).parquet(folder)
+    stored = Stored(read_back, measured["count"], measured, StoragePath(spark, folder))
+    if (results := _scope.get()) is not None:
+        results.append(stored)
+    return stored
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

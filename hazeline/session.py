@@ -16,10 +16,15 @@ _REQUIRED = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _tuning(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     # A cluster may still be growing when the session starts.
-    tasks = cores if spark.sparkContext.master.startswith("local") else max(200, 2 * cores)
+    tasks = cores if is_local(spark) else max(200, 2 * cores)
     return {
         "spark.sql.shuffle.partitions": str(tasks),
         # Hourly series compress so well that a megabyte of them is already worth several tasks.

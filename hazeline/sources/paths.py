@@ -98,3 +98,4 @@ class StoragePath:
         """Remove a working folder. Only for folders that the caller created in this run."""
         files, path = self._resolve()
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)

@@ -13,7 +13,7 @@ from hazeline.functions.aqi import PM25
 from hazeline.functions.times import from_epoch_nanos
 from hazeline.operators.sequences import MAX_SLICE_ROWS, Sequences
 from hazeline.schemas import DATE, DOUBLE, INT, LONG, PM2_5, STRING, schema_of
-from hazeline.scratch import materialize
+from hazeline.scratch import materialize, scratch_scope
 from hazeline.sources.tables import Table
 from hazeline.streaming.batches import run_batches, with_device_bucket
 
@@ -136,7 +136,8 @@ def advance_alerts(store: AlertStore, readings: DataFrame, batch: str, max_rows:
         store.events.append_once(batch, lambda: _events(outcomes))
         return with_device_bucket(outcomes.where(F.col("closed_nano").isNull()))
 
-    store.state.replace_once(batch, log_events_and_move_on)
+    with scratch_scope():
+        store.state.replace_once(batch, log_events_and_move_on)
 
 
 def stream_alerts(readings: DataFrame, store: AlertStore, every: str | None = None) -> None:

@@ -3,7 +3,8 @@
 import pytest
 
 from hazeline.cli import main
-from tests.archives import csv_text, put_file, sensor_row, snapshot_json
+from hazeline.plans.lake import Lake
+from tests.archives import csv_text, frame, put_file, sensor_row, snapshot_json
 from tests.compare import assert_same_rows
 
 
@@ -27,6 +28,17 @@ def test_a_day_of_scheduled_jobs(spark, odd_archive, tmp_path, capsys):
     assert_same_rows(spark.read.json(f"{tmp_path}/reports").select("location_name", "warned"), [("Park", "AQI,PM2.5")])
 
 
+def test_fetching_goes_on_when_the_gas_service_is_unreachable(spark, tmp_path):
+    put_file(tmp_path, "operator/29-01-2025/a.csv", "content")
+    sites = frame(spark, "site_id long, site_latitude double, site_longitude double", [(1, 45, 19)])
+    sites.write.parquet(f"{tmp_path}/sites")
+    folders = ["--lake", f"{tmp_path}/lake", "--source", f"{tmp_path}/operator", "--sites", f"{tmp_path}/sites"]
+    # No client knows this made-up scheme, so no connection is attempted.
+    main(["fetch", *folders, "--gas-url", "nowhere://gas"])
+    assert (tmp_path / "lake/bronze/sensor/29-01-2025/a.csv").read_text() == "content"
+    assert Lake(spark, f"{tmp_path}/lake").failed_polls.read().count() == 1
+
+
 def test_a_query_can_be_saved(spark, odd_archive, tmp_path):
     main(["query", "latest_gas", "--data", odd_archive, "--output", f"{tmp_path}/latest"])
     assert spark.read.parquet(f"{tmp_path}/latest").count() == 1

@@ -9,10 +9,11 @@ import pytest
 
 from hazeline.operators.graph import connected_components, nearest_origins
 from hazeline.operators.linear import solve
+from hazeline.queries.definitions import definition
 from hazeline.queries.operations import network_bias_fit
-from hazeline.queries.places import monitor_hop_distance, silent_location_infill, smog_events
-from tests.archives import frame
-from tests.compare import assert_same_rows, defined_rows
+from hazeline.queries.places import monitor_hop_distance, neighbour_outliers, silent_location_infill, smog_events
+from tests.archives import at, frame, sensor_row, write_archive
+from tests.compare import assert_same_rows, defined_rows, duckdb_result
 
 
 def steps_from(start, onward):
@@ -42,7 +43,21 @@ def nearest(origins, linked):
     return {node: min(options) for node, options in found.items()}
 
 
-@pytest.fixture(params=["medium_archive", "odd_archive"])
+@pytest.fixture(scope="module")
+def crowded_archive(tmp_path_factory):
+    """Spots 1.7 km apart along a road, most shared by several locations, and one location without a position."""
+    chance, readings = random.Random(4), []
+    for place in range(36):
+        position = {"location_latitude": 45 + 0.015 * chance.choice((0, 0, 0, 1, 2, 3, 4, 5, 9)) if place else 99}
+        for day in range(3):
+            for hour in chance.sample(range(24), chance.choice((3, 3, 20))):
+                value = chance.choice((40, 90)) if chance.random() < 0.2 else chance.choice((-5, 10, 20, 30))
+                readings.append(sensor_row(24 * day + hour, value, location_name=f"place {place}", **position))
+    monitors = [{"location_name": f"place {place}", "hour_timestamp": at(0)} for place in (0, 7, 8, 21)]
+    return write_archive(tmp_path_factory.mktemp("crowded"), sensor_readings=readings, monitor_hours=monitors)
+
+
+@pytest.fixture(params=["medium_archive", "odd_archive", "crowded_archive"])
 def archive(request):
     return request.getfixturevalue(request.param)
 
@@ -84,13 +99,13 @@ def test_linear_systems_within_and_across_tasks(spark, max_task_links):
     for system, pairs in systems.items():
         matrix, constants = np.eye(5) * 3.5, [chance.uniform(-5, 5) for _ in range(5)]
         for one, other in pairs:
-            matrix[one, other] = matrix[other, one] = -1
+            matrix[one, other] = matrix[other, one] = chance.uniform(-1, 1)
         unknowns += [(system, str(place), 3.5, constant) for place, constant in enumerate(constants)]
-        links += [(system, str(one), str(other)) for one, other in pairs]
+        links += [(system, str(one), str(other), matrix[one, other]) for one, other in pairs]
         expected += [(system, str(place), value) for place, value in enumerate(np.linalg.solve(matrix, constants))]
     result = solve(
         frame(spark, "system string, unknown string, diagonal double, constant double", unknowns),
-        frame(spark, "system string, unknown string, other string", links),
+        frame(spark, "system string, unknown string, other string, weight double", links),
         max_task_links,
     )
     assert_same_rows(result, expected)
@@ -118,6 +133,12 @@ def test_smog_events(spark, archive):
     assert_same_rows(smog_events(spark, archive), expected)
 
 
+def test_outliers_among_locations_that_share_a_position(spark, crowded_archive):
+    expected = duckdb_result(crowded_archive, definition("neighbour_outliers"))
+    assert len(expected) > 0
+    assert_same_rows(neighbour_outliers(spark, crowded_archive), expected)
+
+
 def test_monitor_hop_distance(spark, archive):
     places = {row["location_name"] for row in defined_rows(archive, "positions")}
     monitors = places & {row.location_name for row in spark.read.parquet(f"{archive}/monitor_hours.parquet").collect()}
@@ -126,6 +147,7 @@ def test_monitor_hop_distance(spark, archive):
     assert_same_rows(monitor_hop_distance(spark, archive), expected)
 
 
+@pytest.mark.parametrize("archive", ["medium_archive", "odd_archive"], indirect=True)
 def test_network_bias_fit(spark, archive):
     groups = defaultdict(list)
     for row in defined_rows(archive, "device_hours"):

@@ -10,7 +10,6 @@ from hazeline.operators.summary import summarize, trailing_hours
 from hazeline.plans.refresh import append_feeds, build_gold
 from hazeline.queries import air, operations, places, reports
 from hazeline.queries.lake import gold_aqi_skip_missing, sensor_csv_by_header
-from hazeline.scratch import scratch_folder
 from hazeline.sources.archive import AS_OF, Archive
 from tests.archives import frame, gas_row, sensor_row
 
@@ -63,8 +62,3 @@ def test_the_summary_skips_old_partitions_and_needs_no_window(spark, lake):
     assert re.search(r"PartitionFilters: .*date#\d+ >= 2025-02-02", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(hour_timestamp", plan)
     assert "Window" not in plan
-
-
-def test_scratch_space_is_where_the_cluster_says(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    assert scratch_folder(spark, "test").startswith(shared or spark.sparkContext.getCheckpointDir())
