@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import SCALES
 from hazeline.functions.exact import mean_index
-from hazeline.functions.times import as_utc, hour_number, instant
+from hazeline.functions.times import as_utc, hour_number, hour_of, instant
 from hazeline.operators.gold import gas_precedence
 from hazeline.schemas import DEVICE_HOUR, INDEX_COLUMNS, SUMMARY
 
@@ -98,6 +98,12 @@ def newest_aqi(gold: DataFrame) -> DataFrame:
     )
 
 
+def newest_device(readings: DataFrame) -> str | None:
+    """The device whose row `newest_aqi` would pick, found without aggregating the readings."""
+    newest = readings.orderBy(hour_of("reading_time").desc(), "location_name", "name").select("name").first()
+    return newest and newest["name"]
+
+
 def newest_gas(observations: DataFrame) -> DataFrame:
     """The four gases of the newest observation."""
     return (

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ from hazeline.scratch import store
 from hazeline.sources.catalog import quoted
 from hazeline.sources.exports import CSV_DIALECT
 
-# What lets a query run code of its own, as it appears in a plan.
-_FOREIGN_CODE = re.compile(r"ScriptTransformation|\b(?:try_reflect|reflect|java_method)\(")
+# What lets a query run code of its own, as it appears in an analysed plan.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 _DATABASE_LOCK = threading.Lock()
 
 
@@ -69,9 +69,13 @@ def run_sql(spark: SparkSession, database: str, table: str, query: str, day: dat
             spark.sql(f"DESCRIBE QUERY {statement}")
         except ParseException as error:
             raise RefusedRequest("Only a single, well-formed read query is allowed.") from error
-        if _FOREIGN_CODE.search(spark.sql(f"EXPLAIN FORMATTED {statement}").first()[0]):
-            raise RefusedRequest("A query must not run scripts or Java methods.")
-        return spark.sql(statement)
+        except AnalysisException as error:
+            raise RefusedRequest(f"The query does not fit the lake: {error.getMessage()}") from error
+        result = spark.sql(statement)
+    # `explain` would come too late: the optimiser already evaluates functions of constant rows.
+    if _FOREIGN_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise RefusedRequest("A query must not run scripts or Java methods.")
+    return result
 
 
 def stringify_result(result: DataFrame) -> DataFrame:

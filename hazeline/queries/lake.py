@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.aqi import GAS_SCALES, PM_SCALES
 from hazeline.functions.times import instant
 from hazeline.operators.csv_records import csv_files, records_by_header
-from hazeline.operators.gold import cap_missing, one_gas_row_per_hour, with_indices
-from hazeline.operators.silver import conform_schema
-from hazeline.operators.summary import newest_aqi, newest_gas
+from hazeline.operators.gold import cap_missing, hourly_aqi, one_gas_row_per_hour, with_indices
+from hazeline.operators.silver import conform_schema, sensor_silver
+from hazeline.operators.summary import newest_aqi, newest_device, newest_gas
 from hazeline.plans.adhoc import serve_request
 from hazeline.plans.curation import merge_corrections, merged_table, quarantine_rejects, quarantine_table
 from hazeline.plans.fetch import land_gas_snapshots, landed_snapshots
@@ -105,7 +105,9 @@ def gold_late_data_refresh(spark: SparkSession, data_dir: str, late_from: dateti
 
 def latest_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AQI, health category and dominant pollutant of the newest gold row."""
-    return newest_aqi(Archive(spark, data_dir).gold())
+    archive = Archive(spark, data_dir)
+    winner = archive.table("sensor_readings").where(F.col("name") == newest_device(archive.readings()))
+    return newest_aqi(hourly_aqi(sensor_silver(winner), archive.observations()))
 
 
 def latest_gas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,8 @@ def test_any_single_query_is_served(spark, notes, query):
         "BEGIN DROP TABLE {table}; END",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
         "SELECT (SELECT IDENTIFIER('java' || '_method')('java.util.UUID', 'randomUUID'))",
+        "SELECT try_reflect('java.util.UUID', 'randomUUID') FROM VALUES (1)",
+        "SELECT no_such_column FROM {table}",
         "SELECT TRANSFORM(note) USING 'cat' FROM {table}",
     ],
 )
