@@ -3,6 +3,7 @@
 Points are rows with `latitude` and `longitude`. Both joins are exact anywhere on the globe.
 """
 
+import math
 from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ NEIGHBOUR_RADIUS_KM = 2.0
 _AXES = ("x", "y", "z")
 _CHUNK_POINTS = 512
 # Edges of the nested cubes in the nearest-site search. Eight cubes of the first size hold the Earth.
-_CUBE_SIZES_KM = (8192, 512, 32, 2, 0.125)
+_CUBE_SIZES_KM = (8192, 1024, 128, 16, 2, 0.25)
 # Sites within a metre of the nearest can still tie with it.
 _TIE_MARGIN_KM = 0.002
 
@@ -120,9 +121,14 @@ def nearest_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
     """
     located = materialize(_in_space(sites.select("latitude", "longitude").distinct()), "sites")
     octants = (F.expr(f"struct({x}L AS x, {y}L AS y, {z}L AS z)") for x, y, z in product((-1, 0), repeat=3))
-    candidates = _in_space(positions).withColumn("cell", F.explode(F.array(*octants)))
+    candidates = (
+        _in_space(spread(positions, "location_name"))
+        .withColumn("cell", F.explode(F.array(*octants)))
+        .withColumn("assured", F.lit(math.inf))
+    )
     nearest_possible = _box_distance("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
     farthest_possible = _box_distance("greatest({0} - low_{0}, high_{0} - {0})")
+    could_win = nearest_possible <= F.col("assured") + _TIE_MARGIN_KM
     for outer, inner in pairwise(_CUBE_SIZES_KM):
         boxes = located.groupBy(_cell(outer).alias("cell"), _cell(inner).alias("inner_cell")).agg(
             *(F.expr(f"min({axis}) AS low_{axis}") for axis in _AXES),
@@ -130,9 +136,10 @@ def nearest_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
         )
         candidates = (
             candidates.join(boxes, "cell")
+            .where(could_win)
             .withColumn("assured", F.min(farthest_possible).over(Window.partitionBy("location_name")))
-            .where(nearest_possible <= F.col("assured") + _TIE_MARGIN_KM)
-            .select("location_name", "latitude", "longitude", *_AXES, F.col("inner_cell").alias("cell"))
+            .where(could_win)
+            .select("location_name", "latitude", "longitude", *_AXES, "assured", F.col("inner_cell").alias("cell"))
         )
     leaves = located.select(
         _cell(_CUBE_SIZES_KM[-1]).alias("cell"),
