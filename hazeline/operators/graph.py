@@ -1,4 +1,4 @@
-"""Connectivity and distances in graphs whose edges are rows of `source` and `target`, both text.
+"""Connectivity and distances in graphs whose edges are rows of `source` and `target`: texts or longs.
 
 Both algorithms work in passes. In a pass, every task takes blocks of a bounded number of edges and
 gets as far as it can within each; a shuffle then combines what the blocks found. They run until
@@ -14,14 +14,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.scratch import store
+from hazeline.parallel import task_count
+from hazeline.scratch import Stored, store
 
 BLOCK_EDGES = 500_000
 
+_MIN_TASK_EDGES = 200
 
-def _tasks_for(edges: int) -> int:
-    """Large blocks save passes, so every task gets one that is about half full."""
-    return 2 * edges // BLOCK_EDGES + 1
+
+def _tasks_for(edges: Stored, block_edges: int) -> int:
+    """Use all of the session's tasks while each has something to merge, and more if blocks would overflow."""
+    busy = min(task_count(edges.rows.sparkSession), edges.count // _MIN_TASK_EDGES)
+    return max(busy, 2 * edges.count // block_edges + 1)
 
 
 def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -39,6 +43,17 @@ def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
+def merge_leaders(leader: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: given each node's lowest connected node, return the same with more edges."""
+    while (apart := leader[source] != leader[target]).any():
+        source, target = source[apart], target[apart]
+        ends = leader[source], leader[target]
+        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _leaders_in_block(edges: pd.DataFrame) -> pd.DataFrame:
     """For each node, the node of lowest `priority` that it is connected to within the block."""
     codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]).to_numpy())
@@ -47,12 +62,7 @@ def _leaders_in_block(edges: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(priority)
     nodes, priority = nodes[order], priority[order]
     source, target = np.argsort(order)[codes].reshape(2, -1)
-    leader = np.arange(len(nodes))
-    while (leader[source] != leader[target]).any():
-        ends = leader[source], leader[target]
-        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
+    leader = merge_leaders(np.arange(len(nodes)), source, target)
     return pd.DataFrame({"node": nodes, "priority": priority[leader], "leader": nodes[leader]})
 
 
@@ -71,11 +81,11 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         yield from map(_leaders_in_block, _blocks(batches, block_edges))
 
     remaining = store(edges.select("source", "target"), "edges")
-    labels = None
+    labels, name_type = None, dict(edges.dtypes)["source"]
     while labels is None or remaining.count:
         leaders = store(
-            remaining.rows.repartitionByRange(_tasks_for(remaining.count), "source", "target")
-            .mapInPandas(elect, "node string, priority long, leader string")
+            remaining.rows.repartitionByRange(_tasks_for(remaining, block_edges), "source", "target")
+            .mapInPandas(elect, f"node {name_type}, priority long, leader {name_type}")
             .groupBy("node")
             .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader")),
             "leaders",
@@ -123,7 +133,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLO
     while True:
         offers = (
             links.rows.join(labels.rows.select(F.col("node").alias("source"), "hops", "origin"), "source", "left")
-            .repartitionByRange(_tasks_for(links.count), "area", "source", "target")
+            .repartitionByRange(_tasks_for(links, block_edges), "area", "source", "target")
             .sortWithinPartitions("area", "source")
             .mapInPandas(spread, "node string, hops int, origin string")
         )
