@@ -1,6 +1,6 @@
 """Keeping the cluster busy where Spark cannot see that it should."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -26,3 +26,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(action: Callable[[Any], None], items: Iterable, threads: int = 16) -> None:
+    """Do something that mostly waits for storage, such as moving a file, to many items at once."""
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(action, items))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.operators.csv_records import records_query
 from hazeline.parallel import side_by_side
 from hazeline.plans.lake import Lake
-from hazeline.plans.refresh import GOLD_TABLE
-from hazeline.schemas import STRING, schema_of
+from hazeline.plans.refresh import GOLD_TABLE, append_feeds, build_gold
+from hazeline.schemas import BRONZE_SENSOR, STRING, schema_of
+from hazeline.sources.archive import Archive
 from hazeline.sources.bronze import UNIFORM_CSV, WHOLE_CSV_FILES
 from hazeline.sources.catalog import Layout, discover_csv, discover_parquet, quoted
 from hazeline.sources.paths import StoragePath
@@ -36,7 +37,7 @@ def crawl(lake: Lake) -> dict[str, str | None]:
         if not StoragePath(spark, path).names():
             return None
         if name != BRONZE_TABLE:
-            return discover_parquet(spark, path)
+            return discover_parquet(spark, path, tables[name].journal / "crawled.json")
         if lake.uniform_headers:
             return discover_csv(spark, path, UNIFORM_CSV)
         return Layout(path, "text", schema_of(body=STRING), options=WHOLE_CSV_FILES)
@@ -52,6 +53,19 @@ def crawl(lake: Lake) -> dict[str, str | None]:
     return {name: layout.partition_column for name, layout in found.items()}
 
 
+def serve_archive(lake: Lake, archive: Archive) -> None:
+    """Build silver and gold from an archive and register all four tables. Its raw rows serve as bronze."""
+    append_feeds(lake, archive.table("sensor_readings"), archive.table("gas_snapshots"), "archive")
+    raw = StoragePath(lake.spark, archive.data_dir) / "sensor_readings.parquet"
+
+    def register_inputs() -> None:
+        lake.catalog.register_folder(BRONZE_TABLE, Layout(raw.qualified(), "parquet", BRONZE_SENSOR))
+        lake.catalog.register_table("silver_sensor", lake.silver_sensor)
+        lake.catalog.register_table("silver_gas", lake.silver_gas)
+
+    side_by_side(lake.spark, partial(build_gold, lake), register_inputs)
+
+
 def _describe(table: DataFrame, name: str, partition_column: str | None) -> DataFrame:
     columns = []
     for position, field in enumerate(table.schema, start=1):

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.functions.keys import normalize_prefix
 from hazeline.schemas import DATE, GOLD_AQI, INT, LONG, SILVER_GAS, SILVER_SENSOR, STRING, TIMESTAMP, schema_of
 from hazeline.scratch import scratch_folder
 from hazeline.session import configure
-from hazeline.sources.catalog import Catalog
-from hazeline.sources.objects import FolderStore
+from hazeline.sources.catalog import Catalog, quoted
+from hazeline.sources.objects import FolderStore, path_of_prefix
 from hazeline.sources.paths import StoragePath
-from hazeline.sources.tables import Table
+from hazeline.sources.tables import NULL_PARTITION, Table
 
 FAILED_POLLS = schema_of(
     poll_id=LONG, site_id=LONG, polled_at=TIMESTAMP, status=INT, reason=STRING, http_status=INT, date=DATE
 )
+BROKEN_GAS = schema_of(file=STRING, broken=STRING, date=DATE)
+EXPIRIES = schema_of(feed=STRING, rows=LONG, date=DATE)
+
+_NAME_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -25,8 +34,8 @@ class Lake:
     """A root folder, the prefix of each layer below it, and the database that names its tables.
 
     By default, sensor files are taken to be many small uploads with headers of their own.
-    `uniform_headers` promises that all have the standard header. Spark's own CSV reader is then used,
-    which takes files of any size and fails if the promise is broken. A lake cannot change this later.
+    `uniform_headers` promises that all have the standard header. Quoted fields may then span
+    lines, and a load fails if the promise is broken.
     """
 
     spark: SparkSession
@@ -45,24 +54,55 @@ class Lake:
         object.__setattr__(self, "root", StoragePath(self.spark, self.root).qualified())
 
     @classmethod
-    def temporary(cls, spark: SparkSession, database: str | None = None, uniform_headers: bool = False) -> Lake:
-        """An empty lake on shared scratch storage. It gets a new database, called `database` if that is free."""
+    def temporary(cls, spark: SparkSession, uniform_headers: bool = False) -> Lake:
+        """An empty lake on shared scratch storage, with a new database of its own."""
         root = scratch_folder(spark, "lake")
-        if database and (lake := cls(spark, root, database, uniform_headers)).catalog.create():
-            return lake
         return cls(spark, root, f"scratch_lake_{root[-12:]}", uniform_headers)
 
+    @classmethod
+    @contextmanager
+    def temporary_as(cls, spark: SparkSession, database: str) -> Iterator[Lake]:
+        """A temporary lake whose database has the given name within the block. Callers take turns.
+
+        It fails if the name is taken, so it never answers from, or replaces, someone else's tables.
+        """
+        lake = cls(spark, scratch_folder(spark, "lake"), database)
+        with _NAME_LOCK:
+            if not lake.catalog.create():
+                raise ValueError(f"The database {database} exists already. Choose another name.")
+            try:
+                yield lake
+            finally:
+                spark.sql(f"DROP DATABASE {quoted(database)} CASCADE")
+
+    def close_before(self, keep_from: date) -> None:
+        """Record for good that the gold of all earlier dates is final."""
+        (self.gold.journal / "closed_before" / keep_from.isoformat()).write_text("")
+
+    def first_open_date(self) -> str | None:
+        """The date before which all are closed, if any are."""
+        return max((self.gold.journal / "closed_before").names(), default=None)
+
+    def open_dates(self, partitions: Iterable[str]) -> list[str]:
+        """Those of some date partitions that are not closed. The one without a date never is."""
+        first = self.first_open_date() or ""
+        return [partition for partition in partitions if partition == NULL_PARTITION or partition >= first]
+
+    def is_closed(self) -> Column:
+        """Whether a row's `date` is closed."""
+        return (F.col("date") < F.lit(self.first_open_date()).cast("date")).eqNullSafe(True)
+
     def folder(self, prefix: str) -> str:
         """The folder of a prefix."""
         return f"{self.root}/{normalize_prefix(prefix)}".rstrip("/")
 
     @property
     def bronze_sensor(self) -> str:
-        return self.folder(self.bronze_sensor_prefix)
+        return self.folder(path_of_prefix(normalize_prefix(self.bronze_sensor_prefix)))
 
     @property
     def bronze_gas(self) -> str:
-        return self.folder(self.bronze_gas_prefix)
+        return self.folder(path_of_prefix(normalize_prefix(self.bronze_gas_prefix)))
 
     @property
     def objects(self) -> FolderStore:
@@ -73,6 +113,26 @@ class Lake:
     def failed_polls(self) -> Table:
         return Table(self.spark, self.folder("logs/failed_polls"), FAILED_POLLS)
 
+    @property
+    def broken_gas(self) -> Table:
+        """The lines of gas files that were no JSON objects, by the date of their load."""
+        return Table(self.spark, self.folder("quarantine/broken_gas"), BROKEN_GAS)
+
+    @property
+    def late_sensor(self) -> Table:
+        """Readings that came after their date was closed."""
+        return Table(self.spark, self.folder("quarantine/late_sensor"), SILVER_SENSOR)
+
+    @property
+    def late_gas(self) -> Table:
+        """Gas observations that came after their date was closed."""
+        return Table(self.spark, self.folder("quarantine/late_gas"), SILVER_GAS)
+
+    @property
+    def expiry_log(self) -> Table:
+        """How many rows of each feed left silver when a date was closed."""
+        return Table(self.spark, self.folder("logs/expired"), EXPIRIES)
+
     @property
     def silver_sensor(self) -> Table:
         return Table(self.spark, self.folder(self.silver_sensor_prefix), SILVER_SENSOR)

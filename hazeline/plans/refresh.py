@@ -1,41 +1,45 @@
 """The eight-hourly job: load new bronze files into silver, then bring gold up to date."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.keys import normalize_prefix
-from hazeline.operators.csv_records import csv_files, records_by_header
+from hazeline.operators.csv_records import csv_files
 from hazeline.operators.gold import hourly_aqi
+from hazeline.operators.polls import latest_per_key
 from hazeline.operators.silver import gas_silver, sensor_silver
 from hazeline.parallel import side_by_side
 from hazeline.plans.fetch import fetch_feeds
 from hazeline.plans.lake import Lake
-from hazeline.sources.bronze import read_gas_json, read_sensor_csv
+from hazeline.scratch import store
+from hazeline.sources.bronze import LANDED_GAS, read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import GasService
 from hazeline.sources.ledger import Ledger
 from hazeline.sources.objects import ObjectSource
-from hazeline.sources.paths import StoragePath
-from hazeline.sources.tables import NULL_PARTITION
-from hazeline.streaming.batches import run_batches
+from hazeline.sources.tables import NULL_PARTITION, Table
 
 GOLD_TABLE = "gold_aqi"
 
-# The two ways of remembering which files have been read. A batch's name starts with the one that made it.
-_FILE_STREAM = "file-stream"
-_LEDGER = "ledger"
+
+def _on_open_dates(lake: Lake, rows: DataFrame, quarantine: Table, batch: str) -> DataFrame:
+    """Send the rows of closed dates to the quarantine, and return the others."""
+    if not lake.first_open_date():
+        return rows
+    quarantine.append_once(batch, lambda: rows.where(lake.is_closed()))
+    return rows.where(~lake.is_closed())
 
 
 def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str, clustered: bool = False) -> None:
     """Type and validate raw sensor rows and add them to silver, once per batch name."""
-    lake.silver_sensor.append_once(batch, lambda: sensor_silver(raw), clustered)
+    readings = sensor_silver(raw)
+    lake.silver_sensor.append_once(batch, lambda: _on_open_dates(lake, readings, lake.late_sensor, batch), clustered)
 
 
 def append_gas_rows(lake: Lake, snapshots: DataFrame, batch: str) -> None:
     """Add the distinct observations among gas snapshots to silver, once per batch name."""
-    lake.silver_gas.append_once(batch, lambda: gas_silver(snapshots))
+    lake.silver_gas.append_once(batch, lambda: _on_open_dates(lake, gas_silver(snapshots), lake.late_gas, batch))
 
 
 def append_feeds(lake: Lake, raw: DataFrame, snapshots: DataFrame, batch: str) -> None:
@@ -47,36 +51,36 @@ def append_feeds(lake: Lake, raw: DataFrame, snapshots: DataFrame, batch: str) -
     )
 
 
-def _load_uniform_files(lake: Lake) -> None:
-    StoragePath(lake.spark, lake.bronze_sensor).make_folder()
-    unread = read_sensor_csv(lake.spark.readStream, lake.bronze_sensor, uniform_headers=True)
-    run_batches(unread, partial(append_sensor_rows, lake), lake.silver_sensor, _FILE_STREAM)
+def load_sensor_silver(lake: Lake) -> None:
+    """Load each bronze sensor file that has not been loaded yet. Without one, nothing is written."""
 
+    def load(keys: DataFrame, batch: str) -> None:
+        append_sensor_rows(lake, read_sensor_csv(lake.objects, keys, lake.uniform_headers), batch)
 
-def _load_files_by_header(lake: Lake) -> None:
-    ledger = Ledger(lake.silver_sensor)
-    ledger.admit(csv_files(lake.objects.keys(normalize_prefix(lake.bronze_sensor_prefix))))
-    finished = set(lake.silver_sensor.batches())
-    for load in ledger.loads():
-        if (batch := f"{_LEDGER}-{load}") not in finished:
-            files = lake.objects.with_content(ledger.keys_of(load)).selectExpr("string(content) AS body")
-            append_sensor_rows(lake, records_by_header(files), batch)
+    keys = lake.objects.keys(normalize_prefix(lake.bronze_sensor_prefix))
+    Ledger(lake.silver_sensor).load_new(csv_files(keys), load)
 
 
-def load_sensor_silver(lake: Lake) -> None:
-    """Load each bronze sensor file that has not been loaded yet. Without one, nothing is written."""
-    load, other_way = (_load_uniform_files, _LEDGER) if lake.uniform_headers else (_load_files_by_header, _FILE_STREAM)
-    lake.silver_sensor.recover()
-    if any(batch.startswith(other_way) for batch in lake.silver_sensor.batches()):
-        raise ValueError("This lake was loaded with the other setting of uniform_headers; files would be read twice.")
-    load(lake)
+def load_gas_silver(lake: Lake) -> None:
+    """Load each bronze gas file that has not been loaded yet, and quarantine the lines that are broken.
 
+    Within one run, repeated polls collapse, and of the snapshots landed under one key only the latest counts.
+    """
 
-def load_gas_silver(lake: Lake) -> None:
-    """Load each bronze gas file that has not been loaded yet. Repeated polls collapse within one run."""
-    StoragePath(lake.spark, lake.bronze_gas).make_folder()
-    unread = read_gas_json(lake.spark.readStream, lake.bronze_gas)
-    run_batches(unread, partial(append_gas_rows, lake), lake.silver_gas, _FILE_STREAM)
+    def load(keys: DataFrame, batch: str) -> None:
+        found = store(read_gas_json(lake.objects, keys), "gas", broken=F.count("broken"), keyed=F.count("object_key"))
+        if found.figures["broken"]:
+            broken = found.rows.where("broken IS NOT NULL").withColumn("date", F.current_date())
+            lake.broken_gas.append_once(batch, lambda: broken)
+        snapshots = found.rows.where("broken IS NULL").select(*LANDED_GAS.names)
+        if found.figures["keyed"]:
+            current = latest_per_key(snapshots.where("object_key IS NOT NULL"))
+            snapshots = current.union(snapshots.where("object_key IS NULL"))
+        append_gas_rows(lake, snapshots, batch)
+        found.release()
+
+    keys = lake.objects.keys(normalize_prefix(lake.bronze_gas_prefix))
+    Ledger(lake.silver_gas).load_new(keys.where(F.col("object_key").endswith(".json")), load)
 
 
 def load_silver(lake: Lake) -> None:
@@ -94,23 +98,27 @@ def build_gold(lake: Lake, dates: Collection[str] | None = None) -> None:
     """Recompute gold from silver, for some dates or for all.
 
     A gold row depends on its own date alone, so a date can be rebuilt without the others.
+    Closed dates are left alone, and a given date that has lost all its readings leaves gold.
     """
     for silver in (lake.silver_sensor, lake.silver_gas):
         silver.recover()
+    with_readings = lake.silver_sensor.partitions()
+    dates = lake.open_dates(with_readings if dates is None else dates)
+    if without_readings := set(dates).difference(with_readings):
+        lake.gold.retire(without_readings)
     publish_gold(lake, hourly_aqi(lake.silver_sensor.read(dates), lake.silver_gas.read(dates)))
 
 
-def refresh_gold(lake: Lake, only_batch: str | None = None) -> list[str]:
+def refresh_gold(lake: Lake) -> list[str]:
     """Rebuild the dates that silver has received rows for since the last refresh, and return them.
 
     The silver journals record the dates of each batch. A batch is ticked off only after gold has
-    been rebuilt, so its dates survive a stop at any point in between. A caller that has just
-    written `only_batch` to both tables can name it, to spare the search through the journals.
+    been rebuilt, so its dates survive a stop at any point in between.
     """
     dates, ticks = set(), []
     for feed, silver in (("sensor", lake.silver_sensor), ("gas", lake.silver_gas)):
         applied = lake.gold.journal / "applied" / feed
-        for batch in [only_batch] if only_batch else set(silver.batches()).difference(applied.names()):
+        for batch in set(silver.batches()).difference(applied.names()):
             dates.update(silver.changed_by(batch))
             ticks.append(applied / batch)
     # Gas rows without a time never reach gold.
@@ -124,6 +132,12 @@ def refresh_gold(lake: Lake, only_batch: str | None = None) -> list[str]:
     return sorted(dates)
 
 
+def mark_applied(lake: Lake, batch: str) -> None:
+    """Record that gold reflects a batch of both silver tables, so that no refresh rebuilds its dates."""
+    for feed in ("sensor", "gas"):
+        (lake.gold.journal / "applied" / feed / batch).write_text("")
+
+
 def refresh_lake(lake: Lake) -> list[str]:
     """From bronze to gold. Gold starts only after both loads have succeeded. Returns the dates rebuilt."""
     load_silver(lake)

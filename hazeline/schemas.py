@@ -2,6 +2,7 @@
 
 from pyspark.sql import types as T
 
+BINARY = T.BinaryType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

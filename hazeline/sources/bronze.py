@@ -1,61 +1,118 @@
 """Readers and writers of the raw files in bronze.
 
-Each reader takes `spark.read` to see all files, or `spark.readStream` to see only unread ones.
+The readers take the files to read as rows of `object_key`, so no process has to hold all their names.
+Tasks read a file in pieces that end between records, so a file can be of any size.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import codecs
+import csv
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from hazeline.functions.json_values import is_object, parse_document
 from hazeline.operators.csv_records import records_by_header
-from hazeline.schemas import BRONZE_GAS, BRONZE_SENSOR, LONG, STRING, extended
+from hazeline.schemas import BRONZE_GAS, BRONZE_SENSOR, LONG, SENSOR_COLUMNS, STRING, extended
 from hazeline.sources.exports import CSV_DIALECT
+from hazeline.sources.objects import FolderStore
 from hazeline.sources.paths import StoragePath
 from hazeline.sources.tables import partitioned_writer
 
-Reader = DataFrameReader | DataStreamReader
-
 LANDED_GAS = extended(BRONZE_GAS, object_key=STRING, poll_id=LONG)
 
-# Reader options for the sensor folder: parsed by Spark under one common header, or as one row per file.
+# How the catalog reads the sensor folder: under one common header, or as one row per file.
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 UNIFORM_CSV = {**_CSV_FILES, **CSV_DIALECT, "enforceSchema": "false"}
 WHOLE_CSV_FILES = {**_CSV_FILES, "wholetext": "true"}
 
-# By default a stream ignores files that are a week older than the newest. Late files must count.
-_ANY_AGE = {"maxFileAge": "36500d"}
-# No single snapshot is this large, so a larger file holds one per line and can be split.
-_WHOLE_FILE_BYTES = 1 << 20
+PIECE_BYTES = 4 << 20
+
+_HEADER_LINE = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+[^\n]*\n|")
 # A line break between two objects. Within valid JSON, this cannot occur.
 _BETWEEN_OBJECTS = r"(?<=\})[ \t\r]*+\n\s*+(?=\{)"
+_UP_TO_LAST_OBJECT = re.compile(f"(?s).*{_BETWEEN_OBJECTS}|".encode())
+
+
+def _pieces(file: pa.NativeFile, last_cut: Callable[[bytes], int]) -> Iterator[bytes]:
+    held = file.read(PIECE_BYTES)
+    while block := file.read(PIECE_BYTES):
+        cut = last_cut(held)
+        yield held[:cut]
+        held = held[cut:] + block
+    yield held
+
+
+def _csv_pieces(_: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """Each piece starts with the file's header."""
+    header = b""
+    for piece in _pieces(file, lambda text: text.rfind(b"\n") + 1):
+        yield pa.record_batch([pa.array([header + piece], pa.binary())], ["body"])
+        header = header or _HEADER_LINE.match(piece)[0]
+
+
+def _json_pieces(key: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    for piece in _pieces(file, lambda text: _UP_TO_LAST_OBJECT.match(text).end()):
+        body = pa.array([piece.removeprefix(codecs.BOM_UTF8)], pa.binary())
+        yield pa.record_batch([pa.array([key], pa.string()), body], ["file", "body"])
+
+
+def _uniform_records(key: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """The records under the standard header. Those with too few or too many fields are padded or cut."""
+    if not file.read(1024).removeprefix(codecs.BOM_UTF8).strip(b"\r\n") and file.tell() == file.size():
+        return
+    file.seek(0)
+    schema, ragged = pa.schema(dict.fromkeys(SENSOR_COLUMNS, pa.string())), []
+    batches = arrow_csv.open_csv(
+        file,
+        arrow_csv.ReadOptions(use_threads=False, block_size=PIECE_BYTES, column_names=SENSOR_COLUMNS),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda row: ragged.append(row) or "skip"),
+        arrow_csv.ConvertOptions(column_types=schema, check_utf8=False),
+    )
+    first = next(iter(batches), None)
+    if not first or tuple(column[0].as_py().lower() for column in first.columns) != SENSOR_COLUMNS:
+        raise ValueError(f"{key} does not have the standard header.")
+    yield first.slice(1)
+    yield from batches
+    if ragged:
+        records = csv.DictReader((row.text for row in ragged), SENSOR_COLUMNS)
+        yield pa.RecordBatch.from_pylist(list(records), schema)
 
 
-def read_sensor_csv(reader: Reader, path: str, uniform_headers: bool = False) -> DataFrame:
-    """The sensor columns, as text, of all `.csv` files below `path`.
+def read_sensor_csv(store: FolderStore, keys: DataFrame, uniform_headers: bool = False) -> DataFrame:
+    """The sensor columns, as text, of the given CSV files.
 
-    Columns are picked by each file's own header. If all files have the standard header,
-    `uniform_headers` selects Spark's CSV reader instead, which allows line breaks in quoted
-    fields and files of any size, and fails on a header that differs.
+    Columns are picked by each file's own header. If all files have the standard header, `uniform_headers`
+    selects a parser that allows line breaks in quoted fields, and fails on a header that differs.
     """
     if uniform_headers:
-        return reader.options(**UNIFORM_CSV, **_ANY_AGE).schema(BRONZE_SENSOR).csv(path)
-    files = reader.options(**WHOLE_CSV_FILES, **_ANY_AGE).format("text").load(path)
-    return records_by_header(files.toDF("body")).drop("record_no")
-
-
-def read_gas_json(reader: Reader, path: str, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
-    """The gas snapshots of all `.json` files below `path`: one indented object, or one per line."""
-    reader = reader.options(**_ANY_AGE, recursiveFileLookup="true", pathGlobFilter="*.json")
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    documents = (
-        reader.text(path, wholetext=True)
-        .where(small)
-        .select(F.explode(F.split("value", _BETWEEN_OBJECTS)).alias("document"))
-        .where(F.col("document").contains("{"))
-        .select(F.from_json("document", BRONZE_GAS).alias("snapshot"))
-        .select("snapshot.*")
+        return store.parse(keys, _uniform_records, BRONZE_SENSOR.toDDL())
+    pieces = store.parse(keys, _csv_pieces, "body binary")
+    return records_by_header(pieces.select(F.col("body").cast("string"))).drop("record_no")
+
+
+def read_gas_json(store: FolderStore, keys: DataFrame) -> DataFrame:
+    """The gas snapshots of the given JSON files, whether they are indented or stand one per line.
+
+    Text that is no JSON object costs only its own lines. Each of these gives a row with the line as
+    `broken`, which is null for a snapshot. Every row names its `file`.
+    """
+    text, snapshot = F.col("text"), F.col("snapshot")
+    stretches = store.parse(keys, _json_pieces, "file string, body binary").select(
+        "file", F.explode(F.split(F.col("body").cast("string"), _BETWEEN_OBJECTS)).alias("text")
+    )
+    is_whole = ~text.contains("\n") | parse_document(text).isNotNull()
+    # A value of the wrong type also counts as corrupt to `from_json`, but leaves the other fields usable.
+    is_broken = snapshot["_corrupt_record"].isNotNull() & ~is_object(parse_document(text))
+    return (
+        stretches.withColumn("text", F.explode(F.when(is_whole, F.array(text)).otherwise(F.split(text, "\r?\n"))))
+        .where(F.btrim(text, F.lit(" \t\r\n")) != "")
+        .withColumn("snapshot", F.from_json(text, extended(LANDED_GAS, _corrupt_record=STRING)))
+        .select("file", F.when(is_broken, text).alias("broken"), *(f"snapshot.{name}" for name in LANDED_GAS.names))
     )
-    return documents.unionByName(reader.schema(BRONZE_GAS).json(path).where(~small))
 
 
 def write_bronze_json(snapshots: DataFrame, path: str) -> None:

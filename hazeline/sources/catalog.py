@@ -1,5 +1,6 @@
 """Making lake folders queryable by name. Tables are external: the catalog never owns their files."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -42,10 +43,21 @@ class Layout:
         return " ".join(clauses)
 
 
-def discover_parquet(spark: SparkSession, path: str) -> Layout:
-    """Find the columns and the partitioning of a folder of Parquet files from all their footers."""
-    column, partitioned, _ = StoragePath(spark, path).names()[0].partition("=")
-    return Layout(path, "parquet", spark.read.parquet(path, mergeSchema=True).schema, column if partitioned else None)
+def discover_parquet(spark: SparkSession, path: str, memo: StoragePath) -> Layout:
+    """Find the columns and the partitioning of a folder of Parquet files from their footers.
+
+    `memo` keeps what was found, so that the next call reads only partitions that are new or have changed.
+    """
+    known = json.loads(memo.read_text() or "{}") if memo.exists() else {}
+    schema = StructType.fromJson(known["schema"]) if known else StructType()
+    times = StoragePath(spark, path).modification_times()
+    if changed := [f"{path}/{name}" for name, time in times.items() if known.get("times", {}).get(name) != time]:
+        found = spark.read.option("basePath", path).parquet(*changed, mergeSchema=True).schema
+        schema = StructType(list({column.name: column for column in (*schema, *found)}.values()))
+        memo.write_text(json.dumps({"schema": schema.jsonValue(), "times": times}))
+    name, partitioned, _ = min(times).partition("=")
+    partition_last = StructType(sorted(schema, key=lambda column: column.name == name))
+    return Layout(path, "parquet", partition_last, name if partitioned else None)
 
 
 def discover_csv(spark: SparkSession, path: str, options: Mapping[str, str]) -> Layout:
@@ -96,14 +108,21 @@ class Catalog:
         """
         table, definition = self.name_of(name), layout.as_sql()
         if self._declared_as(table) != definition:
-            StoragePath(self.spark, layout.path).make_folder()
+            if not (folder := StoragePath(self.spark, layout.path)).exists():
+                folder.make_folder()
             self.create()
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"CREATE TABLE {table} {definition} COMMENT {_literal(definition)}")
         if layout.partition_column:
-            self._add_new_partitions(table, layout)
+            self._match_partitions(table, layout.path, layout.partition_column)
         self.spark.catalog.refreshTable(table)
 
+    def update_if_registered(self, name: str, table: Table) -> None:
+        """If the catalog knows a table, let it see the partitions and files that it has now."""
+        if self.exists() and _literal(table.path) in (self._declared_as(self.name_of(name)) or ""):
+            self._match_partitions(self.name_of(name), table.path, table.partition_column)
+            self.spark.catalog.refreshTable(self.name_of(name))
+
     def register_view(self, name: str, query: str) -> None:
         """Declare a view on registered tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
@@ -116,14 +135,16 @@ class Catalog:
             raise ValueError(f"{table} is not an external table, so replacing it could delete data.")
         return declared.description
 
-    def _add_new_partitions(self, table: str, layout: Layout) -> None:
+    def _match_partitions(self, table: str, path: str, column: str) -> None:
         """Unlike a table repair, this lists only the top folder and not the files of the whole history."""
+
+        def clause(folder: str) -> str:
+            value = folder.partition("=")[2]
+            return f"PARTITION ({quoted(column)} = {'NULL' if value == NULL_PARTITION else _literal(unquote(value))})"
+
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        clauses = []
-        for folder in StoragePath(self.spark, layout.path).names():
-            column, _, value = folder.partition("=")
-            if column == layout.partition_column and folder not in known:
-                value = "NULL" if value == NULL_PARTITION else _literal(unquote(value))
-                clauses.append(f"PARTITION ({quoted(column)} = {value})")
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+        held = {folder for folder in StoragePath(self.spark, path).names() if folder.startswith(f"{column}=")}
+        if new := sorted(held - known):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(clause, new))}")
+        if gone := sorted(known - held):
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(clause, gone))}")

@@ -5,35 +5,49 @@ kilobytes at a time, so a large network outgrows that. Here the names are a tabl
 the new ones is a join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.schemas import INT, STRING, schema_of
-from hazeline.scratch import store
 from hazeline.sources.tables import Table
 
 
 class Ledger:
-    """Assigns each object key to one numbered load, for good. It lives inside the table that is loaded."""
+    """Assigns each object key to one numbered load. It lives inside the table that is loaded."""
 
     def __init__(self, table: Table):
-        path = str(table.journal / "ledger")
+        self._table, path = table, str(table.journal / "ledger")
         self._entries = Table(table.spark, path, schema_of(object_key=STRING, load=INT), "load")
 
-    def loads(self) -> list[int]:
-        """The numbers of all loads so far."""
+    def load_new(self, keys: DataFrame, load: Callable[[DataFrame, str], None]) -> None:
+        """Open a load for the `keys` that belong to none yet, and run each load that the table has not finished.
+
+        `load` gets the keys of a load, and the batch name under which it must write to the table.
+        """
+        self._table.recover()
+        finished = set(self._table.batches())
+        if any(batch.startswith("file-stream") for batch in finished):
+            raise ValueError("A file stream loaded this table, so its files are in no ledger and would be read twice.")
+        known = self._loads()
+        unseen = keys.join(self._entries.read(), "object_key", "left_anti") if known else keys
+        self._entries.append(unseen.withColumn("load", F.lit(max(known, default=0) + 1)), clustered=True)
+        for number in self._loads():
+            if (batch := f"ledger-{number}") not in finished:
+                load(self._entries.read([str(number)]).select("object_key"), batch)
+
+    def forget(self, keys: DataFrame, batch: str) -> None:
+        """Let keys of finished loads count as new again. Their entries are blanked, so no load loses its number."""
+        marked = keys.select("object_key", F.col("object_key").alias("forgotten"))
+
+        def blanked() -> DataFrame:
+            entries = self._entries.read()
+            affected = entries.join(entries.join(marked, "object_key").select("load").distinct(), "load")
+            return affected.join(marked, "object_key", "left").withColumn("object_key", F.nullif(*marked.columns))
+
+        self._entries.replace_once(batch, blanked)
+
+    def _loads(self) -> list[int]:
         self._entries.recover()
         return sorted(map(int, self._entries.partitions()))
-
-    def admit(self, keys: DataFrame) -> None:
-        """Open a new load for the keys that belong to none yet, if there are any."""
-        number = max(self.loads(), default=0) + 1
-        unseen = store(keys.join(self._entries.read(), "object_key", "left_anti"), "unseen")
-        if unseen.count:
-            entries = unseen.rows.withColumn("load", F.lit(number))
-            self._entries.append_once(str(number), lambda: entries, clustered=True)
-        unseen.release()
-
-    def keys_of(self, load: int) -> DataFrame:
-        """The keys of one load."""
-        return self._entries.read([str(load)]).select("object_key")

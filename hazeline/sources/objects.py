@@ -5,12 +5,14 @@ So listing, reading and copying run in tasks, through Arrow's file systems.
 """
 
 import hashlib
+import os
 import posixpath
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -21,37 +23,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.parallel import spread
+from hazeline.sources.paths import RETIRED
 
 Batches = Iterator[pa.RecordBatch]
+# Turns an object, given by its key and as an open file, into rows.
+Parser = Callable[[str, pa.NativeFile], Batches]
 
 # Every object costs a round trip to storage, so a task keeps several under way.
 _TRANSFERS_PER_TASK = 4
 _OBJECTS_PER_BATCH = 64
 _KEYS_PER_BATCH = 10_000
+_READ_AHEAD_BYTES = 256 << 10
+_BYTES_PER_BATCH = 1 << 20
 
 # What a file name cannot hold as it is: characters that hide a file from Spark or that Hadoop
 # reads as a pattern, and a percent sign that would look like an escape.
 _UNSAFE = re.compile(r"^[_.]|[\x00-\x1f:*?\[\]{}\\]|%(?=[-=]|[0-9A-Fa-f]{2})")
 _EMPTY_NAME = "%-"
 _NAME_CONTINUES = "%=/="
+_NO_EXTENSION = "%-.bin"
 _MAX_NAME_BYTES = 240
 
 
-def _safe_name(name: str) -> str:
+def _safe_name(name: str, is_file: bool) -> str:
+    """A file's name always has a dot and a folder's never, so the keys `a` and `a/b` do not collide."""
     head, rest = "", _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+    rest = rest if is_file else rest.replace(".", "%2E")
     while len(rest.encode()) > _MAX_NAME_BYTES:
-        head, rest = head + rest[:40] + _NAME_CONTINUES, rest[40:]
-    return head + rest
+        head, rest = head + rest[:40].replace(".", "%2E") + _NAME_CONTINUES, rest[40:]
+    return head + rest + (_NO_EXTENSION if is_file and "." not in rest else "")
+
+
+def path_of_prefix(prefix: str) -> str:
+    """The relative path of the folder that holds the keys with a prefix, which is empty or ends in a slash."""
+    return "".join(f"{_safe_name(name, is_file=False)}/" for name in prefix.split("/")[:-1])
 
 
 def path_of_key(key: str) -> str:
     """A relative path for any key. It is the key itself unless that is unsafe, as with `..` or `//`."""
-    return "/".join(map(_safe_name, key.split("/")))
+    folders, slash, name = key.rpartition("/")
+    return path_of_prefix(folders + slash) + _safe_name(name, is_file=True)
 
 
 def key_of_path(path: str) -> str:
     """The inverse of `path_of_key`."""
-    return unquote(path.replace(_NAME_CONTINUES, "").replace(_EMPTY_NAME, ""))
+    return unquote(path.removesuffix(_NO_EXTENSION).replace(_NAME_CONTINUES, "").replace(_EMPTY_NAME, ""))
 
 
 class ObjectSource(Protocol):
@@ -93,8 +109,15 @@ class FolderStore:
 
     def keys(self, prefix: str) -> DataFrame:
         start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
-        children = start.mapInArrow(self._in_task(_Folder.list_children), "path string")
-        return spread(children, "path").mapInArrow(self._in_task(_Folder.list_below), "object_key string")
+        entries = start.mapInArrow(self._in_task(_Folder.list_prefixes), "path string, is_file boolean")
+        # The folders of the first two levels, such as days and their devices, are dealt out anew.
+        entries = spread(entries).mapInArrow(self._in_task(_Folder.list_one_level), entries.schema)
+        return spread(entries).mapInArrow(self._in_task(_Folder.list_keys), "object_key string")
+
+    def parse(self, wanted: DataFrame, parser: Parser, schema: str) -> DataFrame:
+        """The rows that `parser` makes of the objects named in `object_key`. No object has to fit in memory."""
+        step = partial(_Folder.parse, parser=parser)
+        return spread(wanted.select("object_key")).mapInArrow(self._in_task(step), schema)
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         schema = f"{wanted.schema.toDDL()}, content binary"
@@ -109,6 +132,11 @@ class FolderStore:
         tallies = objects.select("object_key", "content").mapInArrow(self._in_task(_Folder.write), "objects long")
         return tallies.agg(F.sum("objects")).first()[0] or 0
 
+    def retire(self, objects: DataFrame, batch: str) -> None:
+        """Move the objects named in `object_key` to the `_retired` folder, each once per batch name."""
+        step = partial(_Folder.retire, folder=f"{RETIRED}/{batch}")
+        spread(objects.select("object_key")).mapInArrow(self._in_task(step), "object_key string").count()
+
     def _in_task(self, step: Callable[["_Folder", Batches], Batches]) -> Callable[[Batches], Batches]:
         root, escaped = self.root, self.escaped
         return lambda batches: step(_Folder(root, escaped), batches)
@@ -126,21 +154,47 @@ class _Folder:
         # Like every name with a leading underscore, this one is ignored by readers.
         self.drafts = f"{self.base}/_incoming"
 
-    def list_children(self, batches: Batches) -> Batches:
+    def list_prefixes(self, batches: Batches) -> Batches:
         for batch in batches:
             for prefix in batch["prefix"].to_pylist():
-                folder = self._path(prefix.removesuffix("/")) if prefix else self.base
-                children = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-                yield pa.record_batch({"path": pa.array([child.path for child in children], pa.string())})
-
-    def list_below(self, batches: Batches) -> Batches:
+                folder = f"{self.base}/{path_of_prefix(prefix) if self.escaped else prefix}".removesuffix("/")
+                yield from self.list_one_level([pa.record_batch({"path": [folder], "is_file": [False]})])
+
+    def list_one_level(self, batches: Batches) -> Batches:
+        entries = self._expand(batches, recursive=False)
+        while some := list(islice(entries, _KEYS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), ["path", "is_file"])
+
+    def list_keys(self, batches: Batches) -> Batches:
+        paths = (path[len(self.base) + 1 :] for path, is_file in self._expand(batches, recursive=True) if is_file)
+        keys = (key_of_path(path) for path in paths if not re.search(r"(^|/)[_.]", path)) if self.escaped else paths
+        while some := list(islice(keys, _KEYS_PER_BATCH)):
+            yield pa.record_batch({"object_key": some})
+
+    def parse(self, batches: Batches, parser: Parser) -> Batches:
+        keys = (key for batch in batches for key in batch["object_key"].to_pylist())
+        held, size = [], 0
+        with ThreadPoolExecutor(_TRANSFERS_PER_TASK) as pool:
+            while some := list(islice(keys, _OBJECTS_PER_BATCH)):
+                for key, file in zip(some, pool.map(self._open_ahead, some), strict=True):
+                    with file:
+                        for rows in parser(key, file):
+                            held.append(rows)
+                            size += rows.get_total_buffer_size()
+                            if size >= _BYTES_PER_BATCH:
+                                yield pa.concat_batches(held)
+                                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    def retire(self, batches: Batches, folder: str) -> Batches:
         for batch in batches:
-            for top in self.files.get_file_info(batch["path"].to_pylist()):
-                entries = [top] if top.is_file else self.files.get_file_info(fs.FileSelector(top.path, recursive=True))
-                keys = [entry.path[len(self.base) + 1 :] for entry in entries if entry.is_file]
-                if self.escaped:
-                    keys = [key_of_path(path) for path in keys if not re.search(r"(^|/)[_.]", path)]
-                yield from pa.table({"object_key": pa.array(keys, pa.string())}).to_batches(_KEYS_PER_BATCH)
+            for key in batch["object_key"].to_pylist():
+                target = f"{self.base}/{folder}/{path_of_key(key)}"
+                if not self.files.get_file_info(target).is_file:
+                    self.files.create_dir(posixpath.dirname(target))
+                    self.files.move(self._stored_path(key), target)
+            yield batch
 
     def read(self, batches: Batches) -> Batches:
         with ThreadPoolExecutor(_TRANSFERS_PER_TASK) as pool:
@@ -161,12 +215,43 @@ class _Folder:
     def _path(self, key: str) -> str:
         return f"{self.base}/{path_of_key(key) if self.escaped else key}"
 
+    def _stored_path(self, key: str) -> str:
+        """Where an object is. One that another tool put into an escaped store is under its plain name."""
+        path, plain = self._path(key), f"{self.base}/{key}"
+        could_be_plain = path != plain and key == key_of_path(key) and not re.search(r"(^|/)[_./]|\0|[^/]{60}", key)
+        return plain if could_be_plain and self.files.get_file_info(plain).is_file else path
+
+    def _expand(self, batches: Batches, recursive: bool) -> Iterator[tuple[str, bool]]:
+        for batch in batches:
+            for path, is_file in zip(batch["path"].to_pylist(), batch["is_file"].to_pylist(), strict=True):
+                yield from [(path, True)] if is_file else self._entries(path, recursive)
+
+    def _entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+        """A mounted folder is listed as a stream. For other stores, Arrow returns one folder's entries at once."""
+        if not isinstance(self.files, fs.LocalFileSystem):
+            found = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+            yield from ((entry.path, entry.is_file) for entry in found)
+        elif self.files.get_file_info(folder).type == fs.FileType.Directory:
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    if recursive and entry.is_dir():
+                        yield from self._entries(entry.path, recursive)
+                    else:
+                        yield entry.path, entry.is_file()
+
+    def _open_ahead(self, key: str) -> pa.NativeFile:
+        file = self.files.open_input_file(self._stored_path(key))
+        if file.size() > _READ_AHEAD_BYTES:
+            return file
+        with file:
+            return pa.BufferReader(file.read_buffer())
+
     def _read_one(self, key: str) -> bytes:
-        with self.files.open_input_file(self._path(key)) as file:
+        with self.files.open_input_file(self._stored_path(key)) as file:
             return file.read()
 
     def _write_one(self, attempt: int, key: str, content: pa.BinaryScalar) -> None:
-        target = self._path(key)
+        target = self._stored_path(key)
         if self.files.get_file_info(target).is_file:
             return
         # Rival attempts of a task use different drafts. A run after a stop takes over the one left behind.

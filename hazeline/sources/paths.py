@@ -7,6 +7,11 @@ from functools import lru_cache
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from hazeline.parallel import for_each
+
+# Where files go that have left a table, a store or an export. Readers ignore it, and only its owner empties it.
+RETIRED = "_retired"
+
 
 @lru_cache(maxsize=1)
 def _hadoop(context: SparkContext):
@@ -48,6 +53,12 @@ class StoragePath:
         names = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def modification_times(self) -> dict[str, int]:
+        """When each visible entry last changed. Object stores give their folders no meaningful time."""
+        files, path = self._resolve()
+        times = {status.getPath().getName(): status.getModificationTime() for status in files.listStatus(path)}
+        return {name: time for name, time in times.items() if not name.startswith(("_", "."))}
+
     def make_folder(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)
@@ -84,15 +95,18 @@ class StoragePath:
             raise OSError(f"Could not move {self} to {target}.")
 
     def move_files_to(self, folder: StoragePath) -> None:
-        """Move this folder's files into `folder`. After a stop, calling it again moves the rest."""
+        """Move this folder's files into `folder`, many at once. After a stop, calling it again moves the rest."""
         files, path = self._resolve()
         _, destination = folder._resolve()
+
+        def move(status) -> None:
+            if not files.rename(status.getPath(), destination):
+                raise OSError(f"Could not move {status.getPath()} to {folder}.")
+
         if not files.exists(destination):
             self.move_to(folder)
         elif files.exists(path):
-            for status in files.listStatus(path):
-                if not files.rename(status.getPath(), destination):
-                    raise OSError(f"Could not move {status.getPath()} to {folder}.")
+            for_each(move, files.listStatus(path))
 
     def remove(self) -> None:
         """Remove a working folder. Only for folders that the caller created in this run."""

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.sources.paths import StoragePath
+from hazeline.parallel import for_each
+from hazeline.sources.paths import RETIRED, StoragePath
 
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,9 +68,9 @@ class Table:
         held = set(self.partitions())
         return self._read_under(self._root, held if partitions is None else held.intersection(partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Calling it again adds them again."""
-        self.append_once(f"append-{uuid.uuid4().hex}", lambda: rows)
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows. Calling it again adds them again. Without any rows, it leaves no trace."""
+        self._write_once(f"append-{uuid.uuid4().hex}", lambda: rows, clustered=clustered, record_if_empty=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to and leave all other files alone."""
@@ -81,19 +82,26 @@ class Table:
 
         Rows that are `clustered` by partition already, like large files in order of time, are not shuffled.
         """
-        self._write_once(batch, rows, replace=False, clustered=clustered)
+        self._write_once(batch, rows, clustered=clustered)
 
-    def replace_once(self, batch: str, rows: Rows) -> None:
+    def replace_once(self, batch: str, rows: Rows, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions of `rows()`, unless a batch of this name has been written before.
 
         `rows` may read the table: it is called only after earlier writes have been completed.
+        Any of `partitions` that gets no row is retired.
         """
-        self._write_once(batch, rows, replace=True, clustered=False)
+        self._write_once(batch, rows, replacing=set(partitions))
+
+    def retire(self, partitions: Iterable[str]) -> None:
+        """Take partitions out of the table. Their files are kept in its `_retired` folder."""
+        aside = self._root / RETIRED / uuid.uuid4().hex
+        held = set(partitions).intersection(self.partitions())
+        for_each(lambda partition: self._folder(self._root, partition).move_to(self._folder(aside, partition)), held)
 
     def rewrite(self, files: dict[str, int]) -> None:
         """Write the rows of some partitions again, each into at most the given number of files."""
         batch = f"rewrite-{uuid.uuid4().hex}"
-        self._write_once(batch, lambda: self.read(files), replace=True, clustered=True, files=files)
+        self._write_once(batch, lambda: self.read(files), replacing=set(), clustered=True, files=files)
 
     def batches(self) -> list[str]:
         """The names of the finished batches."""
@@ -102,7 +110,7 @@ class Table:
     def changed_by(self, batch: str) -> list[str]:
         """The partitions whose rows a finished batch changed."""
         entry = json.loads((self.journal / "done" / batch).read_text())
-        return [] if entry["files"] else entry["added"] + entry["replaced"]
+        return [] if entry["files"] else entry["added"] + entry["replaced"] + entry.get("emptied", [])
 
     def recover(self) -> None:
         """Publish any batch that was fully staged but not finished."""
@@ -142,7 +150,13 @@ class Table:
         return self._writer(spread, clustered=True)
 
     def _write_once(
-        self, batch: str, rows: Rows, replace: bool, clustered: bool, files: dict[str, int] | None = None
+        self,
+        batch: str,
+        rows: Rows,
+        replacing: set[str] | None = None,
+        clustered: bool = False,
+        files: dict[str, int] | None = None,
+        record_if_empty: bool = True,
     ) -> None:
         self.recover()
         if (self.journal / "done" / batch).exists():
@@ -151,13 +165,14 @@ class Table:
         staging = self.journal / "staging" / attempt
         self._writer(rows(), clustered).parquet(str(staging))
         staged = set(self._partitions_under(staging))
-        replaced = staged.intersection(self.partitions()) if replace else set()
-        entry = {"staging": attempt, "added": sorted(staged - replaced), "replaced": sorted(replaced), "files": files}
-        marker = staging / "_entry"
-        marker.write_text(json.dumps(entry))
-        # This rename commits the batch.
-        marker.move_to(self.journal / "ready" / batch)
-        self._publish(batch)
+        replaced = set() if replacing is None else staged.intersection(self.partitions())
+        changes = {"added": staged - replaced, "replaced": replaced, "emptied": (replacing or set()) - staged}
+        if staged or record_if_empty:
+            marker = staging / "_entry"
+            marker.write_text(json.dumps({"staging": attempt, "files": files, **changes}, default=sorted))
+            # This rename commits the batch.
+            marker.move_to(self.journal / "ready" / batch)
+            self._publish(batch)
         staging.remove()
 
     def _publish(self, batch: str) -> None:
@@ -169,6 +184,7 @@ class Table:
             rows = self._read_under(staging, entry["replaced"])
             writer = self._writer_into_files(rows, entry["files"]) if entry["files"] else self._writer(rows)
             replacing_partitions(writer).parquet(self.path)
-        for partition in entry["added"]:
-            self._folder(staging, partition).move_files_to(self._folder(self._root, partition))
+        for_each(lambda name: self._folder(staging, name).move_files_to(self._folder(self._root, name)), entry["added"])
+        if entry.get("emptied"):
+            self.retire(entry["emptied"])
         marker.move_to(self.journal / "done" / batch)

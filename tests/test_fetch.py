@@ -45,7 +45,9 @@ def test_an_overlong_prefix_is_refused():
 
 
 @pytest.mark.parametrize(
-    "key", ["../../etc", "/a//b/", "_x/.y", "a:b*[c]", "%", "%41", "%%41", "%:1", "a\nb", "%-", "%=/=", "😷_.:" * 200]
+    "key",
+    ["../../etc", "/a//b/", "_x/.y", "a:b*[c]", "%", "%41", "%%41", "%:1", "a\nb", "%-", "%=/=", "😷_.:" * 200]
+    + ["a%-.bin", "%.4/%.", "a." * 300 + "/" + "b" * 300],
 )
 def test_any_key_has_a_visible_path_inside_the_store(key):
     path = path_of_key(key)
@@ -82,6 +84,13 @@ def test_importing_from_a_folder_copies_each_missing_file_once(spark, lake, tmp_
     assert data_files(lake.root) == before
 
 
+def test_a_key_can_also_be_the_folder_of_another(spark, lake):
+    bodies = {"a": "1", "a/b.csv": "22", "a/b.csv/c": "333"}
+    run = import_sensor_files(lake, operator_store(spark, **bodies), "in")
+    expected = [(f"bronze/sensor/29-01-2025/{name}", True, len(body)) for name, body in bodies.items()]
+    assert_same_rows(bronze_inventory(lake, run, "").drop("md5"), expected)
+
+
 def test_a_failed_copy_fails_the_run_but_not_the_gas_feed(spark, lake):
     blocker = put_file(lake.bronze_sensor, "29-01-2025", "a file where the day folder belongs")
     sources = (operator_store(spark, a="1"), "in", *recorded(spark, poll_row(1, 0, {})))

@@ -2,20 +2,24 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.csv_records import csv_files
 from hazeline.operators.gold import hourly_aqi
 from hazeline.operators.silver import sensor_silver
 from hazeline.plans import refresh
 from hazeline.plans.crawl import crawl, describe_tables
+from hazeline.plans.fetch import land_gas_snapshots
 from hazeline.plans.lake import Lake
 from hazeline.plans.refresh import GOLD_TABLE, fetch_and_refresh, lake_totals, load_gas_silver, refresh_lake
 from hazeline.schemas import GASES, PM2_5, SENSOR_HEADER
+from hazeline.sources import bronze
 from hazeline.sources.bronze import read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import POLL_COLUMNS, recorded_service
-from hazeline.sources.objects import TableStore
+from hazeline.sources.objects import FolderStore, TableStore
 from hazeline.sources.paths import StoragePath
 from tests.archives import at, csv_text, frame, poll_row, put_file, sensor_row, snapshot_json
 from tests.compare import assert_same_rows, data_files
@@ -33,19 +37,53 @@ def test_columns_are_picked_by_each_files_header(spark, tmp_path):
     put_file(tmp_path, "29-01-2025/roof units/b.csv", csv_text([sensor_row(0, 2)], ("seq", *SENSOR_HEADER[::-1])))
     put_file(tmp_path, "30-01-2025/c.csv", csv_text([sensor_row(0, 3)], SENSOR_HEADER[:5]))
     put_file(tmp_path, "30-01-2025/note.txt", "not\ndata")
-    rows = read_sensor_csv(spark.read, str(tmp_path))
+    store = FolderStore(spark, str(tmp_path))
+    rows = read_sensor_csv(store, csv_files(store.keys("")))
     assert_same_rows(rows.select("name", PM2_5), [("s1", "1"), ("s1", "2"), ("s1", None)])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_sensor_csv(spark.read, str(tmp_path), uniform_headers=True).collect()
+    with pytest.raises(Exception, match="does not have the standard header"):
+        read_sensor_csv(store, csv_files(store.keys("")), uniform_headers=True).collect()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [400, 1 << 20])
-def test_gas_files_may_be_indented_or_hold_one_snapshot_per_line(spark, tmp_path, whole_file_bytes):
-    put_file(tmp_path, "7/29-01-2025/indented.json", snapshot_json(0, indent=4, ozone=1))
-    lines = (snapshot_json(0, ozone=ozone, time="}\n{") for ozone in (2, 3, 4))
+@pytest.mark.parametrize("uniform_headers", [False, True])
+def test_a_sensor_file_may_be_larger_than_a_piece(spark, tmp_path, monkeypatch, uniform_headers):
+    monkeypatch.setattr(bronze, "PIECE_BYTES", 500)
+    records = csv_text([sensor_row(0, value, location_name='Café, "é"') for value in range(99)], lineterminator="\r\n")
+    put_file(tmp_path, "large.csv", f"\N{ZERO WIDTH NO-BREAK SPACE}\n{records}1,2,3,short\n{'7,' * 12}long")
+    for name, text in {"empty.csv": "", "blank.csv": "\r\n\n", "header.csv": csv_text([]).strip()}.items():
+        put_file(tmp_path, name, text)
+    store = FolderStore(spark, str(tmp_path))
+    rows = read_sensor_csv(store, store.keys(""), uniform_headers).select("location_name", PM2_5)
+    assert_same_rows(rows, [*(('Café, "é"', str(value)) for value in range(99)), ("short", None), ("7", "7")])
+
+
+@pytest.mark.parametrize("padding", [0, 5 << 20], ids=["small files", "large files"])
+def test_gas_files_are_read_by_their_content_and_a_broken_line_costs_only_itself(spark, tmp_path, padding):
+    def padded(snapshot):
+        return snapshot.replace(":", ":" + " " * padding, 1)
+
+    put_file(tmp_path, "7/29-01-2025/indented.json", padded(snapshot_json(0, indent=4, ozone=1)))
+    put_file(tmp_path, "two.json", f"{snapshot_json(0, indent=0, ozone=2)}\n\n{snapshot_json(0, indent=2, ozone=3)}")
+    whole = [snapshot_json(0, ozone=ozone, time="}\n{", latitude="north") for ozone in (4, 5, 6)]
+    # Lines that are broken on purpose.
+    broken = ['{"ozone": 7, "time": "20', "<html>", '{"ozone":']
+    lines = [broken[0], padded(whole[0]), broken[1], whole[1], whole[2], broken[2]]
     put_file(tmp_path, "lines.json", "\r\n".join(lines) + "\n")
-    snapshots = read_gas_json(spark.read, str(tmp_path), whole_file_bytes)
-    assert_same_rows(snapshots.select("ozone"), [(1,), (2,), (3,), (4,)])
+    store = FolderStore(spark, str(tmp_path))
+    found = read_gas_json(store, store.keys("")).selectExpr("broken", "IF(broken IS NULL, ozone, NULL) AS ozone")
+    assert_same_rows(found, [*((None, ozone) for ozone in range(1, 7)), *((line, None) for line in broken)])
+
+
+def test_a_broken_gas_line_is_quarantined_and_a_superseded_snapshot_never_reaches_gold(spark, lake):
+    for poll_id, ozone in ((1, 300), (2, 10)):
+        current = {"time": "2025-01-29T10:00", **dict.fromkeys(GASES, 1), "ozone": ozone}
+        responses = frame(spark, "gas_responses", [poll_row(poll_id, 10 + poll_id / 3600, {"current": current})])
+        land_gas_snapshots(lake, responses.select(*POLL_COLUMNS), recorded_service(responses))
+    put_file(lake.bronze_gas, "v1.0/10:00.json", '{"time": "2025-01-29T10:00", "ozone": 999')
+    put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(10, 5)]))
+    refresh_lake(lake)
+    assert_same_rows(lake.gold.read().select("ozone", "final_aqi"), [(10, 25)])
+    assert_same_rows(lake.broken_gas.read().select("file"), [("bronze/gas/v1.0/10:00.json",)])
+    assert lake.silver_gas.read().count() == 1
 
 
 def test_repeated_polls_collapse_within_a_run_only(lake):
@@ -58,11 +96,12 @@ def test_repeated_polls_collapse_within_a_run_only(lake):
     assert len(data_files(lake.silver_gas.path)) == 3
 
 
-def test_a_lake_cannot_change_how_it_remembers_files(lake):
+def test_both_ways_of_reading_headers_share_one_ledger(lake):
     put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(10)]))
     refresh.load_sensor_silver(lake)
-    with pytest.raises(ValueError, match="read twice"):
-        refresh.load_sensor_silver(replace(lake, uniform_headers=True))
+    put_file(lake.bronze_sensor, "29-01-2025/roof/north/b.csv", csv_text([sensor_row(11)]))
+    refresh.load_sensor_silver(replace(lake, uniform_headers=True))
+    assert_same_rows(lake.silver_sensor.read().select(F.hour("reading_time")), [(10,), (11,)])
 
 
 @pytest.mark.parametrize("uniform_headers", [False, True])
@@ -139,6 +178,20 @@ def test_a_later_crawl_finds_new_tables_and_partitions(spark, lake):
     )
 
 
+def test_a_later_crawl_reads_only_the_partitions_that_changed(spark, lake):
+    def write(day, column):
+        row = spark.range(1).selectExpr(f"id AS {column}", f"DATE '{day}' AS date")
+        row.write.parquet(lake.silver_gas.path, mode="append", partitionBy="date")
+
+    write(FIRST_DAY, "old")
+    crawl(lake)
+    for name in data_files(lake.silver_gas.path):
+        Path(lake.silver_gas.path.removeprefix("file:"), name).write_text("spoiled on purpose")
+    write(SECOND_DAY, "new")
+    crawl(lake)
+    assert lake.catalog.table("silver_gas").columns == ["old", "new", "date"]
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake):
     lake.catalog.register_table(GOLD_TABLE, lake.gold)
     spark.range(3).write.saveAsTable(f"{lake.database}.precious")
