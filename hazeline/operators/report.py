@@ -7,7 +7,7 @@ from hazeline.functions.aqi import CATEGORY_BOUNDS, SCALES, WARNING_THRESHOLD, h
 from hazeline.functions.json_values import parse_document, string_at
 from hazeline.functions.parsing import non_empty
 from hazeline.functions.rendering import two_places
-from hazeline.schemas import DOUBLE, SUMMARY
+from hazeline.schemas import DOUBLE
 
 # The layout of a report: these headings in this order, and the breaks after a heading and a section.
 HEADINGS = ("TIME PERIOD", "WARNINGS", "AIR QUALITY SUMMARY", "HEALTH TIPS & RECOMMENDATIONS")
@@ -91,11 +91,11 @@ def summary_as_text(summary: DataFrame) -> DataFrame:
 
 
 def summary_payloads(exported: DataFrame) -> DataFrame:
-    """Pack exported summaries into one JSON array per location, oldest first.
+    """Pack exported summaries, with all their columns, into one JSON array per location, oldest first.
 
     A location has one summary a day, so a payload is bounded by the calendar.
     """
-    dated = F.struct("start_date", F.struct(*SUMMARY.names).alias("record"))
+    dated = F.struct("start_date", F.struct(*exported.columns).alias("record"))
     records = F.sort_array(F.collect_list(dated))["record"]
     return exported.groupBy("location_name").agg(
         F.count("*").alias("records"), F.to_json(records, {"ignoreNullFields": "false"}).alias("payload")

@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import SCALES
-from hazeline.functions.exact import mean_index
+from hazeline.functions.exact import exact_mean, hundredths, mean_index
 from hazeline.functions.times import as_utc, hour_number, hour_of, instant
 from hazeline.operators.gold import gas_precedence
 from hazeline.schemas import DEVICE_HOUR, INDEX_COLUMNS, SUMMARY
+from hazeline.scratch import store
 
 _AVERAGED = ("final_aqi", *INDEX_COLUMNS)
 
+# For each mean of a summary, the column that tells how far it lies from the network's.
+DIFFERENCES = {
+    f"avg_{index}": f"{index.removeprefix('final_').removesuffix('_index')}_difference" for index in _AVERAGED
+}
+
 
 def trailing_hours(gold: DataFrame, as_of: datetime | None = None, hours: int = 24) -> DataFrame:
     """The rows from `hours` before `as_of` onwards, which defaults to now. There is no upper bound."""
@@ -73,6 +79,19 @@ def summarize_by_frequency(gold: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_network(summary: DataFrame) -> DataFrame:
+    """Add the number of `locations`, the `network_avg_aqi`, and each mean's difference from the network's.
+
+    Every location weighs the same. A positive difference means worse air. The network's means are
+    taken while the summary is stored, so locations are never gathered in one place.
+    """
+    stored = store(summary, "summary", **{mean: exact_mean(mean) for mean in DIFFERENCES})
+    network = {mean: stored.figures[mean] or 0.0 for mean in DIFFERENCES}
+    differences = {name: (hundredths(mean) - round(100 * network[mean])) / 100 for mean, name in DIFFERENCES.items()}
+    overall = {"locations": F.lit(stored.count).cast("long"), "network_avg_aqi": F.lit(network["avg_final_aqi"])}
+    return stored.rows.withColumns(overall | differences)
+
+
 def pollutant_shares(gold: DataFrame) -> DataFrame:
     """How often each pollutant was dominant per location, and which one was most often."""
     location = Window.partitionBy("location_name")

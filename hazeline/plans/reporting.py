@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import as_utc
 from hazeline.operators import report
-from hazeline.operators.summary import summarize, trailing_hours
+from hazeline.operators.summary import compare_with_network, summarize, trailing_hours
 from hazeline.schemas import DATE, SUMMARY, extended
 from hazeline.scratch import materialize
 from hazeline.sources.exports import read_report_json, read_result_csv, write_report_json, write_result_csv
 from hazeline.sources.tables import Table
-from hazeline.sources.text_model import TextModel, ask_model
+from hazeline.sources.text_model import CONCURRENT_CALLS, TextModel, ask_model
 
 DATED_SUMMARY = extended(SUMMARY, date=DATE)
 
@@ -61,13 +61,15 @@ def publish_daily_reports(
     return _publish(report.render_reports(save_summary(gold, summary_path, as_of), tips), report_path)
 
 
-def narrate(summary: DataFrame, model: TextModel, report_path: str) -> DataFrame:
+def narrate(summary: DataFrame, model: TextModel, report_path: str, calls: int = CONCURRENT_CALLS) -> DataFrame:
     """Have a text model write each location's report, with one call each, and publish the usable ones.
 
-    Returns each location's `text`, or the `error` that kept it from having one.
+    The model gets the location's summary and its comparison with the network, in up to `calls` calls
+    at a time. Returns each location's `text`, or the `error` that kept it from having one.
     """
-    payloads = report.summary_payloads(report.summary_as_text(summary))
-    replies = materialize(ask_model(payloads, model).withColumn("text", report.reply_text(F.col("body"))), "replies")
+    payloads = report.summary_payloads(report.summary_as_text(compare_with_network(summary)))
+    answered = ask_model(payloads, model, calls)
+    replies = materialize(answered.withColumn("text", report.reply_text(F.col("body"))), "replies")
     unusable = F.when(F.col("text").isNull(), F.coalesce("error", F.lit("The reply has no text.")))
     _publish_keeping_others(replies.where(F.col("text").isNotNull()).select("location_name", "text"), report_path)
     return replies.select("location_name", "text", unusable.alias("error"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.operators import report
 from hazeline.operators.sql_requests import screen_requests
 from hazeline.operators.summary import (
+    DIFFERENCES,
+    compare_with_network,
     occurrence_counts,
     pollutant_shares,
     summarize,
@@ -16,7 +18,7 @@ from hazeline.operators.summary import (
 from hazeline.plans import reporting
 from hazeline.scratch import scratch_folder
 from hazeline.sources.archive import AS_OF, Archive
-from hazeline.sources.text_model import TextModel, offline_model
+from hazeline.sources.text_model import CONCURRENT_CALLS, TextModel, offline_model
 
 
 def daily_aqi_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -29,6 +31,12 @@ def aqi_summary_by_frequency(spark: SparkSession, data_dir: str, as_of: datetime
     return summarize_by_frequency(trailing_hours(Archive(spark, data_dir).gold(), as_of))
 
 
+def location_network_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How far each location's 24-hour AQI and six sub-indices lie from the network's means."""
+    compared = compare_with_network(aqi_summary_by_frequency(spark, data_dir, as_of))
+    return compared.select("location_name", "locations", "avg_final_aqi", "network_avg_aqi", *DIFFERENCES.values())
+
+
 def aqi_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly summary of every date in the history, as saved by date."""
     return reporting.backfill_summaries(Archive(spark, data_dir).gold(), scratch_folder(spark, "summaries"))
@@ -63,11 +71,15 @@ def summary_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_narration(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, model: TextModel = offline_model
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    model: TextModel = offline_model,
+    calls: int = CONCURRENT_CALLS,
 ) -> DataFrame:
     """Each location's report as a text model words it. The default model is an offline stand-in."""
-    summary = summarize(trailing_hours(Archive(spark, data_dir).gold(), as_of))
-    return reporting.narrate(summary, model, scratch_folder(spark, "reports"))
+    summary = aqi_summary_by_frequency(spark, data_dir, as_of)
+    return reporting.narrate(summary, model, scratch_folder(spark, "reports"), calls)
 
 
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Results that leave the lake: CSV exports and published reports.
 
-An export folder holds editions, each in a subfolder `edition=<name>`. Writing an edition replaces
-that subfolder alone, and only after the whole write has succeeded.
+An export folder holds editions, each in a subfolder `edition=<name>`. An edition is written as a hidden
+draft, and takes the place of the one before only when it is complete, with rows or without. The one
+before moves to the `_retired` folder.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.schemas import STRING, schema_of
-from hazeline.sources.paths import StoragePath
-from hazeline.sources.tables import replacing_partitions
+from hazeline.sources.paths import RETIRED, StoragePath
 
 CURRENT = "current"
 
@@ -24,19 +27,28 @@ CSV_DIALECT = {
 }
 
 
-def _edition_writer(rows: DataFrame, edition: str) -> DataFrameWriter:
-    return replacing_partitions(rows.withColumn("edition", F.lit(edition)).write.partitionBy("edition"))
+def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a draft folder, and give that its `name` only if the write succeeds."""
+    draft, target = parent / f"_draft-{uuid.uuid4().hex}", parent / name
+    try:
+        write(str(draft))
+    except BaseException:
+        draft.remove()
+        raise
+    if target.exists():
+        target.move_to(parent / RETIRED / uuid.uuid4().hex / name)
+    draft.move_to(target)
 
 
 def _edition_folders(spark: SparkSession, path: str, edition: str) -> list[str]:
-    """The edition's folder, or none if no row has been written to it."""
+    """The edition's folder, or none if it has never been written."""
     folder = StoragePath(spark, path) / f"edition={edition}"
     return [str(folder)] if folder.exists() else []
 
 
 def write_result_csv(rows: DataFrame, path: str, edition: str = CURRENT) -> None:
-    """Save rows as CSV with a header."""
-    _edition_writer(rows, edition).options(**CSV_DIALECT).csv(path)
+    """Save rows as CSV with a header. No rows give a file with the header alone."""
+    publish_folder(StoragePath(rows.sparkSession, path), f"edition={edition}", rows.write.options(**CSV_DIALECT).csv)
 
 
 def read_result_csv(spark: SparkSession, path: str, columns: list[str], edition: str = CURRENT) -> DataFrame:
@@ -51,7 +63,8 @@ def write_report_json(reports: DataFrame, path: str) -> None:
     A report without `text` fails the job, and the previous reports stay.
     """
     text = F.when(F.col("text") != "", F.col("text")).otherwise(F.raise_error(F.lit("A report has no text.")))
-    _edition_writer(reports.withColumn("text", text), CURRENT).json(path)
+    writer = reports.withColumn("text", text).write
+    publish_folder(StoragePath(reports.sparkSession, path), f"edition={CURRENT}", writer.json)
 
 
 def read_report_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

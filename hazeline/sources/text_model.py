@@ -6,13 +6,18 @@ A model is any function from a request to a reply, both as decoded JSON. A reque
 
 import json
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hazeline.functions.aqi import WARNING_THRESHOLD
 from hazeline.operators.report import HEADING_BREAK, HEADINGS, MEANS, SECTION_BREAK
+from hazeline.parallel import task_count
+
+CONCURRENT_CALLS = 8
 
 Message = dict[str, Any]
 TextModel = Callable[[Message], Message]
@@ -23,6 +28,8 @@ INFERENCE_CONFIG = {"maxTokens": 2000, "temperature": 0.2, "topP": 0.9}
 SYSTEM_PROMPT = f"""\
 You write the daily air-quality report for the residents of one location.
 You are given a JSON array of summaries: the location, the period, the dominant pollutant and mean indices.
+occurrence_count says how often that pollutant was dominant. A difference is the location's mean minus the network's.
+In the summary, name the dominant pollutant and say how the location compares with the network.
 Answer in Markdown with these sections and nothing else: {", ".join(HEADINGS)}.
 Put two line breaks after each heading and three between sections.
 If a mean index is above {WARNING_THRESHOLD}, warn in bold, naming the location and those pollutants.
@@ -47,22 +54,26 @@ def offline_model(request: Message) -> Message:
     place = summary["location_name"]
     elevated = ", ".join(label for label, column in MEANS.items() if float(summary[column]) > WARNING_THRESHOLD)
     means = ", ".join(f"{label} {summary[column]}" for label, column in MEANS.items())
+    times = f" ({summary['occurrence_count']} times)" if "occurrence_count" in summary else ""
+    network = f"The AQI differs by {summary['aqi_difference']} from the network's {summary['network_avg_aqi']}."
     bodies = (
         f"From {summary['start_date']} to {summary['end_date']} (UTC).",
         f"**Warning for {place}: elevated {elevated}.**" if elevated else "Air quality is optimal.",
-        f"The dominant pollutant at {place} was {summary['dominant_pollutant']}. Mean indices: {means}.",
+        f"The dominant pollutant at {place} was {summary['dominant_pollutant']}{times}. Means: {means}. {network}",
         "Sensitive people should limit exertion outdoors." if elevated else "No precautions are needed.",
     )
     text = SECTION_BREAK.join(heading + HEADING_BREAK + body for heading, body in zip(HEADINGS, bodies, strict=True))
     return {"output": {"message": {"role": "assistant", "content": [{"text": text}]}}}
 
 
-def ask_model(payloads: DataFrame, model: TextModel, tasks: int = 8) -> DataFrame:
-    """Send each location's `payload` to the model, `tasks` at a time, and return its reply as `body`.
+def ask_model(payloads: DataFrame, model: TextModel, calls: int = CONCURRENT_CALLS) -> DataFrame:
+    """Send each location's `payload` to the model, up to `calls` at a time, and return its reply as `body`.
 
     A call that raises gives a null `body` and an `error`, so that one location cannot make Spark
     repeat the calls for the others. Every action on the result calls the model again: store it first.
+    Calls mostly wait, so a task makes several at once if there are more calls than tasks.
     """
+    tasks = min(calls, task_count(payloads.sparkSession))
 
     def attempt(payload: str) -> tuple[str | None, str | None]:
         try:
@@ -71,8 +82,10 @@ def ask_model(payloads: DataFrame, model: TextModel, tasks: int = 8) -> DataFram
             return None, repr(error)
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        threads = len(range(TaskContext.get().partitionId(), calls, tasks))
         for batch in batches:
-            replies = [attempt(payload) for payload in batch["payload"].to_pylist()]
+            with ThreadPoolExecutor(threads) as pool:
+                replies = list(pool.map(attempt, batch["payload"].to_pylist()))
             bodies = pa.array([body for body, _ in replies], pa.string())
             errors = pa.array([error for _, error in replies], pa.string())
             yield pa.record_batch({"location_name": batch["location_name"], "body": bodies, "error": errors})

@@ -1,12 +1,13 @@
 """Summaries, reports and their publication."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
 
 from hazeline.operators.report import HEADINGS, MEANS, render_reports
-from hazeline.plans.reporting import backfill_summaries, narrate, publish_replies
+from hazeline.plans.reporting import backfill_summaries, narrate, publish_daily_reports, publish_replies
 from hazeline.queries.reports import daily_report_run, report_narration
 from hazeline.schemas import SUMMARY
 from hazeline.sources.archive import Archive
@@ -105,13 +106,41 @@ def test_the_model_is_called_once_per_location_and_may_fail(spark, tmp_path):
 
 def test_the_offline_model_reports_on_every_location(spark, odd_archive):
     texts = {row["location_name"]: row["text"] for row in rows_of(report_narration(spark, odd_archive))}
-    for summary in defined_rows(odd_archive, "daily_aqi_summary"):
+    compared = {row["location_name"]: row for row in defined_rows(odd_archive, "location_network_comparison")}
+    for summary in defined_rows(odd_archive, "aqi_summary_by_frequency"):
         overview = sections(texts.pop(summary["location_name"]))[2]
         assert summary["location_name"] in overview
         assert f"AQI {summary['avg_final_aqi']:.2f}" in overview
+        assert f"({summary['occurrence_count']} times)" in overview
+        assert f"differs by {compared[summary['location_name']]['aqi_difference']:.2f}" in overview
     assert not texts
 
 
+def test_the_caller_sets_how_many_calls_run_at_once(spark, tmp_path):
+    # A made-up text model that takes a while, and answers with when it began and ended.
+    def model(request):
+        began = time.time()
+        time.sleep(1)
+        return {"output": {"message": {"content": [{"text": json.dumps([began, time.time()])}]}}}
+
+    def most_at_once(calls, places):
+        replies = narrate(summaries(spark, *map(str, range(places))), model, str(tmp_path / str(calls)), calls)
+        spans = [json.loads(reply.text) for reply in replies.collect()]
+        return max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans)
+
+    assert most_at_once(calls=1, places=3) == 1
+    assert 8 < most_at_once(calls=96, places=200) <= 96
+
+
+def test_a_day_without_data_replaces_the_reports_and_the_summary(spark, odd_archive, tmp_path):
+    archive = Archive(spark, odd_archive)
+    folders = str(tmp_path / "summaries"), str(tmp_path / "reports")
+    for gold, any_reports in ((archive.gold(), True), (archive.gold().limit(0), False)):
+        assert bool(publish_daily_reports(gold, archive.table("health_tips"), *folders, at(48)).count()) == any_reports
+    assert published(folders[1]) == {}
+    assert [Path(folders[0], name).read_text() for name in data_files(folders[0])] == [",".join(SUMMARY.names) + "\n"]
+
+
 def test_a_backfill_can_be_run_again_for_some_dates(spark, odd_archive, tmp_path):
     gold = Archive(spark, odd_archive).gold()
     first = backfill_summaries(gold, str(tmp_path)).toArrow()
