@@ -5,30 +5,50 @@ Requests cannot change the lake. They can read whatever the session can, so this
 
 import re
 import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.rendering import as_text
 from hazeline.scratch import store
 from hazeline.sources.catalog import quoted
-from hazeline.sources.exports import CSV_DIALECT
+from hazeline.sources.exports import CSV_DIALECT, publish_folder
+from hazeline.sources.paths import StoragePath
+
+TIME_LIMIT_SECONDS = 60.0
 
 # What lets a query run code of its own, as it appears in an analysed plan.
 _FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 _DATABASE_LOCK = threading.Lock()
+_POLL_SECONDS = 0.1
 
 
 class RefusedRequest(ValueError):
     """The request is incomplete, or is not a single read-only query. Nothing has been run."""
 
 
+class UnfitRequest(RefusedRequest):
+    """The query is well-formed, but names a table, column or function that is not there."""
+
+
+@dataclass(frozen=True)
+class Request:
+    """A query, what `{table}` and `{date}` in it stand for, and the seconds that it may take."""
+
+    table: str
+    query: str
+    day: date | None = None
+    time_limit: float = TIME_LIMIT_SECONDS
+
+
 @dataclass(frozen=True)
 class Answer:
     """The result of a request, with every value as text, and the `path` of its CSV files."""
@@ -39,6 +59,18 @@ class Answer:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Response:
+    """How a request ended: status 200 with its `answer`, or else an `error`.
+
+    The status is then 400 if it was refused, 504 if its time ran out, and 500 for any other failure.
+    """
+
+    status: int
+    answer: Answer | None = None
+    error: str | None = None
+
+
 def _required(argument: str, value: str | None) -> str:
     if not (value and value.strip()):
         raise RefusedRequest(f"The {argument} must not be blank.")
@@ -70,7 +102,7 @@ def run_sql(spark: SparkSession, database: str, table: str, query: str, day: dat
         except ParseException as error:
             raise RefusedRequest("Only a single, well-formed read query is allowed.") from error
         except AnalysisException as error:
-            raise RefusedRequest(f"The query does not fit the lake: {error.getMessage()}") from error
+            raise UnfitRequest(f"The query does not fit the lake: {error.getMessage()}") from error
         result = spark.sql(statement)
     # `explain` would come too late: the optimiser already evaluates functions of constant rows.
     if _FOREIGN_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
@@ -95,14 +127,74 @@ def _distinct_names(columns: list[str]) -> list[str]:
     return names
 
 
+@contextmanager
+def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the block's Spark jobs when the time is up, wait until they have ended, and raise `TimeoutError`."""
+    context, tag = spark.sparkContext, f"request-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query is a series of jobs, and the time can run out between two of them.
+        while not finished.wait(_POLL_SECONDS if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    def is_running() -> bool:
+        tracker = context.statusTracker()
+        jobs = filter(None, map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag)))
+        return any(job.status == "RUNNING" for job in jobs)
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)
+        if expired.is_set():
+            while is_running():
+                time.sleep(_POLL_SECONDS)
+                context.cancelJobsWithTag(tag)
+            raise TimeoutError(f"The request took longer than {seconds:g} seconds and was cancelled.")
+
+
 def serve_request(
-    spark: SparkSession, database: str, table: str, query: str, results_path: str, day: date | None = None
+    spark: SparkSession,
+    database: str,
+    table: str,
+    query: str,
+    results_path: str,
+    day: date | None = None,
+    time_limit: float | None = None,
 ) -> Answer:
-    """Run a request once and save its result as CSV, in a new folder below `results_path`."""
-    result = stringify_result(run_sql(spark, database, table, query, day))
-    stored = store(result.toDF(*_distinct_names(result.columns)), "answer")
-    path = f"{results_path}/{uuid.uuid4().hex}"
+    """Run a request once and save its whole result as CSV, in a new folder below `results_path`.
+
+    A query that takes more than `time_limit` seconds is cancelled and raises `TimeoutError`. Nothing is saved then.
+    """
+    with _time_limit(spark, time_limit):
+        result = stringify_result(run_sql(spark, database, table, query, day))
+        stored = store(result.toDF(*_distinct_names(result.columns)), "answer")
     # A lone null would be an empty line, which CSV readers skip.
     exported = stored.rows.fillna("") if len(result.columns) == 1 else stored.rows
-    exported.write.options(**CSV_DIALECT).csv(path)
-    return Answer(result.columns, stored.count, path, stored.rows)
+    name = uuid.uuid4().hex
+    publish_folder(StoragePath(spark, results_path), name, exported.write.options(**CSV_DIALECT).csv)
+    return Answer(result.columns, stored.count, f"{results_path}/{name}", stored.rows)
+
+
+def serve_requests(
+    spark: SparkSession, database: str, requests: Iterable[Request], results_path: str
+) -> Iterator[Response]:
+    """Serve requests in turn. Each gets a response, and no failure affects those after it."""
+    for request in requests:
+        arguments = request.table, request.query, results_path, request.day, request.time_limit
+        try:
+            response = Response(200, serve_request(spark, database, *arguments))
+        except TimeoutError as error:
+            response = Response(504, error=str(error))
+        except (UnfitRequest, PySparkException, Py4JJavaError) as error:
+            response = Response(500, error=str(error).strip().partition("\n")[0] or repr(error))
+        except RefusedRequest as error:
+            response = Response(400, error=str(error))
+        yield response

@@ -12,10 +12,11 @@ from hazeline.operators.gold import cap_missing, hourly_aqi, one_gas_row_per_hou
 from hazeline.operators.silver import conform_schema, sensor_silver
 from hazeline.operators.summary import newest_aqi, newest_device, newest_gas
 from hazeline.plans.adhoc import serve_request
+from hazeline.plans.crawl import serve_archive
 from hazeline.plans.curation import merge_corrections, merged_table, quarantine_rejects, quarantine_table
 from hazeline.plans.fetch import land_gas_snapshots, landed_snapshots
 from hazeline.plans.lake import Lake
-from hazeline.plans.refresh import GOLD_TABLE, append_feeds, build_gold, publish_gold, refresh_gold
+from hazeline.plans.refresh import GOLD_TABLE, append_feeds, build_gold, refresh_gold
 from hazeline.schemas import DEVICE_HOUR, GASES, INDEX_COLUMNS, REQUIRED_SENSOR_COLUMNS, TYPED_SENSOR
 from hazeline.scratch import materialize, scratch_folder
 from hazeline.sources.archive import Archive
@@ -120,8 +121,11 @@ def adhoc_sql_query(
     data_dir: str,
     query: str = "SELECT * FROM {table} WHERE date = '{date}'",
     day: date = LATE_FROM.date(),
+    table: str = GOLD_TABLE,
+    database: str = Lake.database,
+    time_limit: float | None = None,
 ) -> DataFrame:
-    """The answer, as text, to a read-only SQL request on gold. By default, the rows of one date."""
-    lake = Lake.temporary(spark, Lake.database)
-    publish_gold(lake, Archive(spark, data_dir).gold())
-    return serve_request(spark, lake.database, GOLD_TABLE, query, lake.folder("results"), day).rows
+    """The answer, as text, to a read-only SQL request on the archive's four lake tables. By default, a day of gold."""
+    with Lake.temporary_as(spark, database) as lake:
+        serve_archive(lake, Archive(spark, data_dir))
+        return serve_request(spark, database, table, query, lake.folder("results"), day, time_limit).rows

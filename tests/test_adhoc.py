@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from hazeline.plans.adhoc import RefusedRequest, run_sql, serve_request, stringify_result
+from hazeline.plans.adhoc import RefusedRequest, Request, run_sql, serve_request, serve_requests, stringify_result
 from hazeline.plans.lake import Lake
+from hazeline.queries.lake import adhoc_sql_query
 from hazeline.schemas import DATE, STRING, schema_of
 from hazeline.sources.tables import Table
-from tests.archives import frame
+from tests.archives import frame, gas_row, sensor_row, write_archive
 from tests.compare import assert_same_rows, data_files
 
 DAY = date(2025, 2, 1)
@@ -87,3 +88,37 @@ def test_doubles_take_their_shortest_form(spark):
     cases += [(2e23, "2.0E23"), (2.82879384806159e17, "2.82879384806159E17"), (float("inf"), "Infinity")]
     numbers = frame(spark, "value double", [(number,) for number, _ in cases])
     assert [row.value for row in stringify_result(numbers).collect()] == [text for _, text in cases]
+
+
+def test_each_request_gets_a_status_and_only_whole_results_are_saved(spark, notes, tmp_path):
+    requests = [
+        Request("notes", "DROP TABLE {table}"),
+        Request("notes", "SELECT nothing FROM {table}"),
+        Request("notes", "SELECT 1 / (length(note) - 5) FROM {table}"),
+        Request("notes", f"SELECT id FROM range({10**18}) WHERE id < 9 OR xxhash64(id) = 0", time_limit=2),
+        Request("notes", "SELECT DISTINCT date FROM {table}"),
+    ]
+    *failed, served = serve_requests(spark, notes.database, requests, str(tmp_path))
+    assert [(each.status, each.answer, bool(each.error)) for each in failed] == [
+        (status, None, True) for status in (400, 500, 500, 504)
+    ]
+    assert (served.status, served.answer.row_count) == (200, 2)
+    assert [str(folder) for folder in tmp_path.iterdir()] == [served.answer.path]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()
+
+
+def test_a_request_on_an_archive_sees_all_four_tables_of_that_archive(spark, tmp_path_factory):
+    tables = ("bronze_sensor", "silver_sensor", "silver_gas", "air_lake.gold_aqi")
+    query = "SELECT " + ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
+    for hours in (3, 1):
+        readings = [sensor_row(hour, name=name) for hour in range(hours) for name in ("s1", "s1", "")]
+        archive = write_archive(tmp_path_factory.mktemp("own"), sensor_readings=readings, gas_snapshots=[gas_row(0)])
+        assert list(map(int, adhoc_sql_query(spark, archive, query).first())) == [3 * hours, 2 * hours, 1, hours]
+        assert spark.read.parquet(f"{archive}/sensor_readings.parquet").count() == 3 * hours
+
+
+def test_a_database_of_the_users_is_never_taken_over(spark, notes, empty_archive):
+    with pytest.raises(ValueError, match="exists already"):
+        adhoc_sql_query(spark, empty_archive, database=notes.database)
+    assert notes.catalog.table("notes").count() == len(TEXTS) + 1
