@@ -13,7 +13,9 @@ from hazeline.plans.crawl import crawl
 from hazeline.plans.fetch import fetch_feeds
 from hazeline.plans.lake import Lake
 from hazeline.plans.refresh import refresh_lake
+from hazeline.plans.repair import repair_lake
 from hazeline.plans.reporting import publish_daily_reports
+from hazeline.plans.retention import expire_silver
 from hazeline.queries.registry import all_queries
 from hazeline.session import start_session
 from hazeline.sources.gas_service import live_service, polls_at
@@ -70,15 +72,29 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"Compacted in {table.path}:", ", ".join(compact(table)) or "nothing")
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Now and then: follow the sensor files that the operator has changed or withdrawn."""
+    dates = repair_lake(_lake(spark, args), FolderStore(spark, args.source), args.source_prefix)
+    print("Repaired dates:", ", ".join(dates) or "none")
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Now and then: close old dates, which takes them out of silver and makes their gold final."""
+    print("Expired dates:", ", ".join(expire_silver(_lake(spark, args), args.keep_from)) or "none")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one read-only SQL query on the lake and save its result as CSV."""
     lake = _lake(spark, args)
     if not lake.catalog.exists():
         crawl(lake)
     try:
-        answer = serve_request(spark, lake.database, args.table, args.query, lake.folder("results"), args.day)
+        results = lake.folder("results")
+        answer = serve_request(spark, lake.database, args.table, args.query, results, args.day, args.time_limit)
     except RefusedRequest as refusal:
         raise SystemExit(f"Refused: {refusal}") from refusal
+    except TimeoutError as expiry:
+        raise SystemExit(str(expiry)) from expiry
     _preview(answer.rows)
     print(f"{answer.row_count} rows of {', '.join(answer.columns)} are in {answer.path}")
 
@@ -122,10 +138,18 @@ def _parser() -> argparse.ArgumentParser:
     command("crawl", _crawl)
     command("compact", _compact)
 
+    option = command("repair", _repair)
+    option("--source", required=True, help="the root of the sensor operator's store")
+    option("--source-prefix", default="", help="the prefix under which that store has its day folders")
+
+    option = command("expire", _expire)
+    option("--keep-from", required=True, type=date.fromisoformat, help="the first date that stays open")
+
     option = command("sql", _sql)
     option("query", help="the query, in which {table} and {date} are filled in")
     option("--table", default="gold_aqi", help="what {table} stands for")
     option("--day", type=date.fromisoformat, help="what {date} stands for")
+    option("--time-limit", type=float, help="the seconds after which the query is cancelled")
 
     option = command("query", _query, on_lake=False)
     option("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
