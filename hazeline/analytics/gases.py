@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.exact import exact_mean
 from hazeline.functions.times import by_clock_hour, from_hour_number, hour_number, hour_of, instant, with_hour_number
 from hazeline.operators.gold import join_gas, one_gas_row_per_hour
 from hazeline.schemas import GASES
@@ -46,8 +45,9 @@ def fill_gaps(observations: DataFrame, max_gap_hours: int = 6) -> DataFrame:
 def ozone_daily_max(observations: DataFrame, window_hours: int = 8, min_hours: int = 6) -> DataFrame:
     """Each point's highest eight-hour ozone mean per date. A window belongs to the date of its first hour."""
     window = F.window("hour_timestamp", f"{window_hours} hours", "1 hour")
-    # Values too large for an exact mean still count.
-    mean = F.when(F.max(F.abs("ozone")) < 1e12, exact_mean("ozone")).otherwise(F.round(F.avg("ozone"), 2))
+    # A decimal holds 28 digits before the point. What a double has beyond these is averaged on its own.
+    exact = "round(avg(CAST(ozone % 1e27 AS DECIMAL(34, 6))), 2)"
+    mean = F.expr(f"double({exact}) + avg(ozone - ozone % 1e27)")
     return (
         point_hours(observations)
         .where(F.col("ozone").isNotNull())

@@ -3,9 +3,7 @@
 Windows here run over hourly or daily aggregates, so a partition is bounded by the calendar.
 """
 
-from bisect import bisect_left, insort
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,53 +120,28 @@ def daily_pattern(location_hours: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_steeper_than(slope: Fraction, series: list[tuple[int, int]]) -> int:
-    """Count them without forming them: they are the rising pairs once the series is tilted by `slope`."""
-    rise, run = slope.as_integer_ratio()
-    earlier: list[int] = []
-    pairs = 0
-    for day, value in series:
-        tilted = value * run - day * rise
-        pairs += bisect_left(earlier, tilted)
-        insort(earlier, tilted)
-    return pairs
-
-
-def _nth_steepest(rank: int, series: list[tuple[int, int]]) -> Fraction:
-    span = series[-1][0] - series[0][0]
-    # Slopes are fractions over at most `span`, so a grid this fine tells any two of them apart.
-    grid = 4 * span * span
-    high = (max(value for _, value in series) - min(value for _, value in series) + 1) * grid
-    low = -high
-    while high - low > 1:
-        middle = (low + high) // 2
-        low, high = (middle, high) if _pairs_steeper_than(Fraction(middle, grid), series) >= rank else (low, middle)
-    return Fraction(high, grid).limit_denominator(span)
-
-
-def _theil_sen(days: Sequence[int], cents: Sequence[int]) -> tuple[float, int, int]:
-    series = [(int(day), int(value)) for day, value in zip(days, cents, strict=True)]
-    pairs = len(series) * (len(series) - 1) // 2
-    middle = [_nth_steepest(rank, series) for rank in {(pairs + 1) // 2, pairs // 2 + 1}]
-    rising = _pairs_steeper_than(Fraction(0), series)
-    falling = _pairs_steeper_than(Fraction(0), [(day, -value) for day, value in series])
-    return float(sum(middle) / len(middle) / 100), rising, falling
-
-
 def trends(location_hours: DataFrame) -> DataFrame:
     """The Theil-Sen slope of each location's daily PM2.5: the median slope over all pairs of days.
 
-    It is found exactly by bisection and counting, so the pairs are never listed.
+    A location's slopes exist only as an array within its row, and are never shuffled. Their number is
+    bounded by the calendar: 66,000 for a year. Each is a quotient of whole numbers, so their order is exact.
     """
-    estimate = F.udf(_theil_sen, "slope_per_day double, rising_pairs long, falling_pairs long", useArrow=True)
     point = F.struct(F.unix_date("date").alias("day"), hundredths("pm2_5").alias("cents"))
+    slope = "(later.cents - one.cents) / (later.day - one.day)"
+    onward = f"transform(slice(series, place + 2, int(days)), later -> {slope})"
     return (
         valid_days(location_hours)
         .groupBy("location_name")
         .agg(F.count("*").alias("days"), F.sort_array(F.collect_list(point)).alias("series"))
         .where(F.col("days") >= 2)
-        .withColumn("trend", estimate("series.day", "series.cents"))
-        .select("location_name", "days", "trend.*")
+        .withColumn("slopes", F.expr(f"sort_array(flatten(transform(series, (one, place) -> {onward})))"))
+        .selectExpr(
+            "location_name",
+            "days",
+            "(slopes[(size(slopes) - 1) div 2] + slopes[size(slopes) div 2]) / 200 AS slope_per_day",
+            "aggregate(slopes, 0L, (pairs, slope) -> pairs + int(slope > 0)) AS rising_pairs",
+            "aggregate(slopes, 0L, (pairs, slope) -> pairs + int(slope < 0)) AS falling_pairs",
+        )
     )
 
 

@@ -33,8 +33,10 @@ def as_versions(readings: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Keep the winning version of each device and instant. Applying it in steps gives the same result."""
+    # Nearly every key is unique, so aggregating before the shuffle would sort all rows twice and save nothing.
     return (
-        versions.groupBy("name", "time_nano")
+        versions.repartition("name", "time_nano")
+        .groupBy("name", "time_nano")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.sum("versions").alias("versions"))
         .select("name", "time_nano", "winner.*", "versions", from_epoch_nanos(F.col("time_nano")).alias("reading_time"))
         .withColumn("date", F.to_date("reading_time"))

@@ -29,8 +29,11 @@ def valid_readings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Measurements are not judged: null, negative and repeated ones stay.
     """
+    typed, numbers = conform_schema(raw, TYPED_SENSOR, keep), REQUIRED_SENSOR_COLUMNS[:3]
+    others = [name for name in TYPED_SENSOR.names if name not in numbers]
+    # Spark would push the filter below the parsing and so parse twice. It cannot push it through a generator.
     return (
-        conform_schema(raw, TYPED_SENSOR, keep)
+        typed.select(*keep, F.inline(F.array(F.struct(*numbers))), *others)
         .dropna(subset=REQUIRED_SENSOR_COLUMNS)
         .withColumn("reading_time", from_epoch_nanos(F.col("time_nano")))
         .withColumn("date", F.to_date("reading_time"))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from hazeline.operators.corrections import merged_readings
 from hazeline.operators.summary import summarize, trailing_hours
 from hazeline.plans.refresh import append_feeds, build_gold
 from hazeline.queries import air, operations, places, reports
@@ -40,6 +41,7 @@ def test_gold_shuffles_each_feed_once_and_broadcasts_the_gas_hours(spark, small_
         reports.sql_request_screening,
         operations.device_daily_completeness,
         air.index_restatement,
+        air.location_pm_trend,
         air.pm_gas_correlation,
         places.location_neighbours,
         places.reading_gas_asof,
@@ -50,6 +52,16 @@ def test_no_cross_join_no_python_and_no_single_partition(spark, small_archive, q
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|SinglePartition", plan)
 
 
+def test_every_raw_number_is_parsed_once(spark, small_archive):
+    parsed = re.findall(r"try_cast\((\w+)#\d+ as (?:bigint|double)", plan_of(Archive(spark, small_archive).readings()))
+    assert len(parsed) == len(set(parsed)) == 6
+
+
+def test_merging_corrections_shuffles_and_sorts_once(spark, small_archive):
+    operators = operators_of(merged_readings(Archive(spark, small_archive).readings("landed_at")))
+    assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
+
+
 def test_the_daily_ranking_is_cut_to_its_top_before_the_shuffle(spark, small_archive):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(air.worst_locations_daily(spark, small_archive)))
 
