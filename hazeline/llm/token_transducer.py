@@ -176,7 +176,7 @@ class TokenTransducer:
         step = self.state_number(name) << _COUNT_BITS | tokens
         self._keys[slot], self._steps[slot] = key, step
         self._transitions += 1
-        if 2 * self._transitions > len(self._keys):
+        if 4 * self._transitions > len(self._keys):
             entries = zip(self._keys, self._steps, strict=True)
             self._make_table(self._bits + 1)
             for held, its_step in entries:
@@ -185,17 +185,25 @@ class TokenTransducer:
                     self._keys[slot], self._steps[slot] = held, its_step
         return step
 
+    def _step_all(self, keys: np.ndarray) -> np.ndarray:
+        """As `_step`, probing the table for all keys at once."""
+        held = np.frombuffer(self._keys, np.int64)
+        slots = (keys.view(np.uint64) * np.uint64(_MULTIPLIER) >> np.uint64(64 - self._bits)).view(np.int64)
+        displaced = probing = np.flatnonzero(held.take(slots) != keys)
+        while len(probing := probing[held[slots[probing]] >= 0]):
+            slots[probing] -= 1
+            probing = probing[held[slots[probing]] != keys[probing]]
+        steps, new = np.frombuffer(self._steps, np.int64).take(slots), displaced[held[slots[displaced]] < 0]
+        steps[new] = list(map(self._step, keys[new].tolist()))
+        return steps
+
     def _run(self, tape: np.ndarray, starts: np.ndarray, ends: np.ndarray, states: np.ndarray) -> np.ndarray:
         """Read ranges of the tape from the given states. Returns the states reached and the tokens emitted."""
         order = np.argsort(starts - ends, kind="stable")
         starts, ends, states, tokens = starts[order], ends[order], states[order], np.zeros(len(order), np.int64)
         shortfall, done = starts - ends, 0
         while (lanes := np.searchsorted(shortfall, -done)) > _FEW_LANES:
-            keys = states[:lanes] << _CODE_POINT_BITS | tape[done:].take(starts[:lanes])
-            slots = (keys.view(np.uint64) * np.uint64(_MULTIPLIER) >> np.uint64(64 - self._bits)).view(np.int64)
-            steps = np.frombuffer(self._steps, np.int64).take(slots)
-            elsewhere = np.flatnonzero(np.frombuffer(self._keys, np.int64).take(slots) != keys)
-            steps[elsewhere] = list(map(self._step, keys[elsewhere].tolist()))
+            steps = self._step_all(states[:lanes] << _CODE_POINT_BITS | tape[done:].take(starts[:lanes]))
             states[:lanes] = steps >> _COUNT_BITS
             tokens[:lanes] += steps & (1 << _COUNT_BITS) - 1
             done += 1
