@@ -10,8 +10,9 @@ from hazeline.functions.aqi import GAS_SCALES, PM_SCALES, Missing
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, on_earth
 from hazeline.functions.times import hour_of
 from hazeline.operators.gold import gas_precedence, one_gas_row_per_hour, with_aqi, with_indices
+from hazeline.operators.neighbourhoods import neighbourhoods, with_spot
 from hazeline.operators.quantiles import percentile, ranked_values
-from hazeline.operators.spatial import NEIGHBOUR_RADIUS_KM, nearby_spots, nearest_sites, with_spot
+from hazeline.operators.spatial import NEIGHBOUR_RADIUS_KM, nearest_sites
 from hazeline.schemas import DEVICE_HOUR, GASES, LOCATION_HOUR
 from hazeline.scratch import materialize
 
@@ -80,31 +81,59 @@ def with_latest_gas(
     )
 
 
+def _could_hold_outliers(elevated: DataFrame, by_group: DataFrame, reach: DataFrame) -> DataFrame:
+    """The zone-hours in which enough nearby values may lie below half of the zone's highest.
+
+    This needs only how many values of each group fall into each of a few bands, which are 19% wide.
+    """
+
+    def band(value: str) -> str:
+        return f"floor(4 * log2(greatest({value}, {PM25_LIMIT / 2})))"
+
+    tallies = (
+        by_group.groupBy("nearby", "hour_timestamp", F.expr(band("pm2_5")).alias("band"))
+        .count()
+        .groupBy("nearby", "hour_timestamp")
+        .agg(F.collect_list(F.struct("band", "count")).alias("bands"), F.sum("count").alias("known"))
+    )
+    low = "aggregate(bands, 0L, (low, each) -> low + IF(each.band <= half_peak, each.count, 0))"
+    return (
+        elevated.groupBy("zone", "hour_timestamp")
+        .agg(F.expr(band("max(pm2_5) / 2")).alias("half_peak"))
+        .join(reach, "zone")
+        .join(materialize(tallies, "tallies"), ["nearby", "hour_timestamp"])
+        .groupBy("zone", "hour_timestamp")
+        .agg(F.expr(f"2 * sum({low}) >= sum(known) - 1").alias("possible"))
+        .where("possible")
+    )
+
+
 def local_sources(location_hours: DataFrame, positions: DataFrame, min_neighbours: int = 2) -> DataFrame:
     """Hours in which a location was above the PM2.5 limit and twice the lower median of its neighbours.
 
     An outlier lies above that median, so leaving it out shifts none of the ranks up to there. One
-    ranking of all values around a spot therefore serves every location on it.
+    ranking of all values around a zone therefore serves every location in it, and values are ranked
+    only where counts cannot rule an outlier out.
     """
-    spot_hour = ["spot", "hour_timestamp"]
-    placed = location_hours.where(F.col("pm2_5").isNotNull()).join(with_spot(positions), "location_name")
-    values = materialize(placed.select("location_name", *spot_hour, "pm2_5"), "hours")
+    near, zone_hour = neighbourhoods(positions), ["zone", "hour_timestamp"]
+    zones, measured = near.zones(), location_hours.where(F.col("pm2_5").isNotNull())
+    placed = measured.join(with_spot(positions).join(zones, "spot"), "location_name")
+    values = materialize(placed.select("location_name", "spot", *zone_hour, "pm2_5"), "hours")
     elevated = values.where(F.col("pm2_5") > PM25_LIMIT)
-    around = (
-        elevated.select(*spot_hour)
-        .distinct()
-        .join(nearby_spots(positions), "spot")
-        .join(values.selectExpr("spot AS nearby", "hour_timestamp", "pm2_5"), ["nearby", "hour_timestamp"])
-    )
+    groups_of_zones = near.members.join(zones, "spot").select("zone", "group").distinct()
+    reach = materialize(groups_of_zones.join(near.links, "group").select("zone", "nearby"), "reach")
+    by_group = values.join(near.members, "spot").selectExpr("group AS nearby", "hour_timestamp", "pm2_5")
+    suspects = _could_hold_outliers(elevated, by_group, reach)
+    around = suspects.join(reach, "zone").join(by_group, ["nearby", "hour_timestamp"])
     medians = (
-        ranked_values(around, spot_hour, "pm2_5")
+        ranked_values(around, zone_hour, "pm2_5")
         .withColumn("total", F.col("total") - 1)
-        .groupBy(*spot_hour)
+        .groupBy(*zone_hour)
         .agg(F.max("total").alias("neighbours"), percentile("pm2_5", 50).alias("neighbour_median"))
         .where(F.col("neighbours") >= min_neighbours)
     )
     return (
-        elevated.join(materialize(medians, "medians"), spot_hour)
+        elevated.join(materialize(medians, "medians"), zone_hour)
         .where(F.col("pm2_5") > 2 * F.col("neighbour_median"))
         .select(*LOCATION_HOUR, "pm2_5", "neighbours", "neighbour_median")
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hazeline.analytics.particulates import PM25_LIMIT, valid_days
 from hazeline.functions.times import by_clock_hour, hour_number, with_hour_number
-from hazeline.operators.graph import connected_components, nearest_origins
+from hazeline.operators.graph import connected_components, nearest_origins, one_hop
 from hazeline.operators.linear import MAX_TASK_LINKS, solve
-from hazeline.operators.spatial import nearby_spots, neighbours_within, with_spot
+from hazeline.operators.neighbourhoods import Neighbourhoods, neighbourhoods, with_spot
 from hazeline.schemas import DEVICE_HOUR, LOCATION_HOUR
 from hazeline.scratch import materialize
 
@@ -30,19 +30,18 @@ def _spells_of_spots(polluted: DataFrame) -> DataFrame:
     return materialize(spot_hours.select("spot", "hour", _label(spell, "spot").alias("node")), "spells")
 
 
-def _touching_spells(spells: DataFrame, positions: DataFrame) -> DataFrame:
-    """Edges between nearby spells that share an hour. They are compared a day at a time, as bit masks."""
-    days = spells.groupBy("spot", "node", F.floor(F.col("hour") / 24).alias("day")).agg(
-        F.expr("bit_or(shiftleft(1, int(pmod(hour, 24))))").alias("mask")
-    )
-    return (
-        nearby_spots(positions)
-        .where("spot < nearby")
-        .join(days, "spot")
-        .join(days.toDF("nearby", "target", "day", "target_mask"), ["nearby", "day"])
-        .where("mask & target_mask != 0")
-        .selectExpr("node AS source", "target")
+def _touching_spells(spells: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """Edges that connect nearby spells which share an hour: a star within each group, and one edge per link."""
+    in_groups = spells.join(near.members, "spot")
+    hubs = materialize(in_groups.groupBy("group", "hour").agg(F.min("node").alias("source")), "hubs")
+    within = in_groups.join(hubs, ["group", "hour"]).select("source", F.col("node").alias("target"))
+    across = (
+        near.links.where("group < nearby")
+        .join(hubs, "group")
+        .join(hubs.toDF("nearby", "hour", "target"), ["nearby", "hour"])
+        .select("source", "target")
     )
+    return within.union(across).where("source != target").distinct()
 
 
 def regional_events(location_hours: DataFrame, positions: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
@@ -56,9 +55,9 @@ def regional_events(location_hours: DataFrame, positions: DataFrame, limit: floa
         .select(*LOCATION_HOUR, "hour", "pm2_5", spot.alias("spot"), continues.alias("continues")),
         "polluted",
     )
-    spells = _spells_of_spots(polluted)
+    spells, near = _spells_of_spots(polluted), neighbourhoods(positions)
     return (
-        _with_component(polluted.join(spells, ["spot", "hour"]), _touching_spells(spells, positions))
+        _with_component(polluted.join(spells, ["spot", "hour"]), _touching_spells(spells, near))
         .groupBy("component", "location_name")
         .agg(
             F.min("hour_timestamp").alias("first"),
@@ -80,20 +79,14 @@ def regional_events(location_hours: DataFrame, positions: DataFrame, limit: floa
 
 
 def hops_to_monitors(positions: DataFrame, monitor_hours: DataFrame) -> DataFrame:
-    """For each location, the reference monitor that the fewest neighbour steps lead to; null if none does.
-
-    In the search, the lowest name stands for all monitors of a spot, and another for all its other locations.
-    """
+    """For each location, the reference monitor that the fewest neighbour steps lead to; null if none does."""
     monitors = monitor_hours.select("location_name", F.lit(True).alias("is_monitor")).distinct()
-    places = with_spot(positions).join(monitors, "location_name", "left").fillna({"is_monitor": False})
-    kinds = places.groupBy("spot", "is_monitor", "latitude", "longitude")
-    stand_ins = materialize(kinds.agg(F.min("location_name").alias("node")), "spots")
-    edges = neighbours_within(stand_ins.withColumnRenamed("node", "location_name")).selectExpr(
-        "floor(latitude) * 1000 + floor(longitude) AS area", "location_name AS source", "neighbour_name AS target"
-    )
-    reached = stand_ins.join(nearest_origins(edges, stand_ins.where("is_monitor")), "node")
-    return places.join(reached, ["spot", "is_monitor"], "left").selectExpr(
-        "location_name", "IF(is_monitor, 0, hops) AS hops", "IF(is_monitor, location_name, origin) AS monitor_name"
+    places, legs = with_spot(positions).join(monitors, "location_name", "left"), neighbourhoods(positions).legs()
+    # The search starts after the first step, which also reaches the other locations of a monitor's own spot.
+    beside_monitors = one_hop(places.where("is_monitor").selectExpr("spot AS node", "location_name AS origin"), *legs)
+    reached = nearest_origins(beside_monitors, *legs).withColumnRenamed("node", "spot")
+    return places.join(reached, "spot", "left").selectExpr(
+        "location_name", "IF(is_monitor, 0, hops + 1) AS hops", "IF(is_monitor, location_name, origin) AS monitor_name"
     )
 
 
@@ -132,12 +125,13 @@ def device_gains(device_hours: DataFrame, shrinkage: float = 0.1, max_task_links
     return devices.join(biases, "unknown").select("name", "hours", F.exp("value").alias("gain"))
 
 
-def _spot_days(places: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
+def _spot_days(places: DataFrame, measured: DataFrame, near: Neighbourhoods) -> DataFrame:
     """How many locations of each spot are `measured` and `silent`, on every date on which a connected one is measured.
 
     Each such date of a connected group of spots is one `system`.
     """
-    groups = connected_components(pairs.toDF("source", "target")).withColumnRenamed("node", "spot")
+    into_groups, between_groups, _ = near.legs()
+    groups = connected_components(into_groups.union(between_groups)).withColumnRenamed("node", "spot")
     known = measured.groupBy("spot", "date").agg(F.count("*").alias("measured"), F.sum("pm2_5").alias("total"))
     informed_dates = known.join(groups, "spot").select("component", "date").distinct()
     return (
@@ -158,23 +152,31 @@ def infill(location_hours: DataFrame, positions: DataFrame, max_task_links: int
     """
     places = with_spot(positions).select("location_name", "spot")
     measured = materialize(valid_days(location_hours).join(places, "location_name"), "days")
-    pairs = materialize(nearby_spots(positions), "pairs")
-    days = materialize(_spot_days(places, measured, pairs), "spot-days")
-    around = (
-        days.where("silent > 0")
-        .selectExpr("system", "date", "spot", "silent AS equations")
-        .join(pairs, "spot")
-        .join(days.selectExpr("spot AS nearby", "date", "locations", "measured", "silent", "total"), ["nearby", "date"])
-        .withColumnsRenamed({"spot": "unknown", "nearby": "other"})
+    near = neighbourhoods(positions)
+    days = materialize(_spot_days(places, measured, near).join(near.members, "spot"), "spot-days")
+    sums = (F.sum(name).alias(f"near_{name}") for name in ("locations", "measured", "silent", "total"))
+    groups = materialize(days.groupBy("system", "group").agg(*sums), "group-days")
+    links = (
+        groups.where("near_silent > 0")
+        .select("system", "group")
+        .join(near.links, "group")
+        .join(groups.withColumnRenamed("group", "nearby"), ["system", "nearby"])
+    )
+    counts = ("near_locations", "near_measured", "near_total")
+    around = links.groupBy("system", "group").agg(*(F.sum(name).alias(name) for name in counts))
+    members = days.where("silent > 0").withColumnsRenamed({"spot": "unknown", "silent": "share"})
+    # A location is counted among its own neighbours, which cancels out on both sides of its equation.
+    equations = members.join(around, ["system", "group"]).groupBy("system", "date", "unknown", "share").agg(
+        F.expr("share * sum(near_locations) AS diagonal"),
+        F.expr("share * sum(near_total) AS constant"),
+        F.expr("sum(near_measured) AS measured_neighbours"),
     )
-    unknowns = around.groupBy("system", "date", "unknown", "equations").agg(
-        F.expr("equations * (sum(locations) - equations)").alias("diagonal"),
-        F.expr("equations * sum(total)").alias("constant"),
-        F.sum("measured").alias("measured_neighbours"),
+    unknowns = materialize(equations, "equations")
+    couplings = links.where("near_silent > 0 AND group <= nearby").selectExpr(
+        "system", "group AS unknown", "nearby AS other", "-1 AS weight"
     )
-    links = around.where("silent > 0 AND unknown < other").withColumn("weight", F.expr("-equations * silent"))
     return (
-        unknowns.join(solve(unknowns, links, max_task_links), ["system", "unknown"])
+        unknowns.join(solve(unknowns, couplings, max_task_links, members), ["system", "unknown"])
         .join(places.withColumnRenamed("spot", "unknown"), "unknown")
         .join(measured, ["location_name", "date"], "left_anti")
         .selectExpr("location_name", "date", "measured_neighbours", "value AS pm2_5")

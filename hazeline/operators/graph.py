@@ -1,13 +1,11 @@
 """Connectivity and distances in graphs whose edges are rows of `source` and `target`: texts or longs.
 
-Both algorithms work in passes. In a pass, every task takes blocks of a bounded number of edges and
-gets as far as it can within each; a shuffle then combines what the blocks found. They run until
-nothing changes, so chains of any length are followed, and each pass is stored to cut the lineage.
+Both algorithms work in passes and run until nothing changes, so chains of any length are followed.
+Each pass is stored, which cuts the lineage.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +18,7 @@ from hazeline.scratch import Stored, store
 BLOCK_EDGES = 500_000
 
 _MIN_TASK_EDGES = 200
+_RINGS_PER_TABLE = 32
 
 
 def _tasks_for(edges: Stored, block_edges: int) -> int:
@@ -74,7 +73,8 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label every `node` that has an edge with its `component`, which is the name of one of its members.
 
-    Each pass merges nodes into their leaders and keeps only the edges between different leaders.
+    In a pass, every task merges what it can within blocks of a bounded number of edges. Nodes are then
+    replaced by their leaders, and only the edges between different leaders are left for the next pass.
     """
 
     def elect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,53 +100,30 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels.select("node", "component")
 
 
-def _improvements_in_block(edges: pd.DataFrame) -> pd.DataFrame:
-    """Spread the known labels along the block's edges, nearest first."""
-    onward = defaultdict(list)
-    for source, target in zip(edges["source"], edges["target"], strict=True):
-        onward[source].append(target)
-    known = edges.dropna(subset="origin").drop_duplicates("source")
-    queue = sorted(zip(known["hops"].astype(int), known["origin"], known["source"], strict=True))
-    best = {}
-    while queue:
-        hops, origin, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = (node, hops, origin)
-            for target in onward[node]:
-                if target not in best:
-                    heapq.heappush(queue, (hops + 1, origin, target))
-    return pd.DataFrame(best.values(), columns=["node", "hops", "origin"])
-
-
-def nearest_origins(edges: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """For each `node` that can be reached from one of `origins`: the fewest `hops`, and that `origin`.
-
-    Ties go to the lowest origin. Edges are directed and have an `area` to sort by: the more of a
-    path lies in one area, the fewer passes it takes.
-    """
+def one_hop(labelled: DataFrame, *legs: DataFrame) -> DataFrame:
+    """Carry each node's `origin` along the edges of every leg in turn. Where several arrive, the lowest wins."""
+    for edges in legs:
+        arrivals = edges.join(labelled.selectExpr("node AS source", "origin"), "source")
+        labelled = arrivals.groupBy(F.col("target").alias("node")).agg(F.min("origin").alias("origin"))
+    return labelled
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from map(_improvements_in_block, _blocks(batches, block_edges))
-
-    links = store(edges.select("area", "source", "target"), "edges")
-    labels = store(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "labels")
-    while True:
-        offers = (
-            links.rows.join(labels.rows.select(F.col("node").alias("source"), "hops", "origin"), "source", "left")
-            .repartitionByRange(_tasks_for(links, block_edges), "area", "source", "target")
-            .sortWithinPartitions("area", "source")
-            .mapInPandas(spread, "node string, hops int, origin string")
-        )
-        merged = (
-            offers.withColumn("offered", F.lit(True))
-            .unionByName(labels.rows.select("node", "hops", "origin", F.lit(False).alias("offered")))
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "origin", "offered")).alias("best"))
-            .select("node", "best.*")
-        )
-        # An offer wins only if it is strictly better than the label held.
-        earlier, labels = labels, store(merged, "labels", improved=F.count_if("offered"))
-        earlier.release()
-        if not labels.figures["improved"]:
-            links.release()
-            return labels.rows.drop("offered")
+
+def nearest_origins(starts: DataFrame, *legs: DataFrame) -> DataFrame:
+    """For each `node` that can be reached from `starts`: the fewest `hops`, and the `origin` of that start.
+
+    A hop takes the `legs` in turn, and it must be possible to hop back. Ties go to the lowest origin. A pass
+    joins only the ring of nodes that was reached last, and a hop from there cannot lead behind the ring before.
+    """
+    rings = [store(starts.select("node", F.lit(0).alias("hops"), "origin"), "ring")]
+    hops = 0
+    while rings[-1].count:
+        hops += 1
+        behind = reduce(DataFrame.union, (ring.rows for ring in rings[-2:]))
+        new = one_hop(rings[-1].rows, *legs).join(behind, "node", "left_anti")
+        rings.append(store(new.select("node", F.lit(hops).alias("hops"), "origin"), "ring"))
+        if len(rings) > _RINGS_PER_TABLE:
+            inner = rings[:-2]
+            rings[:-2] = [store(reduce(DataFrame.union, (ring.rows for ring in inner)).hint("rebalance"), "rings")]
+            for ring in inner:
+                ring.release()
+    return reduce(DataFrame.union, (ring.rows for ring in rings))

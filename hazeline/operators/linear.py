@@ -5,8 +5,13 @@ An unknown is a row of `system`, `unknown`, `diagonal` and `constant`. A link is
 
     diagonal * x + (the sum over its links of weight * the linked unknown) = constant
 
-All systems are solved by conjugate gradients with the diagonal as preconditioner. One that fits a
-task's budget is solved inside a task. Larger ones are solved together, with one join per step.
+Where many unknowns are all linked alike, links can join groups instead. A member is then a row of
+`system`, `unknown`, `group` and `share`, and a link between two groups stands for a link of weight
+share * weight * share between each member of the one and each of the other.
+
+All systems are solved by conjugate gradients with the diagonal as preconditioner, each with its own step
+sizes and until its own residual is small. A system that fits a task's budget takes these steps inside a
+task. A larger one takes the same steps as joins.
 """
 
 import numpy as np
@@ -14,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hazeline.parallel import task_count
-from hazeline.scratch import Stored, materialize, store
+from hazeline.parallel import spread, task_count
+from hazeline.scratch import materialize, store
 
 MAX_TASK_LINKS = 1_000_000
 
@@ -26,88 +31,110 @@ _PARCEL_ROWS = 100_000
 _KEY = ["system", "unknown"]
 
 
-def _solve_in_task(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Solve a parcel of systems side by side, each with step sizes of its own."""
-    index = pd.MultiIndex.from_frame(unknowns[_KEY])
-    one, other = (index.get_indexer(pd.MultiIndex.from_frame(links[["system", end]])) for end in ("unknown", "other"))
-    rows, columns = np.concatenate([one, other]), np.concatenate([other, one])
-    weights, system = np.tile(links["weight"].to_numpy(), 2), index.codes[0]
-
-    def per_system(terms: np.ndarray) -> np.ndarray:
-        return np.bincount(system, terms)[system]
+def _factors(links: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The matrix without its diagonal as a product of sparse factors: entries from `source` to `target`."""
+    both_ways = links.selectExpr("system", "stack(2, unknown, other, other, unknown) AS (source, target)", "weight")
+    entries = both_ways.withColumn("weight", F.expr("double(weight) / IF(source = target, 2, 1)"))
+    if members is None:
+        return entries.withColumn("factor", F.lit(0))
+    return (
+        entries.withColumn("factor", F.lit(1))
+        .union(members.selectExpr("system", "unknown", "group", "double(share)", "0"))
+        .union(members.selectExpr("system", "group", "unknown", "double(share)", "2"))
+    )
 
-    diagonal, residual = unknowns["diagonal"].to_numpy(), unknowns["constant"].to_numpy()
-    value, direction = np.zeros(len(index)), residual / diagonal
-    error = per_system(residual * direction)
-    goal = error * _TOLERANCE**2
-    while (unsolved := error > goal).any():
-        image = diagonal * direction + np.bincount(rows, weights * direction[columns], len(index))
-        step = error / np.where(unsolved, per_system(direction * image), np.inf)
-        value, residual = value + step * direction, residual - step * image
-        earlier_error, error = error, per_system(residual * residual / diagonal)
-        direction = residual / diagonal + error / np.where(unsolved, earlier_error, np.inf) * direction
-    return unknowns[_KEY].assign(value=value)
 
+def _solve_in_tasks(unknowns: DataFrame, entries: DataFrame, factors: int, parcels: int) -> DataFrame:
+    def solve_parcel(equations: pd.DataFrame, matrix: pd.DataFrame) -> pd.DataFrame:
+        ends = [matrix[["system", end]].set_axis(_KEY, axis=1) for end in ("source", "target")]
+        numbers = pd.concat([equations[_KEY], *ends]).groupby(_KEY, sort=False).ngroup().to_numpy()
+        size, system = len(equations), pd.factorize(equations["system"])[0]
+        (source, target), weight = numbers[size:].reshape(2, -1), matrix["weight"].to_numpy()
+        chosen = (matrix["factor"].to_numpy() == factor for factor in range(factors))
+        chain = [(source[part], target[part], weight[part]) for part in chosen]
+
+        def per_system(terms: np.ndarray) -> np.ndarray:
+            return np.bincount(system, terms)[system]
+
+        diagonal, residual = equations["diagonal"].to_numpy(), equations["constant"].to_numpy()
+        value, direction, names = np.zeros(size), residual / diagonal, numbers.max(initial=0) + 1
+        error = per_system(residual * direction)
+        goal = error * _TOLERANCE**2
+        while (unsolved := error > goal).any():
+            pulled = direction
+            for sources, targets, weights in chain:
+                pulled = np.bincount(targets, weights * pulled[sources], names)
+            image = diagonal * direction + pulled[:size]
+            step = error / np.where(unsolved, per_system(direction * image), np.inf)
+            value, residual = value + step * direction, residual - step * image
+            earlier_error, error = error, per_system(residual * residual / diagonal)
+            direction = residual / diagonal + error / np.where(unsolved, earlier_error, np.inf) * direction
+        return equations[_KEY].assign(value=value)
 
-def _solve_in_tasks(unknowns: DataFrame, links: DataFrame, parcels: int) -> DataFrame:
     def packed(rows: DataFrame) -> GroupedData:
         return rows.withColumn("parcel", F.pmod(F.xxhash64("system"), parcels)).groupBy("parcel")
 
-    both = packed(unknowns).cogroup(packed(links))
-    return both.applyInPandas(_solve_in_task, "system string, unknown string, value double")
-
-
-def _numbered(unknowns: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Unknowns with an `id`, and links from `id` to `linked` in both directions. Numbers join much faster."""
-    numbered = materialize(unknowns.withColumn("id", F.monotonically_increasing_id()), "unknowns")
-    ids = numbered.select(*_KEY, "id")
-    pairs = links.join(ids, _KEY).join(ids.toDF("system", "other", "linked"), ["system", "other"])
-    both_ways = pairs.selectExpr("stack(2, id, linked, linked, id) AS (id, linked)", "weight")
-    return numbered, materialize(both_ways, "links")
-
-
-def _multiplied(state: DataFrame, links: DataFrame) -> Stored:
-    """Add `image`, the matrix times `direction`. The sums taken on the way give both step sizes."""
-    directions = state.selectExpr("id AS linked", "direction")
-    pulled = links.join(directions, "linked").groupBy("id").agg(F.expr("sum(weight * direction)").alias("pulled"))
-    image = F.expr("diagonal * direction + zeroifnull(pulled)")
-    return store(
-        state.join(pulled, "id", "left").withColumn("image", image).drop("pulled"),
-        "gradients",
-        error=F.expr("sum(residual * residual / diagonal)"),
-        curvature=F.expr("sum(direction * image)"),
-        mixed=F.expr("sum(residual * image / diagonal)"),
-        squared=F.expr("sum(image * image / diagonal)"),
+    both = packed(unknowns).cogroup(packed(entries))
+    return both.applyInPandas(solve_parcel, "system string, unknown string, value double")
+
+
+def _with_image(state: DataFrame, chain: list[DataFrame]) -> DataFrame:
+    """Add `image`, the matrix times `direction`, for the systems that are still unsolved."""
+    pulled = state.where("unsolved").selectExpr("system", "unknown AS source", "direction AS pulled")
+    for factor in chain:
+        targets = factor.join(pulled, ["system", "source"]).groupBy("system", F.col("target").alias("source"))
+        pulled = targets.agg(F.expr("sum(weight * pulled) AS pulled"))
+    joined = state.join(pulled.withColumnRenamed("source", "unknown"), _KEY, "left")
+    return joined.withColumn("image", F.expr("diagonal * direction + zeroifnull(pulled)")).drop("pulled")
+
+
+def _stepped(state: DataFrame) -> DataFrame:
+    """Take one step in every system. Four sums give its length and the error after it."""
+    sums = state.groupBy("system").agg(
+        F.expr("sum(residual * residual / diagonal) AS error"),
+        F.expr("sum(direction * image) AS curvature"),
+        F.expr("sum(residual * image / diagonal) AS mixed"),
+        F.expr("sum(image * image / diagonal) AS squared"),
+    )
+    turn = "IF(unsolved, greatest(error - 2 * step * mixed + step * step * squared, 0) / error, 0)"
+    return (
+        state.join(sums, "system")
+        .withColumn("goal", F.coalesce("goal", F.col("error") * _TOLERANCE**2))
+        .withColumn("unsolved", F.expr("error > goal"))
+        .withColumn("step", F.expr("IF(unsolved, error / curvature, 0)"))
+        .withColumns({"value": F.expr("value + step * direction"), "residual": F.expr("residual - step * image")})
+        .withColumn("direction", F.expr(f"residual / diagonal + {turn} * direction"))
+        .select(*_KEY, "diagonal", "value", "residual", "direction", "goal", "unsolved")
     )
 
 
-def _solve_across_tasks(unknowns: DataFrame, links: DataFrame) -> DataFrame:
-    unknowns, links = _numbered(unknowns, links)
-    start = ("id", "diagonal", "0D AS value", "constant AS residual", "constant / diagonal AS direction")
-    state = _multiplied(unknowns.selectExpr(*start), links)
-    goal = state.figures["error"] * _TOLERANCE**2
-    diagonal, value, residual, direction, image = map(F.col, ("diagonal", "value", "residual", "direction", "image"))
-    while (error := state.figures["error"]) > goal:
-        step = error / state.figures["curvature"]
-        next_error = max(error - 2 * step * state.figures["mixed"] + step**2 * state.figures["squared"], 0.0)
-        moved = state.rows.withColumns({"value": value + step * direction, "residual": residual - step * image})
-        turned = moved.withColumn("direction", residual / diagonal + next_error / error * direction)
-        earlier, state = state, _multiplied(turned, links)
-        earlier.release()
-    return unknowns.join(state.rows.select("id", "value"), "id").select(*_KEY, "value")
-
-
-def solve(unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """The `value` of every unknown, by `system` and `unknown`. Both of these are text."""
+def _solve_across_tasks(unknowns: DataFrame, entries: DataFrame, factors: int) -> DataFrame:
+    # The matrix is dealt out and sorted once. A lost executor's share is rebuilt from the stored entries.
+    parts = (spread(entries.where(F.col("factor") == factor), "system", "source") for factor in range(factors))
+    chain = [part.sortWithinPartitions("system", "source").persist() for part in parts]
+    start = ("0D AS value", "constant AS residual", "constant / diagonal AS direction", "double(NULL) AS goal")
+    rows, state = unknowns.selectExpr(*_KEY, "diagonal", *start, "true AS unsolved"), None
+    while state is None or state.figures["unsolved"]:
+        earlier, state = state, store(_with_image(rows, chain), "gradients", unsolved=F.count_if("unsolved"))
+        rows = _stepped(state.rows)
+        if earlier:
+            earlier.release()
+    for factor in chain:
+        factor.unpersist()
+    return state.rows.select(*_KEY, "value")
+
+
+def solve(
+    unknowns: DataFrame, links: DataFrame, max_task_links: int = MAX_TASK_LINKS, members: DataFrame | None = None
+) -> DataFrame:
+    """The `value` of every unknown, by `system` and `unknown`, which are text. With `members`, links join groups."""
     terms = (F.col(name).cast("double") for name in ("diagonal", "constant"))
     equations = store(unknowns.select(*_KEY, *terms), "equations")
-    couplings = store(links.select(*_KEY, "other", F.col("weight").cast("double")), "links")
-    parts = (equations.rows, couplings.rows)
-    parcels = max(task_count(unknowns.sparkSession), (equations.count + couplings.count) // _PARCEL_ROWS)
-    if couplings.count > max_task_links:
-        large = store(couplings.rows.groupBy("system").count().where(F.col("count") > max_task_links), "systems")
-        if large.count:
-            in_tasks = _solve_in_tasks(*(rows.join(large.rows, "system", "left_anti") for rows in parts), parcels)
-            across_tasks = _solve_across_tasks(*(rows.join(large.rows, "system", "left_semi") for rows in parts))
-            return in_tasks.unionByName(across_tasks)
-    return _solve_in_tasks(*parts, parcels)
+    entries, factors = store(_factors(links, members), "links"), 1 if members is None else 3
+    parts = (equations.rows, entries.rows)
+    parcels = max(task_count(unknowns.sparkSession), (equations.count + entries.count) // _PARCEL_ROWS)
+    if entries.count <= 2 * max_task_links:
+        return _solve_in_tasks(*parts, factors, parcels)
+    large = materialize(entries.rows.groupBy("system").count().where(F.col("count") > 2 * max_task_links), "systems")
+    in_tasks = _solve_in_tasks(*(rows.join(large, "system", "left_anti") for rows in parts), factors, parcels)
+    return in_tasks.union(_solve_across_tasks(*(rows.join(large, "system", "left_semi") for rows in parts), factors))

@@ -92,21 +92,6 @@ def neighbours_within(
     return _pairs_within(positions, radius_km, chunk_points).where("location_name != neighbour_name")
 
 
-def with_spot(positions: DataFrame) -> DataFrame:
-    """Add `spot`, which names a position. Locations that share one have the same neighbours.
-
-    Analyses that work on spots never pair such locations with each other, however many there are.
-    """
-    return positions.withColumn("spot", F.concat_ws(",", "latitude", "longitude"))
-
-
-def nearby_spots(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
-    """Pair each `spot` with every `nearby` one, itself included."""
-    spots = with_spot(positions).selectExpr("spot AS location_name", "latitude", "longitude").distinct()
-    pairs = _pairs_within(materialize(spots, "spots"), radius_km, _CHUNK_POINTS)
-    return pairs.selectExpr("location_name AS spot", "neighbour_name AS nearby")
-
-
 def _box_distance(per_axis: str) -> Column:
     terms = (f"pow({per_axis.format(axis)}, 2)" for axis in _AXES)
     return F.expr(f"sqrt({' + '.join(terms)})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics import devices, feeds, gases, network, sketches
 from hazeline.operators.corrections import merged_readings
+from hazeline.operators.linear import MAX_TASK_LINKS
 from hazeline.operators.csv_records import csv_files
 from hazeline.plans.fetch import eligible_objects
 from hazeline.plans.lake import Lake
@@ -100,6 +101,6 @@ def colocated_device_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.colocated_bias(Archive(spark, data_dir).device_hours())
 
 
-def network_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_bias_fit(spark: SparkSession, data_dir: str, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Every device's gain, fitted jointly over the whole network."""
-    return network.device_gains(Archive(spark, data_dir).device_hours())
+    return network.device_gains(Archive(spark, data_dir).device_hours(), max_task_links=max_task_links)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics import gases, geography, network
 from hazeline.operators.corrections import merged_readings
+from hazeline.operators.linear import MAX_TASK_LINKS
 from hazeline.operators.spatial import location_positions, neighbours_within
 from hazeline.sources.archive import Archive
 
@@ -68,7 +69,7 @@ def monitor_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hops_to_monitors(location_positions(archive.readings()), archive.table("monitor_hours"))
 
 
-def silent_location_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_location_infill(spark: SparkSession, data_dir: str, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Daily PM2.5 at locations with too little data, spread from their measured neighbours."""
     archive = Archive(spark, data_dir)
-    return network.infill(archive.location_hours(), location_positions(archive.readings()))
+    return network.infill(archive.location_hours(), location_positions(archive.readings()), max_task_links)

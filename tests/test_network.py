@@ -57,7 +57,21 @@ def crowded_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("crowded"), sensor_readings=readings, monitor_hours=monitors)
 
 
-@pytest.fixture(params=["medium_archive", "odd_archive", "crowded_archive"])
+@pytest.fixture(scope="module")
+def town_archive(tmp_path_factory):
+    """A dense town that is several times as long as the radius, in which every location has a position of its own."""
+    chance, readings = random.Random(5), []
+    for place in range(300):
+        position = {"location_latitude": chance.uniform(45, 45.07), "location_longitude": chance.uniform(19, 19.01)}
+        for hour in chance.sample(range(24), chance.choice((3, 20))):
+            smog = hour < 3 and position["location_latitude"] < 45.03
+            value = chance.randint(36, 120) if smog or chance.random() < 0.03 else chance.randint(0, 35)
+            readings.append(sensor_row(hour, value, location_name=f"place {place}", **position))
+    monitors = [{"location_name": f"place {place}", "hour_timestamp": at(0)} for place in (0, 7)]
+    return write_archive(tmp_path_factory.mktemp("town"), sensor_readings=readings, monitor_hours=monitors)
+
+
+@pytest.fixture(params=["medium_archive", "odd_archive", "crowded_archive", "town_archive"])
 def archive(request):
     return request.getfixturevalue(request.param)
 
@@ -81,13 +95,12 @@ def test_components_of_chains_and_stars(spark, block_edges):
     assert len(members) == 4
 
 
-@pytest.mark.parametrize("block_edges", [150, 10_000])
-def test_nearest_origins_along_a_long_chain(spark, block_edges):
+def test_nearest_origins_along_a_long_chain(spark):
     pairs = [(f"{place:03d}", f"{place + 1:03d}") for place in range(400)] + [("010", "390"), ("x", "y")]
     linked = adjacency(pairs)
-    edges = frame(spark, "area int, source string, target string", [(0, a, b) for a in linked for b in linked[a]])
+    edges = frame(spark, "source string, target string", [(one, other) for one in linked for other in linked[one]])
     origins = ["100", "300", "alone"]
-    result = nearest_origins(edges, frame(spark, "node string", [(origin,) for origin in origins]), block_edges)
+    result = nearest_origins(frame(spark, "node string, origin string", [(name, name) for name in origins]), edges)
     assert_same_rows(result, [(node, *best) for node, best in nearest(origins, linked).items()])
 
 
@@ -95,20 +108,24 @@ def test_nearest_origins_along_a_long_chain(spark, block_edges):
 def test_linear_systems_within_and_across_tasks(spark, max_task_links):
     chance = random.Random(2)
     systems = {"ring": [(0, 1), (1, 2), (2, 3), (3, 4), (4, 0), (0, 2)], "pair": [(0, 1)], "unlinked": []}
+    systems |= {"huge": [(0, 1), (0, 2), (0, 3)], "tiny": systems["ring"], "zero": systems["ring"]}
+    scales = dict.fromkeys(systems, 1.0) | {"huge": 1e15, "tiny": 1e-15, "zero": 0.0}
     unknowns, links, expected = [], [], []
     for system, pairs in systems.items():
         matrix, constants = np.eye(5) * 3.5, [chance.uniform(-5, 5) for _ in range(5)]
         for one, other in pairs:
             matrix[one, other] = matrix[other, one] = chance.uniform(-1, 1)
-        unknowns += [(system, str(place), 3.5, constant) for place, constant in enumerate(constants)]
+        unknowns += [(system, str(place), 3.5, scales[system] * constant) for place, constant in enumerate(constants)]
         links += [(system, str(one), str(other), matrix[one, other]) for one, other in pairs]
-        expected += [(system, str(place), value) for place, value in enumerate(np.linalg.solve(matrix, constants))]
+        values = np.linalg.solve(matrix, constants) * bool(scales[system])
+        expected += [(system, str(place), value) for place, value in enumerate(values)]
     result = solve(
         frame(spark, "system string, unknown string, diagonal double, constant double", unknowns),
         frame(spark, "system string, unknown string, other string, weight double", links),
         max_task_links,
     )
-    assert_same_rows(result, expected)
+    rescaled = [(system, name, value / (scales[system] or 1)) for system, name, value in result.collect()]
+    assert_same_rows(frame(spark, result.schema, rescaled), expected)
 
 
 def test_smog_events(spark, archive):
@@ -133,10 +150,11 @@ def test_smog_events(spark, archive):
     assert_same_rows(smog_events(spark, archive), expected)
 
 
-def test_outliers_among_locations_that_share_a_position(spark, crowded_archive):
-    expected = duckdb_result(crowded_archive, definition("neighbour_outliers"))
+@pytest.mark.parametrize("archive", ["crowded_archive", "town_archive"], indirect=True)
+def test_outliers_among_many_neighbours(spark, archive):
+    expected = duckdb_result(archive, definition("neighbour_outliers"))
     assert len(expected) > 0
-    assert_same_rows(neighbour_outliers(spark, crowded_archive), expected)
+    assert_same_rows(neighbour_outliers(spark, archive), expected)
 
 
 def test_monitor_hop_distance(spark, archive):
@@ -182,3 +200,19 @@ def test_silent_location_infill(spark, archive):
             expected.append((place, day, len(linked[place] & set(known)), value))
     assert expected
     assert_same_rows(silent_location_infill(spark, archive), expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize("query", [network_bias_fit, silent_location_infill])
+def test_solving_across_tasks_gives_the_same_for_systems_of_any_magnitude(spark, tmp_path, query):
+    readings = [
+        sensor_row(hour, level * (1 + place + device), name=f"{town} {place + device}", **position)
+        for town, level in ((45, 0.01), (50, 1e9))
+        for place, hours in enumerate((18, 1, 1, 18))
+        for position in [{"location_name": f"{town} {place}", "location_latitude": town + 0.015 * place}]
+        for hour in range(hours)
+        for device in range(1 if hour or place > 1 else 2)
+    ]
+    data_dir = write_archive(tmp_path, sensor_readings=readings)
+    within_tasks = query(spark, data_dir).toArrow()
+    assert len(within_tasks) >= 4
+    assert_same_rows(query(spark, data_dir, max_task_links=0), within_tasks)

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from hazeline.operators.neighbourhoods import neighbourhoods
 from hazeline.operators.spatial import nearest_sites, neighbours_within
 from tests.archives import frame
 from tests.compare import assert_same_rows
@@ -60,3 +61,20 @@ def test_the_nearest_site_is_found_however_far(spark, sites):
         metres, site = min((round(kilometres(point, site) * 1000), site) for site in sites)
         expected.append((str(number), *site, metres))
     assert_same_rows(nearest_sites(located(spark, points), located(spark, sites)), expected)
+
+
+@pytest.mark.parametrize("direct_pairs", [1, 64])
+def test_neighbourhoods_cover_each_near_pair_exactly_once(spark, direct_pairs):
+    on_the_edge = [(10 + math.degrees(km / 6371), 5.0) for km in (0, 1e-8, 2 - 1e-7, 2 + 1e-7)]
+    points = scattered(5, 150) + on_the_edge
+    near = neighbourhoods(located(spark, points + points[:9]), direct_pairs=direct_pairs)
+    others = near.members.selectExpr("spot AS other", "group AS nearby")
+    pairs = near.members.join(near.links, "group").join(others, "nearby").select("spot", "other").collect()
+    found = sorted(tuple(tuple(map(float, spot.split(","))) for spot in pair) for pair in pairs)
+    assert found == sorted((one, other) for one in points for other in points if kilometres(one, other) <= 2)
+
+
+def test_a_town_within_the_radius_needs_few_links(spark):
+    chance = random.Random(6)
+    points = [(chance.uniform(45, 45.009), chance.uniform(19, 19.0127)) for _ in range(2000)]
+    assert neighbourhoods(located(spark, points)).links.count() <= 64
