@@ -7,6 +7,10 @@ last bit changes the index. These means are the same for every split of the rows
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.schemas import DOUBLE, LONG, schema_of
+
+SUMS = schema_of(units=DOUBLE, fractions=LONG, count=LONG)
+
 
 def _millionths(value: str) -> str:
     """`value` in whole millionths. Only numbers with many digits need the slow cast to decimal."""
@@ -17,17 +21,13 @@ def _millionths(value: str) -> str:
     )
 
 
-def exact_mean(value: str) -> Column:
-    """Aggregate: the mean of the non-null values, to two places, halves away from zero.
-
-    Values are first rounded to six places, and magnitudes from 1e12 are ignored.
-    """
+def _sums(value: str) -> tuple[str, str, str]:
+    """Units and fractions are summed apart. Neither sum overflows, and both are faster than a wide decimal."""
     amount = _millionths(value)
-    # Units and fractions are summed apart. Neither sum overflows, and both are primitive types,
-    # which aggregate much faster than a wide decimal.
-    units = f"sum(double({amount} div 1000000))"
-    fractions = f"sum({amount} % 1000000)"
-    count = f"count({amount})"
+    return f"sum(double({amount} div 1000000))", f"sum({amount} % 1000000)", f"count({amount})"
+
+
+def _mean(units: str, fractions: str, count: str) -> Column:
     mean = (
         f"CASE WHEN abs({units}) < 1e12 THEN (bigint({units}) * 1000000 + {fractions}) div {count}"
         f" ELSE (CAST({units} AS DECIMAL(28, 0)) * 1000000 + {fractions}) div {count} END"
@@ -35,6 +35,24 @@ def exact_mean(value: str) -> Column:
     return F.expr(f"(round({mean}, -4) div 10000) / 100")
 
 
+def exact_mean(value: str) -> Column:
+    """Aggregate: the mean of the non-null values, to two places, halves away from zero.
+
+    Values are first rounded to six places, and magnitudes from 1e12 are ignored.
+    """
+    return _mean(*_sums(value))
+
+
+def exact_sums(value: str) -> Column:
+    """Aggregate: what `exact_mean` needs to know of some rows, as a struct of type `SUMS`."""
+    return F.expr(f"struct({', '.join(_sums(value))})").cast(SUMS)
+
+
+def mean_of_sums(sums: str) -> Column:
+    """Aggregate: the `exact_mean` of all the rows behind some `exact_sums`."""
+    return _mean(*(f"sum({sums}.{part})" for part in SUMS.names))
+
+
 def mean_index(index: str) -> Column:
     """Aggregate: as `exact_mean`, for indices. Whole numbers add up exactly as doubles."""
     return F.expr(f"round(avg({index}), 2)")

@@ -96,7 +96,12 @@ def hourly_aqi(readings: DataFrame, observations: DataFrame, missing: Missing =
     With `missing="skip"` it is left out instead. Gases are scored before the join, which is once an
     hour instead of once per device.
     """
-    device_hours = with_indices(hourly_means(readings), PM_SCALES)
+    return aqi_of_hours(hourly_means(readings), observations, missing)
+
+
+def aqi_of_hours(means: DataFrame, observations: DataFrame, missing: Missing = "cap") -> DataFrame:
+    """Gold rows from the hourly means of devices."""
+    device_hours = with_indices(means, PM_SCALES)
     gas_hours = with_indices(one_gas_row_per_hour(observations), GAS_SCALES)
     return (
         with_aqi(join_gas(device_hours, gas_hours), missing)

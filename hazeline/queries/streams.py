@@ -87,7 +87,7 @@ def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     register = devices.register_table(spark, scratch_folder(spark, "register"))
     feed = _replay_readings(spark, data_dir, "name", "location_name", "time_nano", "reading_time", PM2_5)
     replay_through(lambda readings: devices.stream_register(readings, register), feed)
-    return register.read().drop("bucket")
+    return register.current().drop("bucket")
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = devices.sessions_table(spark, scratch_folder(spark, "sessions"))
     feed = _replay_readings(spark, data_dir, "name", "reading_time")
     replay_through(lambda readings: devices.stream_sessions(readings, sessions), feed)
-    return sessions.read().drop("bucket")
+    return sessions.current()
 
 
 def stream_pm25_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hazeline.operators.sequences import MAX_SLICE_ROWS, Sequences
 from hazeline.schemas import DATE, DOUBLE, INT, LONG, PM2_5, STRING, schema_of
 from hazeline.scratch import materialize, scratch_scope
 from hazeline.sources.tables import Table
-from hazeline.streaming.batches import run_batches, with_device_bucket
+from hazeline.streaming.batches import MergedTable, run_batches, with_device_bucket
 
 OPEN_ABOVE = PM25.bands[2].c_hi
 CLOSE_AT = PM25.bands[1].c_hi
@@ -26,6 +26,11 @@ _STATE = schema_of(name=STRING, last_nano=LONG, **_ALERT, bucket=INT)
 _ALERT_COLUMNS = ("name", "opened_nano", "closed_nano", "location_name", "readings", "peak_pm2_5")
 
 
+def _newest_states(states: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*_STATE.names[1:]), "last_nano")
+    return states.groupBy("name").agg(newest.alias("state")).select("name", "state.*")
+
+
 @dataclass(frozen=True)
 class AlertStore:
     """The log of openings and closings, and each device's newest reading time and open alert."""
@@ -38,13 +43,13 @@ class AlertStore:
         return Table(self.spark, f"{self.path}/events", _EVENTS)
 
     @property
-    def state(self) -> Table:
-        return Table(self.spark, f"{self.path}/state", _STATE, "bucket")
+    def state(self) -> MergedTable:
+        return MergedTable(self.spark, f"{self.path}/state", _STATE, "bucket", merge=_newest_states)
 
     def alerts(self) -> DataFrame:
         """Every alert so far. `closed_nano` is null while it is open."""
         closed = self.events.read().where(F.col("event") == "closed")
-        still_open = self.state.read().where(F.col("opened_nano").isNotNull())
+        still_open = self.state.current().where(F.col("opened_nano").isNotNull())
         return closed.unionByName(still_open, allowMissingColumns=True).select(*_ALERT_COLUMNS)
 
 
@@ -128,16 +133,20 @@ def _events(outcomes: DataFrame) -> DataFrame:
 
 
 def advance_alerts(store: AlertStore, readings: DataFrame, batch: str, max_rows: int = MAX_SLICE_ROWS) -> None:
-    """Apply one batch of readings, which all landed after those of earlier batches, once per batch name."""
+    """Apply one batch of readings, which all landed after those of earlier batches, once per batch name.
+
+    Only the devices of the batch are worked on, and only their new states are written.
+    """
 
     def log_events_and_move_on() -> DataFrame:
-        outcomes = materialize(_outcomes(_steps(readings, store.state.read(), max_rows), max_rows), "alerts")
+        states = _newest_states(store.state.read().join(readings.select("name").distinct(), "name"))
+        outcomes = materialize(_outcomes(_steps(readings, states, max_rows), max_rows), "alerts")
         # Events go first: until the state has moved on, a repeat of the batch finds the same ones.
         store.events.append_once(batch, lambda: _events(outcomes))
         return with_device_bucket(outcomes.where(F.col("closed_nano").isNull()))
 
     with scratch_scope():
-        store.state.replace_once(batch, log_events_and_move_on)
+        store.state.log_once(batch, log_events_and_move_on)
 
 
 def stream_alerts(readings: DataFrame, store: AlertStore, every: str | None = None) -> None:

@@ -1,15 +1,18 @@
 """Running a stream batch by batch, and folding its batches into a table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.scratch import store
-from hazeline.sources.tables import Table
+from hazeline.sources.tables import Rows, Table
 
 # Part of the stored layout. It does not limit parallelism: a large bucket is written as many files.
 DEVICE_BUCKETS = 4
+# After so many batches, a table of changes is merged down to its current rows.
+BATCHES_PER_MERGE = 16
 
 
 def run_batches(
@@ -51,6 +54,27 @@ def fold_into(table: Table, batch: str, changes: DataFrame, combine: Callable[[D
     stored.release()
 
 
+@dataclass(frozen=True, kw_only=True)
+class MergedTable(Table):
+    """A table that stores versions or pieces of its rows, so that a batch can write only what it changes.
+
+    `merge` turns stored rows into current ones. Merging some of them early must not change the outcome.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+
+    def current(self) -> DataFrame:
+        """The table's rows as they are now."""
+        return self.merge(self.read())
+
+    def log_once(self, batch: str, changes: Rows) -> None:
+        """Append `changes()` once per batch name. Batches are numbered at the end of their names."""
+        self.append_once(batch, changes)
+        number = batch.rpartition("-")[2]
+        if number.isdigit() and (int(number) + 1) % BATCHES_PER_MERGE == 0:
+            self.replace_once(f"{batch}-merged", self.current)
+
+
 def with_device_bucket(rows: DataFrame) -> DataFrame:
     """Add `bucket`, which partitions tables that are keyed by device instead of by time."""
     return rows.withColumn("bucket", F.pmod(F.xxhash64("name"), DEVICE_BUCKETS).cast("int"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import HOUR_MICROS, hour_of
-from hazeline.schemas import DOUBLE, INT, LONG, PM2_5, STRING, TIMESTAMP, schema_of
-from hazeline.sources.tables import Table
-from hazeline.streaming.batches import fold_into, run_batches, with_device_bucket
+from hazeline.schemas import DATE, DOUBLE, INT, LONG, PM2_5, STRING, TIMESTAMP, schema_of
+from hazeline.scratch import store
+from hazeline.streaming.batches import MergedTable, fold_into, run_batches, with_device_bucket
 
 _REGISTER = schema_of(
     name=STRING,
@@ -17,17 +17,17 @@ _REGISTER = schema_of(
     last_pm2_5=DOUBLE,
     bucket=INT,
 )
-_SESSIONS = schema_of(name=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, readings=LONG, bucket=INT)
+_SESSIONS = schema_of(name=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, readings=LONG, date=DATE)
 
 
-def register_table(spark: SparkSession, path: str) -> Table:
-    """The register of devices."""
-    return Table(spark, path, _REGISTER, "bucket")
+def register_table(spark: SparkSession, path: str) -> MergedTable:
+    """The register of devices. A batch appends the entries that it changed."""
+    return MergedTable(spark, path, _REGISTER, "bucket", merge=_most_informed)
 
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    """The table of each device's periods of continuous reporting."""
-    return Table(spark, path, _SESSIONS, "bucket")
+def sessions_table(spark: SparkSession, path: str) -> MergedTable:
+    """Each device's periods of continuous reporting, stored cut at midnight so that a batch touches only its dates."""
+    return MergedTable(spark, path, _SESSIONS, merge=_join_sessions)
 
 
 def _most_informed(entries: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _most_informed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("name").agg(F.max_by(F.struct(*rest), "readings").alias("entry")).select("name", "entry.*")
 
 
-def stream_register(readings: DataFrame, register: Table, every: str | None = None) -> None:
+def stream_register(readings: DataFrame, register: MergedTable, every: str | None = None) -> None:
     """Keep each device's first and last sign of life, its current location and its latest PM2.5.
 
     Readings from a clock that ran ahead of their `landed_at` are ignored. The state is one row per
@@ -55,29 +55,33 @@ def stream_register(readings: DataFrame, register: Table, every: str | None = No
     )
 
     def upsert(changed: DataFrame, batch: str) -> None:
-        fold_into(register, batch, with_device_bucket(changed), _most_informed)
+        # The state store moves on only if the batch is computed, even when it was written before a stop.
+        changes = store(with_device_bucket(changed), "changes")
+        register.log_once(batch, lambda: changes.rows)
+        changes.release()
 
     run_batches(entries, upsert, register, "readings", every, output_mode="update")
 
 
-def _join_sessions(spans: DataFrame) -> DataFrame:
+def _join_sessions(spans: DataFrame, *within: str) -> DataFrame:
     """Merge spans that overlap or are at most an hour apart. A device has at most two spans per hour here."""
-    ordered = Window.partitionBy("name").orderBy("session_start", "session_end")
+    ordered = Window.partitionBy("name", *within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.unix_micros("session_start") - F.unix_micros(reached) <= HOUR_MICROS
     return (
         spans.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("session", F.sum("starts").over(ordered))
-        .groupBy("name", "bucket", "session")
+        .groupBy("name", *within, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("readings").alias("readings"),
         )
+        .drop("session")
     )
 
 
-def stream_sessions(readings: DataFrame, sessions: Table, every: str | None = None) -> None:
+def stream_sessions(readings: DataFrame, sessions: MergedTable, every: str | None = None) -> None:
     """Keep each device's sessions: its readings without a gap of more than an hour.
 
     A late reading extends a stored session or joins two.
@@ -90,6 +94,7 @@ def stream_sessions(readings: DataFrame, sessions: Table, every: str | None = No
             F.max("reading_time").alias("session_end"),
             F.count("*").alias("readings"),
         )
-        fold_into(sessions, batch, with_device_bucket(spans.drop("hour")), _join_sessions)
+        dated = spans.withColumn("date", F.to_date("hour")).drop("hour")
+        fold_into(sessions, batch, dated, lambda pieces: _join_sessions(pieces, "date"))
 
     run_batches(readings, update, sessions, "readings", every)

@@ -1,18 +1,43 @@
 """Silver and gold, kept current from streams of raw rows."""
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.silver import gas_silver, sensor_silver
+from hazeline.functions.exact import SUMS, exact_sums, mean_of_sums
+from hazeline.functions.times import hour_of
+from hazeline.operators.gold import CHANNELS, aqi_of_hours, gas_precedence, hourly_means
+from hazeline.operators.silver import gas_silver, project_gas, sensor_silver
 from hazeline.parallel import side_by_side
 from hazeline.plans.curation import quarantine_rejects
 from hazeline.plans.lake import Lake
-from hazeline.plans.refresh import append_feeds, refresh_gold
-from hazeline.schemas import BRONZE_GAS, PARTICULATES, REQUIRED_SENSOR_COLUMNS, SENSOR_COLUMNS
+from hazeline.plans.refresh import append_feeds, mark_applied, publish_gold
+from hazeline.schemas import (
+    BRONZE_GAS,
+    DATE,
+    DEVICE_HOUR,
+    DOUBLE,
+    GASES,
+    PARTICULATES,
+    REQUIRED_SENSOR_COLUMNS,
+    SENSOR_COLUMNS,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from hazeline.scratch import store
 from hazeline.sources.tables import Table
 from hazeline.streaming.batches import run_batches
 
+_GOLD_STREAM = "feeds"
+_DEVICE_SUMS = schema_of(
+    location_name=STRING, name=STRING, hour_timestamp=TIMESTAMP, **dict.fromkeys(CHANNELS, SUMS), date=DATE
+)
+_GAS_CHOICES = schema_of(timestamp=TIMESTAMP, **dict.fromkeys(GASES, DOUBLE), date=DATE)
+
 
 def stream_readings(raw: DataFrame, silver: Table, dead_letters: Table, every: str | None = None) -> None:
     """Send every raw sensor row either to `silver`, typed, or to `dead_letters`, as it came.
@@ -43,17 +68,63 @@ def stream_new_observations(snapshots: DataFrame, silver: Table, every: str | No
     run_batches(snapshots, add_new, silver, "observations", every)
 
 
+def _device_sums(readings: DataFrame) -> DataFrame:
+    sums = (exact_sums(column).alias(size) for size, column in CHANNELS.items())
+    return hourly_means(readings, *sums).withColumn("date", F.to_date("hour_timestamp"))
+
+
+def _gas_choices(observations: DataFrame) -> DataFrame:
+    hours = observations.where(F.col("timestamp").isNotNull()).groupBy("date", hour_of("timestamp"))
+    return hours.agg(F.max(gas_precedence()).alias("chosen")).select("chosen.*", "date")
+
+
+@dataclass(frozen=True)
+class _Digest:
+    """All that gold needs to know of a silver table, hour by hour. Each batch appends what `condense` makes of it."""
+
+    silver: Table
+    table: Table
+    condense: Callable[[DataFrame], DataFrame]
+
+    def catch_up(self) -> None:
+        """Take from silver the dates that other jobs have written to."""
+        seen = self.table.journal / "seen"
+        others = {batch for batch in self.silver.batches() if not batch.startswith(f"{_GOLD_STREAM}-")}
+        unseen = others.difference(seen.names())
+        if dates := {date for batch in unseen for date in self.silver.changed_by(batch)}:
+            self.table.replace_once(uuid.uuid4().hex, lambda: self.condense(self.silver.read(dates)), dates)
+        for batch in unseen:
+            (seen / batch).write_text("")
+
+
 def stream_gold(lake: Lake, raw: DataFrame, snapshots: DataFrame, every: str | None = None) -> None:
     """Keep the lake's gold table equal to a full build, whichever feed delivers first or late.
 
-    Both feeds run as one stream, so that gold has a single writer.
+    Both feeds run as one stream, so that gold has a single writer. A batch is added to silver, but gold
+    is scored from sums per device-hour and one gas row per hour, so no stored reading is read again.
     """
     sensor_rows = raw.select(*REQUIRED_SENSOR_COLUMNS, *PARTICULATES, F.lit(True).alias("from_sensor"))
     gas_rows = snapshots.select(*BRONZE_GAS.names, F.lit(False).alias("from_sensor"))
     both = sensor_rows.unionByName(gas_rows, allowMissingColumns=True)
+    sums = _Digest(lake.silver_sensor, Table(lake.spark, lake.folder("digests/sensor"), _DEVICE_SUMS), _device_sums)
+    gases = _Digest(lake.silver_gas, Table(lake.spark, lake.folder("digests/gas"), _GAS_CHOICES), _gas_choices)
+    behind = [sums, gases]
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        append_feeds(lake, rows.where("from_sensor"), rows.where("NOT from_sensor"), batch)
-        refresh_gold(lake, only_batch=batch)
-
-    run_batches(both, upsert, lake.gold, "feeds", every)
+        new_raw, new_snapshots = rows.where("from_sensor"), rows.where("NOT from_sensor")
+        side_by_side(
+            lake.spark,
+            lambda: append_feeds(lake, new_raw, new_snapshots, batch),
+            lambda: sums.table.append_once(batch, lambda: _device_sums(sensor_silver(new_raw))),
+            lambda: gases.table.append_once(batch, lambda: _gas_choices(project_gas(new_snapshots))),
+        )
+        # Other jobs can have written only while the stream was not running.
+        while behind:
+            behind.pop().catch_up()
+        dates = lake.open_dates({*sums.table.changed_by(batch), *gases.table.changed_by(batch)})
+        hours = sums.table.read(dates).groupBy(*DEVICE_HOUR)
+        means = hours.agg(*(mean_of_sums(size).alias(f"avg_{size}") for size in CHANNELS))
+        publish_gold(lake, aqi_of_hours(means, gases.table.read(dates)))
+        mark_applied(lake, batch)
+
+    run_batches(both, upsert, lake.gold, _GOLD_STREAM, every)

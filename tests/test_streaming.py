@@ -1,12 +1,15 @@
 """Streams give the same tables however they are batched and wherever they are stopped."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators.silver import sensor_silver
 from hazeline.plans.curation import merge_corrections, merged_table, quarantine_table
+from hazeline.plans.refresh import append_feeds
 from hazeline.queries.definitions import definition
 from hazeline.queries.streams import stream_pm25_alerts
 from hazeline.schemas import SILVER_GAS, SILVER_SENSOR
@@ -14,9 +17,9 @@ from hazeline.sources.archive import Archive
 from hazeline.sources.paths import StoragePath
 from hazeline.sources.replay import Replay, replay_through
 from hazeline.sources.tables import Table
-from hazeline.streaming import alerts, devices, layers, statistics
+from hazeline.streaming import alerts, batches, devices, layers, statistics
 from tests.archives import at, frame, gas_row, sensor_row
-from tests.compare import assert_same_rows, defined_rows, duckdb_result
+from tests.compare import assert_same_rows, data_files, defined_rows, duckdb_result
 from tests.stops import stopped_at
 
 
@@ -103,7 +106,36 @@ def test_a_stream_of_readings_resumes_after_a_stop(spark, odd_archive, tmp_path,
     table, expected = make_table(spark, str(tmp_path)), duckdb_result(odd_archive, definition(name))
     feed = Replay(Archive(spark, odd_archive).readings("landed_at"), "landed_at", batches=2)
     run_with_a_stop(lambda readings: job(readings, table), feed)
-    assert_same_rows(table.read().select(*expected.column_names), expected)
+    rows = table.current() if isinstance(table, batches.MergedTable) else table.read()
+    assert_same_rows(rows.select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "make_store"),
+    [
+        (devices.stream_register, devices.register_table),
+        (devices.stream_sessions, devices.sessions_table),
+        (alerts.stream_alerts, alerts.AlertStore),
+    ],
+)
+def test_a_batch_of_one_device_writes_one_row_and_leaves_other_files_alone(spark, tmp_path, job, make_store):
+    everyone = [sensor_row(0, name=f"s{number}") for number in range(20)]
+    feed = Replay(readings_of(spark, *everyone, sensor_row(30)), "landed_at", batches=2)
+    states = []
+    while feed.deliver():
+        job(feed.stream, make_store(spark, str(tmp_path)))
+        states.append(data_files(str(tmp_path)))
+    before, after = states
+    assert before.items() <= after.items()
+    assert [pq.read_metadata(tmp_path / name).num_rows for name in after.keys() - before.keys()] == [1]
+
+
+def test_a_log_of_changes_is_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 2)
+    register = devices.register_table(spark, str(tmp_path))
+    feed = Replay(readings_of(spark, sensor_row(0, 1), sensor_row(1, 2)), "landed_at", batches=2)
+    replay_through(lambda readings: devices.stream_register(readings, register), feed)
+    assert_same_rows(register.read().select("readings", "last_pm2_5"), [(2, 2)])
 
 
 def test_observations_stay_distinct_across_a_stop(spark, odd_archive, tmp_path):
@@ -123,13 +155,23 @@ def test_every_raw_row_reaches_exactly_one_table_across_a_stop(spark, tmp_path):
     assert_same_rows(dead_letters.read().select("reasons"), [("name:missing",)] * 6)
 
 
-def test_late_gas_revises_every_device_of_its_hour(spark, lake):
+def test_late_gas_revises_every_device_of_its_hour_without_reading_silver(spark, lake):
     raw = Replay(frame(spark, "sensor_readings", [sensor_row(10, 20, name=name) for name in "ab"]), "landed_at")
     gas = Replay(frame(spark, "gas_snapshots", [gas_row(10)]), "landed_at")
     for feed, final_aqi in ((raw, 201), (gas, 68)):
         feed.deliver()
         layers.stream_gold(lake, raw.stream, gas.stream)
         assert_same_rows(lake.gold.read().select("name", "final_aqi"), [("a", final_aqi), ("b", final_aqi)])
+        for name in data_files(lake.silver_sensor.path):
+            Path(lake.silver_sensor.path.removeprefix("file:"), name).write_text("spoiled on purpose")
+
+
+def test_the_gold_stream_builds_on_what_other_jobs_have_loaded(spark, lake):
+    loaded = frame(spark, "sensor_readings", [sensor_row(10, 10)]), frame(spark, "gas_snapshots", [gas_row(10)])
+    append_feeds(lake, *loaded, "earlier")
+    raw = Replay(frame(spark, "sensor_readings", [sensor_row(10.5, 30)]), "landed_at")
+    replay_through(partial(layers.stream_gold, lake), raw, Replay(frame(spark, "gas_snapshots", []), "landed_at"))
+    assert_same_rows(lake.gold.read().select("avg_pm2_5", "final_aqi"), [(20, 68)])
 
 
 def test_corrections_replace_readings_and_a_repeated_batch_changes_nothing(spark, tmp_path):
