@@ -53,11 +53,13 @@ def _calibration_features() -> Features:
     return {f"dampness_{power}": F.pow(dampness, power) for power in (1, 2, 3)}
 
 
-def train_calibration(hours: DataFrame, until: date, path: str) -> None:
-    """Learn the log ratio of monitor to device from the `calibration_hours` before `until`."""
+def train_calibration(hours: DataFrame, until: date, path: str, log_ratios: tuple[float, float] = (-1.5, 0.7)) -> None:
+    """Learn the log ratio of monitor to device from the `calibration_hours` before `until`.
+
+    An hour outside `log_ratios` shows a device that is broken, not biased, and is not learned from.
+    """
     ratio = _log("reference") - _log("avg_pm2_5")
-    # A device that is further off than this is broken, not biased.
-    label = F.when(ratio.between(-1.5, 0.7), ratio)
+    label = F.when(ratio.between(*log_ratios), ratio)
     fit_and_save(ridge_regression(), hours.where(F.col("hour_timestamp") < until), _calibration_features(), label, path)
 
 
@@ -84,16 +86,18 @@ def _imputation_features() -> Features:
     return {"fine_only": coarse.isNull(), "coarse_only": fine.isNull(), "spread": clipped(coarse - fine, 0.0, 3.0)}
 
 
-def train_imputation(device_hours: DataFrame, until: date, path: str) -> None:
+def train_imputation(device_hours: DataFrame, until: date, path: str, max_coarse_ratio: float = 20) -> None:
     """Learn where PM2.5 lies relative to the other channels from the device-hours before `until`.
 
     Each hour also serves with one channel hidden, so that the model knows what to do with a single one.
+    An hour whose channels are out of order, or whose PM10 is `max_coarse_ratio` times its PM1.0 or more,
+    shows a fault and is not learned from.
     """
     hidden = F.col("hidden")
     variants = (
         device_hours.where(F.col("hour_timestamp") < until)
         .where(F.col("avg_pm2_5").between(F.col("avg_pm1_0"), F.col("avg_pm10_0")) & (F.col("avg_pm1_0") > 0))
-        .where(F.col("avg_pm10_0") < 20 * F.col("avg_pm1_0"))
+        .where(F.col("avg_pm10_0") < max_coarse_ratio * F.col("avg_pm1_0"))
         .withColumn("hidden", F.explode(F.lit(["", "avg_pm1_0", "avg_pm10_0"])))
         .withColumns({channel: F.when(hidden != channel, F.col(channel)) for channel in ("avg_pm1_0", "avg_pm10_0")})
     )

@@ -1,5 +1,6 @@
 """Fitting, saving and applying Spark ML models on features that are given as named columns."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
@@ -41,14 +42,15 @@ def fit_and_save(
 ) -> None:
     """Fit on the rows whose `label` is not null and save the model at `path`, which must be new.
 
-    Without any such row, the model predicts a label of zero. An estimator that draws rows at random
-    needs their `key` to be repeatable.
+    Without any such row, it warns and saves a model that predicts a label of zero. An estimator that draws
+    rows at random needs their `key` to be repeatable.
     """
     labelled = _with_vector(rows, features).select(*key, "features", label.cast("double").alias("label"))
     stored = store(labelled.where(F.col("label").isNotNull()), "examples")
     if stored.count:
         examples = in_fixed_order(stored.rows, *key) if key else stored.rows
     else:
+        warnings.warn(f"There are no labelled rows, so the model at {path} always predicts zero.", stacklevel=2)
         zeros = array_to_vector(F.lit([0.0] * len(features)))
         examples = rows.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
     estimator.fit(examples).save(path)

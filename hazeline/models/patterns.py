@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.models.fitting import in_fixed_order
+from hazeline.models.fitting import clipped, in_fixed_order
 from hazeline.schemas import GASES, LOCATION_HOUR
 from hazeline.scratch import materialize, store
 
@@ -35,7 +35,8 @@ def train_profile_clusters(profiles: DataFrame, path: str, clusters: int = 4, st
     """Run k-means to full convergence from several starts and save the centres of the best run."""
     points = in_fixed_order(profiles, "location_name").select(array_to_vector(F.col("profile")).alias("features"))
     # With a seeding step per cluster, even nearly equal profiles can each get a centre.
-    means = KMeans(k=clusters, initSteps=clusters, tol=1e-12, maxIter=1000, solver="row")
+    # Every step lowers the cost until no centre moves, so the steps need no limit.
+    means = KMeans(k=clusters, initSteps=clusters, tol=1e-12, maxIter=2**31 - 1, solver="row")
     runs = [means.setSeed(seed).fit(points) for seed in range(starts)]
     best = max(runs, key=lambda run: (np.count_nonzero(run.summary.clusterSizes), -run.summary.trainingCost))
     best.save(path)
@@ -63,14 +64,13 @@ def cluster_locations(location_hours: DataFrame, path: str, clusters: int = 4) -
 
 
 def hourly_mixtures(device_hours: DataFrame, local_gases: DataFrame) -> DataFrame:
-    """The `SPECIES` of each location-hour that has plausible values for all of them."""
-    sizes = ("avg_pm1_0", "avg_pm2_5 - avg_pm1_0", "avg_pm10_0 - avg_pm2_5")
+    """The `SPECIES` of every location-hour. One that was not measured, or came out negative, is null."""
+    sizes = zip(SPECIES, ("avg_pm1_0", "avg_pm2_5 - avg_pm1_0", "avg_pm10_0 - avg_pm2_5"), strict=False)
     mixtures = (
-        device_hours.where("avg_pm1_0 >= 0 AND avg_pm2_5 BETWEEN avg_pm1_0 AND avg_pm10_0 AND avg_pm10_0 <= 1000")
-        .groupBy(*LOCATION_HOUR)
-        .agg(*(F.expr(f"avg({size}) AS {name}") for name, size in zip(SPECIES[:3], sizes, strict=True)))
-        .join(local_gases, list(LOCATION_HOUR))
-        .where(" AND ".join(f"{gas} BETWEEN 0 AND 1e6" for gas in GASES))
+        device_hours.groupBy(*LOCATION_HOUR)
+        .agg(*(F.expr(f"avg({size}) FILTER (WHERE {size} >= 0) AS {name}") for name, size in sizes))
+        .join(local_gases, list(LOCATION_HOUR), "left")
+        .withColumns({gas: F.when(F.col(gas) >= 0, F.col(gas)) for gas in GASES})
     )
     return materialize(mixtures.select("location_name", *SPECIES), "mixtures")
 
@@ -92,18 +92,29 @@ def _nonnegative_least_squares(gram: np.ndarray, products: np.ndarray) -> np.nda
 
 
 def _explain(batch: pa.RecordBatch, units: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's mixtures in units of each species' mean, and how much of each source best explains them."""
-    mixtures = np.column_stack([batch[name].to_numpy() for name in SPECIES]) / units
-    return mixtures, _nonnegative_least_squares(signatures @ signatures.T, mixtures @ signatures.T)
+    """A batch's mixtures, with NaN for missing species, and how much of each source best explains those present.
+
+    A mixture's length is replaced by its logarithm. Polluted hours count more, but a few extreme ones cannot
+    claim a source for themselves.
+    """
+    mixtures = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in SPECIES]) / units
+    length = np.maximum(np.hypot.reduce(np.nan_to_num(mixtures), axis=1, keepdims=True), 1e-9)
+    mixtures *= np.log1p(length) / length
+    kinds = np.packbits(~np.isnan(mixtures), axis=1).ravel()
+    strengths = np.zeros((len(batch), len(signatures)))
+    for kind in np.unique(kinds):
+        rows, species = np.flatnonzero(kinds == kind), np.flatnonzero(np.unpackbits(kind))
+        seen = signatures[:, species]
+        strengths[rows] = _nonnegative_least_squares(seen @ seen.T, mixtures[np.ix_(rows, species)] @ seen.T)
+    return mixtures, strengths
 
 
 def _moments(units: np.ndarray, signatures: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of products of source strengths and species, which is all that the next signatures depend on."""
+    """For each species, over the hours that have it: the sums of products of source strengths and that species."""
     for batch in batches:
         mixtures, strengths = _explain(batch, units, signatures)
-        # Every hour has the same weight, so a few extreme ones cannot claim a source for themselves.
-        both = np.hstack([strengths, mixtures]) / np.maximum(np.linalg.norm(mixtures, axis=1, keepdims=True), 1e-9)
-        moments = (both.T @ both).ravel()
+        beside = (np.column_stack([strengths, values])[~np.isnan(values)] for values in mixtures.T)
+        moments = np.ravel([both.T @ both for both in beside])
         yield pa.record_batch({"cell": np.arange(len(moments)), "moment": moments})
 
 
@@ -111,19 +122,21 @@ def train_source_signatures(mixtures: DataFrame, path: str, sources: int = 3, to
     """Factorise the mixtures into non-negative sources by alternating least squares, and save the signatures.
 
     A pass over the data returns a fixed number of sums. They go on while the explained share grows by `tolerance`.
+    A species' unit is its mean, in which a value counts as at most a hundred times the geometric mean.
     """
-    units = np.array([mean or 1.0 for mean in mixtures.agg(*map(F.avg, SPECIES)).first()])
+    typical = mixtures.agg(*(F.exp(F.avg(F.ln(name))) for name in SPECIES)).first()
+    means = (F.avg(clipped(F.col(name), 0.0, 100 * (usual or 1))) for name, usual in zip(SPECIES, typical, strict=True))
+    units = np.array([mean or 1.0 for mean in mixtures.agg(*means).first()])
     # Each source starts out rich in its own share of the species.
     signatures = 0.1 + (np.arange(len(SPECIES)) * sources // len(SPECIES) == np.arange(sources)[:, None])
-    size, explained = sources + len(SPECIES), 0.0
+    explained = 0.0
     while True:
         sums = mixtures.select(*SPECIES).mapInArrow(partial(_moments, units, signatures), "cell long, moment double")
-        moments = np.zeros((size, size))
+        moments = np.zeros((len(SPECIES), sources + 1, sources + 1))
         for cell, moment in sums.groupBy("cell").sum("moment").collect():
             moments.flat[cell] = moment
-        gram, products = moments[:sources, :sources], moments[sources:, :sources]
-        signatures = _nonnegative_least_squares(gram, products).T
-        earlier, explained = explained, np.sum(signatures.T * products) / max(np.trace(moments[sources:, sources:]), 1)
+        signatures = np.vstack([_nonnegative_least_squares(each[:-1, :-1], each[-1:, :-1]) for each in moments]).T
+        earlier, explained = explained, np.sum(signatures.T * moments[:, -1, :-1]) / max(moments[:, -1, -1].sum(), 1)
         signatures /= np.maximum(signatures.sum(axis=1, keepdims=True), 1e-12)
         if explained - earlier < tolerance:
             break
@@ -139,15 +152,18 @@ def _load_signatures(spark: SparkSession, path: str) -> tuple[np.ndarray, np.nda
 def source_shares(mixtures: DataFrame, path: str) -> DataFrame:
     """Each location's `share` of each saved source, with the source's signature and its `marker` species.
 
-    A signature gives the weight of every species, in units of that species' mean. Its weights add up to one.
+    A signature gives the weight of every species, in that species' unit. Its weights add up to one.
+    All of a location's `hours` count, each with what the sources explain of the species that it has.
+    The shares are null for a location that never had any.
     """
     units, signatures = _load_signatures(mixtures.sparkSession, path)
     names = [f"source_{source}" for source in range(len(signatures))]
 
     def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, strengths = _explain(batch, units, signatures)
-            yield pa.record_batch([batch["location_name"], *strengths.T], names=["location_name", *names])
+            scaled, strengths = _explain(batch, units, signatures)
+            explained = strengths * (~np.isnan(scaled) @ signatures.T)
+            yield pa.record_batch([batch["location_name"], *explained.T], names=["location_name", *names])
 
     source = F.col("source")
     return (

@@ -9,7 +9,7 @@ import pytest
 from hazeline.models import patterns
 from hazeline.queries import learning
 from hazeline.schemas import PM2_5, TEMPERATURE
-from tests.archives import at, frame, nanos, odd_tables, sensor_row, write_archive
+from tests.archives import at, frame, gas_row, nanos, odd_tables, sensor_row, write_archive
 from tests.compare import defined_rows, plain
 
 HELD_OUT_FROM = datetime(2025, 1, 30)
@@ -159,3 +159,18 @@ def test_source_shares_add_up_on_odd_rows(spark, odd_archive):
     assert_plausible(rows["share"], most=1)
     np.testing.assert_allclose(rows.groupby("location_name")["share"].sum(), 1)
     np.testing.assert_allclose(rows[list(patterns.SPECIES)].sum(axis=1), 1)
+
+
+def test_every_hour_counts_towards_the_sources_whatever_species_it_has(spark, tmp_path):
+    readings = [sensor_row(hour, 10 + hour) for hour in range(9)]
+    readings += [sensor_row(9, 4000, pms7003measurement_pm100atmo=5000)]
+    readings += [sensor_row(0, None, location_name="Adrift", location_latitude=99)]
+    data_dir = write_archive(tmp_path, sensor_readings=readings, gas_snapshots=[gas_row(0), gas_row(1, ozone=1e9)])
+    per_location = run(learning.pollution_source_factors, spark, data_dir).groupby("location_name")
+    assert per_location["hours"].max().to_dict() == {"Park": 10, "Adrift": 1}
+    np.testing.assert_allclose(per_location["share"].sum(), 1)
+
+
+def test_fitting_without_labels_warns(spark, empty_archive):
+    with pytest.warns(UserWarning, match="no labelled rows"):
+        learning.pm25_gap_imputation(spark, empty_archive)
