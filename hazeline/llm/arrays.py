@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -69,6 +70,12 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def padded(values: np.ndarray, bounds: np.ndarray, width: int, fill: int = 0) -> np.ndarray:
+    """The pieces of `values` as the rows of a matrix, each filled up or cut to `width`."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[bounds[:-1]]
+    return np.where(np.arange(width) < np.diff(bounds)[:, None], rows, values.dtype.type(fill))
+
+
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as numbers that sort as the bytes do."""
     return np.ndarray(len(data) - 7, ">u8", data, strides=1).astype(np.uint64)

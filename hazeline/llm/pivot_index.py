@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import arrays
 from hazeline.llm.corpus import per_worker, prepare
-from hazeline.llm.ordering import with_position
+from hazeline.llm.ordering import number_array, with_position
 from hazeline.parallel import spread
 from hazeline.scratch import materialize, store
 
 MAX_PIVOTS = 512
 SAMPLE_PER_PIVOT = 32
+# A task holds one shell at a time, of at most this many components.
+SHELL_COMPONENTS = 1 << 22
 
 _LLOYD_STEPS = 8
 _QUERIES_AT_ONCE = 1024
@@ -46,10 +48,7 @@ def quantize(vector: Column, scale: float) -> Column:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """One row per vector, padded with zeros or cut to `width`."""
     values, bounds = arrays.values_of(vectors)
-    lengths = np.minimum(np.diff(bounds), width)
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = values.to_numpy()[arrays.ranges(bounds[:-1], lengths)]
-    return matrix
+    return arrays.padded(values.to_numpy(), bounds, width)
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -156,18 +155,25 @@ class PivotIndex:
     count as padded with zeros. The sizes of shells and annuli change no result.
     """
 
-    def __init__(self, vectors: DataFrame, pivots: int | None = None, shell_rows: int = 8192, annulus_rows: int = 256):
+    def __init__(
+        self, vectors: DataFrame, pivots: int | None = None, shell_rows: int | None = None, annulus_rows: int = 256
+    ):
         spark, usable = prepare(vectors.sparkSession), _usable(vectors)
         count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._width, self._annulus_rows = max(width or 0, 1), annulus_rows
         pivots = min(MAX_PIVOTS, pivots or math.isqrt(count) // 4 + 1)
+        # Large shells mean few copies of each query, but a crowded pivot must still be shared out.
+        shell_rows = shell_rows or min(SHELL_COMPONENTS // self._width, 2 * count // pivots) + 1
         wanted = pivots * SAMPLE_PER_PIVOT
         sample = usable.sample(min(1.0, wanted / max(count, 1)), seed=0).limit(wanted).toArrow()
         fitted = _fit_pivots(_matrix(sample["vector"].combine_chunks(), self._width).astype(float), pivots)
         self._pivots = per_worker(spark, fitted, np.asarray)
         keyed = store(_with_key(usable, self._pivots).drop("distances"), "vectors")
         ordered = with_position(keyed.rows, ["pivot", "radius", "id"], "shell", count)
-        self._members = materialize(ordered.withColumn("shell", F.expr(f"shell div {shell_rows}")), "pivot-index")
+        sizes = dict(keyed.rows.groupBy("pivot").count().collect())
+        firsts = number_array(arrays.bounds_of([sizes.get(pivot, 0) for pivot in range(len(fitted))]))
+        shell = F.floor((F.col("shell") - firsts[F.col("pivot")]) / shell_rows)
+        self._members = materialize(ordered.withColumn("shell", shell), "pivot-index")
         keyed.release()
         extents = self._members.groupBy("pivot", "shell").agg(
             F.min("radius").alias("inner"), F.max("radius").alias("outer"), F.max("norm").alias("longest")
