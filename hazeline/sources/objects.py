@@ -111,8 +111,8 @@ class FolderStore:
         start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
         entries = start.mapInArrow(self._in_task(_Folder.list_prefixes), "path string, is_file boolean")
         # The folders of the first two levels, such as days and their devices, are dealt out anew.
-        entries = spread(entries).mapInArrow(self._in_task(_Folder.list_one_level), entries.schema)
-        return spread(entries).mapInArrow(self._in_task(_Folder.list_keys), "object_key string")
+        entries = spread(entries, "path").mapInArrow(self._in_task(_Folder.list_one_level), entries.schema)
+        return spread(entries, "path").mapInArrow(self._in_task(_Folder.list_keys), "object_key string")
 
     def parse(self, wanted: DataFrame, parser: Parser, schema: str) -> DataFrame:
         """The rows that `parser` makes of the objects named in `object_key`. No object has to fit in memory."""
