@@ -20,7 +20,7 @@ from hazeline.plans.refresh import GOLD_TABLE, append_feeds, build_gold, refresh
 from hazeline.schemas import DEVICE_HOUR, GASES, INDEX_COLUMNS, REQUIRED_SENSOR_COLUMNS, TYPED_SENSOR
 from hazeline.scratch import materialize, scratch_folder
 from hazeline.sources.archive import Archive
-from hazeline.sources.gas_service import POLL_COLUMNS, recorded_service
+from hazeline.sources.gas_service import replayed_service
 
 # Unless a query is told otherwise, whatever landed from this moment on counts as a later load.
 LATE_FROM = datetime(2025, 2, 1, tzinfo=UTC)
@@ -34,7 +34,7 @@ def sensor_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_after_recorded_polls(spark: SparkSession, data_dir: str) -> Lake:
     responses, lake = Archive(spark, data_dir).table("gas_responses"), Lake.temporary(spark)
-    land_gas_snapshots(lake, responses.select(*POLL_COLUMNS), recorded_service(responses))
+    land_gas_snapshots(lake, responses, replayed_service)
     return lake
 
 

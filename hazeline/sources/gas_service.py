@@ -36,6 +36,11 @@ def recorded_service(responses: DataFrame) -> GasService:
     return lambda polls: polls.join(responses.select("poll_id", "http_status", "body"), "poll_id", "left")
 
 
+def replayed_service(responses: DataFrame) -> DataFrame:
+    """A service for replaying a whole log, whose rows serve as the polls and bring their answers along."""
+    return responses.select(*POLL_COLUMNS, "http_status", "body")
+
+
 def http_get(url: str) -> tuple[int, str]:
     """The status and body of one request."""
     try:
