@@ -26,7 +26,7 @@ FAILED_POLLS = schema_of(
 BROKEN_GAS = schema_of(file=STRING, broken=STRING, date=DATE)
 EXPIRIES = schema_of(feed=STRING, rows=LONG, date=DATE)
 
-_NAME_LOCK = threading.Lock()
+_NAME_LOCK = threading.RLock()
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Stored:
     """A stored intermediate result, with figures that were gathered while it was written."""
 
@@ -56,12 +56,15 @@ _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=No
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release everything that is stored within the block when it ends, so that a stream can run for ever."""
+def scratch_scope() -> Iterator[list[Stored]]:
+    """Release everything that is stored within the block when it ends, so that a stream can run for ever.
+
+    The block gets the list of these results, and can take out any that it wants to keep.
+    """
     results: list[Stored] = []
     token = _scope.set(results)
     try:
-        yield
+        yield results
     finally:
         _scope.reset(token)
         for result in results:

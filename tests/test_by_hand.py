@@ -6,7 +6,8 @@ from tests.compare import assert_same_rows
 
 
 def hourly_pm(tmp_path, values, **tables):
-    return write_archive(tmp_path, sensor_readings=[sensor_row(hour, value) for hour, value in values.items()], **tables)
+    readings = [sensor_row(hour, value) for hour, value in values.items()]
+    return write_archive(tmp_path, sensor_readings=readings, **tables)
 
 
 def hourly_ozone(tmp_path, values):

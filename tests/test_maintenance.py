@@ -1,6 +1,5 @@
 """Repairing a lake after the operator changed files, and closing its old dates."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import repair
