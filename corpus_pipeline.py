@@ -4,10 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return rows with the columns that they were given, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.corpus import read_table, tokenizer_file
+from hazeline.llm.corpus import freeing_shuffles, read_table, tokenizer_file
 from hazeline.llm.decontamination import drop_contaminated
 from hazeline.llm.language_id import keep_identified
 from hazeline.llm.language_model import train_language_model
@@ -15,7 +17,8 @@ from hazeline.llm.line_dedup import drop_seen_lines
 from hazeline.llm.queries import PIECE_MODEL_FILE
 from hazeline.llm.sentence_pieces import SentencePieces
 from hazeline.llm.simhash import drop_near_duplicates
-from hazeline.scratch import store
+from hazeline.scratch import scratch_scope, store
+from hazeline.session import start_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +66,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents. Each result is written as Parquet to shared storage and reread."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir), name)
+        with freeing_shuffles(spark), scratch_scope() as temporary:
+            written = store(stage(spark, docs, sf_dir), name)
+            temporary.remove(written)
         if earlier is not None:
             earlier.release()
         docs, earlier = written.rows, written
     return docs
+
+
+def main() -> None:
+    """Turn a corpus folder's documents into token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(start_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
