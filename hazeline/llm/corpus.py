@@ -1,7 +1,8 @@
 """What the corpus operators share: session settings, the identity of a row, and models in workers."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ _TUNING = {
     # Lets a merge join read sorted, bucketed files without sorting them again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Built = TypeVar("Built")
 
@@ -29,6 +31,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends. For a series of steps that store their results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
