@@ -7,6 +7,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
+# What a slot of a `WordMemo` can hold. The last byte of a key is the word's length.
+_KEY_BYTES = 24
+_SLOT_IDS = 10
 
 
 def bounds_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
@@ -46,7 +49,8 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def texts_of(strings: pa.Array) -> list[str]:
     """Strings as Python text. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") for text in strings.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    encoded = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +99,37 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int)
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of a bounded number of words.
+    """Encodes texts word by word, and remembers the ids of short words in a table of fixed size.
 
-    `encode_words` returns the ids of each word that it is given, as the bytes of 32-bit integers.
+    A word has one slot, and displaces whatever was there. `encode_words` gives the ids of each word as a list.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_words: int = 500_000):
-        self._encode_words, self._max_words = encode_words, max_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], slot_bits: int = 21):
+        self._encode_words, self._shift = encode_words, np.uint64(64 - slot_bits)
+        self._keys = np.zeros((1 << slot_bits, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((1 << slot_bits, _SLOT_IDS), np.int32)
+
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of distinct words as bytes, the known ones first, and where each word stands among these."""
+        data, bounds = bytes_of(words)
+        spelled, is_short = padded(data, bounds, _KEY_BYTES), np.diff(bounds) < _KEY_BYTES
+        spelled[:, -1] = np.diff(bounds)
+        keys = spelled.view(np.uint64)
+        slots = (scramble(scramble(scramble(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) >> self._shift).view(np.int64)
+        differing = self._keys.take(slots, axis=0) ^ keys
+        is_known = is_short & (differing[:, 0] | differing[:, 1] | differing[:, 2] == 0)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        held = self._ids.take(slots[known], axis=0)
+        remembered = binary_array(held[held >= 0], 4 * bounds_of(np.count_nonzero(held >= 0, axis=1)))
+
+        ids, id_bounds = values_of(pa.array(self._encode_words(texts_of(words.take(new))), pa.list_(pa.int32())))
+        fitting = np.flatnonzero(is_short[new] & (np.diff(id_bounds) <= _SLOT_IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._keys[taken] = keys[new[fitting[first]]]
+        self._ids[taken] = padded(ids.to_numpy(), id_bounds, _SLOT_IDS, fill=-1)[fitting[first]]
+        places = np.empty(len(words), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.concat_arrays([remembered, binary_array(ids.to_numpy(), 4 * id_bounds)]), places
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. `may_cut` marks the bytes that no token can reach from the left."""
@@ -110,12 +137,6 @@ class WordMemo:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._encode_words([distinct[index] for index in missing]), strict=True):
-            encoded[index] = self._known[distinct[index]] = ids
-        if len(self._known) > self._max_words:
-            self._known = dict(zip(distinct, encoded, strict=True))
-        ids, id_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        encoded, places = self._look_up(words.dictionary)
+        ids, id_bounds = bytes_of(encoded.take(places.take(words.indices.to_numpy())))
         return ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, bounds)] // 4

@@ -1,7 +1,7 @@
 """Byte-level BPE by the `tokenizers` library, which is asked only about words that it has not seen lately."""
 
 import json
-from array import array
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +13,9 @@ from hazeline.llm.arrays import WordMemo, bytes_of
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes in UTF-8 of all other characters that can count as white space.
 _OTHER_SPACE_STARTS = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-_WORDS_PER_CALL = 4096
+_SENTENCE_MARKS = b".,;:!?"
+_WORDS_PER_CALL = 256
+_CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -27,6 +29,17 @@ def _splits_at_spaces(definition: dict) -> bool:
     return byte_level and not splitter["add_prefix_space"] and not definition["normalizer"] and plain_specials
 
 
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each pair of bytes, where a word starts: before a last space, or between a letter and a sentence mark."""
+    specials = [token["content"].encode() for token in definition["added_tokens"]]
+    no_word_start = {*_ASCII_SPACES, *_OTHER_SPACE_STARTS, *(special[0] for special in specials)}
+    marks = [mark for mark in _SENTENCE_MARKS if mark not in b"".join(specials)]
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(list(_ASCII_SPACES), [byte for byte in range(256) if byte not in no_word_start])] = _CUT_BEFORE
+    cuts[np.ix_(list(string.ascii_letters.encode()), marks)] = _CUT_BETWEEN
+    return cuts.ravel()
+
+
 class ByteBpeEncoder:
     """Gives the ids that the library gives for whole texts. Tokenizers of other kinds get the texts uncut."""
 
@@ -35,21 +48,17 @@ class ByteBpeEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        by_words = _splits_at_spaces(settings)
-        special_starts = [token["content"].encode()[0] for token in settings["added_tokens"]]
-        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACES)) & by_words
-        self._starts_word = ~np.isin(np.arange(256), [*_ASCII_SPACES, *_OTHER_SPACE_STARTS, *special_starts])
-        self._memo = WordMemo(self._encode_words) if by_words else WordMemo(self._encode_words, max_words=0)
+        self._cuts = _safe_cuts(settings) if _splits_at_spaces(settings) else np.zeros(1 << 16, np.uint8)
+        self._memo = WordMemo(self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
         for start in range(0, len(words), _WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+            some = words[start : start + _WORDS_PER_CALL]
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. A null is an empty text."""
         data, bounds = bytes_of(texts)
-        starts_word = np.append(self._starts_word[data], False)
-        starts_word[bounds] = False
-        return self._memo.encode(data, bounds, self._is_space[data] & starts_word[1:])
+        kinds = self._cuts.take(data.astype(np.uint16) << 8 | np.roll(data, -1))
+        kinds[bounds[bounds > 0] - 1] = 0
+        return self._memo.encode(data, bounds, (kinds == _CUT_BEFORE) | np.roll(kinds == _CUT_BETWEEN, 1))

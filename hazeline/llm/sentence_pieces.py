@@ -4,7 +4,6 @@ The `sentencepiece` library only normalises the text. The pieces are chosen by `
 """
 
 import codecs
-from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -52,12 +51,9 @@ class PieceCodec:
         self._apart = apart.ravel()
         codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for word in words:
-            path = self._lattice.best_path(word.decode())
-            if min(path) < 0:
-                path = [number for piece in path for number in self._spell_out(piece)]
-            yield array("i", path).tobytes()
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        for path in map(self._lattice.best_path, words):
+            yield path if min(path) >= 0 else [number for piece in path for number in self._spell_out(piece)]
 
     def _spell_out(self, piece: int) -> list[int]:
         if piece >= 0:

@@ -16,6 +16,7 @@ from hazeline.llm.token_store import TokenStore
 from tests.llm.corpora import documents, in_order, odd_rows, plan_of, prose, with_clashes
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'<é字😀1.", "  ", "\n\n", "'s", "'ll", "word", "<|endoftext|>", "<|end"]
+FRAGMENTS += [",", "?!", "\0" * 24, "long" * 6]
 
 
 @pytest.fixture(scope="module")
