@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(2)
 
 
+def stored_rows(data_dir: str) -> list[tuple]:
+    """The ids and texts of a folder's documents, by id."""
+    table = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """Add columns that an operator could mistake for its own. Each holds its name."""
     return rows.withColumns({name: F.lit(name) for name in CLASHING})

@@ -42,13 +42,14 @@ def test_edited_copies_are_found_and_look_alikes_are_not(spark):
         f"他说：“{riddle}”。",
     ]
     clean = [" ".join(item[:6]), " ".join(reversed(item)), " ".join([*item[:5], prose(7, 200), *item[20:25]])]
-    rows = [(number, f"{prose(number, 50)} {text} {prose(50 + number, 50)}") for number, text in enumerate(copies + clean)]
+    rows = [(n, f"{prose(n, 50)} {text} {prose(50 + n, 50)}") for n, text in enumerate(copies + clean)]
     benchmark = benchmark_of(spark, [(1, " ".join(item)), (2, " ".join(long_item)), (3, riddle)])
     found = sorted(find_leaks(documents(spark, rows), benchmark).collect())
     assert [[leak.item_id for leak in row.leaks] for row in found] == [[1], [1], [1], [1], [2], [3], [], [], []]
     verbatim = found[0].leaks[0]
     assert (verbatim.similarity, found[0].text[verbatim.start : verbatim.end]) == (1.0, copies[0])
-    assert [row.leaks[0].score for row in found[2:4]] == [best_local_score(item, row.text.split()) for row in found[2:4]]
+    for edited in found[2:4]:
+        assert edited.leaks[0].score == best_local_score(item, edited.text.split())
 
 
 def test_an_item_in_most_documents_is_found_and_a_shared_instruction_is_no_leak(spark):
@@ -60,7 +61,8 @@ def test_an_item_in_most_documents_is_found_and_a_shared_instruction_is_no_leak(
 
 
 def test_odd_rows(spark):
-    items = [(1, prose(4, 20)), (1, prose(4, 20)), (None, prose(55, 20)), (3, prose(1999, 30, "fr")), (4, None), (5, "th")]
+    items = [(1, prose(4, 20)), (1, prose(4, 20)), (None, prose(55, 20)), (3, prose(1999, 30, "fr"))]
+    items += [(4, None), (5, "th")]
     docs, benchmark = with_clashes(documents(spark, odd_rows())), with_clashes(benchmark_of(spark, items))
     found = find_leaks(docs, benchmark).select("doc_id", "leaks.item_id").collect()
     clean = [(doc_id, []) for doc_id in (1, 2, 3, 5, None, None)]

@@ -2,13 +2,12 @@ import zlib
 from collections import Counter
 from itertools import pairwise, product
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.llm import queries
 from hazeline.llm.hilbert_shards import ShardStore, assign_shards, hilbert_index
-from tests.llm.corpora import in_order, odd_rows, plan_of, with_clashes
+from tests.llm.corpora import in_order, odd_rows, plan_of, stored_rows, with_clashes
 
 
 def assert_even_runs(rows, shards):
@@ -31,7 +30,7 @@ def test_the_curve_visits_every_cell_once_in_steps_of_one(spark, dimensions, bit
 def test_the_query_lists_every_document_in_even_shards(spark, small_archive):
     rows = queries.document_shards(spark, small_archive).collect()
     assert_even_runs(rows, 8)
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{small_archive}/documents.parquet").to_pylist()}
+    texts = {doc_id: text.encode() for doc_id, text in stored_rows(small_archive)}
     found = [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in rows]
     assert in_order(found) == in_order((i, len(text) + 1, zlib.crc32(text), "rows", None) for i, text in texts.items())
 
@@ -50,7 +49,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
 def test_odd_rows_are_all_placed_without_python(spark):
     rows = [(*row, "hot" if number % 3 else None, None) for number, row in enumerate(odd_rows() * 2)]
-    docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string, source string, shard string").coalesce(2))
+    columns = "doc_id long, text string, source string, shard string"
+    docs = with_clashes(spark.createDataFrame(rows, columns).coalesce(2))
     sharded = assign_shards(docs, ["source", "key", "shard"], 3)
     assert plan_of(sharded).count("Exchange") == 1
     assert "Python" not in plan_of(sharded)

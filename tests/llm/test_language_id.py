@@ -57,6 +57,12 @@ def test_odd_rows(spark, model):
     assert in_order(kept.select("doc_id", "lang").collect()) == in_order(known[:-1])
 
 
+def test_wrong_labels_are_corrected_and_right_ones_kept(spark, model):
+    rows = [(1, prose(1, 30, "fr"), "fr"), (2, prose(2, 30, "de"), "en"), (3, "1 2 3", "und"), (4, None, "en")]
+    kept = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1), model)
+    assert in_order(kept.collect()) == [rows[0], (*rows[1][:2], "de")]
+
+
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     docs = documents(spark, [(1, prose(1, 20))]).withColumn("lang", F.lit(None).cast("string"))
@@ -65,7 +71,10 @@ def test_no_rows_and_no_labels(spark, model):
 
 def test_markup_and_addresses(spark):
     pages = [
-        ('<HTML class="a" LANG="de-AT"><script>x="</p>"</script><nav>menu</nav><p>Wort&nbsp;eins', "https://a.b.example.co.uk/x"),
+        (
+            '<HTML class="a" LANG="de-AT"><script>x="</p>"</script><nav>menu</nav><p>Wort&nbsp;eins',
+            "https://a.b.example.co.uk/x",
+        ),
         ("<html><meta content='fr' http-equiv='Content-Language'><!-- open", "src7"),
         ('<html data-lang="en"><p lang="es">1 < 2', "http://10.0.0.1:8080/"),
         (None, None),

@@ -55,8 +55,10 @@ def test_an_index_is_reopened_compacted_and_safe_to_repeat(spark, tmp_path):
 def test_runs_are_merged_without_being_shuffled_or_sorted(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path))
     for number in range(2):
-        index.add(documents(spark, [(number, "\n".join(prose(50 * number + line, 5) for line in range(50)))]), str(number))
-    plan = plan_of(index.unseen(spark.range(9).selectExpr("struct(id AS doc_id) AS row", "id % 2 AS high", "id % 3 AS low")))
+        text = "\n".join(prose(50 * number + line, 5) for line in range(50))
+        index.add(documents(spark, [(number, text)]), str(number))
+    hashes = spark.range(9).selectExpr("struct(id AS doc_id) AS row", "id % 2 AS high", "id % 3 AS low")
+    plan = plan_of(index.unseen(hashes))
     assert (plan.count("SortMergeJoin"), plan.count("Exchange"), plan.count("Sort [")) == (2, 1, 1)
 
 

@@ -42,7 +42,8 @@ def test_ties_uneven_lengths_and_a_hot_vector_across_many_shells(spark):
 
 def test_queries_are_not_sent_to_distant_clusters(spark, monkeypatch):
     chance = np.random.default_rng(2)
-    rows = list(enumerate((np.repeat(1000 * np.eye(10, dtype=int), 50, 0) + chance.integers(-9, 10, (500, 10))).tolist()))
+    points = np.repeat(1000 * np.eye(10, dtype=int), 50, axis=0) + chance.integers(-9, 10, (500, 10))
+    rows = list(enumerate(points.tolist()))
     index = PivotIndex(vectors_of(spark, rows), pivots=30, shell_rows=64)
     sent, matches = [], index._matches
     monkeypatch.setattr(index, "_matches", lambda probes, k: sent.append(probes.count()) or matches(probes, k))

@@ -4,13 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from hazeline.llm import queries
 from hazeline.llm.repeated_spans import remove_repeats
 from hazeline.llm.suffix_sort import rank_suffixes
-from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashes
+from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows, with_clashes
 
 
 def brute_force(rows, window):
@@ -37,7 +36,8 @@ def assert_exact(docs, rows, window, **options):
 @pytest.mark.parametrize("depth", [8, 13, 40, 200])
 def test_ranks_order_suffixes_as_their_bytes_do(depth):
     chance = random.Random(depth)
-    blocks = [bytes(chance.choices(b"\0ab\xff", k=chance.randrange(1, 300))) for _ in range(6)] + [b"a" * 250, b"ab" * 150]
+    blocks = [bytes(chance.choices(b"\0ab\xff", k=chance.randrange(1, 300))) for _ in range(6)]
+    blocks += [b"a" * 250, b"ab" * 150]
     data = b"".join(chance.choices(blocks, k=60))
     starts = np.arange(len(data) - depth + 1)
     buckets = starts * 3 // len(starts)
@@ -48,7 +48,7 @@ def test_ranks_order_suffixes_as_their_bytes_do(depth):
 
 
 def test_the_query_matches_brute_force(spark, small_archive):
-    rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{small_archive}/documents.parquet").to_pylist()]
+    rows = stored_rows(small_archive)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force(rows, 200), strict=True)

@@ -12,7 +12,8 @@ from hazeline.llm.corpus import tokenizer_file
 from hazeline.llm.sentence_pieces import PieceCodec, SentencePieces
 from tests.llm.corpora import documents, in_order, odd_rows, plan_of, with_clashes
 
-FRAGMENTS = [*"aaeinrst  \n\t\r\0.,=-*17éß字語😀\U0001fae0▁́", "    ", "the", "ing", "The", "...", "====", "<s>", "<0x41>", "ла"]
+FRAGMENTS = [*"aaeinrst  \n\t\r\0.,=-*17éß字語😀\U0001fae0▁́"]
+FRAGMENTS += ["    ", "the", "ing", "The", "...", "====", "<s>", "<0x41>", "ла"]
 
 
 @pytest.fixture(scope="module")

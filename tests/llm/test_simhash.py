@@ -36,7 +36,9 @@ def clustered_codes(count):
     return np.unique(np.array(codes, np.uint64))
 
 
-@pytest.mark.parametrize("text", ["", "One", "ÄB\x0bcD", "a\xa0b c\x1cd e", "a b c d", "a b " * 40_000, prose(1, 99, "de")], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "One", "ÄB\x0bcD", "a\xa0b c\x1cd e", "a b c d", "a b " * 40_000, prose(1, 99, "de")], ids=len
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 

@@ -1,7 +1,6 @@
 import random
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,11 +9,12 @@ from hazeline.llm.arrays import code_points
 from hazeline.llm.corpus import tokenizer_file
 from hazeline.llm.token_counts import count_tokens
 from hazeline.llm.token_transducer import TokenTransducer
-from tests.llm.corpora import documents, in_order, odd_rows, with_clashes
+from tests.llm.corpora import documents, in_order, odd_rows, stored_rows, with_clashes
 
 FRAGMENTS = [
     *"'''strevmld  \n\t\x1c\x85\xa0　\0.!<>/w17½Ⅷé字😀İΣẞ̸́Å가",
-    *("the", "ing", "TION", "ha", "aaaa", "...", "'RE", "'ll", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("the", "ing", "TION", "ha", "aaaa", "...", "'RE", "'ll", "</w>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -34,7 +34,8 @@ def expected_rows(path, rows):
 
 
 def test_counts_equal_the_library_wherever_chunks_end(path):
-    chance, transducer = random.Random(0), TokenTransducer(Path(path).read_text(encoding="utf-8"), max_transitions=20_000)
+    chance = random.Random(0)
+    transducer = TokenTransducer(Path(path).read_text(encoding="utf-8"), max_transitions=20_000)
     for chunk_chars in (1, 2, 7, 250):
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(30))) for _ in range(3000)]
         transducer.trim()
@@ -43,14 +44,15 @@ def test_counts_equal_the_library_wherever_chunks_end(path):
 
 
 def test_an_endless_word_needs_few_states(path):
-    texts, transducer = ["a" * 20_001, "ha" * 10_000, "!" * 9_999], TokenTransducer(Path(path).read_text(encoding="utf-8"))
+    texts = ["a" * 20_001, "ha" * 10_000, "!" * 9_999]
+    transducer = TokenTransducer(Path(path).read_text(encoding="utf-8"))
     maps = transducer.state_maps(*code_points([transducer.tape(text) for text in texts]), 250)
     assert maps["tokens"].tolist() == library_counts(path, texts)
     assert len(transducer.state_names) < 300
 
 
 def test_the_query_matches_the_library(spark, small_archive, path):
-    rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{small_archive}/documents.parquet").to_pylist()]
+    rows = stored_rows(small_archive)
     expected = [(*row, row[2] > 2048) for row in expected_rows(path, rows)]
     assert in_order(queries.token_counts(spark, small_archive).collect()) == in_order(expected)
 
