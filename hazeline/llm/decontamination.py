@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm import arrays
+from hazeline.llm.bit_filter import BitFilter, bit_filter, may_be_named
 from hazeline.llm.corpus import ROW, attach, per_worker, prepare, row_key
-from hazeline.scratch import Stored, materialize, store
+from hazeline.scratch import materialize, store
 
 MATCH_SCORE, MISMATCH_COST, GAP_COST = 2, 1, 1
 
 # The code points of kana and ideographs, which are written without spaces.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _FILTER_BITS_PER_SEED = 4096
-_MAX_FILTER_BITS = 1 << 27
 # A frequent seed that more items than this share is stock wording, such as an instruction.
 _STOCK_ITEMS = 8
 
@@ -126,21 +126,11 @@ def _read_items(reader: Callable[[], _WordReader], seed_words: int, batches: Bat
         yield pa.record_batch([batch["item"], *lists], names=["item", "words", "seeds"])
 
 
-def _seed_filter(seeds: Stored) -> np.ndarray:
-    """One bit per hash value of a seed. A full filter lets more through, and the join that follows is exact."""
-    bits = min(_MAX_FILTER_BITS, 1 << (_FILTER_BITS_PER_SEED * (seeds.count + 1)).bit_length())
-    cells = seeds.rows.groupBy(F.expr(f"shiftright(seed & {bits - 1}, 6)").alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))").alias("bits")).toArrow()
-    marks = np.zeros(bits // 64, "<i8")
-    marks[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return marks.view(np.uint8)
-
-
-def _find_seeds(reader: Callable[[], _WordReader], marks: Callable[[], np.ndarray], seed_words: int, batches: Batches):
+def _find_seeds(reader: Callable[[], _WordReader], may_be_seed: BitFilter, seed_words: int, batches: Batches):
     for batch in batches:
         words = reader().read(batch["text"])
         seeds = words.seeds(seed_words)
-        hits = np.flatnonzero(marks().take((seeds >> 3) & (len(marks()) - 1)) >> (seeds & 7) & 1)
+        hits = np.flatnonzero(may_be_seed(seeds))
         text = np.searchsorted(words.bounds, hits, "right") - 1
         found = {"row": batch["row"].take(text), "position": hits - words.bounds[text], "seed": seeds[hits]}
         yield pa.record_batch(found).filter(hits + seed_words <= words.bounds[text + 1])
@@ -202,15 +192,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = materialize(distinct_items.mapInArrow(partial(_read_items, reader, rule.seed_words), schema), "items")
     listed = items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed"))
     seeds = store(listed.where(F.col("offset") + rule.seed_words <= F.col("length")), "seeds")
-    find = partial(_find_seeds, reader, per_worker(spark, _seed_filter(seeds), np.asarray), rule.seed_words)
+    find = partial(_find_seeds, reader, bit_filter(seeds, F.col("seed"), _FILTER_BITS_PER_SEED), rule.seed_words)
     hits = materialize(texts.mapInArrow(find, f"{ROW}, position long, seed long"), "seed-hits")
-    suspects = (
+    suspects = store(
         _passages(hits, _telling_seeds(seeds.rows, hits, docs.count(), rule))
         .join(items, "item")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("item.item_id", "words", "first", "stop")).alias("passages"))
+        .agg(F.collect_set(F.struct("item.item_id", "words", "first", "stop")).alias("passages")),
+        "suspects",
     )
-    suspect_texts = texts.join(materialize(suspects, "suspects"), "row")
+    suspect_texts = docs.where(may_be_named(suspects)).select(row_key(), "text").join(suspects.rows, "row")
     aligned = suspect_texts.mapInArrow(partial(_align_passages, reader), _ALIGNED)
     length, words_worth = F.col("item_words"), F.col("score") / MATCH_SCORE
     similar = F.least(length * rule.min_similarity, F.lit(rule.sure_words))
@@ -236,4 +227,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
-    return attach(docs, materialize(_leaks(docs, benchmark, rule).select("row").distinct(), "leaks"), "left_anti")
+    leaking = store(_leaks(docs, benchmark, rule).select("row").distinct(), "leaks")
+    in_doubt = may_be_named(leaking)
+    return docs.where(~in_doubt).union(attach(docs.where(in_doubt), leaking.rows, "left_anti"))
