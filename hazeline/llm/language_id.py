@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm import arrays, web
-from hazeline.llm.corpus import attach, per_worker, prepare, row_key
+from hazeline.llm.bit_filter import may_be_named
+from hazeline.llm.corpus import attach, per_worker, prepare, row_key, unused_name
 from hazeline.llm.language_model import UNKNOWN_LANGUAGE, LanguageModel
 from hazeline.scratch import materialize, store
 
@@ -72,13 +73,14 @@ def _key(address: Column, declared: Column) -> Column:
     return row_key(F.to_json(F.array(address, declared)))
 
 
-def _verdicts(docs: DataFrame, model: LanguageModel, address: Column, declared: Column) -> DataFrame:
-    """`row`, `language`, `confidence` and the evidence's own answers, for every row."""
+def _verdicts(docs: DataFrame, model: LanguageModel, address: Column, declared: Column, *carried: str) -> DataFrame:
+    """`row`, `language`, `confidence` and the evidence's own answers, for every row. `carried` columns come along."""
     prepare(docs.sparkSession)
     languages, width, host = model.languages, len(model.languages), F.col("host")
     site = F.struct(web.suffix_of(host).alias("suffix"), web.domain_of(host).alias("domain"), "host", "declared")
     origin = web.host_of(address).alias("host"), declared.alias("declared")
-    sources = docs.select(_key(address, declared), "text", *origin).select("row", site.alias("site"), "text")
+    keyed = docs.select(_key(address, declared), "text", *origin, *carried)
+    sources = keyed.select("row", site.alias("site"), "text", *carried)
     evidence = materialize(_text_evidence(sources, model), "language-evidence")
     by_site = evidence.groupBy("site").agg(_summed("likelihood", width).alias("votes"))
     tallies = store(by_site, "sites", votes=_summed("votes", width))
@@ -110,6 +112,7 @@ def _verdicts(docs: DataFrame, model: LanguageModel, address: Column, declared:
         likeliest("likelihood").alias("text_language"),
         likeliest("prior").alias("host_language"),
         F.col("declared").alias("declared_language"),
+        *carried,
     )
 
 
@@ -154,6 +157,14 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that `identify_languages` accepts, with all their columns and with their language as `lang`."""
     address, declared = _or_null(address), _or_null(declared)
-    verdicts = materialize(_verdicts(docs, model, address, declared), "languages")
-    accepted = verdicts.where(_accepted(min_confidence, wanted)).select("row", F.col("language").alias("lang"))
-    return attach(docs, accepted.distinct(), "inner", _key(address, declared))
+    labelled = docs.withColumn("lang", _or_null(F.col("lang") if "lang" in docs.columns else None))
+    key, name = _key(address, declared), unused_name(docs, "language")
+    outcome = F.when(_accepted(min_confidence, wanted), F.col("language")).otherwise(UNKNOWN_LANGUAGE)
+    verdicts = _verdicts(labelled, model, address, declared, "lang").select("row", "lang", outcome.alias(name))
+    # Only rows that go or get another label have to meet their verdict.
+    is_rejected = F.col(name).eqNullSafe(UNKNOWN_LANGUAGE)
+    differing = materialize(verdicts, "languages").where(is_rejected | ~F.col(name).eqNullSafe(F.col("lang")))
+    changes = store(differing.select("row", name).distinct(), "languages")
+    in_doubt = may_be_named(changes, key)
+    judged = attach(labelled.where(in_doubt), changes.rows, key=key).where(~is_rejected)
+    return labelled.where(~in_doubt).union(judged.withColumn("lang", F.coalesce(name, "lang")).drop(name))

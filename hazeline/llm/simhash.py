@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hazeline.llm.corpus import ROW, prepare, row_key, unused_name
+from hazeline.llm.bit_filter import may_be_named
+from hazeline.llm.corpus import ROW, attach, prepare, row_key, unused_name
 from hazeline.llm.gray_index import BLOCK_FINGERPRINTS, spanning_links
 from hazeline.operators.graph import connected_components
 from hazeline.scratch import materialize, store
@@ -87,8 +88,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each class, unchanged: that with the smallest id, and one copy if it is repeated."""
-    key, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    firsts = _classes(docs, shingle_words, max_distance, BLOCK_FINGERPRINTS).where("row = first")
-    kept = docs.withColumn(key, row_key()).join(firsts.select(F.col("row").alias(key)), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    rows = _classes(docs, shingle_words, max_distance, BLOCK_FINGERPRINTS).groupBy("row", "first").count()
+    surplus = store(rows.where("row != first OR count > 1"), "duplicates")
+    in_doubt, copy = may_be_named(surplus), unused_name(docs, "copy")
+    firsts = attach(docs.where(in_doubt), surplus.rows.where("row != first").select("row"), "left_anti")
+    numbered = firsts.withColumn(copy, F.row_number().over(Window.partitionBy(row_key()).orderBy(F.lit(0))))
+    return docs.where(~in_doubt).union(numbered.where(F.col(copy) == 1).drop(copy))
