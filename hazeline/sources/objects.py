@@ -39,6 +39,7 @@ _BYTES_PER_BATCH = 1 << 20
 # What a file name cannot hold as it is: characters that hide a file from Spark or that Hadoop
 # reads as a pattern, and a percent sign that would look like an escape.
 _UNSAFE = re.compile(r"^[_.]|[\x00-\x1f:*?\[\]{}\\]|%(?=[-=]|[0-9A-Fa-f]{2})")
+_HIDDEN = re.compile(r"(^|/)[_.]")
 _EMPTY_NAME = "%-"
 _NAME_CONTINUES = "%=/="
 _NO_EXTENSION = "%-.bin"
@@ -70,6 +71,12 @@ def key_of_path(path: str) -> str:
     return unquote(path.removesuffix(_NO_EXTENSION).replace(_NAME_CONTINUES, "").replace(_EMPTY_NAME, ""))
 
 
+def _is_foreign(path: str) -> bool:
+    """Whether a file could have this path although no key leads to it. Only another tool can have put it there."""
+    possible = not _HIDDEN.search(path) and "\0" not in path and all(0 < len(n.encode()) < 256 for n in path.split("/"))
+    return possible and path_of_key(key_of_path(path)) != path
+
+
 class ObjectSource(Protocol):
     """Somewhere that objects can be copied from."""
 
@@ -167,7 +174,8 @@ class _Folder:
 
     def list_keys(self, batches: Batches) -> Batches:
         paths = (path[len(self.base) + 1 :] for path, is_file in self._expand(batches, recursive=True) if is_file)
-        keys = (key_of_path(path) for path in paths if not re.search(r"(^|/)[_.]", path)) if self.escaped else paths
+        visible = (path for path in paths if not _HIDDEN.search(path))
+        keys = (path if _is_foreign(path) else key_of_path(path) for path in visible) if self.escaped else paths
         while some := list(islice(keys, _KEYS_PER_BATCH)):
             yield pa.record_batch({"object_key": some})
 
@@ -218,8 +226,7 @@ class _Folder:
     def _stored_path(self, key: str) -> str:
         """Where an object is. One that another tool put into an escaped store is under its plain name."""
         path, plain = self._path(key), f"{self.base}/{key}"
-        could_be_plain = path != plain and key == key_of_path(key) and not re.search(r"(^|/)[_./]|\0|[^/]{60}", key)
-        return plain if could_be_plain and self.files.get_file_info(plain).is_file else path
+        return plain if path != plain and _is_foreign(key) and self.files.get_file_info(plain).is_file else path
 
     def _expand(self, batches: Batches, recursive: bool) -> Iterator[tuple[str, bool]]:
         for batch in batches:

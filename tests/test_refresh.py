@@ -78,11 +78,11 @@ def test_a_broken_gas_line_is_quarantined_and_a_superseded_snapshot_never_reache
         current = {"time": "2025-01-29T10:00", **dict.fromkeys(GASES, 1), "ozone": ozone}
         responses = frame(spark, "gas_responses", [poll_row(poll_id, 10 + poll_id / 3600, {"current": current})])
         land_gas_snapshots(lake, responses.select(*POLL_COLUMNS), recorded_service(responses))
-    put_file(lake.bronze_gas, "v1.0/10:00.json", '{"time": "2025-01-29T10:00", "ozone": 999')
+    put_file(lake.bronze_gas, "v1.0/10:00%20h.json", '{"time": "2025-01-29T10:00", "ozone": 999')
     put_file(lake.bronze_sensor, "29-01-2025/a.csv", csv_text([sensor_row(10, 5)]))
     refresh_lake(lake)
     assert_same_rows(lake.gold.read().select("ozone", "final_aqi"), [(10, 25)])
-    assert_same_rows(lake.broken_gas.read().select("file"), [("bronze/gas/v1.0/10:00.json",)])
+    assert_same_rows(lake.broken_gas.read().select("file"), [("bronze/gas/v1.0/10:00%20h.json",)])
     assert lake.silver_gas.read().count() == 1
 
 
