@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm import arrays
-from hazeline.llm.corpus import ROW, attach, prepare, row_key
+from hazeline.llm.corpus import ROW, attach, freeing_shuffles, prepare, row_key
 from hazeline.llm.suffix_sort import rank_suffixes
 from hazeline.parallel import spread
 from hazeline.scratch import Stored, store
@@ -145,25 +145,29 @@ def _sort_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _findings(segments, distinct[split], 0, lengths[split], with_bytes=True)
 
 
-def _sorting_round(passages: DataFrame, window: int, bucket_segments: int, number: int) -> Stored:
+def _repeated_runs(passages: DataFrame, window: int, bucket_segments: int, number: int) -> Stored:
+    """For each passage that has any, the `runs` whose anchor occurs again, with the `parts` of their bucket."""
     anchor_bytes = window if number else min(_ANCHOR_BYTES, max(8, window // 3))
     runs = store(passages.mapInArrow(partial(_anchor_runs, window, anchor_bytes, number), _RUNS), "anchors")
     counts = runs.rows.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1")
     repeated = store(counts.select("anchor", F.ceil(F.col("total") / bucket_segments).alias("parts")), "anchors")
-    wanted = (
-        runs.rows.join(repeated.rows, "anchor")
-        .groupBy("row", "offset")
-        .agg(F.collect_set(F.struct("start", "windows", "anchor", "parts")).alias("runs"))
-    )
+    by_passage = runs.rows.join(repeated.rows, "anchor").groupBy("row", "offset")
+    wanted = store(by_passage.agg(F.collect_set(F.struct("start", "windows", "anchor", "parts")).alias("runs")), "runs")
+    runs.release()
+    repeated.release()
+    return wanted
+
+
+def _sorting_round(passages: DataFrame, window: int, bucket_segments: int, number: int) -> Stored:
+    wanted = _repeated_runs(passages, window, bucket_segments, number)
     segments = (
-        passages.join(wanted, ["row", "offset"])
+        passages.join(wanted.rows, ["row", "offset"])
         .mapInArrow(partial(_cut_segments, window), _SEGMENTS)
         .withColumn("salt", F.pmod(F.xxhash64(F.lit(number), "row", "offset"), "parts"))
     )
     buckets = spread(segments, "anchor", "salt").sortWithinPartitions("anchor", "salt")
     findings = store(buckets.mapInArrow(partial(_sort_buckets, window), _FINDINGS), "repeats", open=F.count("bytes"))
-    runs.release()
-    repeated.release()
+    wanted.release()
     return findings
 
 
@@ -211,7 +215,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_segments:
     """
     if window < 8 or bucket_segments < 8:
         raise ValueError("The window and the bucket size must both be at least 8.")
-    prepare(docs.sparkSession)
-    marked = attach(docs, _repeated_windows(docs, window, bucket_segments))
+    with freeing_shuffles(prepare(docs.sparkSession)):
+        marked = attach(docs, _repeated_windows(docs, window, bucket_segments))
     cut = marked.withColumn("kept", F.arrow_udf(_cut_out, _REMOVAL)("text", "removed"))
     return cut.withColumns({"removed": F.col("kept.removed"), "kept": F.col("kept.kept")})
