@@ -106,7 +106,7 @@ def read_gas_json(store: FolderStore, keys: DataFrame) -> DataFrame:
     )
     is_whole = ~text.contains("\n") | parse_document(text).isNotNull()
     # A value of the wrong type also counts as corrupt to `from_json`, but leaves the other fields usable.
-    is_broken = snapshot["_corrupt_record"].isNotNull() & ~is_object(parse_document(text))
+    is_broken = F.when(snapshot["_corrupt_record"].isNotNull(), ~is_object(parse_document(text)))
     return (
         stretches.withColumn("text", F.explode(F.when(is_whole, F.array(text)).otherwise(F.split(text, "\r?\n"))))
         .where(F.btrim(text, F.lit(" \t\r\n")) != "")
