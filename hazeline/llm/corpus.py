@@ -1,5 +1,6 @@
 """What the corpus operators share: session settings, the identity of a row, and models in workers."""
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ ROW = "row struct<doc_id: long, digest: long>"
 
 _TUNING = {
     # Texts are long, so batches for Python workers are limited by their size and not only by their rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # Lets a merge join read sorted, bucketed files without sorting them again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
@@ -88,6 +89,8 @@ def per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Built])
     def built() -> Built:
         kept = shared.value
         if "built" not in kept:
+            # Workers outlive jobs, and the models of earlier jobs would otherwise linger beside this one.
+            gc.collect()
             kept["built"] = build(kept["source"])
         return kept["built"]
 

@@ -36,7 +36,7 @@ class PieceCodec:
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)
         self._normalize = SentencePieceProcessor(model_proto=content).normalize
-        self._lattice, self._memo = PieceLattice(model), arrays.WordMemo(self._encode_words)
+        self._lattice, self._memo = PieceLattice(model), arrays.WordMemo(self._encode_words, slot_bits=20)
         surfaces = list(map(_surface, model.pieces, model.kinds))
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._byte_ids = {surfaces[number][0]: number for number, kind in enumerate(model.kinds) if kind == BYTE}
