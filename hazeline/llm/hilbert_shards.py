@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from hazeline.llm.corpus import prepare
 from hazeline.llm.ordering import cuts_passed, number_array, with_position
 from hazeline.parallel import side_by_side
+from hazeline.scratch import store
 from hazeline.sources.paths import StoragePath
 
 MAX_DIMENSIONS = 5
@@ -64,21 +65,28 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 
 def _cell(docs: DataFrame, dimension: str, bits: int, count: int) -> Column:
-    """A row's exact quantile in one dimension. Ids break ties, so a frequent value is spread over many tasks."""
-    values = docs.select(F.col(dimension).alias("value"), "doc_id")
-    wanted = [count * cell >> bits for cell in range(1, 1 << bits)] if count else []
-    ranked = with_position(values, ["value", "doc_id"], "position", count)
-    found = dict(ranked.where(F.col("position").isin(wanted)).select("position", "value").collect())
-    return cuts_passed(docs, [dimension], [{dimension: found[position]} for position in wanted])
-
-
-def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
+    """A row's exact quantile in one dimension. Equal values are counted before they are ranked."""
+    values = store(docs.groupBy(F.col(dimension).alias("value")).agg(F.count("*").alias("rows")), "quantiles")
+    ranked = with_position(values.rows, ["value"], "before", values.count, places=F.col("rows"))
+    # A value is listed once for each quantile that falls among its rows.
+    quantiles = f"(before + rows) * {1 << bits} div {max(count, 1)} - before * {1 << bits} div {max(count, 1)}"
+    cuts = sorted(ranked.selectExpr("before", f"explode(array_repeat(value, int({quantiles})))").collect())
+    values.release()
+    return cuts_passed(docs, [dimension], [{dimension: value} for _, value in cuts[:-1]])
+
+
+def assign_shards(
+    docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, size: Column | None = None
+) -> DataFrame:
     """Add each document's `curve_index`, its `shard`, and its `slot` in that shard, both counted from 0.
 
     The row counts of shards are at most one apart, so with fewer rows than shards some stay empty.
     A dimension can be of any atomic type, and its nulls sort first. Rows in one cell follow their
     `doc_id`, nulls first. Repeated rows each get a slot, and may end up either side of a cut.
     Texts are carried along unread. Input columns with the names of the three results are replaced.
+
+    The curve can bring long documents together. An estimate of each row's `size` keeps the tasks even
+    nonetheless, and changes no result.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1):
         raise ValueError(f"Use 1 to {MAX_DIMENSIONS} dimensions of 1 to {MAX_BITS} bits, and at least one shard.")
@@ -86,7 +94,7 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     cells = side_by_side(spark, *(partial(_cell, docs, dimension, bits, count) for dimension in dimensions))
     placed = docs.withColumn("curve_index", hilbert_index(cells, bits))
     return (
-        with_position(placed, ["curve_index", "doc_id"], "slot", count)
+        with_position(placed, ["curve_index", "doc_id"], "slot", count, size)
         .withColumn("shard", F.expr(f"int(slot * {shards} div {max(count, 1)})"))
         .withColumn("slot", F.expr(f"slot - (shard * {count}L + {shards - 1}) div {shards}"))
     )
@@ -98,9 +106,11 @@ class ShardStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._root = prepare(spark), StoragePath(spark, path)
 
-    def write(self, docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> None:
+    def write(
+        self, docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, size: Column | None = None
+    ) -> None:
         """Write `docs` as `assign_shards` deals them. The folder must hold no shards yet."""
-        sharded = assign_shards(docs, dimensions, shards, bits)
+        sharded = assign_shards(docs, dimensions, shards, bits, size)
         writer = sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
         writer.parquet(str(self._root / "shards"), compression="zstd")
         (self._root / "schema.json").write_text(sharded.schema.json())

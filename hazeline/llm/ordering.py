@@ -4,6 +4,7 @@ Rows are dealt into consecutive ranges whose bounds are constants of the plan, s
 again gets the same rows. The bounds come from a sample. They balance the tasks and change no result.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.corpus import unused_name
 from hazeline.parallel import task_count
 
-_SAMPLE_PER_RANGE = 40
+_SAMPLE_PER_RANGE = 100
 
 
 def number_array(numbers: Sequence[int]) -> Column:
@@ -21,7 +22,7 @@ def number_array(numbers: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
 
 
-def cuts_passed(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row]) -> Column:
+def cuts_passed(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row | dict]) -> Column:
     """How many of the sorted `cuts` are at or below a row's `order` columns, by binary search. Nulls sort first."""
     if not cuts:
         return F.lit(0)
@@ -40,20 +41,37 @@ def cuts_passed(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row]) -> C
     return F.aggregate(steps, F.struct(F.struct(*order).alias("key"), F.lit(0).alias("passed")), halve)["passed"]
 
 
-def with_range(rows: DataFrame, order: Sequence[str], name: str, count: int) -> DataFrame:
-    """Add the number of the range that each of about `count` rows falls in. There is one range per task."""
+def with_range(rows: DataFrame, order: Sequence[str], name: str, count: int, size: Column | None = None) -> DataFrame:
+    """Add the number of the range that each of about `count` rows falls in.
+
+    There is one range per task. They hold about equally many rows, or an equal sum of `size` if that is given.
+    """
     tasks = task_count(rows.sparkSession)
+    weight = F.lit(1) if size is None else F.greatest(size, F.lit(1))
+    drawn = rows.select(F.struct(F.struct(*order), weight).alias("drawn"))
     fraction = min(1.0, _SAMPLE_PER_RANGE * tasks / max(count, 1))
-    sample = rows.select(*order).sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct(*order)))).first()[0]
-    cuts = [sample[len(sample) * task // tasks] for task in range(1, tasks)] if sample else []
+    sample = drawn.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("drawn"))).first()[0]
+    reached = list(accumulate(weight for _, weight in sample))
+    cuts = [sample[bisect_left(reached, reached[-1] * task / tasks)][0] for task in range(1, tasks) if sample]
     return rows.withColumn(name, cuts_passed(rows, order, cuts))
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, count: int) -> DataFrame:
-    """Number about `count` rows from 0, without gaps. Rows that tie in `order` share a task, so few should."""
+def with_position(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    count: int,
+    size: Column | None = None,
+    places: Column | None = None,
+) -> DataFrame:
+    """Add how many places the rows before each of about `count` rows take up: one each, or their `places`.
+
+    Rows that tie in `order` share a task, so few should.
+    """
     tasks, part = task_count(rows.sparkSession), unused_name(rows, "range")
-    ranged = with_range(rows, order, part, count)
-    sizes = dict(ranged.groupBy(part).count().collect())
-    before = number_array(list(accumulate((sizes.get(task, 0) for task in range(tasks)), initial=0)))
-    within = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
-    return ranged.repartitionById(tasks, part).withColumn(name, before[F.col(part)] + within).drop(part)
+    ranged, places = with_range(rows, order, part, count, size), F.lit(1) if places is None else places
+    totals = dict(ranged.groupBy(part).agg(F.sum(places)).collect())
+    before = number_array(list(accumulate((totals.get(task, 0) for task in range(tasks)), initial=0)))
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = before[F.col(part)] + F.sum(places).over(so_far) - places
+    return ranged.repartitionById(tasks, part).withColumn(name, position).drop(part)

@@ -72,7 +72,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Write shards of equally many rows, clustered by language, source and length, and list what they hold."""
     store = ShardStore(spark, scratch_folder(spark, "shards"))
-    store.write(read_table(spark, data_dir, "documents"), ["lang", "source", "n_chars"], shards)
+    store.write(read_table(spark, data_dir, "documents"), ["lang", "source", "n_chars"], shards, size=F.col("n_chars"))
     content = F.coalesce("text", F.lit("")).cast("binary")
     return store.read().select(
         "doc_id",
