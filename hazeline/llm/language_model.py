@@ -1,5 +1,6 @@
 """How likely a text is in each language: naive Bayes over hashed trigrams of its bytes."""
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,7 +82,7 @@ def train_language_model(
     """Fit on rows of `doc_id`, `text` and `lang`: about `sample_per_language` whole texts of each language.
 
     The model knows the `max_languages` most frequent labels, which bounds its size. Rows without a label
-    or without letters teach nothing. With no labels at all, every text is of unknown language.
+    or without letters teach nothing. If no row does, it warns, and every text is of unknown language.
     """
     prepare(labelled.sparkSession)
     labels = labelled.where(F.col("lang") != UNKNOWN_LANGUAGE).groupBy("lang").agg(F.count("*").alias("texts"))
@@ -95,6 +96,8 @@ def train_language_model(
         partial_counts = sample.mapInArrow(_count_trigrams, "cell long, seen long")
         totals = partial_counts.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
         counts.flat[totals["cell"].to_numpy()] = totals["seen"].to_numpy()
+    if not counts.any():
+        warnings.warn("No labelled text to learn languages from: every document will be rejected.", stacklevel=2)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     weights = np.log((1 - _NOISE) * shares * _FEATURES + _NOISE).astype(np.float32)
     weights[0] = 0

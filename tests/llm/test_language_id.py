@@ -66,7 +66,9 @@ def test_wrong_labels_are_corrected_and_right_ones_kept(spark, model):
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     docs = documents(spark, [(1, prose(1, 20))]).withColumn("lang", F.lit(None).cast("string"))
-    assert identify_languages(docs, train_language_model(docs)).select("language", "accepted").first() == ("und", False)
+    with pytest.warns(UserWarning, match="No labelled text"):
+        untaught = train_language_model(docs)
+    assert identify_languages(docs, untaught).select("language", "accepted").first() == ("und", False)
 
 
 def test_markup_and_addresses(spark):
