@@ -9,10 +9,14 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.parallel import task_count
 from hazeline.session import configure
 
 ROW = "row struct<doc_id: long, digest: long>"
 
+BYTES_PER_TASK = 128 << 20
+MAX_TASKS = 20_000
+
 _TUNING = {
     # Texts are long, so batches for Python workers are limited by their size and not only by their rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
@@ -20,6 +24,9 @@ _TUNING = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The sources whose size Spark has measured, and what it reports for a table that it has not.
+_STORED_SOURCES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 Built = TypeVar("Built")
 
@@ -43,6 +50,19 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should sort `rows`. Spark never divides the partitions of an explicit repartitioning.
+
+    There is one for every `BYTES_PER_TASK` of the tables that the rows come from, up to `MAX_TASKS`,
+    and never fewer than the session asks for. No data is read.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = (source.stats().sizeInBytes() for source in sources if source.nodeName() in _STORED_SOURCES)
+    stored_bytes = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return max(task_count(rows.sparkSession), min(MAX_TASKS, -(-stored_bytes // BYTES_PER_TASK)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")

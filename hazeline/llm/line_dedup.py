@@ -20,7 +20,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.corpus import ROW, attach, prepare, row_key, unused_name
+from hazeline.llm.corpus import ROW, attach, prepare, row_key, tasks_for, unused_name
 from hazeline.parallel import task_count
 from hazeline.scratch import scratch_folder, store
 from hazeline.sources.paths import StoragePath
@@ -182,8 +182,8 @@ def _id_ranges(docs: DataFrame, batches: int) -> list[Column]:
 
 def _verdicts_in_batches(docs: DataFrame, min_key_chars: int, batches: int) -> DataFrame:
     spark = prepare(docs.sparkSession)
-    index = LineIndex(spark, scratch_folder(spark, "line-index"), min_key_chars=min_key_chars)
-    hashes = store(_line_hashes(docs, min_key_chars), "line-hashes")
+    hashes, folder = store(_line_hashes(docs, min_key_chars), "line-hashes"), scratch_folder(spark, "line-index")
+    index = LineIndex(spark, folder, buckets=tasks_for(hashes.rows), min_key_chars=min_key_chars)
     ranges = {f"batch-{number}": ids for number, ids in enumerate(_id_ranges(docs, batches))}
     for name, ids in ranges.items():
         index.add_hashes(hashes.rows.where(ids), name)

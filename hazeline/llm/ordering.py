@@ -11,10 +11,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.corpus import unused_name
-from hazeline.parallel import task_count
+from hazeline.llm.corpus import tasks_for, unused_name
 
 _SAMPLE_PER_RANGE = 100
+_MAX_SAMPLE = 1_000_000
 
 
 def number_array(numbers: Sequence[int]) -> Column:
@@ -41,15 +41,16 @@ def cuts_passed(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row | dict
     return F.aggregate(steps, F.struct(F.struct(*order).alias("key"), F.lit(0).alias("passed")), halve)["passed"]
 
 
-def with_range(rows: DataFrame, order: Sequence[str], name: str, count: int, size: Column | None = None) -> DataFrame:
+def with_range(
+    rows: DataFrame, order: Sequence[str], name: str, count: int, tasks: int, size: Column | None = None
+) -> DataFrame:
     """Add the number of the range that each of about `count` rows falls in.
 
     There is one range per task. They hold about equally many rows, or an equal sum of `size` if that is given.
     """
-    tasks = task_count(rows.sparkSession)
     weight = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     drawn = rows.select(F.struct(F.struct(*order), weight).alias("drawn"))
-    fraction = min(1.0, _SAMPLE_PER_RANGE * tasks / max(count, 1))
+    fraction = min(1.0, min(_SAMPLE_PER_RANGE * tasks, _MAX_SAMPLE) / max(count, 1))
     sample = drawn.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("drawn"))).first()[0]
     reached = list(accumulate(weight for _, weight in sample))
     cuts = [sample[bisect_left(reached, reached[-1] * task / tasks)][0] for task in range(1, tasks) if sample]
@@ -68,8 +69,8 @@ def with_position(
 
     Rows that tie in `order` share a task, so few should.
     """
-    tasks, part = task_count(rows.sparkSession), unused_name(rows, "range")
-    ranged, places = with_range(rows, order, part, count, size), F.lit(1) if places is None else places
+    tasks, part = tasks_for(rows), unused_name(rows, "range")
+    ranged, places = with_range(rows, order, part, count, tasks, size), F.lit(1) if places is None else places
     totals = dict(ranged.groupBy(part).agg(F.sum(places)).collect())
     before = number_array(list(accumulate((totals.get(task, 0) for task in range(tasks)), initial=0)))
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

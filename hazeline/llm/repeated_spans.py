@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm import arrays
-from hazeline.llm.corpus import ROW, attach, freeing_shuffles, prepare, row_key
+from hazeline.llm.corpus import ROW, attach, freeing_shuffles, prepare, row_key, tasks_for
 from hazeline.llm.suffix_sort import rank_suffixes
-from hazeline.parallel import spread
 from hazeline.scratch import Stored, store
 
 WINDOW_BYTES = 200
@@ -165,7 +164,7 @@ def _sorting_round(passages: DataFrame, window: int, bucket_segments: int, numbe
         .mapInArrow(partial(_cut_segments, window), _SEGMENTS)
         .withColumn("salt", F.pmod(F.xxhash64(F.lit(number), "row", "offset"), "parts"))
     )
-    buckets = spread(segments, "anchor", "salt").sortWithinPartitions("anchor", "salt")
+    buckets = segments.repartition(tasks_for(passages), "anchor", "salt").sortWithinPartitions("anchor", "salt")
     findings = store(buckets.mapInArrow(partial(_sort_buckets, window), _FINDINGS), "repeats", open=F.count("bytes"))
     wanted.release()
     return findings

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import list_array
 from hazeline.llm.byte_bpe import ByteBpeEncoder
-from hazeline.llm.corpus import per_worker, prepare
+from hazeline.llm.corpus import per_worker, prepare, tasks_for
 from hazeline.llm.ordering import number_array, with_range
-from hazeline.parallel import task_count
 from hazeline.sources.paths import StoragePath
 
 # A `part` is the file of one task. `offset` and `end` count tokens from the start of the part.
@@ -55,7 +54,7 @@ class TokenStore:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], **tokens})
                 written += len(ids)
 
-        texts, parts = docs.select(F.col("doc_id").cast("long"), "text"), task_count(self._spark)
+        texts, parts = docs.select(F.col("doc_id").cast("long"), "text"), tasks_for(docs)
         layout = {
             "compression": "zstd",
             "orc.encoding.strategy": "COMPRESSION",
@@ -65,7 +64,7 @@ class TokenStore:
             "orc.bloom.filter.columns": "doc_id",
             "orc.bloom.filter.fpp": 0.01,
         }
-        dealt = with_range(texts, ["doc_id"], "part", texts.count()).repartitionById(parts, "part")
+        dealt = with_range(texts, ["doc_id"], "part", texts.count(), parts).repartitionById(parts, "part")
         encoded = dealt.sortWithinPartitions("doc_id", "text").mapInArrow(encode, _STORED)
         encoded.write.options(**layout).orc(str(self._files))
         sizes = dict(self._stored().groupBy("part").agg(F.max("end")).collect())
