@@ -28,16 +28,22 @@ CSV_DIALECT = {
 
 
 def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill a draft folder, and give that its `name` only if the write succeeds."""
+    """Have `write` fill a draft folder, and give that its `name` only if the write succeeds.
+
+    If the draft cannot take its name, the folder that had it is put back.
+    """
     draft, target = parent / f"_draft-{uuid.uuid4().hex}", parent / name
+    previous = parent / RETIRED / uuid.uuid4().hex / name
     try:
         write(str(draft))
+        if target.exists():
+            target.move_to(previous)
+        draft.move_to(target)
     except BaseException:
+        if previous.exists() and not target.exists():
+            previous.move_to(target)
         draft.remove()
         raise
-    if target.exists():
-        target.move_to(parent / RETIRED / uuid.uuid4().hex / name)
-    draft.move_to(target)
 
 
 def _edition_folders(spark: SparkSession, path: str, edition: str) -> list[str]:
