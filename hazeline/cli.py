@@ -74,7 +74,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Now and then: follow the sensor files that the operator has changed or withdrawn."""
-    dates = repair_lake(_lake(spark, args), FolderStore(spark, args.source), args.source_prefix)
+    source = FolderStore(spark, args.source)
+    dates = repair_lake(_lake(spark, args), source, args.source_prefix, args.allow_empty_source)
     print("Repaired dates:", ", ".join(dates) or "none")
 
 
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("repair", _repair)
     option("--source", required=True, help="the root of the sensor operator's store")
     option("--source-prefix", default="", help="the prefix under which that store has its day folders")
+    option("--allow-empty-source", action="store_true", help="withdraw every file if that store has none")
 
     option = command("expire", _expire)
     option("--keep-from", required=True, type=date.fromisoformat, help="the first date that stays open")

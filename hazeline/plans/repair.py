@@ -26,14 +26,17 @@ from hazeline.sources.tables import Table
 _REPAIRS = schema_of(object_key=STRING, old=BINARY, new=BINARY, repair=INT)
 
 
-def _outdated_files(lake: Lake, source: ObjectSource, source_prefix: str) -> DataFrame:
+def _outdated_files(lake: Lake, source: ObjectSource, source_prefix: str, allow_empty_source: bool) -> DataFrame:
     """The bronze objects whose source differs or is gone. Only checksums of the others are shuffled."""
     bronze = lake.objects
-    held = materialize(bronze.keys(normalize_prefix(lake.bronze_sensor_prefix)), "keys")
-    offered = eligible_objects(source.keys(normalize_prefix(source_prefix)), source_prefix, lake.bronze_sensor_prefix)
-    imported = offered.join(held.toDF("dest_key"), "dest_key", "left_semi").select("object_key", "dest_key")
+    held = store(bronze.keys(normalize_prefix(lake.bronze_sensor_prefix)), "keys")
+    eligible = eligible_objects(source.keys(normalize_prefix(source_prefix)), source_prefix, lake.bronze_sensor_prefix)
+    offered = store(eligible.select("object_key", "dest_key"), "keys")
+    if held.count and not (offered.count or allow_empty_source):
+        raise ValueError(f"The source has no files under {source_prefix!r}, so all {held.count} would be withdrawn.")
+    imported = offered.rows.join(held.rows.toDF("dest_key"), "dest_key", "left_semi")
     theirs = source.with_content(imported).selectExpr("dest_key", "object_key", "sha2(content, 256) AS theirs")
-    ours = bronze.with_content(held).selectExpr("object_key AS dest_key", "sha2(content, 256) AS ours")
+    ours = bronze.with_content(held.rows).selectExpr("object_key AS dest_key", "sha2(content, 256) AS ours")
     outdated = materialize(ours.join(theirs, "dest_key", "left").where("NOT ours <=> theirs"), "outdated")
     old = bronze.with_content(outdated.selectExpr("dest_key AS object_key")).withColumnRenamed("content", "old")
     new = source.with_content(outdated.where("theirs IS NOT NULL").select("object_key", "dest_key"))
@@ -66,11 +69,14 @@ def _finish_repairs(lake: Lake, repairs: Table) -> set[str]:
     return dates
 
 
-def repair_lake(lake: Lake, source: ObjectSource, source_prefix: str) -> list[str]:
+def repair_lake(lake: Lake, source: ObjectSource, source_prefix: str, allow_empty_source: bool = False) -> list[str]:
     """Make bronze, silver and gold what they would be had every file been imported as it is now.
 
     Returns the dates that were rebuilt. Replaced and withdrawn files are moved to the lake's `_retired`
     folder. Closed dates stay as they are, and files that were never imported are left to the hourly job.
+
+    A wrong prefix or a missing mount looks as if every file had been withdrawn. So a source without
+    any file raises `ValueError` and withdraws nothing, unless `allow_empty_source` is set.
     """
     repairs = Table(lake.spark, lake.folder("logs/repairs"), _REPAIRS, "repair")
     with scratch_scope():
@@ -78,5 +84,6 @@ def repair_lake(lake: Lake, source: ObjectSource, source_prefix: str) -> list[st
         # Readings can be taken back only after they have been loaded.
         refresh_lake(lake)
         number = max(map(int, repairs.partitions()), default=0) + 1
-        repairs.append(_outdated_files(lake, source, source_prefix).withColumn("repair", F.lit(number)))
+        outdated = _outdated_files(lake, source, source_prefix, allow_empty_source)
+        repairs.append(outdated.withColumn("repair", F.lit(number)))
         return sorted(dates | _finish_repairs(lake, repairs))

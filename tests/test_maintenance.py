@@ -1,5 +1,6 @@
 """Repairing a lake after the operator changed files, and closing its old dates."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import repair
@@ -48,6 +49,16 @@ def test_a_repair_takes_back_just_what_changed_however_often_it_is_stopped(spark
     assert refresh_lake(lake) == [str(SECOND_DAY)]
 
 
+def test_a_source_without_files_withdraws_nothing_unless_that_is_allowed(spark, lake, tmp_path):
+    import_sensor_files(lake, operator_store(spark, only=[sensor_row(10, 20)]), "")
+    not_mounted = FolderStore(spark, str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="all 1 would be withdrawn"):
+        repair_lake(lake, not_mounted, "")
+    assert (list(data_files(lake.bronze_sensor)), lake.gold.read().count()) == (["29-01-2025/only.csv"], 1)
+    assert repair_lake(lake, not_mounted, "", allow_empty_source=True) == [str(FIRST_DAY)]
+    assert lake.silver_sensor.partitions() == lake.gold.partitions() == []
+
+
 def test_closed_dates_keep_their_gold_and_quarantine_late_rows(spark, lake):
     put_file(lake.bronze_sensor, "a.csv", csv_text([sensor_row(10, 20), sensor_row(10, 20), sensor_row(34, 20)]))
     put_file(lake.bronze_gas, "a.json", f"{snapshot_json(10)}\n{snapshot_json(10, time=None)}")
