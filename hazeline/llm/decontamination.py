@@ -29,11 +29,8 @@ MATCH_SCORE, MISMATCH_COST, GAP_COST = 2, 1, 1
 # The code points of kana and ideographs, which are written without spaces.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _FILTER_BITS_PER_SEED = 4096
-# A frequent seed that more items than this share is stock wording, such as an instruction.
-_STOCK_ITEMS = 8
 
-_ITEM = "item struct<item_id: long, digest: long>"
-_ALIGNED = f"{ROW}, item_id long, item_words long, score long, start long, end long"
+_ALIGNED = f"{ROW}, item long, item_words long, score long, start long, end long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -149,11 +146,11 @@ def _align_passages(reader: Callable[[], _WordReader], batches: Batches) -> Batc
             last = first + end - 1
             results.append((len(item), score, words.starts[first + start], words.starts[last] + words.lengths[last]))
         figures = dict(zip(("item_words", "score", "start", "end"), np.array(results, np.int64).T, strict=True))
-        yield pa.record_batch({"row": batch["row"].take(text), "item_id": passages.field("item_id"), **figures})
+        yield pa.record_batch({"row": batch["row"].take(text), "item": passages.field("item"), **figures})
 
 
 def _telling_seeds(seeds: DataFrame, hits: DataFrame, documents: int, rule: LeakRule) -> DataFrame:
-    """The seeds that occur and are not stock wording, marked as `rare` or not."""
+    """The seeds that occur, marked as `rare` or not."""
     in_corpus = hits.groupBy("seed").agg(F.count_distinct("row").alias("documents"))
     in_benchmark = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
     pairs = F.zeroifnull("documents") * F.col("items")
@@ -161,7 +158,7 @@ def _telling_seeds(seeds: DataFrame, hits: DataFrame, documents: int, rule: Leak
     in_rarer_half = place <= F.col("length") / 2 + rule.seed_words
     rare = (pairs <= rule.rare_documents + rule.rare_share * documents) | in_rarer_half
     counted = seeds.join(in_benchmark, "seed").join(in_corpus, "seed", "left").withColumn("rare", rare)
-    telling = counted.where(f"documents > 0 AND (rare OR items <= {_STOCK_ITEMS})")
+    telling = counted.where("documents > 0")
     return materialize(telling.select(*seeds.columns, "rare"), "seeds")
 
 
@@ -186,9 +183,10 @@ def _passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     spark = prepare(docs.sparkSession)
     reader, texts = per_worker(spark, 0, _WordReader), docs.select(row_key(), "text")
-    item = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("digest"))
-    distinct_items = benchmark.select(item.alias("item"), "text").distinct()
-    schema = f"{_ITEM}, words array<long>, seeds array<long>"
+    named = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("item"), "text")
+    # A text that stands under several ids is searched for once.
+    distinct_items, ids = named.select("item", "text").distinct(), named.select("item", "item_id").distinct()
+    schema = "item long, words array<long>, seeds array<long>"
     items = materialize(distinct_items.mapInArrow(partial(_read_items, reader, rule.seed_words), schema), "items")
     listed = items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed"))
     seeds = store(listed.where(F.col("offset") + rule.seed_words <= F.col("length")), "seeds")
@@ -198,7 +196,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         _passages(hits, _telling_seeds(seeds.rows, hits, docs.count(), rule))
         .join(items, "item")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("item.item_id", "words", "first", "stop")).alias("passages")),
+        .agg(F.collect_set(F.struct("item", "words", "first", "stop")).alias("passages")),
         "suspects",
     )
     suspect_texts = docs.where(may_be_named(suspects)).select(row_key(), "text").join(suspects.rows, "row")
@@ -207,7 +205,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     similar = F.least(length * rule.min_similarity, F.lit(rule.sure_words))
     needed = F.greatest(similar, F.least(length, F.lit(rule.chance_words)))
     leaks = aligned.where(words_worth >= needed).withColumn("similarity", words_worth / length)
-    return leaks.select("row", "item_id", "score", "similarity", "start", "end")
+    return leaks.join(ids, "item").select("row", "item_id", "score", "similarity", "start", "end")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -60,6 +60,23 @@ def test_an_item_in_most_documents_is_found_and_a_shared_instruction_is_no_leak(
     assert in_order(kept.collect()) == in_order(rows[::3])
 
 
+def test_an_excerpt_that_many_items_and_documents_share_is_found_for_every_item(spark):
+    passage, repeated = prose(300, 200).split(), prose(301, 20).split()
+    items = [(number, f"{' '.join(passage)} {prose(310 + number, 10)}") for number in range(10)]
+    items += [(number, " ".join(repeated)) for number in range(10, 19)]
+    # The edits are made up for the test.
+    edited = ["changed" if place % 6 == 5 else word for place, word in enumerate(passage[160:])]
+    cases = [(passage[60:140], range(10))] * 2 + [(edited, range(10)), (repeated[9:], range(10, 19))]
+    cases += [(passage[:6], []), ([], [])]
+    rows = [(n, f"{prose(n, 20, 'de')} {' '.join(cases[n % 6][0])} {prose(n, 20, 'fr')}") for n in range(90)]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    found = sorted(find_leaks(docs, benchmark).collect())
+    assert [{leak.item_id for leak in row.leaks} for row in found] == [set(ids) for _, ids in cases] * 15
+    spans = {(leak.score, found[0].text[leak.start : leak.end]) for leak in found[0].leaks}
+    assert spans == {(160, " ".join(passage[60:140]))}
+    assert in_order(drop_contaminated(docs, benchmark).collect()) == in_order(rows[4::6] + rows[5::6])
+
+
 def test_odd_rows(spark):
     items = [(1, prose(4, 20)), (1, prose(4, 20)), (None, prose(55, 20)), (3, prose(1999, 30, "fr"))]
     items += [(4, None), (5, "th")]
