@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited or partly reworded.
 
-Word n-grams of the items are *seeds*. One pass over the corpus finds where they occur and how often.
-The rare ones are joined to their items, and two that lie along about the same diagonal mark a passage.
+Word n-grams of the items are *seeds*. One pass over the corpus finds where they occur. Every run of seeds
+that a document shares with an item marks a passage, however short the run is and however many share it.
 Smith-Waterman alignment then scores the passage against the item. Only a bit filter of bounded size is
-broadcast, so the benchmark can be of any size.
+broadcast, so the benchmark can be of any size. The work grows with the pairs that share a seed.
 
 A word is a run of letters, marks and digits, or a single ideograph or kana. Case and punctuation are ignored.
 """
@@ -29,6 +29,9 @@ MATCH_SCORE, MISMATCH_COST, GAP_COST = 2, 1, 1
 # The code points of kana and ideographs, which are written without spaces.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _FILTER_BITS_PER_SEED = 4096
+# How many words of a passage one word of an item can pay for: its match, and the gaps that this outweighs.
+_REACH = 1 + MATCH_SCORE // GAP_COST
+_WORDS_AT_ONCE = 1 << 15
 
 _ALIGNED = f"{ROW}, item long, item_words long, score long, start long, end long"
 
@@ -41,19 +44,18 @@ class LeakRule:
 
     Its alignment must score `min_similarity` of what a verbatim copy would. As much as `sure_words`
     verbatim words always suffices, and less than `chance_words` never does, unless that is the whole item.
-
-    A seed is rare if at most `rare_documents`, plus `rare_share` of all documents, hold it. So that an item
-    cannot hide by leaking often, the rarer half of its seeds counts as rare in any case, and two of its
-    frequent seeds together count as one rare one.
     """
 
     seed_words: int = 3
-    rare_documents: int = 10
-    rare_share: float = 0.001
     min_similarity: float = 0.5
     sure_words: int = 13
     chance_words: int = 7
 
+    def needed_scores(self, item_words: np.ndarray) -> np.ndarray:
+        """The least score of a copy, for items of these lengths."""
+        similar = np.minimum(item_words * self.min_similarity, self.sure_words)
+        return MATCH_SCORE * np.maximum(similar, np.minimum(item_words, self.chance_words))
+
 
 class _Words(NamedTuple):
     """The words of many texts: their hashes, their code point offsets in their text, and the bounds between texts."""
@@ -115,6 +117,27 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return score, end - _best_end(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
+def _best_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    """The best local score of each pair. Their tables lie side by side, and the longest items must come first."""
+    lengths, widths = np.array([len(item) for item in items]), np.array([len(passage) for passage in passages])
+    item_words, item_starts = np.concatenate(items), arrays.bounds_of(lengths)
+    words, bounds = np.concatenate(passages), arrays.bounds_of(widths)
+    # The ramp steps up between passages by more than any score, so no running maximum reaches the next one.
+    ramp = GAP_COST * np.arange(len(words)) + np.repeat(MATCH_SCORE * lengths[0] * np.arange(len(items)), widths)
+    row, best = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    for used in range(lengths[0]):
+        pairs = np.count_nonzero(lengths > used)
+        stop = bounds[pairs]
+        same = words[:stop] == np.repeat(item_words[item_starts[:pairs] + used], widths[:pairs])
+        paired = np.roll(row[:stop], 1)
+        paired[bounds[:pairs]] = 0
+        paired += same * (MATCH_SCORE + MISMATCH_COST) - MISMATCH_COST
+        row = np.maximum(np.maximum(paired, row[:stop] - GAP_COST), 0)
+        row = np.maximum.accumulate(row + ramp[:stop]) - ramp[:stop]
+        np.maximum(best[:stop], row, out=best[:stop])
+    return np.maximum.reduceat(best, bounds[:-1])
+
+
 def _read_items(reader: Callable[[], _WordReader], seed_words: int, batches: Batches) -> Batches:
     for batch in batches:
         words = reader().read(batch["text"])
@@ -130,53 +153,67 @@ def _find_seeds(reader: Callable[[], _WordReader], may_be_seed: BitFilter, seed_
         hits = np.flatnonzero(may_be_seed(seeds))
         text = np.searchsorted(words.bounds, hits, "right") - 1
         found = {"row": batch["row"].take(text), "position": hits - words.bounds[text], "seed": seeds[hits]}
+        found["before"] = pa.array(words.hashes[hits - 1].view(np.int64), mask=found["position"] == 0)
         yield pa.record_batch(found).filter(hits + seed_words <= words.bounds[text + 1])
 
 
-def _align_passages(reader: Callable[[], _WordReader], batches: Batches) -> Batches:
+def _align_passages(reader: Callable[[], _WordReader], rule: LeakRule, batches: Batches) -> Batches:
+    """Score all passages in blocks, and find the start and end of those that are copies."""
     for batch in batches:
         words = reader().read(batch["text"])
         passages, bounds = arrays.values_of(batch["passages"])
         text = np.repeat(np.arange(len(batch)), np.diff(bounds))
         firsts = words.bounds[text] + np.maximum(passages.field("first").to_numpy(), 0)
         stops = np.minimum(words.bounds[text] + passages.field("stop").to_numpy(), words.bounds[text + 1])
-        results = []
-        for item, first, stop in zip(passages.field("words"), firsts, stops, strict=True):
-            score, start, end = smith_waterman(item.values.to_numpy().view(np.uint64), words.hashes[first:stop])
-            last = first + end - 1
-            results.append((len(item), score, words.starts[first + start], words.starts[last] + words.lengths[last]))
-        figures = dict(zip(("item_words", "score", "start", "end"), np.array(results, np.int64).T, strict=True))
-        yield pa.record_batch({"row": batch["row"].take(text), "item": passages.field("item"), **figures})
-
-
-def _telling_seeds(seeds: DataFrame, hits: DataFrame, documents: int, rule: LeakRule) -> DataFrame:
-    """The seeds that occur, marked as `rare` or not."""
-    in_corpus = hits.groupBy("seed").agg(F.count_distinct("row").alias("documents"))
-    in_benchmark = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
-    pairs = F.zeroifnull("documents") * F.col("items")
-    place = F.row_number().over(Window.partitionBy("item").orderBy(pairs, "offset"))
-    in_rarer_half = place <= F.col("length") / 2 + rule.seed_words
-    rare = (pairs <= rule.rare_documents + rule.rare_share * documents) | in_rarer_half
-    counted = seeds.join(in_benchmark, "seed").join(in_corpus, "seed", "left").withColumn("rare", rare)
-    telling = counted.where("documents > 0")
-    return materialize(telling.select(*seeds.columns, "rare"), "seeds")
-
-
-def _passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Bands of diagonals are two items wide and overlap by half, so one of them holds all seeds of a copy."""
-    diagonal = F.col("position") - F.col("offset")
-    band = F.floor(diagonal / F.col("length"))
+        item_words, item_bounds = arrays.values_of(passages.field("words"))
+        items, lengths = np.split(item_words.to_numpy().view(np.uint64), item_bounds[1:-1]), np.diff(item_bounds)
+        windows = [words.hashes[first:stop] for first, stop in zip(firsts, stops, strict=True)]
+        order, scores = np.argsort(-lengths), np.zeros(len(passages), np.int64)
+        block_heads = arrays.run_heads(np.cumsum((stops - firsts)[order]) // _WORDS_AT_ONCE)
+        for block in np.split(order, np.flatnonzero(block_heads)[1:]):
+            scores[block] = _best_scores([items[pair] for pair in block], [windows[pair] for pair in block])
+        copies, results = np.flatnonzero(scores >= rule.needed_scores(lengths)), []
+        for pair in copies:
+            score, start, end = smith_waterman(items[pair], windows[pair])
+            first, last = firsts[pair] + start, firsts[pair] + end - 1
+            results.append((lengths[pair], score, words.starts[first], words.starts[last] + words.lengths[last]))
+        if results:
+            figures = dict(zip(("item_words", "score", "start", "end"), np.array(results, np.int64).T, strict=True))
+            names = {"row": batch["row"].take(text[copies]), "item": passages.field("item").take(copies)}
+            yield pa.record_batch(names | figures)
+
+
+def _run_starts(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The first seed of each run of words that a document shares with an item.
+
+    A run goes on where the word before the seed is the same in both. That is settled once for each distinct
+    wording, so a stretch that many items share is mapped back to them only at its start.
+    """
+    seeds = seeds.withColumn("wording", F.xxhash64("seed", "item_before"))
+    wordings = seeds.select("seed", "item_before", "wording").distinct()
+    starts = hits.join(wordings, "seed").where("(before = item_before) IS NOT TRUE")
+    return starts.select("row", "position", "wording").join(seeds, "wording")
+
+
+def _passages(starts: DataFrame) -> DataFrame:
+    """The words that an alignment through the runs can reach. Runs in one band of diagonals are aligned together.
+
+    Bands are two items wide and overlap by half. A document's passages are dealt into parts of bounded size.
+    """
+    position, offset, length = F.col("position"), F.col("offset"), F.col("length")
+    band = F.floor((position - offset) / length)
+    so_far = Window.partitionBy("row").orderBy("item", "first", "stop")
     return (
-        hits.join(seeds, "seed")
-        .withColumn("band", F.explode(F.array(band - 1, band)))
+        starts.select("row", "item", "length", "position", "offset", F.explode(F.array(band - 1, band)).alias("band"))
         .groupBy("row", "item", "length", "band")
         .agg(
-            (F.min(diagonal) - F.col("length")).alias("first"),
-            (F.max(diagonal) + 2 * F.col("length")).alias("stop"),
-            F.expr("bit_count(bit_or(shiftleft(1L, offset % 64)))").alias("seeds_met"),
-            F.expr("bit_count(bit_or(shiftleft(bigint(rare), offset % 64)))").alias("rare_met"),
+            F.min(position - _REACH * offset).alias("first"),
+            F.max(position + _REACH * (length - offset)).alias("stop"),
         )
-        .where("rare_met + (seeds_met - rare_met) / 2 >= 2")
+        .drop("band")
+        .repartition("row")
+        .distinct()
+        .withColumn("part", F.floor(F.sum("length").over(so_far) / _WORDS_AT_ONCE))
     )
 
 
@@ -188,23 +225,24 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     distinct_items, ids = named.select("item", "text").distinct(), named.select("item", "item_id").distinct()
     schema = "item long, words array<long>, seeds array<long>"
     items = materialize(distinct_items.mapInArrow(partial(_read_items, reader, rule.seed_words), schema), "items")
-    listed = items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed"))
+    before = F.get("words", F.col("offset") - 1).alias("item_before")
+    listed = items.select("item", "words", F.posexplode("seeds").alias("offset", "seed"))
+    listed = listed.select("item", F.size("words").alias("length"), "offset", "seed", before)
     seeds = store(listed.where(F.col("offset") + rule.seed_words <= F.col("length")), "seeds")
     find = partial(_find_seeds, reader, bit_filter(seeds, F.col("seed"), _FILTER_BITS_PER_SEED), rule.seed_words)
-    hits = materialize(texts.mapInArrow(find, f"{ROW}, position long, seed long"), "seed-hits")
+    hits = materialize(texts.mapInArrow(find, f"{ROW}, position long, seed long, before long"), "seed-hits")
     suspects = store(
-        _passages(hits, _telling_seeds(seeds.rows, hits, docs.count(), rule))
+        _passages(_run_starts(hits, seeds.rows))
         .join(items, "item")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("item", "words", "first", "stop")).alias("passages")),
+        .groupBy("row", "part")
+        .agg(F.collect_list(F.struct("item", "words", "first", "stop")).alias("passages")),
         "suspects",
     )
-    suspect_texts = docs.where(may_be_named(suspects)).select(row_key(), "text").join(suspects.rows, "row")
-    aligned = suspect_texts.mapInArrow(partial(_align_passages, reader), _ALIGNED)
-    length, words_worth = F.col("item_words"), F.col("score") / MATCH_SCORE
-    similar = F.least(length * rule.min_similarity, F.lit(rule.sure_words))
-    needed = F.greatest(similar, F.least(length, F.lit(rule.chance_words)))
-    leaks = aligned.where(words_worth >= needed).withColumn("similarity", words_worth / length)
+    # The items' words repeat, so they are stored far smaller than they are, and Spark would broadcast them.
+    passages = suspects.rows.drop("part").hint("merge")
+    suspect_texts = docs.where(may_be_named(suspects)).select(row_key(), "text").join(passages, "row")
+    aligned = suspect_texts.mapInArrow(partial(_align_passages, reader, rule), _ALIGNED)
+    leaks = aligned.withColumn("similarity", F.col("score") / MATCH_SCORE / F.col("item_words"))
     return leaks.join(ids, "item").select("row", "item_id", "score", "similarity", "start", "end")
 
 
@@ -215,8 +253,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     `start` and `end` in code points. Of copies that follow each other closely, the best stands for all.
 
     Every row is returned, and one with a null or empty text has no leaks. Repeated documents get the
-    same result, and repeated items count once. An item needs two seeds, so one with no more than
-    `seed_words` words is never found. Null ids are passed on. An input column named `leaks` is replaced.
+    same result, and repeated items count once. A copy must keep `seed_words` words in a row intact, so an
+    item with fewer is never found. Null ids are passed on. An input column named `leaks` is replaced.
     """
     best_first = F.sort_array(F.collect_set(F.struct("score", "similarity", "item_id", "start", "end")), asc=False)
     found = _leaks(docs, benchmark, rule).groupBy("row").agg(best_first.alias("leaks"))

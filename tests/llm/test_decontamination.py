@@ -77,6 +77,35 @@ def test_an_excerpt_that_many_items_and_documents_share_is_found_for_every_item(
     assert in_order(drop_contaminated(docs, benchmark).collect()) == in_order(rows[4::6] + rows[5::6])
 
 
+def test_one_intact_seed_is_enough_however_many_documents_hold_it(spark):
+    item, tiny = prose(400, 15).split(), prose(401, 3)
+    # The edits are made up for the test.
+    edited = " ".join("changed" if place in (4, 7, 10, 13) else word for place, word in enumerate(item, 1))
+    rows = [(n, f"{prose(n, n, 'de')} {edited}") for n in range(30)] + [(30, tiny), (31, " ".join(item[:3]))]
+    found = sorted(find_leaks(documents(spark, rows), benchmark_of(spark, [(1, " ".join(item)), (2, tiny)])).collect())
+    assert [[(leak.item_id, leak.score) for leak in row.leaks] for row in found] == [[(1, 18)]] * 30 + [[(2, 6)], []]
+
+
+def test_copies_that_keep_a_seed_score_as_in_the_textbook_table(spark):
+    chance = random.Random(0)
+    # The words and their edits are made up for the test.
+    items = [[f"w{number}x{place}" for place in range(chance.randrange(8, 60))] for number in range(20)]
+    copies = [(n, [*item[:3], *(new for word in item[3:] for new in ("added", word))]) for n, item in enumerate(items)]
+    for number in chance.choices(range(20), k=300):
+        edits = (chance.choices([[word], ["changed"], [], [word, "added"]], [6, 1, 1, 2])[0] for word in items[number])
+        copies.append((number, [word for edit in edits for word in edit]))
+    expected = []
+    for number, copy in copies:
+        item = items[number]
+        score = best_local_score(item, copy)
+        seeded = any(f" {' '.join(item[at : at + 3])} " in f" {' '.join(copy)} " for at in range(len(item) - 2))
+        expected.append([(number, score)] if seeded and score >= max(min(len(item), 26), 14) else [])
+    rows = [(n, f"{prose(n, n % 40)} {' '.join(copy)} {prose(n, n % 7)}") for n, (_, copy) in enumerate(copies)]
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    found = sorted(find_leaks(documents(spark, rows), benchmark).collect())
+    assert [[(leak.item_id, leak.score) for leak in row.leaks[:1]] for row in found] == expected
+
+
 def test_odd_rows(spark):
     items = [(1, prose(4, 20)), (1, prose(4, 20)), (None, prose(55, 20)), (3, prose(1999, 30, "fr"))]
     items += [(4, None), (5, "th")]
