@@ -15,7 +15,6 @@ from hazeline.llm.corpus import prepare
 
 UNKNOWN_LANGUAGE = "und"
 SAMPLE_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 200
 
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
@@ -77,16 +76,19 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def train_language_model(
-    labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+    labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int | None = None
 ) -> LanguageModel:
     """Fit on rows of `doc_id`, `text` and `lang`: about `sample_per_language` whole texts of each language.
 
-    The model knows the `max_languages` most frequent labels, which bounds its size. Rows without a label
-    or without letters teach nothing. If no row does, it warns, and every text is of unknown language.
+    The model knows every label, and takes 256 KB for each. If `max_languages` is given, more labels than
+    that are an error. Rows without a label or without letters teach nothing. If no row does, it warns, and
+    every text is of unknown language.
     """
     prepare(labelled.sparkSession)
     labels = labelled.where(F.col("lang") != UNKNOWN_LANGUAGE).groupBy("lang").agg(F.count("*").alias("texts"))
-    sizes = dict(sorted(labels.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()))
+    sizes = dict(sorted(labels.collect()))
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"The corpus has {len(sizes)} language labels, but max_languages is {max_languages}.")
     languages = [UNKNOWN_LANGUAGE, *sizes]
     counts = np.zeros((len(languages), _FEATURES))
     if sizes:

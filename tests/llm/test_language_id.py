@@ -45,6 +45,18 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spa
     assert [(row.language, row.accepted) for row in sorted(judged)] == [(code, True) for code in cases.values()]
 
 
+def test_every_label_is_learned_and_a_bound_is_never_applied_silently(spark):
+    # The numbered labels are made up for the test.
+    rows = [(n, prose(n, 30), f"x{n // 2}") for n in range(400)] + [(400, prose(400, 200, "fr"), "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    fitted = train_language_model(docs)
+    assert set(fitted.languages) == {"und", *(label for _, _, label in rows)}
+    judged = identify_languages(documents(spark, [(1, prose(1, 50, "fr"))]), fitted)
+    assert judged.select("language", "accepted").collect() == [("fr", True)]
+    with pytest.raises(ValueError, match="201 language labels"):
+        train_language_model(docs, max_languages=200)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (8, "12 + 34 = 46"), (9, "это совсем другой язык")]
     docs = with_clashes(documents(spark, rows))
