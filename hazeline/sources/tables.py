@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -140,13 +141,17 @@ class Table:
         return declared.write.partitionBy(column) if clustered else partitioned_writer(declared, column)
 
     def _writer_into_files(self, stored: DataFrame, files: dict[str, int]) -> DataFrameWriter:
-        """Deal each partition's rows out evenly over its number of files."""
-        quotas = self.spark.createDataFrame(pa.table({"_partition": list(files), "_files": list(files.values())}))
+        """Deal each partition's rows out evenly over its number of files, and give every file a task of its own."""
+        *firsts, tasks = accumulate(files.values(), initial=0)
+        quotas = self.spark.createDataFrame(
+            pa.table({"_partition": list(files), "_files": list(files.values()), "_first_task": firsts})
+        )
         # The broadcast side has one row per partition.
         dealt = stored.withColumn("_row", F.xxhash64("_metadata.file_name", "_metadata.row_index")).join(
             F.broadcast(quotas), self.partition_name() == F.col("_partition")
         )
-        spread = dealt.repartition(sum(files.values()), "_partition", F.pmod("_row", "_files"))
+        # Hashing would send several files to some tasks and none to others.
+        spread = dealt.repartitionById(tasks, (F.col("_first_task") + F.pmod("_row", "_files")).cast("int"))
         return self._writer(spread, clustered=True)
 
     def _write_once(

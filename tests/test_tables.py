@@ -1,7 +1,7 @@
 """Table writes, their repetition after a stop, and compaction."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +13,7 @@ from hazeline.sources.tables import NULL_PARTITION, Table
 from tests.archives import frame
 from tests.compare import assert_same_rows, data_files
 from tests.stops import stopped_at
+from tests.usage import tasks_of
 
 SCHEMA = schema_of(value=LONG, date=DATE)
 MONDAY, TUESDAY = date(2025, 1, 27), date(2025, 1, 28)
@@ -92,6 +93,15 @@ def test_compaction_splits_a_large_partition_into_several_files(table):
     assert table.read().count() == 12000
 
 
+def test_compaction_gives_no_task_more_than_one_file(table):
+    days = [MONDAY + timedelta(days=later) for later in range(12)]
+    for value in (1, 2):
+        table.append(rows(table, *((value, day) for day in days))())
+    tasks = tasks_of(table.spark, lambda: compact(table))
+    assert [task.rows_received for task in tasks if task.rows_received and task.rows_written] == [2] * len(days)
+    assert files_per_date(table) == dict.fromkeys(days, 1)
+
+
 def test_a_stop_between_removing_and_replacing_files_loses_nothing(table):
     for value in (1, 2):
         table.append(rows(table, (value, MONDAY))())
