@@ -15,6 +15,7 @@ from hazeline.queries.definitions import definition
 from hazeline.sources.archive import Archive
 from tests.archives import frame
 from tests.compare import assert_same_rows, duckdb_result
+from tests.usage import tasks_of
 
 
 def series():
@@ -73,6 +74,20 @@ def test_runs(sequences):
     assert_same_rows(sequences.runs("value", max_gap=4), expected)
 
 
+def test_runs_need_no_more_memory_than_sorting_the_rows(spark):
+    rows = spark.range(2000).selectExpr("id % 5 AS key", "id AS time", "id AS value")
+    runs = Sequences(rows, ["key"], "time").runs("value")
+    sorting = tasks_of(spark, rows.repartition(1).sortWithinPartitions("key", "time").collect)
+    assert max(task.memory for task in tasks_of(spark, runs.collect)) <= max(task.memory for task in sorting)
+
+
+@pytest.mark.parametrize("max_rows", [2, 1000])
+def test_zeros_of_either_sign_form_one_run_of_plain_zero(spark, max_rows):
+    zeros = [("s1", time, zero) for time, zero in enumerate((-0.0, 0.0, -0.0))]
+    readings = Sequences(frame(spark, "key string, time long, value double", zeros), ["key"], "time", max_rows)
+    assert [(str(run["value"]), run["length"]) for run in readings.runs("value").collect()] == [("0.0", 3)]
+
+
 def test_exact_percentiles(spark):
     chance = random.Random(6)
     values = sorted([chance.randint(-20, 60) for _ in range(401)] + [7] * 200)
