@@ -20,6 +20,7 @@ from hazeline.llm.corpus import prepare
 from hazeline.llm.ordering import cuts_passed, number_array, with_position
 from hazeline.parallel import side_by_side
 from hazeline.scratch import store
+from hazeline.session import ordered_writes
 from hazeline.sources.paths import StoragePath
 
 MAX_DIMENSIONS = 5
@@ -112,7 +113,8 @@ class ShardStore:
         """Write `docs` as `assign_shards` deals them. The folder must hold no shards yet."""
         sharded = assign_shards(docs, dimensions, shards, bits, size)
         writer = sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
-        writer.parquet(str(self._root / "shards"), compression="zstd")
+        with ordered_writes(self._spark):
+            writer.parquet(str(self._root / "shards"), compression="zstd")
         (self._root / "schema.json").write_text(sharded.schema.json())
         low, high = (F.struct(*(extreme(name).alias(name) for name in dimensions)) for extreme in (F.min, F.max))
         stored = self.read()
