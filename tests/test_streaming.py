@@ -11,16 +11,17 @@ from hazeline.operators.silver import sensor_silver
 from hazeline.plans.curation import merge_corrections, merged_table, quarantine_table
 from hazeline.plans.refresh import append_feeds
 from hazeline.queries.definitions import definition
-from hazeline.queries.streams import stream_pm25_alerts
+from hazeline.queries.streams import stream_pm25_alerts, stream_sensor_silver
 from hazeline.schemas import SILVER_GAS, SILVER_SENSOR
 from hazeline.sources.archive import Archive
 from hazeline.sources.paths import StoragePath
 from hazeline.sources.replay import Replay, replay_through
 from hazeline.sources.tables import Table
 from hazeline.streaming import alerts, batches, devices, layers, statistics
-from tests.archives import at, frame, gas_row, sensor_row
+from tests.archives import at, frame, gas_row, sensor_row, write_archive
 from tests.compare import assert_same_rows, data_files, defined_rows, duckdb_result
 from tests.stops import stopped_at
+from tests.usage import tasks_of
 
 
 def readings_of(spark, *rows):
@@ -180,3 +181,10 @@ def test_corrections_replace_readings_and_a_repeated_batch_changes_nothing(spark
     for _ in range(2):
         merge_corrections(table, readings_of(spark, sensor_row(0, None, landed_at=at(5)), sensor_row(1, 99)), "second")
     assert_same_rows(table.read().select(F.hour("reading_time"), "pm2_5", "versions"), [(0, None, 2), (1, 10, 2)])
+
+
+def test_the_silver_stream_does_not_gather_the_rows_that_it_writes(spark, tmp_path):
+    archive = write_archive(tmp_path, sensor_readings=[sensor_row(1), sensor_row(30, landed_at=at(2), name=None)])
+    writing = [task for task in tasks_of(spark, lambda: stream_sensor_silver(spark, archive)) if task.rows_written]
+    assert sum(task.rows_written for task in writing) == 4
+    assert {task.memory for task in writing} == {0}
