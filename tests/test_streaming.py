@@ -11,7 +11,7 @@ from hazeline.operators.silver import sensor_silver
 from hazeline.plans.curation import merge_corrections, merged_table, quarantine_table
 from hazeline.plans.refresh import append_feeds
 from hazeline.queries.definitions import definition
-from hazeline.queries.streams import stream_pm25_alerts, stream_sensor_silver
+from hazeline.queries.streams import stream_gold_upsert, stream_pm25_alerts, stream_sensor_silver
 from hazeline.schemas import SILVER_GAS, SILVER_SENSOR
 from hazeline.sources.archive import Archive
 from hazeline.sources.paths import StoragePath
@@ -188,3 +188,9 @@ def test_the_silver_stream_does_not_gather_the_rows_that_it_writes(spark, tmp_pa
     writing = [task for task in tasks_of(spark, lambda: stream_sensor_silver(spark, archive)) if task.rows_written]
     assert sum(task.rows_written for task in writing) == 4
     assert {task.memory for task in writing} == {0}
+
+
+def test_the_gold_stream_does_not_gather_the_rows_that_it_writes(spark, tmp_path):
+    archive = write_archive(tmp_path, sensor_readings=[sensor_row(1)], gas_snapshots=[gas_row(1)])
+    tasks = tasks_of(spark, lambda: stream_gold_upsert(spark, archive))
+    assert {task.memory for task in tasks if task.rows_written} == {0}
