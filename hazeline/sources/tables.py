@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.parallel import for_each
+from hazeline.session import open_file_limit
 from hazeline.sources.paths import RETIRED, StoragePath
 
 # The folder name that Spark gives a null partition value.
@@ -34,6 +35,15 @@ def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
+def fits_open_files(partitions: DataFrame) -> bool:
+    """Whether a task can keep a file open for each value in `partitions`, the partition column of some rows.
+
+    If not, the rows need a `partitioned_writer`, which gives a task no more than Spark's advisory partition size.
+    Written as they are, a task would sort all that it reads, in some twenty times the stored size.
+    """
+    return partitions.distinct().count() < open_file_limit(partitions.sparkSession)
+
+
 def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a writer replace only the partitions that it writes, and only once all tasks succeeded."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.exact import SUMS, exact_sums, mean_of_sums
 from hazeline.functions.times import hour_of
 from hazeline.operators.gold import CHANNELS, aqi_of_hours, gas_precedence, hourly_means
-from hazeline.operators.silver import gas_silver, project_gas, sensor_silver
+from hazeline.operators.silver import gas_silver, project_gas, reading_dates, sensor_silver
 from hazeline.parallel import side_by_side
 from hazeline.plans.curation import quarantine_rejects
 from hazeline.plans.lake import Lake
@@ -29,7 +29,7 @@ from hazeline.schemas import (
     schema_of,
 )
 from hazeline.scratch import store
-from hazeline.sources.tables import Table
+from hazeline.sources.tables import Table, fits_open_files
 from hazeline.streaming.batches import run_batches
 
 _GOLD_STREAM = "feeds"
@@ -47,9 +47,10 @@ def stream_readings(raw: DataFrame, silver: Table, dead_letters: Table, every: s
     lineage = [name for name in silver.schema.names if name in raw.columns and name not in SENSOR_COLUMNS]
 
     def route(rows: DataFrame, batch: str) -> None:
+        few_dates = fits_open_files(reading_dates(rows))
         side_by_side(
             rows.sparkSession,
-            lambda: silver.append_once(batch, lambda: sensor_silver(rows, lineage), clustered=True),
+            lambda: silver.append_once(batch, lambda: sensor_silver(rows, lineage), clustered=few_dates),
             lambda: quarantine_rejects(dead_letters, rows, batch),
         )
 

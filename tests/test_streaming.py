@@ -21,7 +21,7 @@ from hazeline.streaming import alerts, batches, devices, layers, statistics
 from tests.archives import at, frame, gas_row, sensor_row, write_archive
 from tests.compare import assert_same_rows, data_files, defined_rows, duckdb_result
 from tests.stops import stopped_at
-from tests.usage import tasks_of
+from tests.usage import memory_of_writers, tasks_of
 
 
 def readings_of(spark, *rows):
@@ -194,3 +194,11 @@ def test_the_gold_stream_does_not_gather_the_rows_that_it_writes(spark, tmp_path
     archive = write_archive(tmp_path, sensor_readings=[sensor_row(1)], gas_snapshots=[gas_row(1)])
     tasks = tasks_of(spark, lambda: stream_gold_upsert(spark, archive))
     assert {task.memory for task in tasks if task.rows_written} == {0}
+
+
+def test_the_silver_stream_does_not_gather_a_batch_of_many_dates(spark, lake):
+    raw = frame(spark, "sensor_readings", [sensor_row(24 * day) for day in range(40)]).coalesce(1)
+    dead_letters, feed = quarantine_table(spark, lake.folder("rejects")), Replay(raw, "landed_at", batches=1)
+    job = partial(layers.stream_readings, silver=lake.silver_sensor, dead_letters=dead_letters)
+    assert memory_of_writers(spark, lambda: replay_through(job, feed)) == {0}
+    assert_same_rows(lake.silver_sensor.read(), sensor_silver(raw).select(*SILVER_SENSOR.names).toArrow())

@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Task:
-    """A finished task. `memory` is the bytes that its sorts and hash tables held."""
+    """A finished task. `memory` is the bytes that its sorts and hash tables held.
+
+    That leaves out the sort of a writer that has run out of open files. `memory_granted` includes it.
+    """
 
     memory: int
     rows_received: int
     rows_written: int
+    memory_granted: int
 
 
 def tasks_of(spark: SparkSession, job: Callable[[], object]) -> list[Task]:
@@ -41,7 +45,19 @@ def tasks_of(spark: SparkSession, job: Callable[[], object]) -> list[Task]:
             used["Peak Execution Memory"],
             used["Shuffle Read Metrics"]["Total Records Read"],
             used["Output Metrics"]["Records Written"],
+            used["Peak On Heap Execution Memory"],
         )
         for event in events
         if (used := event.get("Task Metrics"))
     ]
+
+
+def memory_of_writers(spark: SparkSession, job: Callable[[], object]) -> set[int]:
+    """The memory granted to the tasks of `job` that write rows. Shuffles keep all their tasks, as on large input."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return {task.memory_granted for task in tasks_of(spark, job) if task.rows_written}
+    finally:
+        spark.conf.set(setting, before)
