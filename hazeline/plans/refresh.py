@@ -9,7 +9,7 @@ from hazeline.functions.keys import normalize_prefix
 from hazeline.operators.csv_records import csv_files
 from hazeline.operators.gold import hourly_aqi
 from hazeline.operators.polls import latest_per_key
-from hazeline.operators.silver import gas_silver, sensor_silver
+from hazeline.operators.silver import gas_silver, reading_dates, sensor_silver
 from hazeline.parallel import side_by_side
 from hazeline.plans.fetch import fetch_feeds
 from hazeline.plans.lake import Lake
@@ -18,7 +18,7 @@ from hazeline.sources.bronze import LANDED_GAS, read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import GasService
 from hazeline.sources.ledger import Ledger
 from hazeline.sources.objects import ObjectSource
-from hazeline.sources.tables import NULL_PARTITION, Table
+from hazeline.sources.tables import NULL_PARTITION, Table, fits_open_files
 
 GOLD_TABLE = "gold_aqi"
 
@@ -32,8 +32,12 @@ def _on_open_dates(lake: Lake, rows: DataFrame, quarantine: Table, batch: str) -
 
 
 def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str, clustered: bool = False) -> None:
-    """Type and validate raw sensor rows and add them to silver, once per batch name."""
+    """Type and validate raw sensor rows and add them to silver, once per batch name.
+
+    Rows that are `clustered` by date are not shuffled, unless they have more dates than a task can keep files open.
+    """
     readings = sensor_silver(raw)
+    clustered = clustered and fits_open_files(reading_dates(raw))
     lake.silver_sensor.append_once(batch, lambda: _on_open_dates(lake, readings, lake.late_sensor, batch), clustered)
 
 

@@ -202,3 +202,12 @@ def test_the_silver_stream_does_not_gather_a_batch_of_many_dates(spark, lake):
     job = partial(layers.stream_readings, silver=lake.silver_sensor, dead_letters=dead_letters)
     assert memory_of_writers(spark, lambda: replay_through(job, feed)) == {0}
     assert_same_rows(lake.silver_sensor.read(), sensor_silver(raw).select(*SILVER_SENSOR.names).toArrow())
+
+
+def test_the_gold_stream_does_not_gather_a_batch_of_many_dates(spark, lake, tmp_path):
+    readings = [sensor_row(24 * day) for day in range(40)]
+    archive = write_archive(tmp_path, sensor_readings=readings, gas_snapshots=[gas_row(0)])
+    tables = map(Archive(spark, archive).table, ("sensor_readings", "gas_snapshots"))
+    feeds = [Replay(table, "landed_at", batches=1) for table in tables]
+    assert memory_of_writers(spark, lambda: replay_through(partial(layers.stream_gold, lake), *feeds)) == {0}
+    assert_same_rows(lake.gold.read(), duckdb_result(archive, definition("gold_aqi_build")))
