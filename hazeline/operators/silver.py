@@ -45,10 +45,10 @@ def sensor_silver(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return valid_readings(raw, keep).drop(*WEATHER)
 
 
-def reading_dates(raw: DataFrame) -> DataFrame:
-    """The `date` that each raw sensor row gets in silver if it is kept. Only the time is read and parsed."""
-    times = conform_schema(raw, StructType([TYPED_SENSOR["time_nano"]]))
-    return times.select(F.to_date(from_epoch_nanos(F.col("time_nano"))).alias("date"))
+def reading_dates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `date` that each raw sensor row would get in silver, after the columns in `keep`. Only the time is parsed."""
+    times = conform_schema(raw, StructType([TYPED_SENSOR["time_nano"]]), keep)
+    return times.select(*keep, F.to_date(from_epoch_nanos(F.col("time_nano"))).alias("date"))
 
 
 def sensor_rejects(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from hazeline.sources.bronze import LANDED_GAS, read_gas_json, read_sensor_csv
 from hazeline.sources.gas_service import GasService
 from hazeline.sources.ledger import Ledger
 from hazeline.sources.objects import ObjectSource
-from hazeline.sources.tables import NULL_PARTITION, Table, fits_open_files
+from hazeline.sources.tables import NULL_PARTITION, OnStaged, Table, fits_open_files
 
 GOLD_TABLE = "gold_aqi"
 
@@ -31,14 +31,24 @@ def _on_open_dates(lake: Lake, rows: DataFrame, quarantine: Table, batch: str) -
     return rows.where(~lake.is_closed())
 
 
-def append_sensor_rows(lake: Lake, raw: DataFrame, batch: str, clustered: bool = False) -> None:
+def append_sensor_rows(
+    lake: Lake,
+    raw: DataFrame,
+    batch: str,
+    clustered: bool = False,
+    dates: DataFrame | None = None,
+    on_staged: OnStaged | None = None,
+) -> None:
     """Type and validate raw sensor rows and add them to silver, once per batch name.
 
     Rows that are `clustered` by date are not shuffled, unless they have more dates than a task can keep files open.
+    Finding that out takes a pass over them, unless their `dates` are given. `on_staged` gets the rows that silver gets.
     """
     readings = sensor_silver(raw)
-    clustered = clustered and fits_open_files(reading_dates(raw))
-    lake.silver_sensor.append_once(batch, lambda: _on_open_dates(lake, readings, lake.late_sensor, batch), clustered)
+    clustered = clustered and fits_open_files(reading_dates(raw) if dates is None else dates)
+    lake.silver_sensor.append_once(
+        batch, lambda: _on_open_dates(lake, readings, lake.late_sensor, batch), clustered, on_staged
+    )
 
 
 def append_gas_rows(lake: Lake, snapshots: DataFrame, batch: str) -> None:
@@ -46,11 +56,21 @@ def append_gas_rows(lake: Lake, snapshots: DataFrame, batch: str) -> None:
     lake.silver_gas.append_once(batch, lambda: _on_open_dates(lake, gas_silver(snapshots), lake.late_gas, batch))
 
 
-def append_feeds(lake: Lake, raw: DataFrame, snapshots: DataFrame, batch: str) -> None:
-    """Add rows of both feeds to silver from an archive or a stream, which hold them in order of arrival."""
+def append_feeds(
+    lake: Lake,
+    raw: DataFrame,
+    snapshots: DataFrame,
+    batch: str,
+    dates: DataFrame | None = None,
+    on_staged: OnStaged | None = None,
+) -> None:
+    """Add rows of both feeds to silver from an archive or a stream, which hold them in order of arrival.
+
+    `dates` and `on_staged` concern the sensor rows, as in `append_sensor_rows`.
+    """
     side_by_side(
         lake.spark,
-        lambda: append_sensor_rows(lake, raw, batch, clustered=True),
+        lambda: append_sensor_rows(lake, raw, batch, clustered=True, dates=dates, on_staged=on_staged),
         lambda: append_gas_rows(lake, snapshots, batch),
     )
 

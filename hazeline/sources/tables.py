@@ -28,6 +28,7 @@ from hazeline.sources.paths import RETIRED, StoragePath
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Rows = Callable[[], DataFrame]
+OnStaged = Callable[[DataFrame], None]
 
 
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -88,12 +89,14 @@ class Table:
         self.recover()
         replacing_partitions(self._writer(rows)).parquet(self.path)
 
-    def append_once(self, batch: str, rows: Rows, clustered: bool = False) -> None:
+    def append_once(self, batch: str, rows: Rows, clustered: bool = False, on_staged: OnStaged | None = None) -> None:
         """Add `rows()`, unless a batch of this name has been written before.
 
         Rows that are `clustered` by partition already, like large files in order of time, are not shuffled.
+        `on_staged` can read the rows from their staged files instead of computing them again. It runs before
+        the batch is committed, so after a stop it may run once more.
         """
-        self._write_once(batch, rows, clustered=clustered)
+        self._write_once(batch, rows, clustered=clustered, on_staged=on_staged)
 
     def replace_once(self, batch: str, rows: Rows, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions of `rows()`, unless a batch of this name has been written before.
@@ -172,6 +175,7 @@ class Table:
         clustered: bool = False,
         files: dict[str, int] | None = None,
         record_if_empty: bool = True,
+        on_staged: OnStaged | None = None,
     ) -> None:
         self.recover()
         if (self.journal / "done" / batch).exists():
@@ -180,6 +184,8 @@ class Table:
         staging = self.journal / "staging" / attempt
         self._writer(rows(), clustered).parquet(str(staging))
         staged = set(self._partitions_under(staging))
+        if on_staged:
+            on_staged(self._read_under(staging, staged))
         replaced = set() if replacing is None else staged.intersection(self.partitions())
         changes = {"added": staged - replaced, "replaced": replaced, "emptied": (replacing or set()) - staged}
         if staged or record_if_empty:

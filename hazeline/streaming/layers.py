@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.functions.exact import SUMS, exact_sums, mean_of_sums
@@ -28,7 +29,7 @@ from hazeline.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from hazeline.scratch import store
+from hazeline.scratch import materialize, scratch_scope, store
 from hazeline.sources.tables import Table, fits_open_files
 from hazeline.streaming.batches import run_batches
 
@@ -79,6 +80,18 @@ def _gas_choices(observations: DataFrame) -> DataFrame:
     return hours.agg(F.max(gas_precedence()).alias("chosen")).select("chosen.*", "date")
 
 
+def _snapshots_and_reading_dates(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one pass over a batch of both feeds, store its gas snapshots and note the dates of its sensor rows.
+
+    The dates are bounded by the calendar, however large the batch is.
+    """
+    seen = Observation()
+    dated = reading_dates(both, ["from_sensor", *BRONZE_GAS.names]).observe(seen, F.collect_set("date").alias("dates"))
+    snapshots = materialize(dated.where("NOT from_sensor").select(*BRONZE_GAS.names), "snapshots")
+    dates = pa.table({"date": pa.array(seen.get["dates"], pa.date32())})
+    return snapshots, both.sparkSession.createDataFrame(dates).coalesce(1)
+
+
 @dataclass(frozen=True)
 class _Digest:
     """All that gold needs to know of a silver table, hour by hour. Each batch appends what `condense` makes of it."""
@@ -102,7 +115,7 @@ def stream_gold(lake: Lake, raw: DataFrame, snapshots: DataFrame, every: str | N
     """Keep the lake's gold table equal to a full build, whichever feed delivers first or late.
 
     Both feeds run as one stream, so that gold has a single writer. A batch is added to silver, but gold
-    is scored from sums per device-hour and one gas row per hour, so no stored reading is read again.
+    is scored from sums per device-hour and one gas row per hour, so no earlier batch's readings are read again.
     """
     sensor_rows = raw.select(*REQUIRED_SENSOR_COLUMNS, *PARTICULATES, F.lit(True).alias("from_sensor"))
     gas_rows = snapshots.select(*BRONZE_GAS.names, F.lit(False).alias("from_sensor"))
@@ -112,13 +125,20 @@ def stream_gold(lake: Lake, raw: DataFrame, snapshots: DataFrame, every: str | N
     behind = [sums, gases]
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        new_raw, new_snapshots = rows.where("from_sensor"), rows.where("NOT from_sensor")
-        side_by_side(
-            lake.spark,
-            lambda: append_feeds(lake, new_raw, new_snapshots, batch),
-            lambda: sums.table.append_once(batch, lambda: _device_sums(sensor_silver(new_raw))),
-            lambda: gases.table.append_once(batch, lambda: _gas_choices(project_gas(new_snapshots))),
-        )
+        def add_sums(readings: DataFrame) -> None:
+            sums.table.append_once(batch, lambda: _device_sums(readings))
+
+        # Spark pushes no filter or projection into a batch: every use of `rows` reads all of both feeds.
+        new_raw = rows.where("from_sensor")
+        with scratch_scope():
+            new_snapshots, new_dates = _snapshots_and_reading_dates(rows)
+            side_by_side(
+                lake.spark,
+                lambda: append_feeds(lake, new_raw, new_snapshots, batch, new_dates, on_staged=add_sums),
+                lambda: gases.table.append_once(batch, lambda: _gas_choices(project_gas(new_snapshots))),
+            )
+        # Has an effect only if silver held the batch before its sums did, and so staged nothing.
+        add_sums(sensor_silver(new_raw))
         # Other jobs can have written only while the stream was not running.
         while behind:
             behind.pop().catch_up()

@@ -39,6 +39,11 @@ def run_with_a_stop(job, feed, at_marker="/done/"):
     replay_through(job, feed)
 
 
+def both_feeds(spark, archive, batches):
+    tables = map(Archive(spark, archive).table, ("sensor_readings", "gas_snapshots"))
+    return [Replay(table, "landed_at", batches) for table in tables]
+
+
 def alerts_one_reading_at_a_time(archive):
     readings = defined_rows(archive, "readings")
     usable = (row for row in readings if row["pm2_5"] is not None and row["reading_time"] <= row["landed_at"])
@@ -175,6 +180,43 @@ def test_the_gold_stream_builds_on_what_other_jobs_have_loaded(spark, lake):
     assert_same_rows(lake.gold.read().select("avg_pm2_5", "final_aqi"), [(20, 68)])
 
 
+def test_the_gold_stream_reads_a_batch_twice_and_its_typed_rows_once(spark, lake, tmp_path):
+    kept, rejected, snapshots = [sensor_row(1)] * 100, [sensor_row(1, name=None)] * 100, [gas_row(1)] * 100
+    feeds = both_feeds(spark, write_archive(tmp_path, sensor_readings=kept + rejected, gas_snapshots=snapshots), 1)
+    tasks = tasks_of(spark, lambda: replay_through(partial(layers.stream_gold, lake), *feeds))
+    batch, digests = len(kept + rejected + snapshots), 2
+    assert sum(task.rows_read for task in tasks) <= 2 * batch + len(kept) + 2 * len(snapshots) + digests
+    assert (lake.silver_sensor.read().count(), lake.silver_gas.read().count()) == (len(kept), 1)
+
+
+@pytest.mark.parametrize(
+    "marker", ["digests/sensor/_journal/done", "silver/sensor/_journal/ready", "silver/sensor/_journal/done"]
+)
+def test_null_odd_and_repeated_rows_reach_silver_and_gold_once_across_a_stop(spark, lake, odd_archive, marker):
+    feeds, job = both_feeds(spark, odd_archive, 2), partial(layers.stream_gold, lake)
+    with stopped_at(StoragePath, "move_to", lambda _, target: marker in str(target)):
+        replay_through(job, *feeds)
+    replay_through(job, *feeds)
+    assert_same_rows(lake.gold.read(), duckdb_result(odd_archive, definition("gold_aqi_build")))
+    assert_same_rows(lake.silver_sensor.read(), Archive(spark, odd_archive).readings().toArrow())
+
+
+def test_a_batch_that_only_silver_holds_still_reaches_gold(spark, lake):
+    rows = frame(spark, "sensor_readings", [sensor_row(10, 20)]), frame(spark, "gas_snapshots", [gas_row(10)])
+    append_feeds(lake, *rows, "feeds-0")
+    replay_through(partial(layers.stream_gold, lake), *(Replay(feed, "landed_at") for feed in rows))
+    assert lake.silver_sensor.read().count() == 1
+    assert_same_rows(lake.gold.read().select("avg_pm2_5", "final_aqi"), [(20, 68)])
+
+
+def test_the_gold_stream_keeps_readings_of_closed_dates_out_of_gold(spark, lake, tmp_path):
+    archive = write_archive(tmp_path, sensor_readings=[sensor_row(10, 99), sensor_row(34, 20)])
+    lake.close_before(at(24).date())
+    replay_through(partial(layers.stream_gold, lake), *both_feeds(spark, archive, 1))
+    assert lake.late_sensor.read().count() == 1
+    assert_same_rows(lake.gold.read().select("avg_pm2_5"), [(20,)])
+
+
 def test_corrections_replace_readings_and_a_repeated_batch_changes_nothing(spark, tmp_path):
     table = merged_table(spark, str(tmp_path))
     merge_corrections(table, readings_of(spark, sensor_row(0, 10), sensor_row(1, 10, landed_at=at(9))), "first")

@@ -20,6 +20,7 @@ class Task:
     rows_received: int
     rows_written: int
     memory_granted: int
+    rows_read: int
 
 
 def tasks_of(spark: SparkSession, job: Callable[[], object]) -> list[Task]:
@@ -46,6 +47,7 @@ def tasks_of(spark: SparkSession, job: Callable[[], object]) -> list[Task]:
             used["Shuffle Read Metrics"]["Total Records Read"],
             used["Output Metrics"]["Records Written"],
             used["Peak On Heap Execution Memory"],
+            used["Input Metrics"]["Records Read"],
         )
         for event in events
         if (used := event.get("Task Metrics"))
