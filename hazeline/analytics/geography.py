@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from hazeline.analytics.particulates import PM25_LIMIT
 from hazeline.functions.aqi import GAS_SCALES, PM_SCALES, Missing
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, on_earth
-from hazeline.functions.times import hour_of
+from hazeline.functions.times import from_epoch_nanos, hour_of
 from hazeline.operators.gold import gas_precedence, one_gas_row_per_hour, with_aqi, with_indices
 from hazeline.operators.neighbourhoods import neighbourhoods, with_spot
 from hazeline.operators.quantiles import percentile, ranked_values
 from hazeline.operators.spatial import NEIGHBOUR_RADIUS_KM, nearest_sites
 from hazeline.schemas import DEVICE_HOUR, GASES, LOCATION_HOUR
-from hazeline.scratch import materialize
+from hazeline.scratch import materialize, store
 
 _SITE = ["site_latitude", "site_longitude"]
+# A gas period as a row in memory: nine values and three words of bookkeeping, of eight bytes each.
+_PERIOD_BYTES = 96
 
 
 def _by_site(observations: DataFrame) -> DataFrame:
@@ -49,6 +51,16 @@ def aqi_from_nearest_site(
     )
 
 
+def _as_lookup(periods: DataFrame) -> DataFrame:
+    """Store gas periods for a join that hashes them, a partition at a time, and so need not sort the readings.
+
+    They may be broadcast only if their rows are within Spark's limit. Spark itself would go by their far smaller files.
+    """
+    stored = store(periods, "periods")
+    small = stored.count * _PERIOD_BYTES <= periods.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored.rows if small else stored.rows.hint("shuffle_hash")
+
+
 def with_latest_gas(
     merged: DataFrame, observations: DataFrame, assignments: DataFrame, max_age_hours: int = 3
 ) -> DataFrame:
@@ -56,28 +68,34 @@ def with_latest_gas(
 
     An observation is current until the next one or until it is too old. These periods do not
     overlap, so the as-of join is an equi-join on site and hour in which a reading matches at most once.
+    Gas times are whole minutes, so a site-hour has at most 60 periods, however many readings it has.
     """
     next_time = F.lead("gas_time").over(Window.partitionBy(*_SITE).orderBy("gas_time"))
     until_next = next_time - F.expr("INTERVAL 1 MICROSECOND")
     hours_covered = F.sequence(hour_of("gas_time"), hour_of("current_until"), F.expr("INTERVAL 1 HOUR"))
+    chosen_gases = [f"chosen.{gas}" for gas in GASES]
     periods = (
         _by_site(observations)
         .dropna(subset=[*_SITE, "timestamp"])
         .groupBy(*_SITE, F.col("timestamp").alias("gas_time"))
         .agg(F.max(gas_precedence()).alias("chosen"))
+        # Spark moves this join ahead of the aggregation's shuffle if the assignments are small enough to broadcast.
+        .join(assignments, _SITE, "left_semi")
         .withColumn("current_until", F.least(until_next, F.expr(f"gas_time + INTERVAL {max_age_hours} HOURS")))
         .withColumn("hour", F.explode(hours_covered))
-        .select(F.struct(*_SITE).alias("site"), "hour", "gas_time", "current_until", "chosen")
+        .select(F.struct(*_SITE).alias("site"), "hour", "gas_time", "current_until", *chosen_gases)
     )
+    # The result needs `time_nano` anyway, so the `reading_time` column can stay out of the shuffle.
+    reading_time = from_epoch_nanos(F.col("time_nano"))
     current = [
         *(F.col(name) == F.col(f"site.{name}") for name in _SITE),
-        hour_of("reading_time") == F.col("hour"),
-        F.col("reading_time").between(F.col("gas_time"), F.col("current_until")),
+        hour_of(reading_time) == F.col("hour"),
+        reading_time.between(F.col("gas_time"), F.col("current_until")),
     ]
     return (
         merged.join(assignments, "location_name", "left")
-        .join(materialize(periods, "periods"), current, "left")
-        .select("name", "time_nano", "location_name", "pm2_5", "gas_time", *(f"chosen.{gas}" for gas in GASES))
+        .join(_as_lookup(periods), current, "left")
+        .select("name", "time_nano", "location_name", "pm2_5", "gas_time", *GASES)
     )
 
 
